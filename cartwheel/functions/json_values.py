@@ -63,7 +63,8 @@ def is_null(value: Column) -> Column:
 
 
 def is_number(value: Column) -> Column:
-    return value.endswith(_TAG) & ~is_string(value) & (value != _NULL)
+    """Only a number starts with a digit or a minus, and nothing else sorts before the colon."""
+    return value < ":"
 
 
 def string(value: Column) -> Column:

@@ -15,6 +15,9 @@ _INTEGER = r"\A[+-]?\d++\z"
 _INTEGER_AND_FRACTION = r"\A[+-]?\d++(?:\.\d*+)?\z"
 _NOT_FINITE = r"(?i)\A[+-]?(?:nan|inf|infinity)\z"
 
+# Numbers that round to 0 but that a decimal cast refuses (0e99) or labours over (1e-99999999).
+_VANISHING = r"\A[+-]?(?:[0.]++[eE].*|[\d.]++[eE]-0*+\d{6,})\z"
+
 # The zone name that the export appends to a time.
 _ZONE_SUFFIX = "[UTC]"
 
@@ -45,13 +48,10 @@ def wall_clock(text: Column) -> Column:
 
 def utc_time(text: Column) -> Column:
     """Read a time and move it to UTC. Text without a zone is in UTC already."""
-    zone = F.substring(text, -6, 6)
-    sign = F.substring(zone, 1, 1)
-    hours = F.substring(zone, 2, 2).try_cast("int")
-    minutes = hours * 60 + F.substring(zone, 5, 2).try_cast("int")
-    has_clock = F.octet_length(text) > len("yyyy-MM-dd")
-    offset = F.when(sign == "+", minutes).when((sign == "-") & has_clock, -minutes).otherwise(0)
-    return wall_clock(text) - F.make_dt_interval(mins=offset)
+    offset = F.right(text, F.lit(len("+hh:mm")))
+    has_offset = offset.like("+__:__") | offset.like("-__:__")
+    ahead = F.when(has_offset, offset).try_cast("interval hour to minute")
+    return wall_clock(text) - F.coalesce(ahead, F.make_dt_interval())
 
 
 def is_decimal(text: Column) -> Column:
@@ -94,14 +94,5 @@ def cents(number: Column) -> Column:
 
 
 def _rounded(number: Column, target: DecimalType) -> Column:
-    """Round half away from zero on the digits as written, not on the nearest double.
-
-    Exponents are sized up as doubles first: a decimal cast would spend minutes on ``1e-99999999``.
-    """
-    exact = number.try_cast(target)
-    size = F.abs(number.try_cast("double"))
-    return (
-        F.when(~(number.contains("e") | number.contains("E")), exact)
-        .when(size < 10.0 ** -(target.scale + 1), F.lit(0).cast(target))
-        .when(size < 10.0 ** (target.precision + 1), exact)
-    )
+    """Round half away from zero on the digits as written, not on the nearest double."""
+    return F.regexp_replace(number, _VANISHING, "0").try_cast(target)

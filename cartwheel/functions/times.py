@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from cartwheel.schemas import TIME
 
-MICROS_PER_SECOND = 1_000_000
-
 
 def at(moment: date | datetime) -> Column:
     """A zoneless timestamp literal; a date stands for its midnight."""
@@ -31,19 +29,12 @@ def week_start(time: Column | str) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from start to end, rounded down."""
-    return F.floor((end - start).cast("decimal(18,6)"))
-
-
-def micros(time: Column) -> Column:
-    """Microseconds since 1970, for range frames."""
-    seconds = (time - at(date(1970, 1, 1))).cast("decimal(18,6)")
-    return (seconds * MICROS_PER_SECOND).cast("long")
+    return F.floor((end - start).cast("decimal(18,6)")).cast("long")
 
 
 def time_cell(time: Column, length: timedelta) -> Column:
     """Cut the time line into cells of equal length and number the one that holds a time."""
-    seconds = seconds_between(at(date(1970, 1, 1)), time)
-    return F.floor(seconds / int(length.total_seconds()))
+    return F.call_function("div", time - at(date.min), span(length))
 
 
 def time_text(time: Column) -> Column:
@@ -52,5 +43,5 @@ def time_text(time: Column) -> Column:
 
 
 def at_micros(micros_since_1970: Column) -> Column:
-    """The reverse of ``micros``."""
+    """The zoneless UTC time of an instant."""
     return at(date(1970, 1, 1)) + F.make_dt_interval(secs=F.lit("0.000001")) * micros_since_1970

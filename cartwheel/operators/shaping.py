@@ -10,9 +10,9 @@ def compute_once(rows: DataFrame, **expressions: Column) -> DataFrame:
     Catalyst copies a projection into each filter that it pushes below it, so a later filter would
     parse a payload again for every field it tests. It pushes nothing through a generator.
     """
-    values = F.struct(*(value.alias(name) for name, value in expressions.items()))
+    computed = rows.withColumns(expressions)
     kept = [name for name in rows.columns if name not in expressions]
-    return rows.select(*kept, F.inline_outer(F.array(values)))
+    return computed.select(*kept, F.inline_outer(F.array(F.struct(*expressions))))
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -1,6 +1,7 @@
 """Find the keys that would overload one task, and join without letting them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_
 
@@ -8,10 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators.shaping import estimated_bytes
+from cartwheel.session import cached, checkpoint_as_table
 
 HOT_KEY_ROWS = "spark.cartwheel.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
 _SAMPLES_PER_HOT_KEY = 100
+_SALT = "_salt"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -62,11 +65,68 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     if not hot:
         return rows.join(table, list(keys), how)
 
-    tasks_by_key = F.create_map(*(F.lit(n).cast("long") for pair in hot.items() for n in pair))
-    tasks = F.when(is_hot(keys, hot), tasks_by_key[F.xxhash64(*keys)]).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), tasks))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), tasks - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    salted, copied = _salted(rows, keys, hot), _copied(table, keys, hot)
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield an inner ``lookup`` of the same rows in one table after another.
+
+    The rows are salted, shuffled and cached once, so each step of an iteration moves only its table.
+    """
+    hot, join_keys = hot_keys(rows, [key]), [key, _SALT]
+    spread = _salted(rows, [key], hot).repartition(shuffle_partitions(rows.sparkSession), *join_keys)
+    with cached(spread.sortWithinPartitions(*join_keys)) as placed:
+        yield lambda table: placed.join(_copied(table, [key], hot), join_keys).drop(_SALT)
+
+
+def _tasks(keys: Sequence[str], hot: dict[int, int]) -> Column:
+    if not hot:
+        return F.lit(1)
+    entries = ", ".join(f"{key}L, {tasks}" for key, tasks in hot.items())
+    return F.when(is_hot(keys, hot), F.expr(f"map({entries})")[F.xxhash64(*keys)]).otherwise(1)
+
+
+def _salted(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
+    """Salt by content, so that a retried task sends every row where the first attempt did.
+
+    Identical rows stay together; callers aggregate such copies first or keep a unique id.
+    """
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), _tasks(keys, hot)).cast("int"))
+
+
+def _copied(table: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
+    return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), _tasks(keys, hot) - 1)))
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1_000
+) -> DataFrame:
+    """An inner join of distinct rows for jobs whose answer is made of pairs.
+
+    A key with many rows on both sides is cut into tiles of about ``tile_rows`` by ``tile_rows``,
+    so no task produces all the pairs of a large group. Each side is read twice.
+    """
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    grids = sides.groupBy(*keys).agg(
+        F.ceil(F.count_if("is_left") / tile_rows).alias("_height"),
+        F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_width"),
+    )
+    large = checkpoint_as_table(grids.where(F.col("_height") * F.col("_width") > 1))
+    sizes = {"_row": F.coalesce("_height", F.lit(1)), "_column": F.coalesce("_width", F.lit(1))}
+
+    def place(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(rows, large, keys)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), sizes[own]))
+            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), sizes[other] - 1)))
+            .drop("_height", "_width")
+            .repartition(shuffle_partitions(rows.sparkSession), *keys, *sizes)
+        )
+
+    tiles = place(left, "_row", "_column").join(place(right, "_column", "_row"), [*keys, *sizes])
+    return tiles.drop(*sizes)
 
 
 def join_null_safe(

@@ -4,6 +4,8 @@ This route is lenient with prices and categories, which read as null when they a
 strict with the type and the time. It fills unknown values with marks.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,19 +13,36 @@ from cartwheel.functions import labels, parsing
 from cartwheel.operators.shaping import compute_once
 from cartwheel.plans.loader import LoadReport, Route, accepted, load_events
 from cartwheel.schemas import (
+    BIGINT,
     EVENT_FIELDS,
+    FACTS,
     MAX_TYPE_LENGTH,
     NO_BRAND,
     NO_CATEGORY,
+    PRODUCTS,
     REJECTED_ROWS,
+    TEXT,
     TOP_PRICE_BAND,
     UNKNOWN_INTERACTION,
+    USERS,
+    columns,
 )
 from cartwheel.sources.csv import SPLIT, read_csv
 from cartwheel.sources.star import Star
+from cartwheel.sources.tables import small_table
 
 ORIGIN = "batch"
 _TEXT_FIELDS = ("event_type", "category_code", "brand", "user_session")
+_ACCOUNT = columns(
+    file_name=TEXT,
+    rows_read=BIGINT,
+    facts_added=BIGINT,
+    products_added=BIGINT,
+    users_added=BIGINT,
+    total_facts=BIGINT,
+    total_products=BIGINT,
+    total_users=BIGINT,
+)
 
 
 def read_time(text: Column, repair_minutes: bool = False) -> Column:
@@ -131,3 +150,17 @@ def load_csv(
     """
     checked = check_rows(read_csv(star.spark, path, multi_line), repair_minutes)
     return load_events(star, load_id or path, ROUTE, checked, SPLIT)
+
+
+def load_exports(paths: Mapping[str, str], star: Star, **options: bool) -> DataFrame:
+    """Load named exports one after another with ``load_csv``, and account for each.
+
+    The totals are counted in the star after each load, so they would show a lost or doubled row.
+    """
+    account = []
+    for name, path in paths.items():
+        report = load_csv(path, star, name, **options)
+        added = report.facts_added, report.products_added, report.users_added
+        totals = (star.read(table).count() for table in (FACTS, PRODUCTS, USERS))
+        account.append((name, report.rows_read, *added, *totals))
+    return small_table(star.spark, account, _ACCOUNT)

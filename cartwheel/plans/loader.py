@@ -15,7 +15,7 @@ from cartwheel.sources.star import Star
 
 log = logging.getLogger(__name__)
 
-_FEWEST_FACTS_PER_FILE = 25_000
+_FEWEST_ROWS_PER_FILE = 25_000
 
 
 @dataclass(frozen=True)
@@ -80,17 +80,19 @@ def load_events(
     with cached(checked):
         numbered, count = number_runs(accepted(checked), run, "evento_id")
         events = route.enrich(numbered)
-        rejected = _set_aside(star, load_id, route, checked)
+        rejects = route.rejects(checked)
+        rejected = rejects.count()
+        if rejected:
+            star.quarantine[route.quarantine].append(_in_files(rejects, rejected), load_id)
         products = star.insert_absent(PRODUCTS, product_rows(events, "evento_id"))
         users = star.insert_absent(USERS, user_rows(events))
-        files = count // _FEWEST_FACTS_PER_FILE + 1
-        star.append_facts(fact_rows(events).coalesce(files), count, load_id)
+        star.append_facts(_in_files(fact_rows(events), count), count, load_id)
 
     report = LoadReport(load_id, count, rejected, products, users)
     log.log(logging.WARNING if rejected else logging.INFO, "%s", report)
     return report
 
 
-def _set_aside(star: Star, load_id: str, route: Route, checked: DataFrame) -> int:
-    table, rejects = star.quarantine[route.quarantine], route.rejects(checked)
-    return rejects.count() if table.has(load_id) else table.append(rejects, load_id)
+def _in_files(rows: DataFrame, count: int) -> DataFrame:
+    """Keep a small load from writing a tiny file for each task."""
+    return rows.coalesce(count // _FEWEST_ROWS_PER_FILE + 1)

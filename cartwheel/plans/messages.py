@@ -28,6 +28,7 @@ ORIGIN = "streaming"
 
 # A message's place in the topic. Sorting by it keeps the order within each partition.
 POSITION = ("msg_offset", "msg_partition")
+_ID_FIELDS = ("product_id", "category_id", "user_id")
 _TEXT_FIELDS = ("event_type", "category_code", "brand", "user_session")
 
 
@@ -42,16 +43,25 @@ def check_messages(messages: DataFrame) -> DataFrame:
 
     Adds ``unrounded_price`` and the ``reason`` why a message is refused (null if it is valid).
     """
-    parsed = compute_once(messages, _sent=json.parse_fields(F.col("payload"), EVENT_FIELDS))
+    parsed = messages.withColumn("_sent", json.parse_fields(F.col("payload"), EVENT_FIELDS))
     sent = {name: json.field(F.col("_sent"), name) for name in EVENT_FIELDS}
-    typed = compute_once(
-        parsed,
-        event_time=parsing.wall_clock(F.trim(json.string(sent["event_time"]))),
-        product_id=parsing.rounded_id(_id_text(sent["product_id"])),
-        category_id=parsing.wide_id(_id_text(sent["category_id"])),
-        price=parsing.cents(json.number(sent["price"])),
-        user_id=parsing.rounded_id(_id_text(sent["user_id"])),
-        **{name: json.string(sent[name]) for name in _TEXT_FIELDS},
+    texts = parsed.withColumns(
+        {
+            "event_time": F.trim(json.string(sent["event_time"])),
+            "price": json.number(sent["price"]),
+            **{name: _id_text(sent[name]) for name in _ID_FIELDS},
+            **{name: json.string(sent[name]) for name in _TEXT_FIELDS},
+        }
+    )
+    typed = texts.withColumns(
+        {
+            "event_time": parsing.wall_clock(F.col("event_time")),
+            "product_id": parsing.rounded_id(F.col("product_id")),
+            "category_id": parsing.wide_id(F.col("category_id")),
+            "price": parsing.cents(F.col("price")),
+            "unrounded_price": F.col("price").try_cast("double"),
+            "user_id": parsing.rounded_id(F.col("user_id")),
+        }
     )
 
     def unreadable(*names: str) -> Column:
@@ -67,12 +77,8 @@ def check_messages(messages: DataFrame) -> DataFrame:
         .when(unreadable("price"), "bad_price")
         .when(unreadable("category_id", *_TEXT_FIELDS) | too_long, "bad_field")
     )
-    return typed.select(
-        *messages.columns,
-        *EVENT_FIELDS,
-        json.number(sent["price"]).try_cast("double").alias("unrounded_price"),
-        reason.alias("reason"),
-    )
+    decoded = {name: F.col(name) for name in (*EVENT_FIELDS, "unrounded_price")}
+    return compute_once(typed, **decoded, reason=reason).drop("_sent")
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from cartwheel.sources.topic import Topic
 def stored_events(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Turn facts back into nine-field events, with the category and brand of their product."""
     attributes = products.select("product_id", "category_id", "category_code", "brand")
-    return lookup(facts, attributes, ["product_id"]).select(*EVENT_FIELDS)
+    return lookup(facts, attributes, ["product_id"]).select("evento_id", *EVENT_FIELDS)
 
 
 def publish_events(events: DataFrame, topic: Topic) -> None:

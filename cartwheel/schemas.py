@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BinaryType,
     DataType,
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -13,6 +14,7 @@ from pyspark.sql.types import (
 )
 
 BIGINT = LongType()
+DATE = DateType()
 INT = IntegerType()
 TEXT = StringType()
 TIME = TimestampNTZType()

@@ -1,6 +1,7 @@
 """Read CSV exports as text, binding the nine event fields by each file's own header."""
 
 import csv
+import logging
 import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,8 @@ from cartwheel.schemas import BIGINT, EVENT_FIELDS, TEXT, columns
 from cartwheel.sources.files import Location
 from cartwheel.sources.tables import no_rows
 
+log = logging.getLogger(__name__)
+
 # Where a row came from: its file, and the byte at which its split of that file starts.
 SPLIT = ("file_name", "split_start")
 _SCAN_SCHEMA = columns(file_name=TEXT, split_start=BIGINT, **dict.fromkeys(EVENT_FIELDS, TEXT))
@@ -69,6 +72,7 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = False) -> CsvSca
             layouts[tuple(header_names(header))].append(file)
         except UnusableHeaderError as error:
             unusable[file] = str(error)
+            log.warning("Left out %s: %s", file, error)
     scans = [_scan_layout(spark, names, group, multi_line) for names, group in layouts.items()]
     rows = reduce(DataFrame.union, scans) if scans else no_rows(spark, _SCAN_SCHEMA)
     return CsvScan(rows, unusable)

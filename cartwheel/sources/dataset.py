@@ -53,6 +53,11 @@ def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebalance(spark.read.schema(_EXPORT_ROWS).parquet(f"{data_dir}/csv_events.parquet"))
 
 
+def export_names(rows: DataFrame) -> list[str]:
+    """The names of the exports, in the order in which they are loaded."""
+    return sorted(row.file_name for row in rows.select("file_name").distinct().collect())
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """``topic_messages``: the dump of a topic. One without ``msg_partition`` has one partition."""
     dump = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{data_dir}/topic_messages.parquet")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -25,16 +26,17 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    @cached_property
+    def _hadoop(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def _statuses(self) -> list:
-        system, path = self._resolve()
+        system, path = self._hadoop
         return list(system.listStatus(path)) if system.exists(path) else []
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self._hadoop
         return system.exists(path)
 
     def names(self) -> list[str]:
@@ -51,26 +53,26 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Rename in one step, never replacing anything."""
-        system, source = self._resolve()
-        _, destination = target._resolve()
+        system, source = self._hadoop
+        _, destination = target._hadoop
         if system.exists(destination):
             raise FileExistsError(target.path)
         system.mkdirs(destination.getParent())
         if not system.rename(source, destination):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def write_text(self, text: str = "") -> None:
-        system, path = self._resolve()
+    def write_bytes(self, content: bytes = b"") -> None:
+        system, path = self._hadoop
         stream = system.create(path, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
     def first_line(self) -> str | None:
         """The first line of a text file, compressed or not; None if it has no bytes."""
         jvm = self.spark._jvm
-        system, path = self._resolve()
+        system, path = self._hadoop
         codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
         codec = codecs.getCodec(path)
         stream = system.open(path)
@@ -95,5 +97,5 @@ class OwnPath:
         self.location = target
 
     def remove(self) -> None:
-        system, path = self.location._resolve()
+        system, path = self.location._hadoop
         system.delete(path, True)

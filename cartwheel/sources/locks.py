@@ -50,7 +50,7 @@ class WriterLock:
 
     def _write_claim(self) -> None:
         started = time.monotonic()
-        self._claim.location.write_text()
+        self._claim.location.write_bytes()
         self._renewed_at = started
 
     def _try_claim(self) -> bool:

@@ -109,7 +109,7 @@ class ParquetStar:
         if (self._sequence / str(last_id)).exists():
             return
         mark = OwnPath(self._sequence, "_")
-        mark.location.write_text()
+        mark.location.write_bytes()
         mark.publish(self._sequence / str(last_id))
         if self._own_mark:
             self._own_mark.remove()

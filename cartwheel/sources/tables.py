@@ -4,12 +4,16 @@ Spark writes each change to a hidden folder, and one rename publishes it. Reader
 change or none of it, whichever executor or driver is lost on the way.
 """
 
+import io
 import re
 from collections.abc import Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructType
 
 from cartwheel.operators.keys import absent_from, first_per_key
@@ -19,24 +23,39 @@ from cartwheel.sources.locks import WriterLock
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0, numPartitions=1).select(*nulls)
+    nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
+    return spark.range(0, numPartitions=1).selectExpr(*nulls)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """A few rows that the driver holds, such as one per load."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select a schema's columns in its order and types."""
-    return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
+    casts = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
+    return rows.selectExpr(*casts)
 
 
-def _stage(rows: DataFrame, table: Location) -> tuple[OwnPath, int]:
+def _stage(rows: DataFrame, table: Location) -> OwnPath:
     staged = OwnPath(table / "_staging")
-    written = Observation()
     try:
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(staged.location.path)
+        rows.write.parquet(staged.location.path)
     except Exception:
         staged.remove()
         raise
-    return staged, written.get["rows"]
+    return staged
+
+
+def _stage_schema(schema: StructType, table: Location) -> OwnPath:
+    """A folder with one Parquet file of no rows, which is not worth a Spark job."""
+    content = io.BytesIO()
+    pq.write_table(to_arrow_schema(schema).empty_table(), content)
+    staged = OwnPath(table / "_staging")
+    (staged.location / "schema.parquet").write_bytes(content.getvalue())
+    return staged
 
 
 class LoadTable:
@@ -55,22 +74,22 @@ class LoadTable:
     def create(self) -> None:
         """Record the schema in an empty load, unless the table exists."""
         if not self.has("schema") and not self.exists():
-            self.append(no_rows(self.location.spark, self.schema), "schema")
+            self._publish(_stage_schema(self.schema, self.location), "schema")
 
     def has(self, load_id: str) -> bool:
         return self._folder(load_id).exists()
 
-    def append(self, rows: DataFrame, load_id: str) -> int:
-        """Add a load and count its rows. A load that is already there is not added again."""
-        if self.has(load_id):
-            return 0
-        staged, count = _stage(conform(rows, self.schema), self.location)
+    def append(self, rows: DataFrame, load_id: str) -> None:
+        """Add a load, unless it is there already."""
+        if not self.has(load_id):
+            self._publish(_stage(conform(rows, self.schema), self.location), load_id)
+
+    def _publish(self, staged: OwnPath, load_id: str) -> None:
         with WriterLock(self.location):
             if self.has(load_id):
                 staged.remove()
-                return 0
-            staged.publish(self._folder(load_id))
-        return count
+            else:
+                staged.publish(self._folder(load_id))
 
     def read(self) -> DataFrame:
         spark = self.location.spark
@@ -103,19 +122,20 @@ class VersionedTable:
         self._written: list[OwnPath] = []
 
     def _live_folders(self) -> dict[str, range]:
-        named = (re.fullmatch(r"(\d+)-(\d+)", name) for name in self.location.names())
-        ranges = {name[0]: range(int(name[1]), int(name[2]) + 1) for name in named if name}
+        """The paths that make up the table, with the versions that each holds."""
+        named = filter(None, (re.fullmatch(r"(\d+)-(\d+)", name) for name in self.location.names()))
         live, covered_from = {}, float("inf")
-        for name, versions in sorted(ranges.items(), key=lambda item: -item[1].stop):
-            if versions.stop <= covered_from:
-                live[name], covered_from = versions, versions.start
+        for name in sorted(named, key=lambda name: -int(name[2])):
+            first, last = int(name[1]), int(name[2])
+            if last < covered_from:
+                live[(self.location / name[0]).path] = range(first, last + 1)
+                covered_from = first
         return live
 
-    def _read_folders(self, names: Sequence[str]) -> DataFrame:
+    def _read_paths(self, paths: Sequence[str]) -> DataFrame:
         spark = self.location.spark
-        if not names:
+        if not paths:
             return no_rows(spark, self._stored_schema)
-        paths = [(self.location / name).path for name in names]
         return spark.read.schema(self._stored_schema).parquet(*paths)
 
     def version(self) -> int:
@@ -127,70 +147,76 @@ class VersionedTable:
 
     def create(self) -> None:
         """Record the schema in an empty first version, unless the table exists."""
-        if not self.exists():
-            with WriterLock(self.location):
-                self.append(no_rows(self.location.spark, self.schema), 1)
+        if self.exists():
+            return
+        with WriterLock(self.location):
+            if not self.exists():
+                self._publish(_stage_schema(self._stored_schema, self.location), "1-1")
 
     def read(self) -> DataFrame:
-        return self._read_folders(list(self._live_folders()))
+        return self._read_paths(list(self._live_folders()))
 
     def stored_schema(self) -> StructType:
         """The schema as the table's own files state it."""
-        paths = [(self.location / name).path for name in self._live_folders()]
-        return self.location.spark.read.parquet(*paths).schema
+        return self.location.spark.read.parquet(*self._live_folders()).schema
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows as the given version, unless it was written before. For a sole writer."""
         if version > self.version():
-            staged, name, _ = self._stage_version(conform(rows, self._stored_schema), version)
-            self._publish(staged, name)
+            self._publish(*self._with_recent(self._stage(rows), version))
 
     def insert_absent(self, rows: DataFrame, key: str) -> int:
         """Add and count the rows, one per key, whose key is new. Safe beside other writers."""
+        self.create()
         with WriterLock(self.location) as lock:
-            new = conform(absent_from(rows, self.read(), key), self.schema)
-            staged, name, count = self._stage_version(new, self.version() + 1)
+            staged = self._stage(absent_from(rows, self.read(), key))
+            count = self._read_paths([staged.location.path]).count()
             if count:
+                staged, name = self._with_recent(staged, self.version() + 1)
                 lock.confirm()
                 self._publish(staged, name)
             else:
                 staged.remove()
         return count
 
-    def replace(self, rows: DataFrame) -> None:
-        """Publish rows as the whole table. Hold a ``WriterLock`` if others may be writing."""
-        staged, _ = _stage(conform(rows, self._stored_schema), self.location)
+    def replace(self, rows: DataFrame, lock: WriterLock) -> None:
+        """Publish rows as the whole table, under the lock that was held while they were read."""
+        staged = self._stage(rows)
+        lock.confirm()
         self._publish(staged, f"1-{self.version() + 1}")
 
+    def _stage(self, rows: DataFrame) -> OwnPath:
+        return _stage(conform(rows, self._stored_schema), self.location)
+
     def _merge(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
         return rows
 
-    def _stage_version(self, rows: DataFrame, version: int) -> tuple[OwnPath, str, int]:
-        staged, count = _stage(rows, self.location)
+    def _with_recent(self, staged: OwnPath, version: int) -> tuple[OwnPath, str]:
+        """The folder to publish for a version and its name, after merging in those that are due."""
         span = 1
         while version % (span * self.FAN_IN) == 0:
             span *= self.FAN_IN
-        live = self._live_folders()
-        recent = {name: held for name, held in live.items() if held.start > version - span}
+        live = self._live_folders() if span > 1 else {}
+        recent = {path: held for path, held in live.items() if held.start > version - span}
         if not recent:
-            return staged, f"{version}-{version}", count
+            return staged, f"{version}-{version}"
 
-        added = self.location.spark.read.schema(self._stored_schema).parquet(staged.location.path)
-        merged = self._merge(self._read_folders(list(recent)).union(added), recent == live)
+        merged = self._merge(self._read_paths([*recent, staged.location.path]), recent == live)
         if self._sorted_by:
             merged = merged.repartitionByRange(self._sorted_by).sortWithinPartitions(self._sorted_by)
+        else:
+            merged = merged.hint("rebalance")
         try:
-            combined, _ = _stage(merged, self.location)
+            return self._stage(merged), f"{min(held.start for held in recent.values())}-{version}"
         finally:
             staged.remove()
-        return combined, f"{min(held.start for held in recent.values())}-{version}", count
 
     def _publish(self, staged: OwnPath, name: str) -> None:
         """Publish a folder. A merge also removes this run's folders that earlier merges retired."""
         first, last = name.split("-")
         if first != last:
             live = self._live_folders()
-            for retired in [own for own in self._written if own.location.name not in live]:
+            for retired in [own for own in self._written if own.location.path not in live]:
                 retired.remove()
                 self._written.remove(retired)
         staged.publish(self.location / name)
@@ -223,7 +249,7 @@ class UpsertTable(VersionedTable):
     def read(self) -> DataFrame:
         """The current rows. Filters and semi-joins on the keys reach the files."""
         folders = list(self._live_folders())
-        rows = self._read_folders(folders)
+        rows = self._read_paths(folders)
         if len(folders) > 1:
             rows = first_per_key(rows, self.keys, -F.col("_version"))
         return rows.where(~F.col("_deleted")).select(*self.schema.names)
