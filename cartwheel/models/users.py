@@ -79,9 +79,8 @@ def user_segments(facts: DataFrame, segments: int = 5, restarts: int = 3) -> Dat
     scaled = {f"scaled_{name}": F.log1p(name) / (spread or 1.0) for name, spread in zip(_BEHAVIOUR, spreads)}
     assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
     training = assembler.transform(points.withColumns(scaled))
-    fits = [
-        KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", tol=0.01).fit(training)
-        for seed in range(restarts)
-    ]
+    # The default solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=0.01, solver="row")
+    fits = [k_means.fit(training, {k_means.seed: seed}) for seed in range(restarts)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(assembler.transform(users.withColumns(scaled))).select(*users.columns, "segment")

@@ -1,18 +1,17 @@
 """Control where a plan does its per-row work."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def compute_once(rows: DataFrame, **expressions: Column) -> DataFrame:
-    """Add or replace columns that are too costly to evaluate twice.
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep the named columns, which are costly, from being evaluated more than once.
 
     Catalyst copies a projection into each filter that it pushes below it, so a later filter would
     parse a payload again for every field it tests. It pushes nothing through a generator.
     """
-    computed = rows.withColumns(expressions)
-    kept = [name for name in rows.columns if name not in expressions]
-    return computed.select(*kept, F.inline_outer(F.array(F.struct(*expressions))))
+    kept = [name for name in rows.columns if name not in names]
+    return rows.select(*kept, F.inline_outer(F.array(F.struct(*names))))
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -5,12 +5,13 @@ strict with the type and the time. It fills unknown values with marks.
 """
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import labels, parsing
-from cartwheel.operators.shaping import compute_once
+from cartwheel.operators.shaping import computed_once
 from cartwheel.plans.loader import LoadReport, Route, accepted, load_events
 from cartwheel.schemas import (
     BIGINT,
@@ -27,7 +28,7 @@ from cartwheel.schemas import (
     USERS,
     columns,
 )
-from cartwheel.sources.csv import SPLIT, read_csv
+from cartwheel.sources.csv import SPLIT, scan_csv
 from cartwheel.sources.star import Star
 from cartwheel.sources.tables import small_table
 
@@ -51,22 +52,18 @@ def read_time(text: Column, repair_minutes: bool = False) -> Column:
     return parsing.utc_time(parsing.add_zero_seconds(text) if repair_minutes else text)
 
 
-def check_rows(raw: DataFrame, repair_minutes: bool = False) -> DataFrame:
-    """Type the nine fields and judge each row; other columns pass through.
-
-    Adds ``unrounded_price``, the ``reason`` why a row is refused (null if it is valid) and, for
-    such rows, ``refused``: the nine fields as they came.
-    """
+@cache
+def _checking_steps(repair_minutes: bool) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The values that decide a row's fate, and the columns of a checked row."""
     price_text = parsing.decimal_text(F.col("price"))
-    parsed = compute_once(
-        raw,
-        _time=read_time(F.col("event_time"), repair_minutes),
-        _product=parsing.truncated_id(F.col("product_id")),
-        _user=parsing.truncated_id(F.col("user_id")),
-        _price=parsing.cents(price_text),
-        unrounded_price=price_text.try_cast("double"),
-    )
-    is_number = F.col("unrounded_price").isNotNull() | parsing.is_not_finite(F.trim("price"))
+    parsed = {
+        "_time": read_time(F.col("event_time"), repair_minutes),
+        "_product": parsing.truncated_id(F.col("product_id")),
+        "_user": parsing.truncated_id(F.col("user_id")),
+        "_price": parsing.cents(price_text),
+        "_unrounded": price_text.try_cast("double"),
+    }
+    is_number = F.col("_unrounded").isNotNull() | parsing.is_not_finite(F.trim("price"))
     price_overflows = F.col("_price").isNull() & is_number
     reason = (
         F.when(parsing.empty_as_null(F.col("event_type")).isNull(), "no_type")
@@ -75,21 +72,28 @@ def check_rows(raw: DataFrame, repair_minutes: bool = False) -> DataFrame:
         .when(F.col("_user").isNull(), "bad_user")
         .when((F.length("event_type") > MAX_TYPE_LENGTH) | price_overflows, "too_wide")
     )
-    typed = {
+    checked = {
         "event_time": F.col("_time"),
         "product_id": F.col("_product"),
         "category_id": parsing.wide_id(parsing.decimal_text(F.col("category_id"))),
         "price": F.col("_price"),
         "user_id": F.col("_user"),
         **{name: parsing.empty_as_null(F.col(name)) for name in _TEXT_FIELDS},
+        "unrounded_price": F.col("_unrounded"),
+        "reason": reason,
+        "refused": F.when(reason.isNotNull(), F.struct(*EVENT_FIELDS)),
     }
-    return parsed.select(
-        *(name for name in raw.columns if name not in EVENT_FIELDS),
-        *(typed[name].alias(name) for name in EVENT_FIELDS),
-        "unrounded_price",
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.struct(*EVENT_FIELDS)).alias("refused"),
-    )
+    return parsed, checked
+
+
+def check_rows(raw: DataFrame, repair_minutes: bool = False) -> DataFrame:
+    """Type the nine fields and judge each row; other columns pass through.
+
+    Adds ``unrounded_price``, the ``reason`` why a row is refused (null if it is valid) and, for
+    such rows, ``refused``: the nine fields as they came.
+    """
+    parsed, checked = _checking_steps(repair_minutes)
+    return computed_once(raw.withColumns(parsed), *parsed).withColumns(checked).drop(*parsed)
 
 
 def valid_rows(raw: DataFrame, repair_minutes: bool = False) -> DataFrame:
@@ -145,11 +149,13 @@ def load_csv(
 ) -> LoadReport:
     """Load a CSV file, folder or pattern into a star, in the order of file names and lines.
 
-    A star takes each ``load_id`` once; by default that is the path. Raises before any write if a
-    header is unusable, and passes every other failure on to the caller as well.
+    A star takes each ``load_id`` once. By default it is derived from the names, sizes and times of
+    the files, so a rerun adds nothing while a new file under an old name is loaded. Raises before
+    any write if a header is unusable, and passes every other failure on to the caller as well.
     """
-    checked = check_rows(read_csv(star.spark, path, multi_line), repair_minutes)
-    return load_events(star, load_id or path, ROUTE, checked, SPLIT)
+    scan = scan_csv(star.spark, path, multi_line)
+    checked = check_rows(scan.all_rows(), repair_minutes)
+    return load_events(star, load_id or f"csv-{scan.fingerprint}", ROUTE, checked, SPLIT)
 
 
 def load_exports(paths: Mapping[str, str], star: Star, **options: bool) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cartwheel.operators.keys import first_per_key
 from cartwheel.operators.numbering import number_runs
 from cartwheel.schemas import FACT_SCHEMA, PRODUCT_SCHEMA, PRODUCTS, USERS
-from cartwheel.session import cached
+from cartwheel.session import cached, concurrently
 from cartwheel.sources.star import Star
+from cartwheel.sources.tables import LoadTable
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +65,7 @@ def fact_rows(events: DataFrame) -> DataFrame:
 def load_events(
     star: Star, load_id: str, route: Route, checked: DataFrame, run: Sequence[str]
 ) -> LoadReport:
-    """Store checked events: refused input, then new products and users, then the facts.
+    """Store checked events: refused input and new products and users, then the facts.
 
     The input is parsed once. Only the dimensions shuffle, after each task has reduced its own
     rows. ``run`` names the columns that give the order of arrival (see ``number_runs``).
@@ -80,12 +81,12 @@ def load_events(
     with cached(checked):
         numbered, count = number_runs(accepted(checked), run, "evento_id")
         events = route.enrich(numbered)
-        rejects = route.rejects(checked)
-        rejected = rejects.count()
-        if rejected:
-            star.quarantine[route.quarantine].append(_in_files(rejects, rejected), load_id)
-        products = star.insert_absent(PRODUCTS, product_rows(events, "evento_id"))
-        users = star.insert_absent(USERS, user_rows(events))
+        rejected, products, users = concurrently(
+            star.spark,
+            lambda: _set_aside(route.rejects(checked), star.quarantine[route.quarantine], load_id),
+            lambda: star.insert_absent(PRODUCTS, product_rows(events, "evento_id")),
+            lambda: star.insert_absent(USERS, user_rows(events)),
+        )
         star.append_facts(_in_files(fact_rows(events), count), count, load_id)
 
     report = LoadReport(load_id, count, rejected, products, users)
@@ -93,6 +94,13 @@ def load_events(
     return report
 
 
+def _set_aside(rejects: DataFrame, quarantine: LoadTable, load_id: str) -> int:
+    count = rejects.count()
+    if count:
+        quarantine.append(_in_files(rejects, count), load_id)
+    return count
+
+
 def _in_files(rows: DataFrame, count: int) -> DataFrame:
     """Keep a small load from writing a tiny file for each task."""
     return rows.coalesce(count // _FEWEST_ROWS_PER_FILE + 1)

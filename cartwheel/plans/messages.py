@@ -4,7 +4,7 @@ This route is strict with types, so a quoted price is refused, and lenient with
 may lack a time or a type. It stores unknown values as they were sent.
 """
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from cartwheel.functions import json_values as json
 from cartwheel.functions import labels, parsing
 from cartwheel.functions.times import time_text
 from cartwheel.operators.ordered import SLICE, sorted_slices
-from cartwheel.operators.shaping import compute_once
+from cartwheel.operators.shaping import computed_once
 from cartwheel.plans.loader import LoadReport, Route, accepted, load_events
 from cartwheel.schemas import (
     EVENT_FIELDS,
@@ -38,31 +38,27 @@ def _id_text(value: Column) -> Column:
     return F.coalesce(json.number(value), digits)
 
 
-def check_messages(messages: DataFrame) -> DataFrame:
-    """Decode each ``payload`` into the nine typed fields and judge it; other columns pass through.
+@cache
+def _decoding_steps() -> tuple[dict[str, Column], ...]:
+    """From the payload to tagged values, to their text, to typed fields, to the verdict.
 
-    Adds ``unrounded_price`` and the ``reason`` why a message is refused (null if it is valid).
+    A stream needs these for every batch, and building them takes longer than a small batch runs.
     """
-    parsed = messages.withColumn("_sent", json.parse_fields(F.col("payload"), EVENT_FIELDS))
     sent = {name: json.field(F.col("_sent"), name) for name in EVENT_FIELDS}
-    texts = parsed.withColumns(
-        {
-            "event_time": F.trim(json.string(sent["event_time"])),
-            "price": json.number(sent["price"]),
-            **{name: _id_text(sent[name]) for name in _ID_FIELDS},
-            **{name: json.string(sent[name]) for name in _TEXT_FIELDS},
-        }
-    )
-    typed = texts.withColumns(
-        {
-            "event_time": parsing.wall_clock(F.col("event_time")),
-            "product_id": parsing.rounded_id(F.col("product_id")),
-            "category_id": parsing.wide_id(F.col("category_id")),
-            "price": parsing.cents(F.col("price")),
-            "unrounded_price": F.col("price").try_cast("double"),
-            "user_id": parsing.rounded_id(F.col("user_id")),
-        }
-    )
+    texts = {
+        "event_time": F.trim(json.string(sent["event_time"])),
+        "price": json.number(sent["price"]),
+        **{name: _id_text(sent[name]) for name in _ID_FIELDS},
+        **{name: json.string(sent[name]) for name in _TEXT_FIELDS},
+    }
+    typed = {
+        "event_time": parsing.wall_clock(F.col("event_time")),
+        "product_id": parsing.rounded_id(F.col("product_id")),
+        "category_id": parsing.wide_id(F.col("category_id")),
+        "price": parsing.cents(F.col("price")),
+        "unrounded_price": F.col("price").try_cast("double"),
+        "user_id": parsing.rounded_id(F.col("user_id")),
+    }
 
     def unreadable(*names: str) -> Column:
         return reduce(or_, (F.col(name).isNull() & ~json.is_null(sent[name]) for name in names))
@@ -77,8 +73,17 @@ def check_messages(messages: DataFrame) -> DataFrame:
         .when(unreadable("price"), "bad_price")
         .when(unreadable("category_id", *_TEXT_FIELDS) | too_long, "bad_field")
     )
-    decoded = {name: F.col(name) for name in (*EVENT_FIELDS, "unrounded_price")}
-    return compute_once(typed, **decoded, reason=reason).drop("_sent")
+    parsed = {"_sent": json.parse_fields(F.col("payload"), EVENT_FIELDS)}
+    return parsed, texts, typed, {"reason": reason}
+
+
+def check_messages(messages: DataFrame) -> DataFrame:
+    """Decode each ``payload`` into the nine typed fields and judge it; other columns pass through.
+
+    Adds ``unrounded_price`` and the ``reason`` why a message is refused (null if it is valid).
+    """
+    decoded = reduce(lambda rows, step: rows.withColumns(step), _decoding_steps(), messages)
+    return computed_once(decoded.drop("_sent"), *EVENT_FIELDS, "unrounded_price", "reason")
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:

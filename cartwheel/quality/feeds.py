@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions import json_values as json
 from cartwheel.functions import parsing
 from cartwheel.functions.times import day
-from cartwheel.operators.shaping import compute_once
+from cartwheel.operators.shaping import computed_once
 from cartwheel.plans.batch import read_time
 from cartwheel.schemas import EVENT_FIELDS, EVENT_IDENTITY
 
@@ -39,7 +39,8 @@ def profile_columns(raw: DataFrame) -> DataFrame:
 
 def key_drift(messages: DataFrame) -> DataFrame:
     """Per day of arrival, the top-level keys of all JSON objects and the types of their values."""
-    parsed = compute_once(messages, entries=json.parse_entries(F.col("payload")))
+    parsed = messages.withColumn("entries", json.parse_entries(F.col("payload")))
+    parsed = computed_once(parsed, "entries")
     members = parsed.select("appended_at", "msg_offset", F.inline(_last_per_key(F.col("entries"))))
     return (
         members.groupBy(

@@ -1,6 +1,7 @@
 """Read CSV exports as text, binding the nine event fields by each file's own header."""
 
 import csv
+import hashlib
 import logging
 import re
 from collections import defaultdict
@@ -31,14 +32,22 @@ class UnusableHeaderError(ValueError):
 
 @dataclass(frozen=True)
 class CsvScan:
+    """The ``rows`` of the usable files, what is wrong with the others, and a digest of them all."""
+
     rows: DataFrame
     unusable: dict[str, str]
-    """What is wrong with the header of each file that was left out."""
+    fingerprint: str
+
+    def all_rows(self) -> DataFrame:
+        """The rows, or an error if any file had to be left out."""
+        if self.unusable:
+            raise UnusableHeaderError("; ".join(f"{f}: {why}" for f, why in self.unusable.items()))
+        return self.rows
 
 
 def header_names(header_line: str | None) -> list[str]:
     """The lower-case column names of a usable header."""
-    names = next(csv.reader([(header_line or "").removeprefix("﻿").lower()]), [])
+    names = next(csv.reader([(header_line or "").removeprefix("\ufeff").lower()]), [])
     missing = [field for field in EVENT_FIELDS if field not in names]
     repeated = [field for field in EVENT_FIELDS if names.count(field) > 1]
     if missing:
@@ -62,12 +71,12 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = False) -> CsvSca
     breaks; such files cannot be split between tasks.
     """
     listing = spark.read.option("recursiveFileLookup", True).text(path)
-    files = sorted(unquote(uri) for uri in listing.inputFiles())
+    files = [Location(spark, unquote(uri)) for uri in sorted(listing.inputFiles())]
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        headers = list(pool.map(lambda file: Location(spark, file).first_line(), files))
+        peeks = list(pool.map(lambda file: (file.path, file.first_line(), file.stamp()), files))
 
     layouts, unusable = defaultdict(list), {}
-    for file, header in zip(files, headers):
+    for file, header, _ in peeks:
         try:
             layouts[tuple(header_names(header))].append(file)
         except UnusableHeaderError as error:
@@ -75,15 +84,7 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = False) -> CsvSca
             log.warning("Left out %s: %s", file, error)
     scans = [_scan_layout(spark, names, group, multi_line) for names, group in layouts.items()]
     rows = reduce(DataFrame.union, scans) if scans else no_rows(spark, _SCAN_SCHEMA)
-    return CsvScan(rows, unusable)
-
-
-def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Like ``scan_csv``, but raise if any file's header is unusable."""
-    scan = scan_csv(spark, path, multi_line)
-    if scan.unusable:
-        raise UnusableHeaderError("; ".join(f"{f}: {why}" for f, why in scan.unusable.items()))
-    return scan.rows
+    return CsvScan(rows, unusable, hashlib.sha256(repr(peeks).encode()).hexdigest()[:32])
 
 
 def _scan_layout(

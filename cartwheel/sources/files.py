@@ -26,9 +26,12 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    def _java(self, class_name: str, *arguments):
+        return getattr(self.spark._jvm, class_name)(*arguments)
+
     @cached_property
     def _hadoop(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path", self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def _statuses(self) -> list:
@@ -69,16 +72,21 @@ class Location:
         finally:
             stream.close()
 
+    def stamp(self) -> tuple[int, int]:
+        """A file's size and time of last change, which tell it from others of the same name."""
+        system, path = self._hadoop
+        status = system.getFileStatus(path)
+        return status.getLen(), status.getModificationTime()
+
     def first_line(self) -> str | None:
         """The first line of a text file, compressed or not; None if it has no bytes."""
-        jvm = self.spark._jvm
         system, path = self._hadoop
-        codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
-        codec = codecs.getCodec(path)
-        stream = system.open(path)
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory", system.getConf())
+        codec, stream = codecs.getCodec(path), system.open(path)
         try:
             source = codec.createInputStream(stream) if codec else stream
-            return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(source, "UTF-8")).readLine()
+            text = self._java("java.io.InputStreamReader", source, "UTF-8")
+            return self._java("java.io.BufferedReader", text).readLine()
         except Py4JJavaError as error:
             raise OSError(f"cannot read {self.path}: {error.java_exception.toString()}") from error
         finally:

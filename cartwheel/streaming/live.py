@@ -21,6 +21,9 @@ class LiveTable(ABC):
     message counts twice. There are no watermarks: a message counts however late it comes.
     """
 
+    # Whether the constructor takes the product dimension after the folder.
+    needs_products = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.location = Location(spark, folder)
 

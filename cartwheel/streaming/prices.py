@@ -21,9 +21,11 @@ class LatestPrices(LiveAggregate):
 
     keys = ("product_id",)
     schema = columns(product_id=BIGINT, price=PRICE, priced_at=TIME, action=TEXT)
+    needs_products = True
 
-    def seed(self, products: DataFrame) -> None:
-        """Start from the prices of the product dimension, unless the table has rows already."""
+    def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
+        """A new table starts from the prices of ``products``."""
+        super().__init__(spark, folder)
         start = products.withColumns({"priced_at": F.lit(None), "action": F.lit("kept")})
         self.table.upsert(start, version=1)
 

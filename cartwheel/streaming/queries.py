@@ -66,8 +66,7 @@ def stream_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored products' prices, brought up to date from the stream."""
-    prices = LatestPrices(spark, _folder(spark))
-    prices.seed(dataset.products(spark, data_dir))
+    prices = LatestPrices(spark, _folder(spark), dataset.products(spark, data_dir))
     return _replayed(prices, data_dir)
 
 

@@ -65,6 +65,8 @@ class TrendingProducts(LiveAggregate):
 class CategorySales(LiveTable):
     """Daily purchases, exact buyers and revenue by the stored product's category and price band."""
 
+    needs_products = True
+
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
         super().__init__(spark, folder)
         self._products = products
