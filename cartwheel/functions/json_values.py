@@ -7,50 +7,79 @@ rewritten as a tagged string, ``"9.99"`` as ``"|9.99"`` and ``9.99`` or ``null``
 The other functions here take such a tagged value, which is null only if its key is absent.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _SCALAR = rf"{_STRING}|(?<=[:,\[\s])({_NUMBER}|null)(?!\s*+:)"
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
+_STRICT_SCALAR = rf'(?:"({_UNESCAPED}(?:{_ESCAPE}{_UNESCAPED})*+)"|({_NUMBER}|null))'
 _TAG = "|"
 _NULL = f"null{_TAG}"
 _END = "end"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No JSON text may hold this character unescaped.
+_SEPARATOR = "\x01"
 
 
 def parse_fields(payload: Column, keys: Sequence[str]) -> Column:
-    """A struct of the keys' tagged values; null unless the bytes are one UTF-8 JSON object.
+    """An array of the keys' tagged values; null unless the bytes are one UTF-8 JSON object.
 
-    Read its members with ``field``. Of a repeated key the last counts.
+    Of a repeated key the last counts. Objects that hold just these keys, in this order, are read
+    about twice as fast as others.
     """
-    members = ", ".join(f"`{name}` string" for name in [_END, *(_TAG + key for key in keys)])
-    return _parse_object(payload, f"struct<{members}>")
+    text = payload.cast("string")
+    either = F.coalesce(_parse_in_order(text, keys), _parse_in_any_order(text, keys))
+    return F.when(F.is_valid_utf8(text), either)
+
+
+def _parse_in_order(text: Column, keys: Sequence[str]) -> Column:
+    """Cut the usual layout into its values with a single match. Any other layout gives null."""
+    members = ", ?".join(f'"{re.escape(key)}": ?{_STRICT_SCALAR}' for key in keys)
+    tagged = _SEPARATOR.join(f"${2 * n + 2}{_TAG}${2 * n + 1}" for n in range(len(keys)))
+
+    def values(cut: Column) -> Column:
+        items = F.concat(F.lit('["'), F.replace(cut, F.lit(_SEPARATOR), F.lit('","')), F.lit('"]'))
+        return (
+            F.when(cut == text, None)
+            .when(cut.contains("\\"), F.from_json(items, "array<string>"))
+            .otherwise(F.split(cut, _SEPARATOR))
+        )
 
+    return _given(F.regexp_replace(text, rf"\A\{{{members}\}}\z", tagged), values)
 
-def field(fields: Column, key: str) -> Column:
-    return fields[_TAG + key]
+
+def _parse_in_any_order(text: Column, keys: Sequence[str]) -> Column:
+    names = [_TAG + key for key in keys]
+    members = ", ".join(f"`{name}` string" for name in [_END, *names])
+
+    def values(found: Column) -> Column:
+        return F.when(found.isNotNull(), F.array(*(found[name] for name in names)))
+
+    return _given(_parse_object(text, f"struct<{members}>"), values)
 
 
 def parse_entries(payload: Column) -> Column:
     """All top-level members as (key, value) structs, both tagged, repeated keys included."""
-    return F.map_entries(_parse_object(payload, "map<string, string>"))
+    text = payload.cast("string")
+    return F.when(F.is_valid_utf8(text), F.map_entries(_parse_object(text, "map<string, string>")))
 
 
-def _parse_object(payload: Column, object_type: str) -> Column:
-    text = payload.cast("string")
+def _parse_object(text: Column, object_type: str) -> Column:
     tagged = F.regexp_replace(text, _SCALAR, f'"$2{_TAG}$1"')
     wrapped = F.concat(F.lit("["), tagged, F.lit(f', {{"{_END}": ""}}]'))
-    source = F.when(F.is_valid_utf8(text), wrapped)
-    parsed = F.array(F.from_json(source, f"array<{object_type}>", _STRICT))
-    checked = F.transform(parsed, lambda items: F.when(_ends_in_marker(items), F.get(items, 0)))
-    return F.get(checked, 0)
+    parsed = F.from_json(wrapped, f"array<{object_type}>", _STRICT)
+    return _given(parsed, lambda items: F.when(F.get(items, 1)[_END].isNotNull(), F.get(items, 0)))
 
 
-def _ends_in_marker(items: Column) -> Column:
-    return F.get(items, 1)[_END].isNotNull()
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def is_string(value: Column) -> Column:

@@ -95,4 +95,4 @@ def cents(number: Column) -> Column:
 
 def _rounded(number: Column, target: DecimalType) -> Column:
     """Round half away from zero on the digits as written, not on the nearest double."""
-    return F.regexp_replace(number, _VANISHING, "0").try_cast(target)
+    return F.when(number.rlike(_VANISHING), "0").otherwise(number).try_cast(target)

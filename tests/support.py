@@ -1,8 +1,9 @@
 """Builders for small inputs, and comparisons of results. All values here are made up."""
 
 import csv
+import io
 import json
-from contextlib import contextmanager
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -135,6 +136,13 @@ def column(rows, name: str, order: str | None = None) -> list:
     return [record[name] for record in records(rows, order or name)]
 
 
+def plan_text(rows, mode: str = "formatted") -> str:
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
@@ -154,18 +162,3 @@ def assert_same_rows(actual, expected: pa.Table) -> None:
         return [pytest.approx(v, rel=1e-9, abs=1e-12) if isinstance(v, float) else v for v in row]
 
     assert in_order(actual.toArrow()) == [tolerant(row) for row in in_order(expected)]
-
-
-@contextmanager
-def settings(spark, changed: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

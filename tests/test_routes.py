@@ -12,6 +12,7 @@ from cartwheel.functions import json_values
 from cartwheel.plans import batch, messages
 from cartwheel.quality.feeds import key_drift
 from cartwheel.schemas import EVENT_FIELDS
+from cartwheel.session import settings
 from tests.support import (
     ABSENT,
     EXPORT_SCHEMA,
@@ -21,7 +22,6 @@ from tests.support import (
     messages_frame,
     payload,
     records,
-    settings,
 )
 
 
@@ -198,33 +198,43 @@ def strict_object(content: bytes | None) -> dict | None:
         raise ValueError(constant)
 
     try:
-        value = json.loads(content.decode(), parse_constant=refuse)
+        value = json.loads(content.decode(), parse_constant=refuse, parse_int=Raw, parse_float=Raw)
     except (AttributeError, ValueError):
         return None
     return value if isinstance(value, dict) else None
 
 
-def test_only_strict_json_objects_are_read(spark):
-    """Payloads corrupted at random must be judged as Python's own parser judges them."""
+@pytest.mark.parametrize(
+    "extra", [ABSENT, {"a": [1, -2.5e3, None, True], "b": {}}], ids=["usual layout", "nested extra"]
+)
+def test_only_strict_json_objects_are_read(spark, extra):
+    """Payloads corrupted at random must be judged and read as Python's own parser does it."""
     draw = random.Random(3)
-    whole = payload(brand='é\\"', extra={"a": [1, -2.5e3, None, True], "b": {}})
     samples = [None, b"", b"null", b"[{}]", b"{}", b"{} x", b"{}{}", b"{},{}", b"{}]", b"{1: 2}"]
     samples += [b"{'a': 1}", b"\xef\xbb\xbf{}", b'{},{"end": ""}]', b'{"a": "x, 1}', b' {"a":\n1} ']
+    samples += [b"\x01".join([b"1|"] * 9), payload(brand="\x01"), payload(brand='","')]
     for _ in range(3_000):
-        damaged = bytearray(whole)
+        damaged = bytearray(payload(brand=draw.choice(['é\\"', "plain"]), extra=extra))
         for _ in range(draw.randint(1, 3)):
             at = draw.randrange(len(damaged))
-            damaged[at : at + draw.randint(0, 3)] = draw.choices(b'"\\{}[]:, 01.e-n|\xff\t', k=draw.randint(0, 2))
+            junk = draw.choices(b'"\\{}[]:, 01.e-nu|\xff\t\x01', k=draw.randint(0, 2))
+            damaged[at : at + draw.randint(0, 3)] = junk
         samples.append(bytes(damaged))
 
     fields = json_values.parse_fields(F.col("payload"), EVENT_FIELDS)
-    code = json_values.string(json_values.field(fields, "category_code"))
-    read = messages_frame(spark, samples).select("msg_offset", fields.isNotNull().alias("ok"), code.alias("code"))
+    read = messages_frame(spark, samples).select(
+        "msg_offset",
+        F.transform(fields, json_values.string).alias("strings"),
+        F.transform(fields, json_values.number).alias("numbers"),
+    )
     for content, result in zip(samples, records(read, "msg_offset"), strict=True):
-        expected = strict_object(content)
-        assert result["ok"] == (expected is not None), content
-        if expected and isinstance(expected.get("category_code"), str):
-            assert result["code"] == expected["category_code"], content
+        sent = strict_object(content)
+        if sent is None:
+            assert result["strings"] is None, content
+            continue
+        values = [sent.get(key) for key in EVENT_FIELDS]
+        assert result["strings"] == [v if type(v) is str else None for v in values], content
+        assert result["numbers"] == [v if type(v) is Raw else None for v in values], content
 
 
 def test_key_drift_takes_the_last_of_a_repeated_key(spark):
