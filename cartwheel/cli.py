@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from cartwheel.catalog import LIVE_TABLES, QUERIES
 from cartwheel.maintenance import dimensions, facts
 from cartwheel.plans import batch, publish
+from cartwheel.quality import reconcile
 from cartwheel.schemas import FACTS, PRODUCTS, STAR_SCHEMAS
 from cartwheel.session import build_session
 from cartwheel.sources import dataset
-from cartwheel.sources.csv import SPLIT, UnusableHeaderError, scan_csv
+from cartwheel.sources.csv import SPLIT, scan_csv
 from cartwheel.sources.database import DatabaseStar
 from cartwheel.sources.star import ParquetStar, Star
 from cartwheel.sources.synthetic import generate_events
@@ -82,6 +83,16 @@ def load(spark: SparkSession, args: Arguments) -> None:
     print(batch.load_csv(args.csv, _star(spark, args), args.load_id, args.repair_minutes, args.multi_line))
 
 
+def recover(spark: SparkSession, args: Arguments) -> None:
+    """Load the rows that an earlier load refused only for a time without seconds."""
+    print(batch.reload_minute_times(_star(spark, args), args.load_id))
+
+
+def history(spark: SparkSession, args: Arguments) -> None:
+    """List the loads of a Parquet star with their facts and rejects, the latest first."""
+    _deliver(reconcile.per_load(ParquetStar(spark, args.folder)).orderBy(F.desc("last_id")), args)
+
+
 def watch(spark: SparkSession, args: Arguments) -> int:
     """Load each export that arrives in a folder."""
     landing = LandingFolder(args.folder, args.name, _star(spark, args), args.settle, args.repair_minutes)
@@ -115,7 +126,8 @@ def live(spark: SparkSession, args: Arguments) -> None:
         raise SystemExit(f"{args.table} needs --data, a folder with the product dimension")
     products = [dataset.products(spark, args.data)] if kind.needs_products else []
     table = kind(spark, args.folder, *products)
-    table.start(_topic(spark, args).read_stream(), **_trigger(args)).awaitTermination()
+    messages = _topic(spark, args).read_stream()
+    table.start(messages, args.partitions, **_trigger(args)).awaitTermination()
     _deliver(table.read(), args)
 
 
@@ -185,6 +197,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--repair-minutes", action="store_true", help="accept times such as 10:15Z")
     sub.add_argument("--multi-line", action="store_true", help="quoted values may hold line breaks")
 
+    command("recover", recover, star).add_argument("load_id", help="as shown by history")
+    command("history", history, result).add_argument("folder", help="the star")
+
     sub = command("watch", watch, star, paced)
     sub.add_argument("folder")
     sub.add_argument("name", help="the file name or pattern to load")
@@ -204,7 +219,8 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("live", live, topic, paced, result)
     sub.add_argument("table", choices=LIVE_TABLES)
     sub.add_argument("folder", help="where the table and its position are kept")
-    sub.add_argument("--data", help="a star or folder of tables, for the tables that need products")
+    sub.add_argument("--data", help="a star or folder of tables, if the table needs products")
+    sub.add_argument("--partitions", type=int, help="state partitions, fixed at the first start")
 
     sub = command("repair", repair)
     sub.add_argument("folder", help="the star")
@@ -236,6 +252,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
         return args.action(spark, args) or 0
-    except (UnusableHeaderError, OSError) as error:
+    except (ValueError, OSError) as error:
         print(f"cartwheel: {error}", file=sys.stderr)
         return 1

@@ -1,5 +1,5 @@
 """Iterative analyses of the links between products and between accounts.
 
-Every round is a few joins and aggregations, and its result is stored in the shared folder, so a
-lost executor costs one round and plans stay short.
+Every iteration is a few joins and aggregations, and its result is stored in the shared folder, so a
+lost executor costs one iteration and plans stay short.
 """

@@ -7,9 +7,9 @@ from cartwheel.operators.clickstream import product_moves
 from cartwheel.operators.skew import lookup
 from cartwheel.session import checkpoint_as_table
 
-# The share of nodes that may move in one round. If all did, neighbours would swap for ever.
+# The share of nodes that may move in one iteration. If all did, neighbours would swap for ever.
 _ACTIVE_PERCENT = 70
-_ROUNDS_PER_LEVEL = 6
+_ITERATIONS_PER_LEVEL = 6
 _SETTLED_GAIN = 0.002
 
 
@@ -55,9 +55,9 @@ def _contract(links: DataFrame, nodes: DataFrame) -> DataFrame:
 def _move_nodes(
     links: DataFrame, nodes: DataFrame, all_weight: int, level: int
 ) -> tuple[DataFrame, float]:
-    """Run one level. Also returns the modularity that its first round had on offer."""
+    """Run one level. Also returns the modularity that its first iteration had on offer."""
     offers = []
-    for number in range(_ROUNDS_PER_LEVEL):
+    for number in range(_ITERATIONS_PER_LEVEL):
         best = _best_communities(links, nodes, all_weight)
         is_active = F.pmod(F.xxhash64("node", F.lit(level), F.lit(number)), 100) < _ACTIVE_PERCENT
         community = F.when(is_active, F.col("best")).otherwise(F.col("community"))

@@ -12,7 +12,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Map every ``node`` but the lowest of each component to that lowest one, its ``root``.
 
     ``edges`` has two id columns. This alternates the large-star and small-star steps of Kiveris et
-    al., "Connected Components in MapReduce and Beyond" (2014). The rounds grow with the logarithm
+    al., "Connected Components in MapReduce and Beyond" (2014). The iterations grow with the logarithm
     of a chain's length, the edges never multiply, and no node's neighbours are gathered in a task.
     """
     edges = _stored(edges)

@@ -6,9 +6,9 @@ WITH RECURSIVE links AS (
 products AS (SELECT DISTINCT product_id FROM session_steps),
 size AS (SELECT count(*) AS n FROM products),
 scores AS (
-    SELECT 0 AS round, product_id, 1 / n AS score FROM products, size
+    SELECT 0 AS iteration, product_id, 1 / n AS score FROM products, size
     UNION ALL
-    SELECT round + 1, product_id,
+    SELECT iteration + 1, product_id,
         0.15 / n + 0.85 * (
             coalesce(received, 0)
             + sum(if(product_id IN (SELECT source FROM links), 0, score)) OVER () / n
@@ -17,6 +17,6 @@ scores AS (
         SELECT target AS product_id, sum(score * share) AS received
         FROM scores JOIN links ON source = product_id GROUP BY target
     ) USING (product_id)
-    WHERE round < 20
+    WHERE iteration < 20
 )
-SELECT product_id, score FROM scores WHERE round = 20
+SELECT product_id, score FROM scores WHERE iteration = 20

@@ -13,15 +13,15 @@ visits AS (
     QUALIFY event_type IS DISTINCT FROM 'purchase'
 ),
 chances AS (
-    SELECT 0 AS round, product_id, count(*) AS visits, 0::DOUBLE AS probability
+    SELECT 0 AS iteration, product_id, count(*) AS visits, 0::DOUBLE AS probability
     FROM visits GROUP BY product_id
     UNION ALL
-    SELECT own.round + 1, own.product_id, count(*),
+    SELECT own.iteration + 1, own.product_id, count(*),
         avg(if(buys_next, 1, coalesce(ahead.probability, 0)))
     FROM chances own
     JOIN visits USING (product_id)
     LEFT JOIN chances ahead ON ahead.product_id = next_product
-    WHERE own.round < 20
-    GROUP BY own.round, own.product_id
+    WHERE own.iteration < 20
+    GROUP BY own.iteration, own.product_id
 )
-SELECT product_id, visits, probability FROM chances WHERE round = 20
+SELECT product_id, visits, probability FROM chances WHERE iteration = 20

@@ -9,14 +9,14 @@ from cartwheel.operators.skew import lookup, repeated_lookup
 from cartwheel.schemas import PURCHASE
 from cartwheel.session import checkpoint, checkpoint_as_table
 
-_ROUNDS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CHECKPOINT = 5
 
 
-def pagerank(facts: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+def pagerank(facts: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` of every product in a session, with moves as weighted links.
 
     A product without links shares its score with all. That part is whatever did not travel over a
-    link, one number per round, so it needs no links of its own.
+    link, one number per iteration, so it needs no links of its own.
     """
     product, previous = F.col("product_id"), F.col("previous_product")
     source = F.when(previous != product, previous).alias("source")
@@ -29,12 +29,12 @@ def pagerank(facts: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataF
     outflow = arrivals.groupBy("source").agg(F.sum("count").alias("outflow"))
     share = (F.col("count") / F.col("outflow")).alias("share")
     links = lookup(arrivals, outflow, ["source"], "inner").select("source", product, share)
-    # An empty link to itself keeps a product in every round, even if nothing leads to it.
+    # An empty link to itself keeps a product in every iteration, even if nothing leads to it.
     links = checkpoint(links.union(products.select(product, product, F.lit(0.0))))
 
     scores = products.withColumn("score", F.lit(1 / size))
     with repeated_lookup(links, "source") as with_source:
-        for _ in range(rounds):
+        for _ in range(iterations):
             handed_on = with_source(scores.withColumnRenamed("product_id", "source"))
             received = handed_on.groupBy(product).agg(F.sum(F.col("score") * F.col("share")).alias("sum"))
             received = checkpoint(received)
@@ -43,8 +43,8 @@ def pagerank(facts: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataF
     return scores
 
 
-def purchase_reach(facts: DataFrame, rounds: int = 20) -> DataFrame:
-    """For each visited product, the chance that browsing on ends in a purchase within ``rounds``.
+def purchase_reach(facts: DataFrame, iterations: int = 20) -> DataFrame:
+    """For each visited product, the chance that browsing on ends in a purchase within ``iterations``.
 
     Sessions count up to their first purchase. They define a Markov chain over products, in which
     a purchase and the end of a session both absorb.
@@ -74,9 +74,9 @@ def purchase_reach(facts: DataFrame, rounds: int = 20) -> DataFrame:
     values = visits.select(own, F.lit(0.0).alias("probability"))
     worth = F.col("share") * F.when(F.col("bought"), 1.0).otherwise(F.col("probability"))
     with repeated_lookup(exits, "next_product") as with_next:
-        for done in range(1, rounds + 1):
+        for done in range(1, iterations + 1):
             ahead = with_next(values.withColumnRenamed("product_id", "next_product"))
             values = ahead.groupBy(own).agg(F.sum(worth).alias("probability"))
-            if done % _ROUNDS_PER_CHECKPOINT == 0 or done == rounds:
+            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 values = checkpoint(values)
     return visits.join(values, "product_id")

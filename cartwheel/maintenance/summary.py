@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cartwheel.functions.measures import total
 from cartwheel.functions.times import day
 from cartwheel.operators.days import Days
+from cartwheel.operators.keys import narrowed_to
+from cartwheel.operators.shaping import cached_batch
 from cartwheel.operators.skew import join_null_safe
 from cartwheel.schemas import BIGINT, DATE, TEXT, TOTAL, columns
-from cartwheel.session import cached
 from cartwheel.sources.files import Location
 from cartwheel.sources.tables import UpsertTable, VersionedTable
 
@@ -46,9 +47,10 @@ class DailySummary:
         per_user = events.groupBy(day("event_time").alias(_DAY), *self._groups, "user_id").agg(
             F.count("*").alias("events"), total("price").alias("price_sum")
         )
-        with cached(per_user):
+        with cached_batch(per_user) as per_user:
             touched = Days.of(per_user, _DAY).hold(_DAY)
-            counted = self._counted.read().where(touched).withColumn("was_counted", F.lit(True))
+            counted = narrowed_to(self._counted.read().where(touched), per_user, "user_id")
+            counted = counted.withColumn("was_counted", F.lit(True))
             is_new = F.col("user_id").isNotNull() & F.col("was_counted").isNull()
             marked = join_null_safe(per_user, counted, member, "left").withColumn("is_new", is_new)
             changes = marked.withColumn("users", F.col("is_new").cast("long"))

@@ -23,7 +23,7 @@ class Days:
 
     @classmethod
     def of(cls, rows: DataFrame, time: str) -> "Days":
-        """The driver gets one number per distinct day; the widest gaps separate the ranges."""
+        """Collects one number per distinct day; the widest gaps separate the ranges."""
         found = {row[0] for row in rows.select(F.unix_date(day(time))).distinct().collect()}
         days = sorted(found - {None})
         gaps = [(last, first) for last, first in zip(days, days[1:]) if first > last + 1]

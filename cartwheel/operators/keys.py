@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.operators.shaping import broadcast_limit, fits_broadcast
 from cartwheel.operators.skew import lookup
+from cartwheel.session import checkpoint
+
+_ID_BYTES = 8
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -29,9 +33,24 @@ def top_per_key(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Spare a later join the rows of a large table whose id a small batch lacks.
+
+    Spark cannot broadcast the left side of an outer or anti-join, so it would shuffle the whole
+    table for every batch. If the batch's ids are under the broadcast limit, they filter the scan;
+    otherwise the table stays as it is. The batch is counted, so cache or checkpoint it.
+    """
+    if fits_broadcast(table) or batch.count() * _ID_BYTES > broadcast_limit(table.sparkSession):
+        return table
+    return table.join(F.broadcast(batch.select(key)), key, "left_semi")
+
+
 def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows, one per key, whose key the table lacks. Only the table's key column is read."""
-    return rows.join(table.select(key), key, "left_anti").select(*rows.columns)
+    """The rows, one per id, whose id the table lacks. Only the table's key column is read."""
+    stored = table.select(key)
+    if not fits_broadcast(stored):
+        rows = checkpoint(rows)
+    return rows.join(narrowed_to(stored, rows, key), key, "left_anti").select(*rows.columns)
 
 
 def orphans(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from cartwheel.operators.ordered import SLICE, Order, sorted_slices
 from cartwheel.session import checkpoint
 
+# Enough for the splits of a few hundred terabytes.
+_MOST_BROADCAST_BYTES = 256 * 2**20
+
 
 def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Number rows from 1 without a shuffle, and count them.
 
     A run is a stretch of consecutive rows in one partition, such as one split of a file. Runs
     follow each other in the order of their non-null ``run`` columns. ``rows`` is read twice and
-    must come back in the same layout, so cache or checkpoint it. Only one row per run reaches the
-    driver and is broadcast, which is as many as the scan has splits.
+    must come back in the same layout, so cache or checkpoint it. One row per run is collected and
+    broadcast; should even those be too large, the rows are shuffled by run instead.
     """
     rows = rows.withColumn(name, F.monotonically_increasing_id())
     extents = rows.groupBy(*run).agg(F.min(name).alias("_first"), F.count("*").alias("_rows"))
@@ -25,8 +28,10 @@ def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> tuple[DataFra
     starts = list(accumulate(runs["_rows"].to_pylist(), initial=1))
     shifts = [start - first for start, first in zip(starts, runs["_first"].to_pylist())]
     table = runs.select(list(run)).append_column("_shift", pa.array(shifts, pa.int64()))
-    shifted = rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), list(run))
-    numbered = shifted.withColumn(name, F.col(name) + F.col("_shift"))
+    offsets = rows.sparkSession.createDataFrame(table)
+    if table.nbytes <= _MOST_BROADCAST_BYTES:
+        offsets = F.broadcast(offsets)
+    numbered = rows.join(offsets, list(run)).withColumn(name, F.col(name) + F.col("_shift"))
     return numbered.select(*rows.columns), starts[-1] - 1
 
 

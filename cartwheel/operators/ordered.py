@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cartwheel.operators.shaping import shuffle_partitions
 from cartwheel.operators.skew import hot_keys, is_hot, join_null_safe, lookup
 from cartwheel.session import checkpoint
 
@@ -51,7 +52,7 @@ def look_back(
         parts.append(scanned.withColumn(SLICE, F.lit(0)))
     if hot or not keys:
         large = rows.where(is_hot(keys, hot)) if hot else rows
-        parts.append(_scan_in_slices(large, keys, order, sums, lasts))
+        parts.append(_scan_in_slices(large, keys, order, sums, lasts, sum(hot.values()) or None))
     result = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return result if keep_slice else result.drop(SLICE)
 
@@ -67,24 +68,31 @@ def _scan(rows: DataFrame, window: WindowSpec, sums: Mapping, lasts: Mapping) ->
 
 
 def _scan_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping, lasts: Mapping
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    sums: Mapping,
+    lasts: Mapping,
+    slices: int | None,
 ) -> DataFrame:
-    sliced = sorted_slices(rows, [*keys, *order])
+    sliced = sorted_slices(rows, [*keys, *order], slices)
     sliced = checkpoint(sliced.withColumn(_ROW, F.monotonically_increasing_id()))
     piece = [*keys, SLICE]
 
+    def last_known(name: str) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), F.col(_ROW))).alias(name)
+
     # One row per piece of a group: no more than there are hot keys and slices together.
-    piece_totals = sliced.groupBy(*piece).agg(
-        *(F.sum(name).alias(name) for name in sums),
-        *(F.max_by(name, F.when(F.col(name).isNotNull(), F.col(_ROW))).alias(name) for name in lasts),
-    )
+    totals = [*(F.sum(name).alias(name) for name in sums), *map(last_known, lasts)]
     by_slice = Window.partitionBy(*keys or [F.lit(0)]).orderBy(SLICE)
     carried = {name: f"_carried_{name}" for name in [*sums, *lasts]}
-    starts = _scan(piece_totals, by_slice, sums, lasts).withColumnsRenamed(carried)
+    starts = _scan(sliced.groupBy(*piece).agg(*totals), by_slice, sums, lasts)
 
-    within = _scan(sliced, Window.partitionBy(*piece).orderBy(_ROW), sums, lasts)
+    # Hashing would put several slices in one task and leave other tasks without any.
+    one_per_task = sliced.repartitionById(slices or shuffle_partitions(rows.sparkSession), SLICE)
+    within = _scan(one_per_task, Window.partitionBy(*piece).orderBy(_ROW), sums, lasts)
     return (
-        join_null_safe(within, F.broadcast(starts), piece)
+        join_null_safe(within, F.broadcast(starts.withColumnsRenamed(carried)), piece)
         .withColumns({name: F.col(name) + F.col(carried[name]) for name in sums})
         .withColumns({name: F.coalesce(name, carried[name]) for name in lasts})
         .drop(_ROW, *carried.values())

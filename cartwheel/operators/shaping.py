@@ -1,8 +1,17 @@
-"""Control where a plan does its per-row work."""
+"""Control where a plan does its per-row work, and in how many tasks."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.session import cached
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+FEWEST_TASK_ROWS = "spark.cartwheel.fewestTaskRows"
+_DEFAULT_FEWEST_TASK_ROWS = 20_000
+
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     """Keep the named columns, which are costly, from being evaluated more than once.
@@ -19,10 +28,44 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which Spark broadcasts a table; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def fewest_task_rows(spark: SparkSession) -> int:
+    """The number of rows that is worth a task, or a file, of its own."""
+    return int(spark.conf.get(FEWEST_TASK_ROWS, str(_DEFAULT_FEWEST_TASK_ROWS)))
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer if the rows, which are counted, cannot fill them.
+
+    This is for the places where Spark does not adapt the number itself.
+    """
+    spark = rows.sparkSession
+    return min(shuffle_partitions(spark), rows.count() // fewest_task_rows(spark) + 1)
+
+
+@contextmanager
+def cached_batch(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache a batch at once, so that later plans see its size and use only the tasks it needs."""
+    with cached(rows):
+        yield rows.coalesce(tasks_for(rows))
+
+
 def rebalance(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread rows evenly over a given number of partitions.
 
-    Without a number, only input that is too small to give every core a split of its own is spread.
+    Without a number, only input too small to give every core a split of its own is spread.
     """
     if partitions:
         return rows.repartition(partitions)

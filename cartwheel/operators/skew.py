@@ -5,31 +5,30 @@ from contextlib import contextmanager
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.operators.shaping import estimated_bytes
+from cartwheel.operators.shaping import (
+    fewest_task_rows,
+    fits_broadcast,
+    shuffle_partitions,
+    tasks_for,
+)
 from cartwheel.session import cached, checkpoint_as_table
 
-HOT_KEY_ROWS = "spark.cartwheel.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 20_000
 _SAMPLES_PER_HOT_KEY = 100
 _SALT = "_salt"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the ``xxhash64`` of each hot key to the number of tasks that should share it.
 
-    A key is hot when it would fill half a shuffle partition alone and has at least
-    ``spark.cartwheel.hotKeyRows`` rows, so there are at most twice as many hot keys as partitions.
-    The counts come from a sample. They only steer rows to tasks and never affect a result.
+    A key is hot when it would fill half a shuffle partition alone and has rows enough for a task,
+    so there are at most twice as many hot keys as partitions. The counts come from a sample. They
+    only steer rows to tasks and never affect a result.
     """
     spark = rows.sparkSession
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    least_rows = fewest_task_rows(spark)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / least_rows)
     shares = 2 * shuffle_partitions(spark)
     counts = (
@@ -59,9 +58,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     each hot key are salted over several tasks, and only that key's table rows are copied to them.
     ``how`` is inner, left, left_semi or left_anti.
     """
-    spark = rows.sparkSession
-    broadcast_limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    hot = {} if estimated_bytes(table) <= broadcast_limit else hot_keys(rows, keys)
+    hot = {} if fits_broadcast(table) else hot_keys(rows, keys)
     if not hot:
         return rows.join(table, list(keys), how)
 
@@ -73,10 +70,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield an inner ``lookup`` of the same rows in one table after another.
 
-    The rows are salted, shuffled and cached once, so each step of an iteration moves only its table.
+    The rows are salted, shuffled and cached once, so each iteration moves only its table.
     """
     hot, join_keys = hot_keys(rows, [key]), [key, _SALT]
-    spread = _salted(rows, [key], hot).repartition(shuffle_partitions(rows.sparkSession), *join_keys)
+    spread = _salted(rows, [key], hot).repartition(tasks_for(rows), *join_keys)
     with cached(spread.sortWithinPartitions(*join_keys)) as placed:
         yield lambda table: placed.join(_copied(table, [key], hot), join_keys).drop(_SALT)
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import labels, parsing
+from cartwheel.operators.ordered import SLICE, sorted_slices
 from cartwheel.operators.shaping import computed_once
 from cartwheel.plans.loader import LoadReport, Route, accepted, load_events
 from cartwheel.schemas import (
@@ -33,6 +34,7 @@ from cartwheel.sources.star import Star
 from cartwheel.sources.tables import small_table
 
 ORIGIN = "batch"
+RELOAD_SUFFIX = "-minute-times"
 _TEXT_FIELDS = ("event_type", "category_code", "brand", "user_session")
 _ACCOUNT = columns(
     file_name=TEXT,
@@ -53,15 +55,18 @@ def read_time(text: Column, repair_minutes: bool = False) -> Column:
 
 
 @cache
-def _checking_steps(repair_minutes: bool) -> tuple[dict[str, Column], dict[str, Column]]:
-    """The values that decide a row's fate, and the columns of a checked row."""
-    price_text = parsing.decimal_text(F.col("price"))
+def _checking_steps(repair_minutes: bool) -> tuple[dict[str, Column], ...]:
+    """The text of the numbers, the values that decide a row's fate, and the checked columns."""
+    numbers = {
+        "_price_text": parsing.decimal_text(F.col("price")),
+        "_category_text": parsing.decimal_text(F.col("category_id")),
+    }
     parsed = {
         "_time": read_time(F.col("event_time"), repair_minutes),
         "_product": parsing.truncated_id(F.col("product_id")),
         "_user": parsing.truncated_id(F.col("user_id")),
-        "_price": parsing.cents(price_text),
-        "_unrounded": price_text.try_cast("double"),
+        "_price": parsing.cents(F.col("_price_text")),
+        "_unrounded": F.col("_price_text").try_cast("double"),
     }
     is_number = F.col("_unrounded").isNotNull() | parsing.is_not_finite(F.trim("price"))
     price_overflows = F.col("_price").isNull() & is_number
@@ -75,7 +80,7 @@ def _checking_steps(repair_minutes: bool) -> tuple[dict[str, Column], dict[str,
     checked = {
         "event_time": F.col("_time"),
         "product_id": F.col("_product"),
-        "category_id": parsing.wide_id(parsing.decimal_text(F.col("category_id"))),
+        "category_id": parsing.wide_id(F.col("_category_text")),
         "price": F.col("_price"),
         "user_id": F.col("_user"),
         **{name: parsing.empty_as_null(F.col(name)) for name in _TEXT_FIELDS},
@@ -83,7 +88,7 @@ def _checking_steps(repair_minutes: bool) -> tuple[dict[str, Column], dict[str,
         "reason": reason,
         "refused": F.when(reason.isNotNull(), F.struct(*EVENT_FIELDS)),
     }
-    return parsed, checked
+    return numbers, parsed, checked
 
 
 def check_rows(raw: DataFrame, repair_minutes: bool = False) -> DataFrame:
@@ -92,8 +97,9 @@ def check_rows(raw: DataFrame, repair_minutes: bool = False) -> DataFrame:
     Adds ``unrounded_price``, the ``reason`` why a row is refused (null if it is valid) and, for
     such rows, ``refused``: the nine fields as they came.
     """
-    parsed, checked = _checking_steps(repair_minutes)
-    return computed_once(raw.withColumns(parsed), *parsed).withColumns(checked).drop(*parsed)
+    numbers, parsed, checked = _checking_steps(repair_minutes)
+    decided = computed_once(raw.withColumns(numbers).withColumns(parsed), *parsed)
+    return decided.withColumns(checked).drop(*numbers, *parsed)
 
 
 def valid_rows(raw: DataFrame, repair_minutes: bool = False) -> DataFrame:
@@ -113,8 +119,8 @@ def minute_time_rows(raw: DataFrame) -> DataFrame:
     return valid_rows(raw.where(lacks_seconds), repair_minutes=True)
 
 
-def enrich(events: DataFrame) -> DataFrame:
-    """Add the star's derived columns to valid rows. A row without a price is in the top band."""
+def describe_product(events: DataFrame) -> DataFrame:
+    """Add the product's derived columns to valid rows. One without a price is in the top band."""
     code = labels.mark_unknown(F.col("category_code"), NO_CATEGORY)
     return events.withColumns(
         {
@@ -123,6 +129,14 @@ def enrich(events: DataFrame) -> DataFrame:
             "brand": labels.mark_unknown(F.col("brand"), NO_BRAND),
             "brand_clean": labels.clean_brand(F.col("brand")),
             "rango_precio": labels.price_band(F.col("unrounded_price"), TOP_PRICE_BAND),
+        }
+    )
+
+
+def label_event(events: DataFrame) -> DataFrame:
+    """Add the fact's derived columns to valid rows. Unknown types share one label."""
+    return events.withColumns(
+        {
             "tipo_interaccion": labels.interaction_label(F.col("event_type"), UNKNOWN_INTERACTION),
             "es_compra": labels.purchase_flag(F.col("event_type")),
             "origen_flujo": F.lit(ORIGIN),
@@ -130,6 +144,11 @@ def enrich(events: DataFrame) -> DataFrame:
     )
 
 
+def enrich(events: DataFrame) -> DataFrame:
+    """Add all that the star derives from a valid row."""
+    return label_event(describe_product(events))
+
+
 def preview(events: DataFrame, order: str, count: int = 10) -> DataFrame:
     """The first valid rows, for a look before loading. Prices are as read, not rounded."""
     price = F.col("unrounded_price").alias("price")
@@ -137,7 +156,7 @@ def preview(events: DataFrame, order: str, count: int = 10) -> DataFrame:
     return shown.orderBy(order).limit(count)
 
 
-ROUTE = Route(enrich, rejected_rows, REJECTED_ROWS)
+ROUTE = Route(describe_product, label_event, rejected_rows, REJECTED_ROWS)
 
 
 def load_csv(
@@ -158,6 +177,20 @@ def load_csv(
     return load_events(star, load_id or f"csv-{scan.fingerprint}", ROUTE, checked, SPLIT)
 
 
+def reload_minute_times(star: Star, load_id: str) -> LoadReport:
+    """Load the rows that an earlier load refused only because their time omits zero seconds.
+
+    The export may be long gone, since the quarantine keeps the fields as they came. Its rows stay
+    there as a record, and the star takes them once however often this runs.
+    """
+    if not star.has_load(load_id):
+        raise ValueError(f"the star has no finished load {load_id}")
+    stored = star.quarantine[REJECTED_ROWS].read_with_loads().where(F.col("load_id") == load_id)
+    raw = sorted_slices(stored.select(*EVENT_FIELDS), EVENT_FIELDS)
+    checked = check_rows(raw, repair_minutes=True).where(F.col("reason").isNull())
+    return load_events(star, f"{load_id}{RELOAD_SUFFIX}", ROUTE, checked, [SLICE])
+
+
 def load_exports(paths: Mapping[str, str], star: Star, **options: bool) -> DataFrame:
     """Load named exports one after another with ``load_csv``, and account for each.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.keys import first_per_key
 from cartwheel.operators.numbering import number_runs
+from cartwheel.operators.shaping import fewest_task_rows
 from cartwheel.schemas import FACT_SCHEMA, PRODUCT_SCHEMA, PRODUCTS, USERS
 from cartwheel.session import cached, concurrently
 from cartwheel.sources.star import Star
@@ -16,14 +17,22 @@ from cartwheel.sources.tables import LoadTable
 
 log = logging.getLogger(__name__)
 
-_FEWEST_ROWS_PER_FILE = 25_000
+_PRODUCT_FIELDS = (
+    "product_id",
+    "category_id",
+    "category_code",
+    "brand",
+    "price",
+    "unrounded_price",
+)
 
 
 @dataclass(frozen=True)
 class Route:
     """What differs between the routes once their input is checked."""
 
-    enrich: Callable[[DataFrame], DataFrame]
+    describe_product: Callable[[DataFrame], DataFrame]
+    label_event: Callable[[DataFrame], DataFrame]
     rejects: Callable[[DataFrame], DataFrame]
     quarantine: str
 
@@ -47,19 +56,19 @@ def accepted(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).drop("reason", "refused")
 
 
-def product_rows(events: DataFrame, order: str) -> DataFrame:
-    """One dimension row per product, taken whole from its first enriched event."""
-    candidates = events.select(*PRODUCT_SCHEMA.names, order)
-    return first_per_key(candidates, ["product_id"], order).drop(order)
+def product_rows(events: DataFrame, route: Route, order: str) -> DataFrame:
+    """One dimension row per product, taken whole from its first valid event."""
+    firsts = first_per_key(events.select(*_PRODUCT_FIELDS, order), ["product_id"], order)
+    return route.describe_product(firsts).select(*PRODUCT_SCHEMA.names)
 
 
 def user_rows(events: DataFrame) -> DataFrame:
     return events.select("user_id").distinct()
 
 
-def fact_rows(events: DataFrame) -> DataFrame:
-    """One fact per enriched event, repeats included."""
-    return events.select(*FACT_SCHEMA.names)
+def fact_rows(events: DataFrame, route: Route) -> DataFrame:
+    """One fact per numbered event, repeats included."""
+    return route.label_event(events).select(*FACT_SCHEMA.names)
 
 
 def load_events(
@@ -79,15 +88,15 @@ def load_events(
 
     star.create()
     with cached(checked):
-        numbered, count = number_runs(accepted(checked), run, "evento_id")
-        events = route.enrich(numbered)
+        events, count = number_runs(accepted(checked), run, "evento_id")
+        quarantine = star.quarantine[route.quarantine]
         rejected, products, users = concurrently(
             star.spark,
-            lambda: _set_aside(route.rejects(checked), star.quarantine[route.quarantine], load_id),
-            lambda: star.insert_absent(PRODUCTS, product_rows(events, "evento_id")),
+            lambda: _set_aside(route.rejects(checked), quarantine, load_id),
+            lambda: star.insert_absent(PRODUCTS, product_rows(events, route, "evento_id")),
             lambda: star.insert_absent(USERS, user_rows(events)),
         )
-        star.append_facts(_in_files(fact_rows(events), count), count, load_id)
+        star.append_facts(_in_files(fact_rows(events, route), count), count, load_id)
 
     report = LoadReport(load_id, count, rejected, products, users)
     log.log(logging.WARNING if rejected else logging.INFO, "%s", report)
@@ -103,4 +112,4 @@ def _set_aside(rejects: DataFrame, quarantine: LoadTable, load_id: str) -> int:
 
 def _in_files(rows: DataFrame, count: int) -> DataFrame:
     """Keep a small load from writing a tiny file for each task."""
-    return rows.coalesce(count // _FEWEST_ROWS_PER_FILE + 1)
+    return rows.coalesce(count // fewest_task_rows(rows.sparkSession) + 1)

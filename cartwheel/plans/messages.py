@@ -44,7 +44,7 @@ def _decoding_steps() -> tuple[dict[str, Column], ...]:
 
     A stream needs these for every batch, and building them takes longer than a small batch runs.
     """
-    sent = {name: json.field(F.col("_sent"), name) for name in EVENT_FIELDS}
+    sent = {name: F.get("_sent", at) for at, name in enumerate(EVENT_FIELDS)}
     texts = {
         "event_time": F.trim(json.string(sent["event_time"])),
         "price": json.number(sent["price"]),
@@ -96,13 +96,21 @@ def rejected_messages(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*POSITION, "reason", "payload")
 
 
-def enrich(events: DataFrame) -> DataFrame:
-    """Add the star's derived columns to valid messages. Unknown types are their own label."""
+def describe_product(events: DataFrame) -> DataFrame:
+    """Add the product's derived columns to valid messages. One without a price has no band."""
     return events.withColumns(
         {
             **labels.category_levels(F.col("category_code")),
             "brand_clean": labels.clean_brand(F.col("brand")),
             "rango_precio": labels.price_band(F.col("unrounded_price")),
+        }
+    )
+
+
+def label_event(events: DataFrame) -> DataFrame:
+    """Add the fact's derived columns to valid messages. Unknown types are their own label."""
+    return events.withColumns(
+        {
             "tipo_interaccion": labels.interaction_label(F.col("event_type")),
             "es_compra": labels.purchase_flag(F.col("event_type")),
             "origen_flujo": F.lit(ORIGIN),
@@ -110,6 +118,11 @@ def enrich(events: DataFrame) -> DataFrame:
     )
 
 
+def enrich(events: DataFrame) -> DataFrame:
+    """Add all that the star derives from a valid message."""
+    return label_event(describe_product(events))
+
+
 def encode(events: DataFrame) -> DataFrame:
     """Write typed events as the topic's ``payload``: nine keys, with nulls spelled out."""
     fields = events.withColumn("event_time", time_text(F.col("event_time")))
@@ -117,7 +130,7 @@ def encode(events: DataFrame) -> DataFrame:
     return fields.select(text.cast("binary").alias("payload"))
 
 
-ROUTE = Route(enrich, rejected_messages, REJECTED_MESSAGES)
+ROUTE = Route(describe_product, label_event, rejected_messages, REJECTED_MESSAGES)
 
 
 def load_messages(messages: DataFrame, star: Star, load_id: str) -> LoadReport:

@@ -116,9 +116,9 @@ def merge_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the product dimension after adding the topic's products that it lacked."""
-    events = messages.enrich(_valid_messages(spark, data_dir))
-    events = events.withColumn("position", F.struct(*messages.POSITION))
-    return _merged(spark, data_dir, PRODUCTS, loader.product_rows(events, "position"))
+    events = _valid_messages(spark, data_dir).withColumn("position", F.struct(*messages.POSITION))
+    products = loader.product_rows(events, messages.ROUTE, "position")
+    return _merged(spark, data_dir, PRODUCTS, products)
 
 
 def _merged(spark: SparkSession, data_dir: str, dimension: str, rows: DataFrame) -> DataFrame:

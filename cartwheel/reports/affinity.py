@@ -10,7 +10,8 @@ from cartwheel.functions import labels
 from cartwheel.functions.measures import is_type, ratio
 from cartwheel.operators.clickstream import SESSION, having, in_sessions
 from cartwheel.operators.ordered import look_back
-from cartwheel.operators.skew import lookup, shuffle_partitions, tiled_join
+from cartwheel.operators.shaping import shuffle_partitions
+from cartwheel.operators.skew import lookup, tiled_join
 from cartwheel.schemas import CART, NO_CATEGORY, PURCHASE, VIEW
 from cartwheel.session import checkpoint, checkpoint_as_table
 
@@ -115,7 +116,7 @@ def frequent_baskets(
     all_baskets = baskets.count()
     needed = max(fewest_baskets, ceil(all_baskets / one_in))
 
-    # The miner rounds support times baskets up, so half a basket less lands safely on the count.
+    # The miner takes the ceiling of support times baskets, so half a basket less is safe.
     support = min(1.0, (needed - 0.5) / max(all_baskets, 1))
     miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(facts.sparkSession))
     found = miner.fit(baskets).freqItemsets

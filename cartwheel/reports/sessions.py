@@ -16,7 +16,7 @@ from cartwheel.operators.clickstream import (
 )
 from cartwheel.operators.ordered import SLICE, look_back, next_match
 from cartwheel.schemas import CART, PURCHASE, VIEW
-from cartwheel.session import checkpoint
+from cartwheel.session import checkpoint, checkpoint_as_table
 
 _USER_PRODUCT = ("user_id", "product_id")
 _PATH_SEPARATOR = ">"
@@ -146,36 +146,53 @@ def purchase_last_view(facts: DataFrame, memory: timedelta = timedelta(days=7))
     )
 
 
-def session_paths(facts: DataFrame) -> DataFrame:
-    """Each session's ``path``: its event types in order, with runs of one type reduced to one.
+def _joined(text: str, *order: str) -> Column:
+    pieces = F.sort_array(F.collect_list(F.struct(*order, text)))
+    return F.array_join(pieces[text], _PATH_SEPARATOR).alias("path")
 
-    An outsized session is joined up slice by slice, so no task holds more of it than its path.
-    """
+
+def _path_pieces(facts: DataFrame) -> DataFrame:
+    """Each session's ``path``, in several pieces if it is outsized, and its whole ``length``."""
     events = having(in_sessions(facts), "event_time", "event_type")
     events = events.select(*SESSION, *EVENT_ORDER, "event_type")
     scanned = look_back(
         events, SESSION, EVENT_ORDER, lasts={"before": F.col("event_type")}, keep_slice=True
     )
-
-    def joined(text: str, *order: str) -> Column:
-        pieces = F.sort_array(F.collect_list(F.struct(*order, text)))
-        return F.array_join(pieces[text], _PATH_SEPARATOR).alias("path")
-
+    length = F.sum(F.length("path") + len(_PATH_SEPARATOR)).over(Window.partitionBy(*SESSION))
     return (
         scanned.where(~F.col("event_type").eqNullSafe(F.col("before")))
         .groupBy(*SESSION, SLICE)
-        .agg(joined("event_type", *EVENT_ORDER))
-        .groupBy(*SESSION)
-        .agg(joined("path", SLICE))
+        .agg(_joined("event_type", *EVENT_ORDER))
+        .withColumn("length", length)
     )
 
 
-def common_session_paths(facts: DataFrame, count: int = 100) -> DataFrame:
-    """The most common paths, each with its sessions and their share of all sessions."""
-    paths = checkpoint(session_paths(facts).groupBy("path").agg(F.count("*").alias("sessions")))
-    all_sessions = paths.agg(F.sum("sessions")).first()[0]
-    order = F.desc("sessions"), "path"
-    top = paths.orderBy(*order).limit(count)
+def common_session_paths(
+    facts: DataFrame, count: int = 100, long_path: int = 10_000
+) -> DataFrame:
+    """The most common paths, each with its sessions and their share of all sessions.
+
+    A path is a session's event types in order, with runs of one type reduced to one. A crawler's
+    may be too long for any task, and no more sessions can share a path than share its length. So a
+    path over ``long_path`` characters is put together only if that many would make the list.
+    """
+    pieces = checkpoint_as_table(_path_pieces(facts))
+    order, is_long = (F.desc("sessions"), "path"), F.col("length") > long_path
+
+    def counted(chosen: DataFrame) -> DataFrame:
+        paths = chosen.groupBy(*SESSION).agg(_joined("path", SLICE))
+        return paths.groupBy("path").agg(F.count("*").alias("sessions"))
+
+    paths = checkpoint(counted(pieces.where(~is_long)))
+    best = paths.orderBy(*order).limit(count)
+    lengths = pieces.where(is_long).select(*SESSION, "length").distinct()
+    lengths = checkpoint(lengths.groupBy("length").agg(F.count("*").alias("sessions")))
+    all_sessions = paths.unionByName(lengths, True).agg(F.sum("sessions")).first()[0]
+
+    leaders = [row.sessions for row in best.select("sessions").collect()]
+    needed = min(leaders) if len(leaders) == count else 0
+    contenders = pieces.join(lengths.where(F.col("sessions") >= needed), "length", "left_semi")
+    top = best.union(counted(contenders)).orderBy(*order).limit(count)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).alias("position"),
         "path",

@@ -68,7 +68,7 @@ def rfm_scores(facts: DataFrame, as_of: date) -> DataFrame:
     """Each buyer's recency, frequency and money spent before ``as_of``, scored from 1 to 5.
 
     A score is the fifth of all buyers in which the number of strictly worse ones falls. Only the
-    value at which each score starts reaches the driver, so equal values get equal scores.
+    value at which each score starts is collected, so equal values get equal scores.
     """
     purchases = _activity(facts).where(is_type(PURCHASE) & (F.col("event_time") < at(as_of)))
     buyers = checkpoint_as_table(

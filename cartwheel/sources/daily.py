@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartwheel.operators.skew import join_null_safe, shuffle_partitions
+from cartwheel.operators.shaping import shuffle_partitions
+from cartwheel.operators.skew import join_null_safe
 from cartwheel.sources.files import Location, OwnPath
 from cartwheel.sources.locks import WriterLock
 from cartwheel.sources.tables import conform

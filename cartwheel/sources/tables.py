@@ -1,7 +1,7 @@
 """Parquet sinks that make a repeated write harmless.
 
 Spark writes each change to a hidden folder, and one rename publishes it. Readers see all of a
-change or none of it, whichever executor or driver is lost on the way.
+change or none of it, whichever process is lost on the way.
 """
 
 import io
@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructType
 
 from cartwheel.operators.keys import absent_from, first_per_key
-from cartwheel.schemas import BIGINT
+from cartwheel.schemas import BIGINT, TEXT
 from cartwheel.sources.files import Location, OwnPath
 from cartwheel.sources.locks import WriterLock
 
@@ -28,7 +28,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
-    """A few rows that the driver holds, such as one per load."""
+    """A DataFrame of a few rows, such as one per load."""
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
@@ -92,10 +92,16 @@ class LoadTable:
                 staged.publish(self._folder(load_id))
 
     def read(self) -> DataFrame:
-        spark = self.location.spark
+        return self.read_with_loads().select(*self.schema.names)
+
+    def read_with_loads(self) -> DataFrame:
+        """The rows with their ``load_id``; a filter on it skips the other loads' folders."""
+        spark, schema = self.location.spark, StructType(list(self.schema)).add("load_id", TEXT)
         if not self.location.exists():
-            return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(self.location.path).select(*self.schema.names)
+            return no_rows(spark, schema)
+        # Spark reads each escaped byte of a folder's name as a character of its own.
+        load_id = F.encode("load_id", "ISO-8859-1").cast("string")
+        return spark.read.schema(schema).parquet(self.location.path).withColumn("load_id", load_id)
 
     def stored_schema(self) -> StructType:
         """The schema as the table's own files state it."""

@@ -9,6 +9,7 @@ from pyspark.sql.types import BinaryType
 from cartwheel.functions.times import seconds_between, span, time_cell
 from cartwheel.operators.days import Days
 from cartwheel.operators.keys import first_per_key
+from cartwheel.operators.shaping import cached_batch
 from cartwheel.operators.skew import lookup
 from cartwheel.plans.messages import POSITION, check_messages, valid_messages
 from cartwheel.schemas import BIGINT, INT, TEXT, TIME, columns
@@ -77,7 +78,10 @@ class FirstDeliveries(LiveTable):
     def update(self, batch: DataFrame, version: int) -> None:
         hour = time_cell(F.col("appended_at"), self.resend_within)
         batch = batch.withColumns({"hour": hour, "position": F.struct(*POSITION)})
-        with cached(batch), cached(first_per_key(batch, ["digest", "hour"], "position")) as firsts:
+        with (
+            cached(batch),
+            cached_batch(first_per_key(batch, ["digest", "hour"], "position")) as firsts,
+        ):
             is_near = Days.of(firsts, "appended_at").meet("appended_at", margin=self.resend_within)
             copies = batch.select("digest", "appended_at", "position").unionByName(
                 self._seen.read().where(is_near), allowMissingColumns=True

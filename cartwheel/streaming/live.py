@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cartwheel.operators.shaping import SHUFFLE_PARTITIONS
+from cartwheel.session import settings
 from cartwheel.sources.files import Location
 from cartwheel.sources.tables import UpsertTable
 
@@ -39,15 +41,23 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The current result."""
 
-    def start(self, messages: DataFrame, **trigger) -> StreamingQuery:
-        """Start or resume the job; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
-        writer = (
-            self.plan(messages)
-            .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: self.update(batch, number + _VERSION_OF_FIRST_BATCH))
-            .option("checkpointLocation", (self.location / "_checkpoint").path)
-        )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+    def start(
+        self, messages: DataFrame, partitions: int | None = None, **trigger
+    ) -> StreamingQuery:
+        """Start or resume the job; ``trigger`` is passed to ``DataStreamWriter.trigger``.
+
+        ``partitions`` replaces the session's shuffle partitions for this job. Spark keeps a state
+        store for each, and the number of the first start holds for good.
+        """
+
+        def update(batch: DataFrame, number: int) -> None:
+            self.update(batch, number + _VERSION_OF_FIRST_BATCH)
+
+        writer = self.plan(messages).writeStream.outputMode("update").foreachBatch(update)
+        writer = writer.option("checkpointLocation", (self.location / "_checkpoint").path)
+        own_settings = {SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}
+        with settings(messages.sparkSession, own_settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 class LiveAggregate(LiveTable):

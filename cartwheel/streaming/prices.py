@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators.clickstream import having
+from cartwheel.operators.keys import narrowed_to
 from cartwheel.operators.ordered import look_back
+from cartwheel.operators.shaping import cached_batch
 from cartwheel.plans.messages import POSITION, valid_messages
 from cartwheel.schemas import BIGINT, INT, PRICE, TEXT, TIME, columns
-from cartwheel.session import cached
 from cartwheel.sources.tables import UpsertTable, VersionedTable
 from cartwheel.streaming.live import LiveAggregate, LiveTable
 
@@ -37,8 +38,8 @@ class LatestPrices(LiveAggregate):
         )
 
     def store(self, changed: DataFrame, version: int) -> None:
-        with cached(changed):
-            stored = self.read().join(changed, "product_id", "left_semi")
+        with cached_batch(changed) as changed:
+            stored = narrowed_to(self.read(), changed, "product_id")
             known = changed.join(stored.select("product_id", "action"), "product_id", "left")
             action = F.when(F.col("action") != "inserted", "updated").otherwise("inserted")
             self.table.upsert(known.withColumn("action", action), version)
@@ -64,10 +65,11 @@ class PriceDrops(LiveTable):
         return priced.select(*POSITION, "product_id", "price")
 
     def update(self, batch: DataFrame, version: int) -> None:
-        with cached(batch):
-            latest = batch.groupBy("product_id").agg(F.max_by("price", F.struct(*POSITION)).alias("price"))
+        with cached_batch(batch) as batch:
+            last_price = F.max_by("price", F.struct(*POSITION)).alias("price")
+            latest = batch.groupBy("product_id").agg(last_price)
             # A remembered price has no position, so it sorts before the batch's messages.
-            remembered = self._last_prices.read().join(latest, "product_id", "left_semi")
+            remembered = narrowed_to(self._last_prices.read(), batch, "product_id")
             prices = batch.unionByName(remembered, allowMissingColumns=True)
             steps = look_back(prices, ["product_id"], POSITION, lasts={"old_price": F.col("price")})
             drops = steps.where(F.col("price") * 100 <= F.col("old_price") * self.percent_left)

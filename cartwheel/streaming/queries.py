@@ -3,8 +3,11 @@
 The folder's topic dump is replayed as a stream of several batches, and the stored result returned.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel.operators.shaping import tasks_for
 from cartwheel.schemas import FACTS, PRODUCTS, REJECTED_MESSAGES
 from cartwheel.session import scratch_path
 from cartwheel.sources import dataset
@@ -45,7 +48,8 @@ def _folder(spark: SparkSession) -> str:
 
 
 def _replayed(table: LiveTable, data_dir: str) -> DataFrame:
-    replay(dataset.messages(table.location.spark, data_dir), table.start)
+    dump = dataset.messages(table.location.spark, data_dir)
+    replay(dump, partial(table.start, partitions=tasks_for(dump)))
     return table.read()
 
 

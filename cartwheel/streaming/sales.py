@@ -8,9 +8,9 @@ from cartwheel.maintenance.summary import DailySummary
 from cartwheel.operators.clickstream import having, with_category
 from cartwheel.operators.days import Days
 from cartwheel.operators.keys import top_per_key
+from cartwheel.operators.shaping import cached_batch
 from cartwheel.plans.messages import POSITION, valid_messages
 from cartwheel.schemas import BIGINT, CART, INT, PURCHASE, TIME, TOTAL, VIEW, columns
-from cartwheel.session import cached
 from cartwheel.streaming.live import LiveAggregate, LiveTable
 
 
@@ -52,7 +52,7 @@ class TrendingProducts(LiveAggregate):
         return counts.select(F.col("window.start").alias("period_start"), "product_id", "views")
 
     def store(self, changed: DataFrame, version: int) -> None:
-        with cached(self._leaders(changed).drop("position")) as risers:
+        with cached_batch(self._leaders(changed).drop("position")) as risers:
             stored = self.read().where(Days.of(risers, "period_start").meet("period_start"))
             rivals = stored.join(risers, "period_start", "left_semi").select(*risers.columns)
             best = risers.union(rivals).groupBy("period_start", "product_id")

@@ -10,10 +10,10 @@ from cartwheel.functions.times import span, time_cell
 from cartwheel.operators.clickstream import having
 from cartwheel.operators.days import Days
 from cartwheel.operators.ordered import next_match
+from cartwheel.operators.shaping import cached_batch
 from cartwheel.operators.skew import lookup
 from cartwheel.plans.messages import POSITION, valid_messages
 from cartwheel.schemas import BIGINT, CART, INT, PURCHASE, TIME, TOTAL, columns
-from cartwheel.session import cached
 from cartwheel.sources.tables import UpsertTable, VersionedTable
 from cartwheel.streaming.live import LiveAggregate, LiveTable
 
@@ -74,10 +74,11 @@ class UserVisits(LiveTable):
             count_type(PURCHASE).alias("purchases"),
             revenue().alias("revenue"),
         )
-        with cached(pieces):
+        with cached_batch(pieces) as pieces:
             is_near = Days.of(pieces, "started_at").meet("started_at", "ended_at", self.idle)
             stored = self.read().where(is_near).join(pieces, "user_id", "left_semi")
-            with cached(self._merge(pieces.unionByName(stored, allowMissingColumns=True))) as visits:
+            parts = pieces.unionByName(stored, allowMissingColumns=True)
+            with cached_batch(self._merge(parts)) as visits:
                 outgrown = F.array_remove("replaces", F.struct("started_at", "ended_at"))
                 deleted = visits.select("user_id", F.inline(outgrown))
                 self._visits.upsert(visits.drop("replaces"), version, deleted)
@@ -132,7 +133,7 @@ class CartConversions(LiveTable):
         return events.select(*self._carts.keys, "event_type")
 
     def update(self, batch: DataFrame, version: int) -> None:
-        with cached(batch):
+        with cached_batch(batch) as batch:
             is_near = Days.of(batch, "event_time").meet("event_time", margin=self.patience)
             carts, purchases = (batch.where(is_type(t)).drop("event_type") for t in (CART, PURCHASE))
 

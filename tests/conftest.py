@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from cartwheel.operators.skew import HOT_KEY_ROWS
-from cartwheel.session import CHECKPOINT_DIR, build_session
+from cartwheel.operators.shaping import FEWEST_TASK_ROWS
+from cartwheel.session import CHECKPOINT_DIR, build_session, settings
 from tests import odd_shop
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 # Short jobs finish sooner without the optimizing compiler; Derby keeps its log to itself.
 _JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -Dderby.stream.error.method=java.io.Writer.nullWriter"
@@ -35,7 +35,7 @@ def spark(tmp_path_factory):
 def cluster_like(spark):
     """Take the paths meant for large data: nothing is broadcast and a few rows make a key hot."""
     large = {
-        HOT_KEY_ROWS: "10",
+        FEWEST_TASK_ROWS: "10",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "4",

@@ -13,7 +13,9 @@ def test_a_day_at_the_shop(spark, tmp_path, capsys):
     for command in (
         f"create --star {star}",
         f"preview {export}",
-        f"load {export} --star {star}",
+        f"load {export} --star {star} --load-id monday",
+        f"recover monday --star {star}",
+        f"history {star}",
         f"watch {landing} shop.csv --star {star} --once --settle 0",
         f"generate 20 --topic {topic} --start 2025-03-11",
         f"consume --star {star} --topic {topic} --checkpoint {tmp_path}/position --once",

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.crosscheck import with_shared_views
-from cartwheel.plans.batch import load_csv, load_exports
+from cartwheel.plans.batch import load_csv, load_exports, reload_minute_times
 from cartwheel.plans.messages import load_messages
 from cartwheel.quality import keys, reconcile
 from cartwheel.schemas import (
@@ -22,7 +22,8 @@ from cartwheel.schemas import (
     STAR_SCHEMAS,
     USERS,
 )
-from cartwheel.session import concurrently
+from cartwheel.session import concurrently, settings
+from cartwheel.sources import dataset
 from cartwheel.sources.csv import UnusableHeaderError, scan_csv
 from cartwheel.sources.database import DatabaseStar, table_definitions
 from cartwheel.sources.star import ParquetStar
@@ -35,10 +36,11 @@ from tests.support import (
     messages_frame,
     payload,
     records,
-    settings,
     write_csv,
 )
 
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "9k", "spark.sql.files.openCostInBytes": "1"}
+
 
 class Stop(Exception):
     pass
@@ -66,7 +68,7 @@ def test_a_file_of_many_splits_is_stored_in_its_own_order(spark, odd, open_star,
     sql = duck(odd)
     rows = sql.sql("FROM csv_events ORDER BY row_seq").to_arrow_table().to_pylist()
     star = open_star()
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9k", "spark.sql.files.openCostInBytes": "1"}):
+    with settings(spark, SMALL_SPLITS):
         report = load_csv(write_csv(tmp_path / "in.csv", rows), star)
 
     def expected(query: str):
@@ -152,6 +154,55 @@ def test_two_applications_load_at_once(spark, open_star, tmp_path):
     assert_sound(open_star())
 
 
+def test_refused_minute_times_are_reloaded_once(open_star, tmp_path):
+    minute = "2025-04-01T10:15Z[UTC]"
+    rows = [export_row(), export_row(event_time="x"), export_row(event_time=minute, user_id="x")]
+    rows += [export_row(event_time=minute, product_id="2")] * 2
+    for name in ("monday", "tuesday"):
+        load_csv(write_csv(tmp_path / "in.csv", rows), open_star(), name)
+
+    report = reload_minute_times(open_star(), "monday")
+    assert (report.facts_added, report.products_added, report.rows_rejected) == (2, 1, 0)
+    assert reload_minute_times(open_star(), "monday").already_loaded
+    assert column(open_star().read(FACTS), "product_id", order="evento_id") == [1, 1, 2, 2]
+    with pytest.raises(ValueError, match="no finished load"):
+        reload_minute_times(open_star(), "sunday")
+
+
+def test_the_history_accounts_for_every_load(spark, tmp_path):
+    star, name = ParquetStar(spark, str(tmp_path / "star")), "día 1/2: 100% [a]=b"
+    load_csv(write_csv(tmp_path / "in.csv", [export_row(), export_row(user_id="")]), star, name)
+    load_messages(messages_frame(spark, [payload(), payload(), b"{"]), star, "007")
+    load_messages(messages_frame(spark, [b"{"]), star, "junk")
+    history = reconcile.per_load(star).drop("earliest_event", "latest_event")
+    assert set(map(tuple, history.collect())) == {
+        (name, "batch", 1, 1, 1, 1),
+        ("007", "streaming", 2, 1, 2, 3),
+        ("junk", None, 0, 1, None, None),
+    }
+
+
+def test_a_load_that_loses_its_cached_rows_stores_the_same(spark, odd, tmp_path, monkeypatch):
+    """A lost executor takes its cached blocks along, and Spark computes them again."""
+    rows = duck(odd).sql("FROM csv_events ORDER BY row_seq").to_arrow_table().to_pylist()
+    path = write_csv(tmp_path / "in.csv", rows)
+    calm, shaken = (ParquetStar(spark, str(tmp_path / name)) for name in ("calm", "shaken"))
+    append_facts = shaken.append_facts
+
+    def after_a_loss(*arguments):
+        blocks = spark._jsc.sc().env().blockManager().master()
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            blocks.removeRdd(rdd_id, True)
+        append_facts(*arguments)
+
+    monkeypatch.setattr(shaken, "append_facts", after_a_loss)
+    with settings(spark, SMALL_SPLITS):
+        for star in (calm, shaken):
+            load_csv(path, star)
+            load_messages(dataset.messages(spark, odd), star, "topic")
+    assert_same_rows(shaken.read(FACTS), calm.read(FACTS).toArrow())
+
+
 def test_ids_continue_after_imported_facts(spark, tmp_path):
     star = ParquetStar(spark, str(tmp_path / "star"))
     star.import_table(FACTS, facts_frame(spark, {"evento_id": 2**40}))

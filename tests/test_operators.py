@@ -1,6 +1,7 @@
 """The skew-safe operators against brute force, and whether they really spread a hot key."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from cartwheel.graphs.components import connected_components
 from cartwheel.operators.days import Days
-from cartwheel.operators.keys import primary_key_violations
+from cartwheel.operators.keys import absent_from, primary_key_violations
 from cartwheel.operators.numbering import number_rows
 from cartwheel.operators.ordered import SLICE, look_back, lower_medians
-from cartwheel.operators.shaping import rebalance
+from cartwheel.operators.shaping import FEWEST_TASK_ROWS, rebalance
 from cartwheel.operators.skew import hot_keys, lookup, tiled_join
 from cartwheel.schemas import BIGINT, TIME, columns
-from tests.support import column, frame, records
+from cartwheel.session import settings
+from tests.support import column, frame, plan_text, records
 
 SCHEMA = columns(id=BIGINT, key=BIGINT, value=BIGINT)
 
@@ -66,6 +68,23 @@ def test_look_back_equals_a_serial_scan(cluster_like, skewed, keys):
     assert len({row[SLICE] for row in scanned if row["key"] == 0}) > 1
 
 
+def test_look_back_spreads_its_hot_keys(spark, skewed):
+    with settings(spark, {FEWEST_TASK_ROWS: "10"}):
+        scanned = look_back(frame(spark, skewed, SCHEMA), ["key"], ["id"], {"sum": F.col("value")})
+        assert largest_task_share(scanned, "key = 0") < 0.3
+
+
+def test_a_small_load_does_not_shuffle_a_large_table(spark):
+    table, load = spark.range(0, 3_000_000, 2), spark.range(9)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        new = absent_from(load, table, "id")
+        assert re.search("BroadcastHashJoin .*LeftSemi", plan_text(new, "simple"))
+        assert column(new, "id") == [1, 3, 5, 7]
+        many = absent_from(spark.range(1_000), table, "id")
+        assert "Broadcast" not in plan_text(many, "simple")
+        assert many.count() == 500
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_join(cluster_like, skewed, how):
     rows = frame(cluster_like, skewed, SCHEMA)

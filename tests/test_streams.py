@@ -1,5 +1,6 @@
 """Streams that stop, crash and resume, and publishing. The bad payloads are made up."""
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -29,7 +30,6 @@ from tests.support import (
     messages_frame,
     payload,
     records,
-    settings,
 )
 
 STATEMENT_OF = {
@@ -51,14 +51,19 @@ def topic(spark, tmp_path) -> FolderTopic:
     return FolderTopic(spark, str(tmp_path / "topic"))
 
 
-def crash_after(monkeypatch, owner: type, method: str) -> None:
+@contextmanager
+def crash_after(monkeypatch, owner: type, method: str):
+    """Expect the stream that runs within to fail just after its first call of a method."""
     original = getattr(owner, method)
 
     def crashing(*arguments):
         original(*arguments)
         raise RuntimeError("made-up crash")
 
-    monkeypatch.setattr(owner, method, crashing)
+    with monkeypatch.context() as patch:
+        patch.setattr(owner, method, crashing)
+        with pytest.raises(StreamingQueryException, match="made-up crash"):
+            yield
 
 
 def test_a_resumed_load_ends_as_an_uninterrupted_one(spark, topic, tmp_path, monkeypatch):
@@ -70,8 +75,7 @@ def test_a_resumed_load_ends_as_an_uninterrupted_one(spark, topic, tmp_path, mon
     topic.append(messages_frame(spark, [payload(price="bad", user_id=99), payload(price=None), b"\xff"]))
     run()
     topic.append(messages_frame(spark, [payload(price=300), payload(price=300)], first_offset=10))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        crash_after(patch, ParquetStar, "append_facts")
+    with crash_after(monkeypatch, ParquetStar, "append_facts"):
         run()
     topic.append(messages_frame(spark, [payload(price=1, event_time="1999-01-01")], first_offset=20))
     star = run()
@@ -88,20 +92,18 @@ def test_a_live_table_survives_a_crash_between_its_writes(spark, shop, topic, tm
     def run():
         products = [dataset.products(spark, shop)] if kind.needs_products else []
         table = kind(spark, str(tmp_path / "live"), *products)
-        table.start(topic.read_stream(), availableNow=True).awaitTermination()
+        table.start(topic.read_stream(), partitions=2, availableNow=True).awaitTermination()
         return table
 
     monkeypatch.setattr(VersionedTable, "FAN_IN", 3)
     first, second, third = offset_segments(dataset.messages(spark, shop), 3)
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        topic.append(first)
+    topic.append(first)
+    run()
+    topic.append(second)
+    with crash_after(monkeypatch, VersionedTable, "_publish"):
         run()
-        topic.append(second)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-            crash_after(patch, VersionedTable, "_publish")
-            run()
-        topic.append(third)
-        result = run().read()
+    topic.append(third)
+    result = run().read()
 
     expected = duck(shop).sql(statement(f"streaming/{STATEMENT_OF[name]}")).to_arrow_table()
     assert_same_rows(result.select(*expected.column_names), expected)

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.schemas import BIGINT, columns
-from cartwheel.session import CHECKPOINT_DIR, shared_folder
+from cartwheel.session import CHECKPOINT_DIR, settings, shared_folder
 from cartwheel.sources.files import Location
 from cartwheel.sources.locks import LEASE_SECONDS, WriterLock
 from cartwheel.sources.tables import LoadTable, UpsertTable, VersionedTable
-from tests.support import column, frame, settings
+from tests.support import column, frame
 
 SCHEMA = columns(key=BIGINT, value=BIGINT)
 
