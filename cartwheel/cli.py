@@ -41,7 +41,9 @@ def _star(spark: SparkSession, args: Arguments) -> Star:
 
 
 def _topic(spark: SparkSession, args: Arguments) -> Topic:
-    return KafkaTopic(spark, args.kafka, args.topic) if args.kafka else FolderTopic(spark, args.topic)
+    if args.kafka:
+        return KafkaTopic(spark, args.kafka, args.topic)
+    return FolderTopic(spark, args.topic)
 
 
 def _trigger(args: Arguments) -> dict:
@@ -75,12 +77,14 @@ def import_tables(spark: SparkSession, args: Arguments) -> None:
 
 def preview(spark: SparkSession, args: Arguments) -> None:
     """Show the first ten cleaned rows of CSV exports."""
-    batch.preview(_exports_in_order(spark, args.csv), "arrival").drop("arrival").show(truncate=False)
+    first_rows = batch.preview(_exports_in_order(spark, args.csv), "arrival")
+    first_rows.drop("arrival").show(truncate=False)
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
     """Load CSV exports into the star."""
-    print(batch.load_csv(args.csv, _star(spark, args), args.load_id, args.repair_minutes, args.multi_line))
+    star = _star(spark, args)
+    print(batch.load_csv(args.csv, star, args.load_id, args.repair_minutes, args.multi_line))
 
 
 def recover(spark: SparkSession, args: Arguments) -> None:
@@ -95,7 +99,8 @@ def history(spark: SparkSession, args: Arguments) -> None:
 
 def watch(spark: SparkSession, args: Arguments) -> int:
     """Load each export that arrives in a folder."""
-    landing = LandingFolder(args.folder, args.name, _star(spark, args), args.settle, args.repair_minutes)
+    star = _star(spark, args)
+    landing = LandingFolder(args.folder, args.name, star, args.settle, args.repair_minutes)
     if args.once:
         return int(any(arrival.error for arrival in landing.poll()))
     landing.watch(threading.Event(), args.every)
@@ -104,19 +109,21 @@ def watch(spark: SparkSession, args: Arguments) -> int:
 
 def consume(spark: SparkSession, args: Arguments) -> None:
     """Load a topic's messages into the star continuously."""
-    messages = _topic(spark, args).read_stream()
-    start_stream_load(messages, _star(spark, args), args.checkpoint, **_trigger(args)).awaitTermination()
+    messages, star = _topic(spark, args).read_stream(), _star(spark, args)
+    start_stream_load(messages, star, args.checkpoint, **_trigger(args)).awaitTermination()
 
 
 def republish(spark: SparkSession, args: Arguments) -> None:
     """Publish the star's facts to a topic."""
     star = _star(spark, args)
-    publish.publish_events(publish.stored_events(star.read(FACTS), star.read(PRODUCTS)), _topic(spark, args))
+    events = publish.stored_events(star.read(FACTS), star.read(PRODUCTS))
+    publish.publish_events(events, _topic(spark, args))
 
 
 def generate(spark: SparkSession, args: Arguments) -> None:
     """Publish seeded sample events to a topic."""
-    publish.publish_events(generate_events(spark, args.count, args.start, args.seed), _topic(spark, args))
+    events = generate_events(spark, args.count, args.start, args.seed)
+    publish.publish_events(events, _topic(spark, args))
 
 
 def live(spark: SparkSession, args: Arguments) -> None:
@@ -165,7 +172,7 @@ def run(spark: SparkSession, args: Arguments) -> None:
 def _parser() -> argparse.ArgumentParser:
     star, topic, paced, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     star.add_argument("--star", required=True, help="a folder, or a jdbc: address")
-    star.add_argument("--jdbc-properties", type=Path, help="JSON file with user, password and driver")
+    star.add_argument("--jdbc-properties", type=Path, help="JSON file of connection properties")
     star.add_argument("--quarantine", help="folder for refused input, if the star is a database")
     topic.add_argument("--topic", required=True, help="a folder, or with --kafka a topic name")
     topic.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")

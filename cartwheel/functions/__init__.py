@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and work with ANSI mode on or off."""
+"""Column expressions, built from Spark's own functions. They work with ANSI mode on or off."""

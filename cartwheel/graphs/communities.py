@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.operators.clickstream import product_moves
+from cartwheel.operators.clickstream import product_links
 from cartwheel.operators.skew import lookup
 from cartwheel.session import checkpoint_as_table
 
@@ -26,9 +26,8 @@ def louvain(links: DataFrame, levels: int = 6) -> DataFrame:
     nodes = members = _singletons(links)
     for level in range(levels if all_weight else 0):
         nodes, gain = _move_nodes(links, nodes, all_weight, level)
-        merged = nodes.select(F.col("node").alias("community"), F.col("community").alias("merged"))
-        members = lookup(members, merged, ["community"], "inner")
-        members = checkpoint_as_table(members.select("node", "degree", F.col("merged").alias("community")))
+        members = _replaced_by_community(members, nodes, "community")
+        members = checkpoint_as_table(members.select("node", "degree", "community"))
         if gain < _SETTLED_GAIN:
             break
         links = _contract(links, nodes)
@@ -41,15 +40,22 @@ def _singletons(links: DataFrame) -> DataFrame:
     return checkpoint_as_table(degrees.withColumn("community", F.col("node")))
 
 
-def _with_community(links: DataFrame, nodes: DataFrame, end: str) -> DataFrame:
-    """Replace one end of every link with its community."""
-    found = lookup(links, nodes.select(F.col("node").alias(end), "community"), [end], "inner")
-    return found.drop(end).withColumnRenamed("community", end)
+def _replaced_by_community(
+    rows: DataFrame, nodes: DataFrame, name: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Replace the nodes in one column with their communities."""
+    communities = nodes.select(F.col("node").alias(name), F.col("community").alias("_new"))
+    found = lookup(rows, communities, [name], "inner", like)
+    return found.drop(name).withColumnRenamed("_new", name)
+
+
+def _summed(links: DataFrame) -> DataFrame:
+    return links.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
 
 
 def _contract(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    between = _with_community(_with_community(links, nodes, "node"), nodes, "other")
-    return checkpoint_as_table(between.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
+    outward = _replaced_by_community(links, nodes, "other")
+    return checkpoint_as_table(_summed(_replaced_by_community(outward, nodes, "node", like=links)))
 
 
 def _move_nodes(
@@ -58,10 +64,10 @@ def _move_nodes(
     """Run one level. Also returns the modularity that its first iteration had on offer."""
     offers = []
     for number in range(_ITERATIONS_PER_LEVEL):
+        draw = F.pmod(F.xxhash64("node", F.lit(level), F.lit(number)), 100)
+        community = F.when(draw < _ACTIVE_PERCENT, F.col("best")).otherwise(F.col("community"))
         best = _best_communities(links, nodes, all_weight)
-        is_active = F.pmod(F.xxhash64("node", F.lit(level), F.lit(number)), 100) < _ACTIVE_PERCENT
-        community = F.when(is_active, F.col("best")).otherwise(F.col("community"))
-        moved = checkpoint_as_table(best.select("node", "degree", community.alias("community"), "gain"))
+        moved = checkpoint_as_table(best.withColumn("community", community).drop("best"))
         nodes = moved.drop("gain")
         offers.append(2 * moved.agg(F.sum("gain")).first()[0] / all_weight)
         if offers[-1] < _SETTLED_GAIN:
@@ -71,11 +77,12 @@ def _move_nodes(
 
 def _best_communities(links: DataFrame, nodes: DataFrame, all_weight: int) -> DataFrame:
     """Add each node's ``best`` community, and the ``gain`` in link weight over staying."""
-    outward = _with_community(links.where("node != other"), nodes, "other")
-    staying = nodes.select("node", F.col("community").alias("other"), F.lit(0).alias("weight"))
-    options = outward.unionByName(staying).groupBy("node", "other").agg(F.sum("weight").alias("weight"))
-    volumes = nodes.groupBy(F.col("community").alias("other")).agg(F.sum("degree").alias("volume"))
-    options = lookup(lookup(options, volumes, ["other"], "inner"), nodes, ["node"], "inner")
+    own = nodes.withColumnRenamed("community", "other")
+    outward = _replaced_by_community(links.where("node != other"), nodes, "other")
+    options = _summed(outward.unionByName(own.select("node", "other", F.lit(0).alias("weight"))))
+    volumes = own.groupBy("other").agg(F.sum("degree").alias("volume"))
+    options = lookup(options, volumes, ["other"], "inner", like=own)
+    options = lookup(options, nodes, ["node"], "inner", like=links)
 
     is_own, degree = F.col("other") == F.col("community"), F.col("degree")
     others_volume = F.col("volume") - F.when(is_own, degree).otherwise(0)
@@ -86,14 +93,6 @@ def _best_communities(links: DataFrame, nodes: DataFrame, all_weight: int) -> Da
     )
 
 
-def product_links(facts: DataFrame) -> DataFrame:
-    """The moves between two products in either direction, listed from both ends."""
-    ends = [("source", "target"), ("target", "source")]
-    both_ways = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in ends))
-    links = product_moves(facts).select(F.inline(both_ways), "moves")
-    return links.groupBy("node", "other").agg(F.sum("moves").alias("weight"))
-
-
 def product_communities(facts: DataFrame) -> DataFrame:
     """Each linked product with its ``link_weight`` and the lowest product of its community."""
     members = louvain(product_links(facts))

@@ -12,7 +12,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Map every ``node`` but the lowest of each component to that lowest one, its ``root``.
 
     ``edges`` has two id columns. This alternates the large-star and small-star steps of Kiveris et
-    al., "Connected Components in MapReduce and Beyond" (2014). The iterations grow with the logarithm
+    al., "Connected Components in MapReduce and Beyond" (2014). The steps grow with the logarithm
     of a chain's length, the edges never multiply, and no node's neighbours are gathered in a task.
     """
     edges = _stored(edges)
@@ -33,7 +33,8 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's higher neighbours on the lowest node around it."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return _stored(lookup(edges, lowest, ["low"]).select("high", F.coalesce("lowest", "low").alias("low")))
+    found = lookup(edges, lowest, ["low"])
+    return _stored(found.select("high", F.coalesce("lowest", "low").alias("low")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -54,10 +55,12 @@ def _are_stars(edges: DataFrame) -> bool:
 def linked_accounts(facts: DataFrame) -> DataFrame:
     """Each user with the lowest id and the size of the group that shared tokens put them in.
 
-    A token links its users to the lowest of them, which connects the same groups as all pairs would.
+    A token links its users to the lowest of them, which gives the same groups as all pairs would.
     """
     holders = checkpoint_as_table(in_sessions(facts).select(*SESSION).distinct())
-    tokens = holders.groupBy("user_session").agg(F.min("user_id").alias("first"), F.count("*").alias("users"))
+    tokens = holders.groupBy("user_session").agg(
+        F.min("user_id").alias("first"), F.count("*").alias("users")
+    )
     links = lookup(holders, tokens.where("users > 1"), ["user_session"], "inner")
     roots = connected_components(links.select("user_id", "first")).toDF("user_id", "group_id")
 
@@ -65,6 +68,8 @@ def linked_accounts(facts: DataFrame) -> DataFrame:
     linked = lookup(roots, sizes, ["group_id"], "inner").select("user_id", "group_id", "group_size")
     linked = linked.union(sizes.select("group_id", "group_id", "group_size"))
     users = having(facts, "user_id").select("user_id").distinct()
-    return users.join(linked, "user_id", "left").withColumns(
-        {"group_id": F.coalesce("group_id", "user_id"), "group_size": F.coalesce("group_size", F.lit(1))}
+    return users.join(linked, "user_id", "left").select(
+        "user_id",
+        F.coalesce("group_id", "user_id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )

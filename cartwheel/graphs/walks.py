@@ -33,18 +33,18 @@ def pagerank(facts: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     links = checkpoint(links.union(products.select(product, product, F.lit(0.0))))
 
     scores = products.withColumn("score", F.lit(1 / size))
+    inflow = F.sum(F.col("score") * F.col("share")).alias("sum")
     with repeated_lookup(links, "source") as with_source:
         for _ in range(iterations):
             handed_on = with_source(scores.withColumnRenamed("product_id", "source"))
-            received = handed_on.groupBy(product).agg(F.sum(F.col("score") * F.col("share")).alias("sum"))
-            received = checkpoint(received)
+            received = checkpoint(handed_on.groupBy(product).agg(inflow))
             even_share = (1 - damping * received.agg(F.sum("sum")).first()[0]) / size
             scores = received.select(product, (even_share + damping * F.col("sum")).alias("score"))
     return scores
 
 
 def purchase_reach(facts: DataFrame, iterations: int = 20) -> DataFrame:
-    """For each visited product, the chance that browsing on ends in a purchase within ``iterations``.
+    """For each visited product, the chance of a purchase within ``iterations`` further steps.
 
     Sessions count up to their first purchase. They define a Markov chain over products, in which
     a purchase and the end of a session both absorb.
@@ -56,13 +56,12 @@ def purchase_reach(facts: DataFrame, iterations: int = 20) -> DataFrame:
         .groupBy("previous_product", F.col("product_id").alias("next_product"), bought)
         .count()
     )
-    onward = transitions.where("NOT bought")
-    visits = onward.groupBy(F.col("next_product").alias("product_id")).agg(F.sum("count").alias("visits"))
-    visits = checkpoint_as_table(visits)
+    arrivals = transitions.where("NOT bought").groupBy(F.col("next_product").alias("product_id"))
+    visits = checkpoint_as_table(arrivals.agg(F.sum("count").alias("visits")))
 
     # A purchase is worth 1 whatever follows, so its row may point at any product: its own.
-    product, count, own = F.col("previous_product").alias("product_id"), F.col("count"), F.col("product_id")
-    exits = transitions.select(product, "next_product", "bought", count)
+    own, count = F.col("product_id"), F.col("count")
+    exits = transitions.withColumnRenamed("previous_product", "product_id")
     exits = lookup(exits, visits, ["product_id"], "inner").select(
         own,
         F.when(F.col("bought"), own).otherwise(F.col("next_product")).alias("next_product"),

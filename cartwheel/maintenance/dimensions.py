@@ -59,11 +59,9 @@ def with_gaps_filled(products: DataFrame, events: DataFrame, order: str) -> Data
             for name, value in known.items()
         )
     )
+    gains = {name: known[name].isNull() & F.col(f"new_{name}").isNotNull() for name in known}
     candidates = products.join(latest, "product_id", "left").withColumns(
-        {
-            "brand_filled": known["brand"].isNull() & F.col("new_brand").isNotNull(),
-            "category_filled": known["category_code"].isNull() & F.col("new_category_code").isNotNull(),
-        }
+        {"brand_filled": gains["brand"], "category_filled": gains["category_code"]}
     )
     fills = {
         "brand_filled": _brand_columns(F.col("new_brand")),

@@ -20,7 +20,8 @@ def fit_and_score(
         return rows.withColumn("score", F.lit((positives + 1) / (count + 2)))
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    training = assembler.transform(examples).select("features", F.col(label).cast("int").alias("label"))
+    outcome = F.col(label).cast("int").alias("label")
+    training = assembler.transform(examples).select("features", outcome)
     model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(training)
     terms = (float(weight) * F.col(name) for name, weight in zip(features, model.coefficients))
     return rows.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))

@@ -43,7 +43,9 @@ def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.embed_products(facts(spark, data_dir))
 
 
-def forecast_category_traffic(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def forecast_category_traffic(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
+) -> DataFrame:
     """Each main category's daily views for two weeks from the cutoff, forecast and actual."""
     return traffic.forecast_views(facts(spark, data_dir), products(spark, data_dir), cutoff)
 

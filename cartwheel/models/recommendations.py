@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.functions.measures import ratio
 from cartwheel.functions.times import at
 from cartwheel.operators.clickstream import having
 from cartwheel.operators.keys import top_per_key
@@ -41,7 +42,9 @@ def recommend(
     )
     stocked = catalogue.select("product_id", "audience", F.explode("shelves").alias("shelf"))
     ranked = look_back(stocked, ["shelf"], [F.desc("audience"), "product_id"], {"rank": F.lit(1)})
-    shelves = stocked.groupBy("shelf").agg(F.sum("audience").alias("traffic"), F.count("*").alias("stock"))
+    shelves = stocked.groupBy("shelf").agg(
+        F.sum("audience").alias("traffic"), F.count("*").alias("stock")
+    )
 
     picks = lookup(seen, catalogue.drop("audience"), ["product_id"], "inner")
     picks = picks.select("user_id", F.explode("shelves").alias("shelf"))
@@ -49,13 +52,15 @@ def recommend(
     tastes = checkpoint_as_table(lookup(checkpoint_as_table(picks), shelves, ["shelf"], "inner"))
 
     shop_traffic = catalogue.agg(F.sum("audience")).first()[0] or 1
-    own_weight = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("picks") / F.col("traffic")).otherwise(0)
+    own_weight = F.when(F.col("shelf") == _WHOLE_SHOP, 0).otherwise(ratio("picks", "traffic"))
     last_rank = F.least(F.col("picks") + count, F.col("stock")) - 1
+    # A crawler's many ranks are spread over tasks in stretches before they are listed.
+    stretch = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, last_rank))
     wanted = (
         tastes.withColumn("weight", own_weight + prior / shop_traffic)
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_rank, F.lit(_RANKS_PER_ROW))))
         .repartition("user_id", "shelf", "start")
-        .withColumn("rank", F.explode(F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, last_rank))))
+        .withColumn("rank", F.explode(stretch))
         .select("user_id", "shelf", "rank", "weight")
     )
     scores = (

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.measures import count_type, is_type, revenue
 from cartwheel.functions.times import at, day, seconds_between
-from cartwheel.operators.clickstream import SESSION, in_sessions, with_category
+from cartwheel.operators.clickstream import (
+    SESSION,
+    in_sessions,
+    totals_with_category,
+    with_category,
+)
 from cartwheel.schemas import CART, PURCHASE, VIEW
 from cartwheel.session import checkpoint_as_table
 
@@ -27,9 +32,11 @@ def forecast_views(
     total is forecast, from one number per recent day, and split by the categories' recent shares.
     """
     views = facts.where(is_type(VIEW) & (F.col("event_time") < at(cutoff + timedelta(days))))
-    per_product = views.groupBy("product_id", F.datediff(day("event_time"), F.lit(cutoff)).alias("ahead")).count()
+    views = views.withColumn("ahead", F.datediff(day("event_time"), F.lit(cutoff)))
     daily = checkpoint_as_table(
-        with_category(per_product, products).groupBy("category", "ahead").agg(F.sum("count").alias("views"))
+        totals_with_category(views.groupBy("product_id", "ahead").count(), products)
+        .groupBy("category", "ahead")
+        .agg(F.sum("count").alias("views"))
     )
     ahead, history = F.col("ahead"), weeks_of_history * _WEEK
     is_recent = ahead.between(-history, -1)
@@ -84,7 +91,7 @@ def session_anomalies(facts: DataFrame, products: DataFrame) -> DataFrame:
     )
     minutes = F.coalesce(seconds_between(F.min("started_at"), F.max("ended_at")), F.lit(0)) / 60
     sessions = checkpoint_as_table(
-        with_category(per_product, products)
+        with_category(per_product, products, like=facts)
         .groupBy(*SESSION)
         .agg(
             F.sum("events").alias("events"),
@@ -96,14 +103,17 @@ def session_anomalies(facts: DataFrame, products: DataFrame) -> DataFrame:
             F.sum("revenue").cast("double").alias("revenue"),
         )
     )
-    signals = {name: F.log1p(F.greatest(name, F.lit(0))) for name in sessions.columns[len(SESSION) :]}
-    usual = sessions.agg(*(F.percentile_approx(value, [_TYPICAL, _RARE]) for value in signals.values())).first()
+    measures = [name for name in sessions.columns if name not in SESSION]
+    signals = {name: F.log1p(F.greatest(name, F.lit(0))) for name in measures}
+    usual = sessions.agg(*(F.percentile_approx(x, [_TYPICAL, _RARE]) for x in signals.values()))
 
     excesses = {}
-    for (name, value), quantiles in zip(signals.items(), usual):
+    for (name, value), quantiles in zip(signals.items(), usual.first()):
         typical, rare = quantiles or (0.0, 0.0)
-        excesses[name] = F.greatest(value - typical, F.lit(0.0)) / max(rare - typical, _SMALLEST_SPREAD)
-    largest = F.greatest(*(F.struct(excess.alias("excess"), F.lit(name).alias("name")) for name, excess in excesses.items()))
+        spread = max(rare - typical, _SMALLEST_SPREAD)
+        excesses[name] = F.greatest(value - typical, F.lit(0.0)) / spread
+    named = (F.struct(x.alias("excess"), F.lit(name).alias("name")) for name, x in excesses.items())
+    largest = F.greatest(*named)
     return sessions.withColumns(
         {
             "score": F.sqrt(sum(excess * excess for excess in excesses.values())),

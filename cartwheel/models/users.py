@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.measures import count_type
@@ -25,7 +25,7 @@ def _snapshot(days: DataFrame, as_of: date) -> DataFrame:
     age = F.datediff(F.lit(as_of), "day")
     was_known = age > 0
 
-    def before(value):
+    def before(value: Column) -> Column:
         return F.when(was_known, value)
 
     users = days.groupBy("user_id").agg(
@@ -40,7 +40,9 @@ def _snapshot(days: DataFrame, as_of: date) -> DataFrame:
     return having(users, "recency")
 
 
-def user_return(facts: DataFrame, cutoff: date, horizon: timedelta = timedelta(days=14)) -> DataFrame:
+def user_return(
+    facts: DataFrame, cutoff: date, horizon: timedelta = timedelta(days=14)
+) -> DataFrame:
     """Each user seen before ``cutoff``: whether they ``returned`` within the horizon, and a score.
 
     The model is trained on the same question asked one horizon earlier.
@@ -51,7 +53,8 @@ def user_return(facts: DataFrame, cutoff: date, horizon: timedelta = timedelta(d
             F.count("*").alias("events"), count_type(PURCHASE).alias("purchases")
         )
     )
-    examples = checkpoint_as_table(_snapshot(days.where(F.col("day") < F.lit(cutoff)), cutoff - horizon))
+    past = days.where(F.col("day") < F.lit(cutoff))
+    examples = checkpoint_as_table(_snapshot(past, cutoff - horizon))
     scored = fit_and_score(examples, "returned", _RETURN_FEATURES, _snapshot(days, cutoff))
     return scored.select("user_id", "returned", "score")
 
@@ -76,11 +79,15 @@ def user_segments(facts: DataFrame, segments: int = 5, restarts: int = 3) -> Dat
         return users.withColumn("segment", F.lit(0))
 
     spreads = users.agg(*(F.stddev_pop(F.log1p(name)) for name in _BEHAVIOUR)).first()
-    scaled = {f"scaled_{name}": F.log1p(name) / (spread or 1.0) for name, spread in zip(_BEHAVIOUR, spreads)}
+    scaled = {
+        f"scaled_{name}": F.log1p(name) / (spread or 1.0)
+        for name, spread in zip(_BEHAVIOUR, spreads)
+    }
     assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
     training = assembler.transform(points.withColumns(scaled))
     # The default solver fails when there are fewer distinct points than segments.
     k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=0.01, solver="row")
     fits = [k_means.fit(training, {k_means.seed: seed}) for seed in range(restarts)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(assembler.transform(users.withColumns(scaled))).select(*users.columns, "segment")
+    placed = best.transform(assembler.transform(users.withColumns(scaled)))
+    return placed.select(*users.columns, "segment")

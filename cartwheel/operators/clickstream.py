@@ -1,5 +1,7 @@
 """Notions that many analyses share: sessions, main categories and moves between products."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +29,29 @@ def in_sessions(facts: DataFrame) -> DataFrame:
     return facts.where(has_session())
 
 
-def with_category(rows: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
+def with_category(
+    rows: DataFrame, products: DataFrame, *attributes: str, like: DataFrame | None = None
+) -> DataFrame:
     """Add the ``category`` of each row's product, and any other of its attributes.
 
     That is the main category, or ``sin_categoria`` if it is null or the product is unknown.
+    ``like`` is passed to ``lookup``.
     """
+    return _named(lookup(rows, _categories(products, attributes), ["product_id"], like=like))
+
+
+def totals_with_category(totals: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
+    """``with_category`` for totals per product and period, among which no product can be hot."""
+    return _named(totals.join(_categories(products, attributes), "product_id", "left"))
+
+
+def _categories(products: DataFrame, attributes: Sequence[str]) -> DataFrame:
     category = F.col("categoria_principal").alias("category")
-    table = products.select("product_id", category, *attributes)
-    found = lookup(rows, table, ["product_id"])
-    return found.withColumn("category", F.coalesce("category", F.lit(NO_CATEGORY)))
+    return products.select("product_id", category, *attributes)
+
+
+def _named(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("category", F.coalesce("category", F.lit(NO_CATEGORY)))
 
 
 def session_steps(facts: DataFrame, *columns: str, **sums: Column) -> DataFrame:
@@ -48,8 +64,14 @@ def session_steps(facts: DataFrame, *columns: str, **sums: Column) -> DataFrame:
     return look_back(steps, SESSION, EVENT_ORDER, sums, {"previous_product": F.col("product_id")})
 
 
-def product_moves(facts: DataFrame) -> DataFrame:
-    """How often (``moves``) shoppers go from one product (``source``) straight to a ``target``."""
-    steps = session_steps(facts).where(F.col("previous_product") != F.col("product_id"))
-    ends = F.col("previous_product").alias("source"), F.col("product_id").alias("target")
-    return steps.groupBy(*ends).agg(F.count("*").alias("moves"))
+def product_links(facts: DataFrame) -> DataFrame:
+    """How often (``weight``) shoppers move straight between two products, in either direction.
+
+    Each link is listed from both ends, as ``node`` and ``other``.
+    """
+    ends = "previous_product", "product_id"
+    moves = session_steps(facts).where(F.col(ends[0]) != F.col(ends[1]))
+    links = moves.groupBy(F.least(*ends).alias("node"), F.greatest(*ends).alias("other")).count()
+    turned = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    both_ways = F.inline(F.array(F.struct("node", "other"), turned))
+    return links.select(both_ways, F.col("count").alias("weight"))

@@ -106,7 +106,7 @@ def lower_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
     ranked = look_back(counts, [key], [value], sums={"below": F.col("copies")})
     below, size = F.col("below"), F.col("value_count")
     covers_middle = (2 * below < size) & (2 * (below + F.col("copies")) >= size)
-    medians = lookup(ranked, sizes, [key], "inner").where(covers_middle)
+    medians = lookup(ranked, sizes, [key], "inner", like=counts).where(covers_middle)
     return medians.select(key, F.col(value).alias("median"), "value_count")
 
 

@@ -51,14 +51,21 @@ def is_hot(keys: Sequence[str], hot: dict[int, int]) -> Column:
     return F.xxhash64(*keys).isin(list(hot))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+) -> DataFrame:
     """Join rows to a table that has few rows per key, however unevenly the rows' keys are spread.
 
     A table under Spark's broadcast limit is left for Spark to broadcast. Beyond it, the rows of
     each hot key are salted over several tasks, and only that key's table rows are copied to them.
-    ``how`` is inner, left, left_semi or left_anti.
+    ``how`` is inner, left, left_semi or left_anti. Rows that are costly to compute should name
+    their source as ``like``, so that it is sampled for hot keys in their place.
     """
-    hot = {} if fits_broadcast(table) else hot_keys(rows, keys)
+    hot = {} if fits_broadcast(table) else hot_keys(rows if like is None else like, keys)
     if not hot:
         return rows.join(table, list(keys), how)
 
@@ -105,7 +112,8 @@ def tiled_join(
     A key with many rows on both sides is cut into tiles of about ``tile_rows`` by ``tile_rows``,
     so no task produces all the pairs of a large group. Each side is read twice.
     """
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    sides = left.select(*keys, F.lit(True).alias("is_left"))
+    sides = sides.union(right.select(*keys, F.lit(False)))
     grids = sides.groupBy(*keys).agg(
         F.ceil(F.count_if("is_left") / tile_rows).alias("_height"),
         F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_width"),

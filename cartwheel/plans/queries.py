@@ -131,8 +131,8 @@ def _merged(spark: SparkSession, data_dir: str, dimension: str, rows: DataFrame)
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every stored fact to a folder topic; return each message and what it decodes to."""
     topic = FolderTopic(spark, scratch_path(spark, "topic"))
-    events = publish.stored_events(dataset.facts(spark, data_dir), dataset.products(spark, data_dir))
-    publish.publish_events(events, topic)
+    facts, products = dataset.facts(spark, data_dir), dataset.products(spark, data_dir)
+    publish.publish_events(publish.stored_events(facts, products), topic)
     published = topic.read().select(F.col("payload").cast("string"))
     decoded = published.withColumn("event", F.from_json("payload", _PUBLISHED_FIELDS))
     return decoded.select("payload", "event.*")

@@ -72,8 +72,8 @@ def audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _row_rules(facts: DataFrame) -> DataFrame:
     event_type, origin = F.col("event_type"), F.col("origen_flujo")
-    label = F.when(origin == batch.ORIGIN, labels.interaction_label(event_type, UNKNOWN_INTERACTION))
-    label = label.otherwise(labels.interaction_label(event_type))
+    in_batch = labels.interaction_label(event_type, UNKNOWN_INTERACTION)
+    label = F.when(origin == batch.ORIGIN, in_batch).otherwise(labels.interaction_label(event_type))
     longest = F.greatest(F.length(event_type), F.length("tipo_interaccion"))
     broken = {
         "text_length": longest > MAX_TYPE_LENGTH,

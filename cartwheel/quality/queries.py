@@ -42,7 +42,8 @@ def message_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_route_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that arrive both in an export and in the topic."""
     batch_events = valid_rows(dataset.export_rows(spark, data_dir))
-    return feeds.events_on_both_routes(batch_events, valid_messages(dataset.messages(spark, data_dir)))
+    stream_events = valid_messages(dataset.messages(spark, data_dir))
+    return feeds.events_on_both_routes(batch_events, stream_events)
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,14 +32,15 @@ def bought_together(facts: DataFrame) -> DataFrame:
     items = checkpoint_as_table(purchases.select(*SESSION, "product_id").distinct())
     all_baskets = items.select(*SESSION).distinct().count()
     popularity = items.groupBy("product_id").agg(F.count("*").alias("baskets"))
-    pairs = checkpoint_as_table(
+    counted = pairs = checkpoint_as_table(
         tiled_join(_side(items, "a"), _side(items, "b"), SESSION)
         .where("product_a < product_b")
         .groupBy("product_a", "product_b")
         .agg(F.count("*").alias("baskets"))
     )
     for side in "ab":
-        pairs = lookup(pairs, _side(popularity, side, "baskets"), [f"product_{side}"], "inner")
+        alone = _side(popularity, side, "baskets")
+        pairs = lookup(pairs, alone, [f"product_{side}"], "inner", like=counted)
     expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
     lift = ratio(F.col("baskets").cast("double") * all_baskets, expected).alias("lift")
     return pairs.select("product_a", "product_b", "baskets", "baskets_a", "baskets_b", lift)
@@ -56,8 +57,8 @@ def similar_products(facts: DataFrame, percent: int = 30, smallest_audience: int
     views = having(facts.where(is_type(VIEW)), "product_id", "user_id")
     viewers = checkpoint_as_table(views.select("product_id", "user_id").distinct())
     sizes = viewers.groupBy("product_id").agg(F.count("*").alias("size"))
-    members = lookup(viewers, sizes.where(F.col("size") >= smallest_audience), ["product_id"], "inner")
-    members = checkpoint_as_table(members)
+    sizes = sizes.where(F.col("size") >= smallest_audience)
+    members = checkpoint_as_table(lookup(viewers, sizes, ["product_id"], "inner"))
     activity = members.groupBy("user_id").agg(F.count("*").alias("activity"))
     ranked = checkpoint_as_table(lookup(members, activity, ["user_id"], "inner"))
     ranked = look_back(ranked, ["product_id"], ["activity", "user_id"], {"ahead": F.lit(1)})
@@ -105,10 +106,11 @@ def frequent_baskets(
     basket is no larger than the category tree, however long its session is.
     """
     code = labels.known(F.col("category_code"), NO_CATEGORY).alias("code")
-    chosen = in_sessions(facts).where(is_type(CART, PURCHASE)).select(*SESSION, "product_id")
+    chosen = in_sessions(facts).where(is_type(CART, PURCHASE))
+    chosen = chosen.select("evento_id", *SESSION, "product_id")
     codes = having(products.select("product_id", code), "code")
     baskets = checkpoint(
-        lookup(chosen.distinct(), codes, ["product_id"], "inner")
+        lookup(chosen, codes, ["product_id"], "inner")
         .groupBy(*SESSION)
         .agg(F.collect_set("code").alias("items"))
         .select("items")

@@ -9,6 +9,7 @@ from cartwheel.operators.clickstream import (
     SESSION,
     having,
     in_sessions,
+    totals_with_category,
     with_category,
 )
 from cartwheel.operators.ordered import look_back, lower_medians
@@ -80,13 +81,16 @@ def price_sensitivity(facts: DataFrame, products: DataFrame) -> DataFrame:
     views = events.where(is_type(VIEW) & (price > 0)).select(*pair, *EVENT_ORDER, "price")
     carts = events.where(is_type(CART)).groupBy(*pair).agg(F.max("event_time").alias("last_cart"))
     medians = checkpoint(lower_medians(views, "product_id", "price"))
+    medians = totals_with_category(medians, products)
 
     carted = F.coalesce(F.col("last_cart") >= F.col("event_time"), F.lit(False))
-    outcomes = lookup(views, carts, pair).select("evento_id", "product_id", price, carted.alias("y"))
+    outcomes = lookup(views, carts, pair).withColumn("y", carted.cast("int"))
+    outcomes = outcomes.select("evento_id", "product_id", price, "y")
+    markup = F.log(ratio(price * 100, usual * 100))
     points = (
-        lookup(outcomes, with_category(medians, products), ["product_id"], "inner")
+        lookup(outcomes, medians, ["product_id"], "inner", like=views)
         .where((price * 2 >= usual) & (price <= usual * 2))
-        .select("category", F.log(ratio(price * 100, usual * 100)).alias("x"), F.col("y").cast("int"))
+        .select("category", markup.alias("x"), "y")
     )
     varies = F.min("x") < F.max("x")
     return points.groupBy("category").agg(

@@ -116,7 +116,8 @@ def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint_as_table(reach.daily_sketches(facts(spark, data_dir), products(spark, data_dir)))
+    sketches = reach.daily_sketches(facts(spark, data_dir), products(spark, data_dir))
+    return checkpoint_as_table(sketches)
 
 
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ _SKETCHES_PER_TILE = 50
 
 
 def daily_sketches(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """Per ``event_date`` and main ``category``: the exact ``events`` and a sketch of ``visitors``."""
+    """Per ``event_date`` and ``category``: the exact ``events`` and a sketch of ``visitors``."""
     visits = having(facts, "user_id").select("evento_id", "product_id", "user_id", "event_time")
     return (
         with_category(visits, products)
@@ -37,7 +37,8 @@ def category_reach(sketches: DataFrame) -> DataFrame:
         "month": F.trunc("event_date", "month"),
     }
     periods = having(sketches, "event_date").withColumns(starts)
-    periods = periods.unpivot(["category", "events", "visitors"], list(starts), "grain", "period_start")
+    kept = ["category", "events", "visitors"]
+    periods = periods.unpivot(kept, list(starts), "grain", "period_start")
     return periods.groupBy("grain", "period_start", "category").agg(
         F.sum("events").alias("events"),
         F.theta_sketch_estimate(F.theta_union_agg("visitors", _LOG_HASHES)).alias("users"),
@@ -46,9 +47,9 @@ def category_reach(sketches: DataFrame) -> DataFrame:
 
 def category_overlap(sketches: DataFrame) -> DataFrame:
     """For every two main categories, the estimated visitors of either and of both."""
-    audiences = checkpoint_as_table(
-        sketches.groupBy("category").agg(F.theta_union_agg("visitors", _LOG_HASHES).alias("visitors"))
-    ).withColumn("shop", F.lit(0))
+    united = F.theta_union_agg("visitors", _LOG_HASHES).alias("visitors")
+    audiences = checkpoint_as_table(sketches.groupBy("category").agg(united))
+    audiences = audiences.withColumn("shop", F.lit(0))
     first, second = (audiences.toDF(f"category_{side}", side, "shop") for side in "ab")
     pairs = tiled_join(first, second, ["shop"], _SKETCHES_PER_TILE).where("category_a < category_b")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _LOG_HASHES))

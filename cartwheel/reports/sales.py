@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.measures import count_type, is_type, ratio, revenue, total
 from cartwheel.functions.times import day, week_start
-from cartwheel.operators.clickstream import has_session, having, with_category
+from cartwheel.operators.clickstream import has_session, having, totals_with_category, with_category
 from cartwheel.operators.keys import first_per_key, top_per_key
 from cartwheel.operators.ordered import look_back
 from cartwheel.operators.skew import lookup
@@ -88,8 +88,10 @@ def daily_kpis(facts: DataFrame) -> DataFrame:
 def category_revenue_rollup(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Purchases, buyers and revenue at every ``depth`` of the category tree, 0 being the total."""
     main, *lower = CATEGORY_LEVELS
-    bought = facts.where(is_type(PURCHASE)).groupBy("product_id", "user_id").agg(*_sales())
-    placed = with_category(bought, products, *lower).withColumnRenamed("category", main)
+    purchases = facts.where(is_type(PURCHASE))
+    bought = purchases.groupBy("product_id", "user_id").agg(*_sales())
+    placed = with_category(bought, products, *lower, like=purchases)
+    placed = placed.withColumnRenamed("category", main)
     depth = F.lit(len(CATEGORY_LEVELS)) - F.bit_count(F.grouping_id())
     totals = placed.rollup(*CATEGORY_LEVELS).agg(
         depth.cast("int").alias("depth"),
@@ -126,12 +128,13 @@ def product_performance(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 def _weekly_product_sales(facts: DataFrame) -> DataFrame:
     purchases = having(facts.where(is_type(PURCHASE)), "event_time")
-    return purchases.groupBy(week_start("event_time").alias("week_start"), "product_id").agg(*_sales())
+    week = week_start("event_time").alias("week_start")
+    return purchases.groupBy(week, "product_id").agg(*_sales())
 
 
 def top_products_per_category(facts: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
     """Each week's products with the highest revenue in every main category."""
-    sales = with_category(_weekly_product_sales(having(facts, "product_id")), products)
+    sales = totals_with_category(_weekly_product_sales(having(facts, "product_id")), products)
     top = top_per_key(sales, ["week_start", "category"], [F.desc("revenue"), "product_id"], count)
     return top.select("week_start", "category", "position", "product_id", "purchases", "revenue")
 
@@ -140,7 +143,7 @@ def brand_share_weekly(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Each brand's weekly revenue, its share of the main category and its change in a week."""
     brand = F.coalesce("brand_clean", F.lit(NO_BRAND)).alias("brand")
     brands = checkpoint(
-        with_category(_weekly_product_sales(facts), products, "brand_clean")
+        totals_with_category(_weekly_product_sales(facts), products, "brand_clean")
         .groupBy("week_start", "category", brand)
         .agg(total("revenue").alias("revenue"))
     )
@@ -164,7 +167,7 @@ def product_revenue_classes(facts: DataFrame) -> DataFrame:
     ranked = look_back(earners, [], [F.desc("revenue"), "product_id"], sums)
 
     earned_ahead = F.col("earned_ahead").cast(TOTAL)
-    classes = [F.when(earned_ahead * 100 < overall * limit, name) for name, limit in _REVENUE_CLASSES]
+    classes = [F.when(earned_ahead * 100 < overall * end, name) for name, end in _REVENUE_CLASSES]
     return ranked.select(
         "product_id",
         "revenue",

@@ -12,7 +12,7 @@ from cartwheel.operators.clickstream import (
     SESSION,
     having,
     in_sessions,
-    with_category,
+    totals_with_category,
 )
 from cartwheel.operators.ordered import SLICE, look_back, next_match
 from cartwheel.schemas import CART, PURCHASE, VIEW
@@ -79,9 +79,9 @@ def conversion_funnel(facts: DataFrame, products: DataFrame) -> DataFrame:
     )
     names = ("viewed", "carted", "purchased")
     per_product = stages.where("viewed").groupBy("product_id")
-    per_product = checkpoint(per_product.agg(*(F.count_if(name).alias(name) for name in names)))
+    per_product = per_product.agg(*(F.count_if(name).alias(name) for name in names))
     return (
-        with_category(per_product, products)
+        totals_with_category(per_product, products)
         .groupBy("category")
         .agg(*(F.sum(name).alias(name) for name in names))
         .withColumn("conversion", ratio("purchased", "viewed"))

@@ -84,7 +84,8 @@ def rfm_scores(facts: DataFrame, as_of: date) -> DataFrame:
         "m_score": F.col("monetary"),
     }
     values = buyers.select(*(merit.cast(TOTAL).alias(name) for name, merit in merits.items()))
-    counts = checkpoint(values.unpivot([], list(merits), "score", "merit").groupBy("score", "merit").count())
+    values = values.unpivot([], list(merits), "score", "merit")
+    counts = checkpoint(values.groupBy("score", "merit").count())
     ranked = look_back(counts, ["score"], ["merit"], sums={"worse": F.col("count")})
     level = F.expr(f"int({_SCORES} * worse div {max(buyers.count(), 1)}) + 1").alias("level")
     starts = ranked.groupBy("score", level).agg(F.min("merit").alias("merit")).collect()

@@ -42,9 +42,10 @@ class DailyExport:
         day is written by many tasks. The counts are broadcast: one row per calendar day.
         """
         parts = dates.groupBy(DAY).agg(_files_needed(F.count("*"), file_rows).alias("_parts"))
+        part = F.pmod(F.xxhash64(key), "_parts")
         placed = (
             join_null_safe(rows, F.broadcast(parts), [DAY], "left")
-            .repartition(shuffle_partitions(rows.sparkSession), DAY, F.pmod(F.xxhash64(key), "_parts"))
+            .repartition(shuffle_partitions(rows.sparkSession), DAY, part)
             .sortWithinPartitions(DAY, key)
         )
         staged = OwnPath(self.location / "_staging")

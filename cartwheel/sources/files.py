@@ -8,6 +8,8 @@ from functools import cached_property
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_CODEC_FACTORY = "org.apache.hadoop.io.compress.CompressionCodecFactory"
+
 
 class Location:
     """A file or folder, addressed through Hadoop so that it means the same to every executor."""
@@ -81,8 +83,8 @@ class Location:
     def first_line(self) -> str | None:
         """The first line of a text file, compressed or not; None if it has no bytes."""
         system, path = self._hadoop
-        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory", system.getConf())
-        codec, stream = codecs.getCodec(path), system.open(path)
+        codec = self._java(_CODEC_FACTORY, system.getConf()).getCodec(path)
+        stream = system.open(path)
         try:
             source = codec.createInputStream(stream) if codec else stream
             text = self._java("java.io.InputStreamReader", source, "UTF-8")

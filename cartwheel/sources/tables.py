@@ -208,10 +208,7 @@ class VersionedTable:
             return staged, f"{version}-{version}"
 
         merged = self._merge(self._read_paths([*recent, staged.location.path]), recent == live)
-        if self._sorted_by:
-            merged = merged.repartitionByRange(self._sorted_by).sortWithinPartitions(self._sorted_by)
-        else:
-            merged = merged.hint("rebalance")
+        merged = merged.orderBy(self._sorted_by) if self._sorted_by else merged.hint("rebalance")
         try:
             return self._stage(merged), f"{min(held.start for held in recent.values())}-{version}"
         finally:

@@ -53,7 +53,11 @@ class PriceDrops(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         alerts = columns(
-            msg_partition=INT, msg_offset=BIGINT, product_id=BIGINT, old_price=PRICE, new_price=PRICE
+            msg_partition=INT,
+            msg_offset=BIGINT,
+            product_id=BIGINT,
+            old_price=PRICE,
+            new_price=PRICE,
         )
         self._alerts = VersionedTable(self.location / "result", alerts)
         self._last_prices = UpsertTable(

@@ -23,7 +23,8 @@ from cartwheel.streaming.shoppers import CartConversions, UserProfiles, UserVisi
 
 def _streamed_star(spark: SparkSession, data_dir: str) -> ParquetStar:
     star, position = dataset.scratch_star(spark, data_dir), scratch_path(spark, "position")
-    replay(dataset.messages(spark, data_dir), lambda stream: start_stream_load(stream, star, position))
+    dump = dataset.messages(spark, data_dir)
+    replay(dump, lambda stream: start_stream_load(stream, star, position))
     return star
 
 
@@ -65,7 +66,8 @@ def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales by the main category and price band of the stored products."""
-    return _replayed(CategorySales(spark, _folder(spark), dataset.products(spark, data_dir)), data_dir)
+    sales = CategorySales(spark, _folder(spark), dataset.products(spark, data_dir))
+    return _replayed(sales, data_dir)
 
 
 def upsert_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:

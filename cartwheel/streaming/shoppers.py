@@ -58,7 +58,12 @@ class UserVisits(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = columns(
-            user_id=BIGINT, started_at=TIME, ended_at=TIME, events=BIGINT, purchases=BIGINT, revenue=TOTAL
+            user_id=BIGINT,
+            started_at=TIME,
+            ended_at=TIME,
+            events=BIGINT,
+            purchases=BIGINT,
+            revenue=TOTAL,
         )
         self._visits = UpsertTable(self.location / "result", schema, self._KEYS, "started_at")
 
@@ -67,7 +72,8 @@ class UserVisits(LiveTable):
         return events.select("user_id", "event_time", "event_type", "price")
 
     def update(self, batch: DataFrame, version: int) -> None:
-        pieces = batch.groupBy("user_id", time_cell(F.col("event_time"), self.idle).alias("cell")).agg(
+        cell = time_cell(F.col("event_time"), self.idle).alias("cell")
+        pieces = batch.groupBy("user_id", cell).agg(
             F.min("event_time").alias("started_at"),
             F.max("event_time").alias("ended_at"),
             F.count("*").alias("events"),
@@ -121,12 +127,11 @@ class CartConversions(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        event = dict(user_id=BIGINT, product_id=BIGINT, event_time=TIME, msg_offset=BIGINT, msg_partition=INT)
-        match = columns(event_time=TIME, msg_offset=BIGINT, msg_partition=INT)
-        self._carts = UpsertTable(
-            self.location / "result", columns(**event, purchase=match), list(event), "event_time"
-        )
-        self._purchases = VersionedTable(self.location / "purchases", columns(**event), "event_time")
+        moment = dict(event_time=TIME, msg_offset=BIGINT, msg_partition=INT)
+        event = dict(user_id=BIGINT, product_id=BIGINT, **moment)
+        cart, purchase = columns(**event, purchase=columns(**moment)), columns(**event)
+        self._carts = UpsertTable(self.location / "result", cart, list(event), "event_time")
+        self._purchases = VersionedTable(self.location / "purchases", purchase, "event_time")
 
     def plan(self, messages: DataFrame) -> DataFrame:
         events = having(valid_messages(messages).where(is_type(CART, PURCHASE)), "event_time")
@@ -135,7 +140,8 @@ class CartConversions(LiveTable):
     def update(self, batch: DataFrame, version: int) -> None:
         with cached_batch(batch) as batch:
             is_near = Days.of(batch, "event_time").meet("event_time", margin=self.patience)
-            carts, purchases = (batch.where(is_type(t)).drop("event_type") for t in (CART, PURCHASE))
+            carts = batch.where(is_type(CART)).drop("event_type")
+            purchases = batch.where(is_type(PURCHASE)).drop("event_type")
 
             def stored_beside(table: VersionedTable, arrivals: DataFrame) -> DataFrame:
                 pairs = arrivals.select(*self._PAIR).distinct()
@@ -152,7 +158,8 @@ class CartConversions(LiveTable):
             )
             in_time = F.col("found.event_time") <= F.col("event_time") + span(self.patience)
             best = F.least("purchase", F.when(in_time, F.col("found")))
-            changed = matched.where(F.col("is_stored").isNull() | ~best.eqNullSafe(F.col("purchase")))
+            is_better = ~best.eqNullSafe(F.col("purchase"))
+            changed = matched.where(F.col("is_stored").isNull() | is_better)
             self._carts.upsert(changed.withColumn("purchase", best), version)
             self._purchases.append(purchases, version)
 

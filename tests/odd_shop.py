@@ -14,7 +14,8 @@ from tests.support import ABSENT, Raw, export_row, payload
 
 _DAYS = [datetime(2025, 3, day, 1) for day in (1, 2, 8, 9, 9, 9, 10, 16, 17, 29, 30, 31)]
 _OFF_DAYS = [datetime(2020, 1, 1), datetime(1969, 12, 31, 23), datetime(2031, 7, 1)]
-_PRICES = [Decimal(p) for p in "-5 0 0.01 2 8 10 10 10 12.5 20 49.99 50 50.01 200 9999999999.99".split()]
+_PRICE_TEXTS = "-5 0 0.01 2 8 10 10 10 12.5 20 49.99 50 50.01 200 9999999999.99"
+_PRICES = [Decimal(text) for text in _PRICE_TEXTS.split()]
 _TYPES = ["view"] * 8 + ["cart"] * 4 + ["purchase"] * 4 + ["Purchase", "view ", "a>b", "", None]
 _CODES = ["a.b.c", "a.b.d.e", "a..c", "A", "b.x", "é.y", "z.z", ".x", "sin_categoria", "", None]
 _BRANDS = ["Acme", "ACME", " acme", "Ñu, S.A.", 'say "hi"', "back\\slash", "sin_marca", "", None]
@@ -68,10 +69,15 @@ def _product(draw: random.Random, product_id: int) -> dict:
     }
 
 
+def _sometimes(draw: random.Random, damage: list[dict]) -> dict:
+    return draw.choice(damage) if draw.random() < 0.15 else {}
+
+
 def _export_row(draw: random.Random, event: dict) -> dict:
     row = {name: None if value is None else str(value) for name, value in event.items()}
     if event["event_time"]:
-        row["event_time"] = event["event_time"].isoformat() + draw.choice(["Z[UTC]"] * 5 + ["", "-05:30"])
+        zone = draw.choice(["Z[UTC]"] * 5 + ["", "-05:30"])
+        row["event_time"] = event["event_time"].isoformat() + zone
     damage = [
         {"event_time": "2025-03-09T02:30Z[UTC]"},
         {"event_time": "2025-02-30T00:00:00Z"},
@@ -84,12 +90,13 @@ def _export_row(draw: random.Random, event: dict) -> dict:
         {"category_id": "1.5e18"},
     ]
     described = {"category_code": draw.choice(_CODES), "brand": draw.choice(_BRANDS)}
-    return export_row(**{**row, **described, **(draw.choice(damage) if draw.random() < 0.15 else {})})
+    return export_row(**{**row, **described, **_sometimes(draw, damage)})
 
 
 def _payload(draw: random.Random, event: dict) -> bytes | None:
     time, price = event["event_time"], event["price"]
-    fields = {**event, "event_time": time and str(time), "price": price is not None and Raw(price) or None}
+    number = None if price is None else Raw(price)
+    fields = {**event, "event_time": time and str(time), "price": number}
     damage = [
         {"price": "9.99"},
         {"price": ABSENT},
@@ -103,7 +110,7 @@ def _payload(draw: random.Random, event: dict) -> bytes | None:
     ]
     if draw.random() < 0.03:
         return draw.choice([None, b"", b"[1]", b"{oops", b'{"a": "\xff"}', payload()[:-1]])
-    return payload(**{**fields, **(draw.choice(damage) if draw.random() < 0.15 else {})})
+    return payload(**{**fields, **_sometimes(draw, damage)})
 
 
 def tables() -> dict[str, list[dict]]:
@@ -124,11 +131,12 @@ def tables() -> dict[str, list[dict]]:
         {"row_seq": seq, "file_name": f"week {seq % 3}.csv", **_export_row(draw, event)}
         for seq, event in zip(draw.sample(range(-50, 10**12), 700), feed[:700])
     ]
+    start = datetime(2025, 3, 9)
     messages = [
         {
             "msg_partition": 0,
             "msg_offset": 3 * number,
-            "appended_at": datetime(2025, 3, 9) + (number // 12 + draw.randrange(4)) * timedelta(hours=0.5),
+            "appended_at": start + (number // 12 + draw.randrange(4)) * timedelta(hours=0.5),
             "payload": _payload(draw, event),
         }
         for number, event in enumerate(feed[300:])

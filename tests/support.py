@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cartwheel.crosscheck import with_shared_views
 from cartwheel.schemas import (
     BIGINT,
     EVENT_FIELDS,
@@ -107,6 +108,12 @@ def products_frame(spark, *products: dict):
     return frame(spark, products, PRODUCT_SCHEMA)
 
 
+def products_in(spark, categories: dict[int, str | None]):
+    """Products of which only the main category is known."""
+    rows = ({"product_id": key, "categoria_principal": name} for key, name in categories.items())
+    return products_frame(spark, *rows)
+
+
 def messages_frame(spark, payloads, first_offset: int = 0):
     return frame(spark, message_rows(payloads, first_offset), MESSAGE_SCHEMA)
 
@@ -132,6 +139,10 @@ def records(rows, order: str | None = None) -> list[dict]:
     return sorted(found, key=lambda record: record[order]) if order else found
 
 
+def tuples(rows, order: str | None = None) -> list[tuple]:
+    return [tuple(record.values()) for record in records(rows, order)]
+
+
 def column(rows, name: str, order: str | None = None) -> list:
     return [record[name] for record in records(rows, order or name)]
 
@@ -150,13 +161,17 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(data_dir: str, sql: str) -> list[tuple]:
+    return duck(data_dir).sql(with_shared_views(sql)).fetchall()
+
+
 def assert_same_rows(actual, expected: pa.Table) -> None:
     """Compare a DataFrame with a table as bags of rows; doubles may differ in their last digits."""
     assert actual.columns == expected.column_names
 
     def in_order(table: pa.Table) -> list[list]:
         rows = [list(record.values()) for record in table.to_pylist()]
-        return sorted(rows, key=lambda row: [(v is None, v) for v in row if not isinstance(v, float)])
+        return sorted(rows, key=lambda row: [(v is None, v) for v in row if type(v) is not float])
 
     def tolerant(row: list) -> list:
         return [pytest.approx(v, rel=1e-9, abs=1e-12) if isinstance(v, float) else v for v in row]

@@ -6,7 +6,7 @@ from tests.support import column, export_row, write_csv
 
 
 def test_a_day_at_the_shop(spark, tmp_path, capsys):
-    star, topic, landing = (str(tmp_path / name) for name in ("star", "topic", "landing"))
+    star, topic, again, landing = (tmp_path / name for name in "star topic again landing".split())
     export = write_csv(tmp_path / "export.csv", [export_row(brand=None), export_row(brand="Late")])
     write_csv(tmp_path / "landing" / "shop.csv", [export_row(event_type="purchase")])
 
@@ -21,8 +21,8 @@ def test_a_day_at_the_shop(spark, tmp_path, capsys):
         f"consume --star {star} --topic {topic} --checkpoint {tmp_path}/position --once",
         f"repair {star} --harmonize --orphans --fill-from {export}",
         f"export {star} {tmp_path}/wide --wide",
-        f"publish --star {star} --topic {tmp_path}/again",
-        f"live hourly_sales {tmp_path}/hourly --topic {tmp_path}/again --once --output {tmp_path}/hours",
+        f"publish --star {star} --topic {again}",
+        f"live hourly_sales {tmp_path}/live --topic {again} --once --output {tmp_path}/hours",
         f"run daily_kpis {star} --output {tmp_path}/kpis",
         f"run user_rfm_scores {star} --date 2025-03-11",
     ):

@@ -8,11 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.catalog import QUERIES
-from cartwheel.crosscheck import with_shared_views
 from cartwheel.quality.feeds import heavy_hitters
 from cartwheel.reports import reach, users
 from cartwheel.schemas import TIME
-from tests.support import NOON, column, duck, products_frame, records
+from tests.support import NOON, column, exact, products_in, records, tuples
 
 
 @pytest.fixture(params=["odd", "shop"])
@@ -20,24 +19,28 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def exact(data_dir: str, sql: str) -> list[tuple]:
-    return duck(data_dir).sql(with_shared_views(sql)).fetchall()
-
-
 def test_reach_is_exact_for_small_audiences(spark, data_dir):
     expected = exact(
         data_dir,
         """
-        SELECT grain, date_trunc(grain, event_time)::DATE, category, count(*), count(DISTINCT user_id)
+        SELECT grain, date_trunc(grain, event_time)::DATE, category,
+            count(*), count(DISTINCT user_id)
         FROM categorized_facts, (VALUES ('day'), ('week'), ('month')) grains(grain)
         WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
         """,
     )
-    assert sorted(map(tuple, QUERIES["approx_category_reach"](spark, data_dir).collect())) == sorted(expected)
+    found = QUERIES["approx_category_reach"](spark, data_dir)
+    assert sorted(tuples(found)) == sorted(expected)
 
 
 def test_overlap_is_exact_for_small_audiences(spark, data_dir):
-    found = exact(data_dir, "SELECT category, list(user_id) FROM categorized_facts WHERE user_id IS NOT NULL GROUP BY ALL")
+    found = exact(
+        data_dir,
+        """
+        SELECT category, list(user_id) FROM categorized_facts
+        WHERE user_id IS NOT NULL GROUP BY ALL
+        """,
+    )
     audiences = {category: set(members) for category, members in found}
     expected = {
         (a, b, len(audiences[a] | audiences[b]), len(audiences[a] & audiences[b]))
@@ -45,7 +48,7 @@ def test_overlap_is_exact_for_small_audiences(spark, data_dir):
         for b in audiences
         if a < b
     }
-    assert set(map(tuple, QUERIES["approx_category_overlap"](spark, data_dir).collect())) == expected
+    assert set(tuples(QUERIES["approx_category_overlap"](spark, data_dir))) == expected
 
 
 def test_large_audiences_are_estimated_closely_whatever_is_repeated(spark):
@@ -56,7 +59,7 @@ def test_large_audiences_are_estimated_closely_whatever_is_repeated(spark):
         F.when(F.col("id") < 200_000, F.col("id")).otherwise(F.col("id") - 50_000).alias("user_id"),
         F.lit(str(NOON)).cast(TIME).alias("event_time"),
     )
-    products = products_frame(spark, *({"product_id": n, "categoria_principal": c} for n, c in [(1, "a"), (2, "b")]))
+    products = products_in(spark, {1: "a", 2: "b"})
 
     def monthly(facts) -> list[int]:
         periods = reach.category_reach(reach.daily_sketches(facts, products))
@@ -90,11 +93,15 @@ def test_price_quantiles_are_prices_near_the_true_rank(spark, data_dir):
 def test_heavy_hitters_are_all_found(spark, data_dir):
     found = exact(
         data_dir,
-        "SELECT name, id, count(*) FROM valid_rows UNPIVOT (id FOR name IN (user_id, product_id)) GROUP BY ALL",
+        """
+        SELECT name, id, count(*)
+        FROM valid_rows UNPIVOT (id FOR name IN (user_id, product_id)) GROUP BY ALL
+        """,
     )
     counts = {(name, key): count for name, key, count in found}
     size = sum(counts.values()) // 2
-    listed = {(name, key): rest for name, key, *rest in QUERIES["approx_heavy_hitters"](spark, data_dir).collect()}
+    hitters = QUERIES["approx_heavy_hitters"](spark, data_dir)
+    listed = {(name, key): rest for name, key, *rest in hitters.collect()}
     assert {key for key, count in counts.items() if count >= 0.005 * size} <= set(listed)
     for key, (events, total_rows) in listed.items():
         assert total_rows == size and counts[key] >= 0.0025 * size
@@ -110,7 +117,8 @@ def test_heavy_hitters_stand_out_from_more_ids_than_the_sketch_holds(spark):
 
 
 def test_a_sample_takes_a_tenth_of_the_users_whole(spark):
-    facts = spark.range(60_000).select(F.when(F.col("id") > 2, F.floor(F.col("id") / 3) * 10).alias("user_id"))
+    user = F.when(F.col("id") > 2, F.floor(F.col("id") / 3) * 10)
+    facts = spark.range(60_000).select(user.alias("user_id"))
     copies = column(users.sample_users(facts).groupBy("user_id").count(), "count")
     assert set(copies) == {3}
     assert abs(len(copies) - 2_000) <= 1.2 * sqrt(20_000)

@@ -53,7 +53,8 @@ def test_a_reused_name_is_a_new_file_and_failures_block_nothing(folder, star):
 def test_a_corrupt_file_fails_alone(folder, star):
     write_csv(folder / "b.csv", [export_row()])
     (folder / "a.csv.gz").write_bytes(b"not gzip")
-    assert sorted(arrival.error is None for arrival in poll(folder, star, "*.csv*")) == [False, True]
+    arrivals = poll(folder, star, "*.csv*")
+    assert sorted(arrival.error is None for arrival in arrivals) == [False, True]
 
 
 def test_a_restart_does_not_load_a_file_twice(folder, star, monkeypatch):
@@ -81,7 +82,8 @@ def test_a_file_that_is_still_being_written_waits(folder, star):
 
 def test_watching_picks_up_a_later_file(folder, star):
     stop = threading.Event()
-    watcher = threading.Thread(target=LandingFolder(str(folder), NAME, star, 0.3).watch, args=(stop, 0.1))
+    landing = LandingFolder(str(folder), NAME, star, settle_seconds=0.3)
+    watcher = threading.Thread(target=landing.watch, args=(stop, 0.1))
     watcher.start()
     try:
         write_csv(folder / NAME, [export_row()])

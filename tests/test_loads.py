@@ -1,4 +1,4 @@
-"""Loads of CSV files into both kinds of star. The dirty rows and files are made up for the tests."""
+"""Loads of CSV files into both kinds of star. The dirty input is made up for the tests."""
 
 import gzip
 import uuid
@@ -35,7 +35,9 @@ from tests.support import (
     facts_frame,
     messages_frame,
     payload,
+    plan_text,
     records,
+    tuples,
     write_csv,
 )
 
@@ -75,9 +77,9 @@ def test_a_file_of_many_splits_is_stored_in_its_own_order(spark, odd, open_star,
         return sql.sql(with_shared_views(query)).to_arrow_table()
 
     numbered = "SELECT *, row_number() OVER (ORDER BY row_seq) AS evento_id FROM enriched_rows"
-    first = "QUALIFY row_seq = min(row_seq) OVER (PARTITION BY product_id)"
-    assert_same_rows(star.read(FACTS), expected(f"SELECT {', '.join(FACT_SCHEMA.names)} FROM ({numbered})"))
-    assert_same_rows(star.read(PRODUCTS), expected(f"SELECT {', '.join(PRODUCT_SCHEMA.names)} FROM enriched_rows {first}"))
+    first = "FROM enriched_rows QUALIFY row_seq = min(row_seq) OVER (PARTITION BY product_id)"
+    assert_same_rows(star.read(FACTS), expected(numbered).select(FACT_SCHEMA.names))
+    assert_same_rows(star.read(PRODUCTS), expected(first).select(PRODUCT_SCHEMA.names))
     assert_same_rows(star.read(USERS), expected("SELECT DISTINCT user_id FROM valid_rows"))
     assert star.quarantine[REJECTED_ROWS].read().count() == report.rows_rejected > 0
     assert report.rows_read == len(rows)
@@ -85,15 +87,25 @@ def test_a_file_of_many_splits_is_stored_in_its_own_order(spark, odd, open_star,
 
 def test_later_loads_add_only_new_keys_and_continue_the_ids(spark, open_star, tmp_path):
     wide, long_token = "9" * 38, "é" * 40_000
-    first = [export_row(price="10", category_id=wide), export_row(price="300", user_session=long_token)]
-    second = [export_row(price="99"), export_row(product_id="2"), export_row(product_id="3", user_id="x")]
-    paths = {name: write_csv(tmp_path / name, rows) for name, rows in [("a.csv", first), ("b.csv", second)]}
+    exports = {
+        "a.csv": [
+            export_row(price="10", category_id=wide),
+            export_row(price="300", user_session=long_token),
+        ],
+        "b.csv": [
+            export_row(price="99"),
+            export_row(product_id="2"),
+            export_row(product_id="3", user_id="x"),
+        ],
+    }
+    paths = {name: write_csv(tmp_path / name, rows) for name, rows in exports.items()}
     star = open_star()
-    assert list(map(tuple, load_exports(paths, star).collect())) == [
+    assert tuples(load_exports(paths, star)) == [
         ("a.csv", 2, 2, 1, 1, 2, 1, 1),
         ("b.csv", 3, 2, 1, 0, 4, 2, 1),
     ]
-    load_messages(messages_frame(spark, [payload(price=77), payload(product_id=5, brand=None)]), star, "c")
+    sent = [payload(price=77), payload(product_id=5, brand=None)]
+    load_messages(messages_frame(spark, sent), star, "c")
 
     facts = records(star.read(FACTS), "evento_id")
     assert [fact["evento_id"] for fact in facts] == [1, 2, 3, 4, 5, 6]
@@ -113,7 +125,7 @@ def test_an_interrupted_load_is_finished_once(open_star, tmp_path, monkeypatch):
 
     assert load_csv(path, open_star()).facts_added == 2
     assert load_csv(path, open_star()).already_loaded
-    assert list(map(tuple, reconcile.per_key(star, PRODUCTS).collect())) == [(1, 1, 2, 2, Decimal(21))]
+    assert tuples(reconcile.per_key(star, PRODUCTS)) == [(1, 1, 2, 2, Decimal(21))]
     assert star.quarantine[REJECTED_ROWS].read().count() == 1
 
 
@@ -175,7 +187,7 @@ def test_the_history_accounts_for_every_load(spark, tmp_path):
     load_messages(messages_frame(spark, [payload(), payload(), b"{"]), star, "007")
     load_messages(messages_frame(spark, [b"{"]), star, "junk")
     history = reconcile.per_load(star).drop("earliest_event", "latest_event")
-    assert set(map(tuple, history.collect())) == {
+    assert set(tuples(history)) == {
         (name, "batch", 1, 1, 1, 1),
         ("007", "streaming", 2, 1, 2, 3),
         ("junk", None, 0, 1, None, None),
@@ -214,7 +226,8 @@ def test_ids_continue_after_imported_facts(spark, tmp_path):
 def test_a_new_file_under_an_old_name_is_a_new_load(spark, tmp_path):
     star = ParquetStar(spark, str(tmp_path / "star"))
     for count in (1, 2):
-        assert load_csv(write_csv(tmp_path / "in.csv", [export_row()] * count), star).facts_added == count
+        path = write_csv(tmp_path / "in.csv", [export_row()] * count)
+        assert load_csv(path, star).facts_added == count
 
 
 def test_a_bad_header_fails_the_load_before_any_write(spark, tmp_path):
@@ -228,21 +241,24 @@ def test_a_bad_header_fails_the_load_before_any_write(spark, tmp_path):
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     row = export_row(brand=' a, "b" \\')
     write_csv(tmp_path / "plain [1] 100%.csv", [row])
-    write_csv(tmp_path / "sub" / "turned.csv", [row], ["x", *(f.upper() for f in reversed(EVENT_FIELDS)), "x"])
+    turned = ["x", *(field.upper() for field in reversed(EVENT_FIELDS)), "x"]
+    write_csv(tmp_path / "sub" / "turned.csv", [row], turned)
     write_csv(tmp_path / "twice.csv", [row], [*EVENT_FIELDS, "Price"])
     (tmp_path / "nothing.csv").touch()
     header = ",".join(EVENT_FIELDS)
-    lines = ["﻿" + header, "", '#short,""', header, "1,2,3,4,5,6,7,8,9,unused"]
+    lines = ["\ufeff" + header, "", '#short,""', header, "1,2,3,4,5,6,7,8,9,unused"]
     (tmp_path / "ragged.csv.gz").write_bytes(gzip.compress("\r\n".join(lines).encode()))
 
     scan = scan_csv(spark, str(tmp_path))
     assert sorted(path.rpartition("/")[2] for path in scan.unusable) == ["nothing.csv", "twice.csv"]
-    found = sorted(map(tuple, scan.rows.select(*EVENT_FIELDS).collect()))
-    assert found == sorted([*[tuple(row.values())] * 2, ("#short", *[None] * 8), EVENT_FIELDS, tuple("123456789")])
+    ragged = [("#short", *[None] * 8), EVENT_FIELDS, tuple("123456789")]
+    found = tuples(scan.rows.select(*EVENT_FIELDS))
+    assert sorted(found) == sorted([tuple(row.values())] * 2 + ragged)
 
 
 def test_line_breaks_in_quoted_values_are_read_on_request(spark, tmp_path):
-    path = write_csv(tmp_path / "in.csv", [export_row(user_session="a\nb", event_time="2025-04-01T10:15Z")])
+    row = export_row(user_session="a\nb", event_time="2025-04-01T10:15Z")
+    path = write_csv(tmp_path / "in.csv", [row])
     star = ParquetStar(spark, str(tmp_path / "star"))
     load_csv(path, star, multi_line=True, repair_minutes=True)
     (fact,) = records(star.read(FACTS))
@@ -251,7 +267,11 @@ def test_line_breaks_in_quoted_values_are_read_on_request(spark, tmp_path):
 
 def test_a_load_reads_its_input_once_and_does_not_shuffle_the_facts(spark, tmp_path, monkeypatch):
     star, plans = ParquetStar(spark, str(tmp_path / "star")), []
-    monkeypatch.setattr(star, "append_facts", lambda facts, *_: plans.append(facts._jdf.queryExecution().executedPlan().toString()))
+
+    def note_plan(facts, *_):
+        plans.append(plan_text(facts, "simple"))
+
+    monkeypatch.setattr(star, "append_facts", note_plan)
     load_csv(write_csv(tmp_path / "in.csv", [export_row()]), star)
     assert "InMemoryTableScan" in plans[0]
     assert "Exchange hashpartitioning" not in plans[0] and "Exchange range" not in plans[0]
@@ -266,5 +286,7 @@ def test_postgres_tables_declare_keys_and_limits():
 
 def test_times_reach_a_database_unchanged_in_any_zone(cluster_like, open_star, tmp_path):
     star = open_star()
-    load_csv(write_csv(tmp_path / "in.csv", [export_row(event_time="2025-03-09T02:30:00.000001Z")]), star)
-    assert star.read(FACTS).select(F.col("event_time").cast("string")).first()[0] == "2025-03-09 02:30:00.000001"
+    row = export_row(event_time="2025-03-09T02:30:00.000001Z")
+    load_csv(write_csv(tmp_path / "in.csv", [row]), star)
+    stored = star.read(FACTS).select(F.col("event_time").cast("string"))
+    assert stored.first()[0] == "2025-03-09 02:30:00.000001"

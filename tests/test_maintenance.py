@@ -32,13 +32,15 @@ def test_filling_gaps_keeps_all_other_rows(spark, odd, star):
     before = records(star.read(PRODUCTS), "product_id")
     filled = column(dimensions.fill_product_gaps(star, events, "row_seq"), "product_id")
     after = records(star.read(PRODUCTS), "product_id")
-    assert [new["product_id"] for old, new in zip(before, after, strict=True) if old != new] == filled != []
+    changed = [new["product_id"] for old, new in zip(before, after, strict=True) if old != new]
+    assert changed == filled != []
     assert dimensions.fill_product_gaps(star, events, "row_seq").isEmpty()
 
 
 def test_placeholders_restore_the_foreign_keys(star):
     assert not dimensions.repair_orphans(star).isEmpty()
-    assert broken_references(star.read(FACTS), {name: star.read(name) for name in (PRODUCTS, USERS)}).isEmpty()
+    repaired = {name: star.read(name) for name in (PRODUCTS, USERS)}
+    assert broken_references(star.read(FACTS), repaired).isEmpty()
     assert dimensions.repair_orphans(star).isEmpty()
 
 
@@ -78,9 +80,13 @@ def test_a_rerun_replaces_the_export(spark, odd, tmp_path):
 
 
 def test_a_refresh_writes_only_the_days_it_touches(spark, tmp_path):
-    summary, earlier = DailySummary(Location(spark, str(tmp_path)), ["event_type"]), NOON - timedelta(9)
+    summary = DailySummary(Location(spark, str(tmp_path)), ["event_type"])
+    earlier = NOON - timedelta(9)
+    late = facts_frame(spark, {"event_time": earlier}, {"event_time": earlier, "user_id": 8})
     summary.add(facts_frame(spark, {}, {"event_time": earlier}), 1)
     for _ in range(2):
-        summary.add(facts_frame(spark, {"event_time": earlier}, {"event_time": earlier, "user_id": 8}), 2)
-    assert [(day["events"], day["users"]) for day in records(summary.read(), "event_date")] == [(3, 2), (1, 1)]
-    assert column(spark.read.parquet(str(tmp_path / "totals" / "2-2")), "event_date") == [earlier.date()]
+        summary.add(late, 2)
+    days = records(summary.read(), "event_date")
+    assert [(day["events"], day["users"]) for day in days] == [(3, 2), (1, 1)]
+    second_write = spark.read.parquet(str(tmp_path / "totals" / "2-2"))
+    assert column(second_write, "event_date") == [earlier.date()]

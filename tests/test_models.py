@@ -1,7 +1,8 @@
 """The models, by their accuracy on data that they did not learn from and against brute force."""
 
 from collections import Counter, defaultdict
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -9,13 +10,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.catalog import QUERIES
-from cartwheel.crosscheck import with_shared_views
 from cartwheel.functions.times import at
 from cartwheel.graphs.communities import product_communities
 from cartwheel.models import carts, catalogue, recommendations, traffic, users
 from cartwheel.models.queries import CUTOFF
 from cartwheel.sources import dataset
-from tests.support import NOON, column, duck, facts_frame, products_frame, records
+from tests.support import (
+    NOON,
+    column,
+    duck,
+    exact,
+    facts_frame,
+    products_frame,
+    products_in,
+    records,
+    tuples,
+)
 
 CRAWLER_SQL = "SELECT mode(user_id) FROM fact_eventos"
 
@@ -26,7 +36,8 @@ def result(spark, name: str, data_dir: str) -> pd.DataFrame:
 
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    pairs_in_order = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * negatives)
 
 
 def scores_by(key: str, rows) -> dict:
@@ -41,21 +52,20 @@ def test_cart_scores_rank_later_carts(spark, large_shop):
 def test_cart_scores_ignore_what_happens_at_or_after_the_cart(spark, odd):
     facts, products = dataset.facts(spark, odd), dataset.products(spark, odd)
     scored = carts.cart_conversion(facts, products, CUTOFF)
-    expected = duck(odd).sql(
-        with_shared_views(
-            """
-            SELECT evento_id, EXISTS (
-                FROM session_steps p WHERE p.event_type = 'purchase' AND p.event_time >= c.event_time
-                    AND (p.user_id, p.user_session, p.product_id) = (c.user_id, c.user_session, c.product_id)
-            ) FROM session_steps c WHERE event_type = 'cart' AND event_time >= DATE '2025-03-17'
-            """
-        )
-    )
-    assert dict(scored.drop("score").collect()) == dict(expected.fetchall())
+    converted = """
+        SELECT evento_id, EXISTS (
+            FROM session_steps p
+            WHERE p.event_type = 'purchase' AND p.event_time >= c.event_time
+                AND p.user_id = c.user_id AND p.user_session = c.user_session
+                AND p.product_id = c.product_id
+        ) FROM session_steps c WHERE event_type = 'cart' AND event_time >= DATE '2025-03-17'
+    """
+    assert dict(scored.drop("score").collect()) == dict(exact(odd, converted))
 
     time, moment = F.col("event_time"), at(datetime(2025, 3, 29, 2))
     known_then = facts.where((time < moment) | ((time == moment) & (F.col("event_type") == "cart")))
-    early, whole = scores_by("evento_id", carts.cart_conversion(known_then, products, CUTOFF)), scores_by("evento_id", scored)
+    early = scores_by("evento_id", carts.cart_conversion(known_then, products, CUTOFF))
+    whole = scores_by("evento_id", scored)
     assert early and early == pytest.approx({cart: whole[cart] for cart in early}, abs=1e-6)
     assert all(0 <= score <= 1 for score in whole.values())
 
@@ -65,14 +75,17 @@ def test_return_scores_rank_users_and_ignore_the_future(spark, shop):
     assert area_under_curve(scored.returned, scored.score) >= 0.7
     past = dataset.facts(spark, shop).where(F.col("event_time") < at(CUTOFF))
     expected = dict(zip(scored.user_id, scored.score))
-    assert scores_by("user_id", users.user_return(past, CUTOFF)) == pytest.approx(expected, abs=1e-6)
+    blind = scores_by("user_id", users.user_return(past, CUTOFF))
+    assert blind == pytest.approx(expected, abs=1e-6)
 
 
 def test_a_return_counts_from_the_cutoff_for_two_weeks(spark):
     start = datetime.combine(CUTOFF, datetime.min.time())
-    later = {1: start, 2: start + timedelta(days=14, seconds=-1), 3: start + timedelta(days=14), 4: None}
-    facts = [{"user_id": user, "event_time": time} for user in later for time in (NOON, later[user])]
-    scored = users.user_return(facts_frame(spark, *facts, {"user_id": 5, "event_time": start}), CUTOFF)
+    end = start + timedelta(days=14)
+    later = {1: start, 2: end - timedelta(seconds=1), 3: end, 4: None}
+    facts = [{"user_id": user, "event_time": t} for user in later for t in (NOON, later[user])]
+    newcomer = {"user_id": 5, "event_time": start}
+    scored = users.user_return(facts_frame(spark, *facts, newcomer), CUTOFF)
     assert column(scored, "returned", order="user_id") == [True, True, False, False]
 
 
@@ -89,31 +102,38 @@ def test_segments_are_tight(spark, shop):
 
 def test_users_who_are_all_alike_share_a_segment(spark):
     facts = facts_frame(spark, *({"user_id": user, "user_session": ""} for user in (1, 2, None)))
-    assert sorted(map(tuple, users.user_segments(facts).collect())) == [(1, 1, 0, 0, 0, 0), (2, 1, 0, 0, 0, 0)]
+    assert tuples(users.user_segments(facts), "user_id") == [(1, 1, 0, 0, 0, 0), (2, 1, 0, 0, 0, 0)]
 
 
 def history(data_dir: str, condition: str) -> dict[int, set]:
-    sql = f"SELECT user_id, list(product_id) FROM fact_eventos WHERE product_id + user_id IS NOT NULL AND {condition} GROUP BY ALL"
-    return {user: set(products) for user, products in duck(data_dir).sql(sql).fetchall()}
+    sql = f"""
+        SELECT user_id, list(product_id) FROM fact_eventos
+        WHERE product_id + user_id IS NOT NULL AND {condition} GROUP BY ALL
+    """
+    return {user: set(products) for user, products in exact(data_dir, sql)}
 
 
 def test_recommendations_beat_the_best_sellers(spark, large_shop):
-    seen, later = (history(large_shop, f"event_time {side} DATE '{CUTOFF}'") for side in ("<", ">="))
+    seen = history(large_shop, f"event_time < DATE '{CUTOFF}'")
+    later = history(large_shop, f"event_time >= DATE '{CUTOFF}'")
     audience = Counter(product for products in seen.values() for product in products)
     popular = sorted(audience, key=lambda product: (-audience[product], product))
     offered = result(spark, "recommend_products", large_shop).groupby("user_id").product_id.agg(set)
 
+    def best_sellers(user: int) -> set:
+        return set(islice((product for product in popular if product not in seen[user]), 10))
+
     judged = [user for user in seen if user in later]
     hits = sum(bool(offered[user] & later[user]) for user in judged)
-    baseline = sum(bool(set([p for p in popular[: len(seen[user]) + 10] if p not in seen[user]][:10]) & later[user]) for user in judged)
+    baseline = sum(bool(best_sellers(user) & later[user]) for user in judged)
     assert hits >= 1.1 * baseline
 
 
 def test_recommendations_equal_scoring_every_product(cluster_like, odd, monkeypatch):
     monkeypatch.setattr(recommendations, "_RANKS_PER_ROW", 4)
     seen = history(odd, f"event_time < DATE '{CUTOFF}'")
-    leaves = duck(odd).sql("SELECT product_id, coalesce(category_id::TEXT, category_code) FROM dim_productos")
-    shelf = defaultdict(lambda: None, leaves.fetchall())
+    leaves = "SELECT product_id, coalesce(category_id::TEXT, category_code) FROM dim_productos"
+    shelf = defaultdict(lambda: None, exact(odd, leaves))
     audience = Counter(product for products in seen.values() for product in products)
     traffic_of = Counter(shelf[product] for product in audience.elements())
 
@@ -122,13 +142,15 @@ def test_recommendations_equal_scoring_every_product(cluster_like, odd, monkeypa
         offers[row["user_id"]].append(row["product_id"])
     for user, own in seen.items():
         picks = Counter(shelf[product] for product in own)
+        taste = {name: picks[name] / traffic for name, traffic in traffic_of.items()}
         scores = {
-            product: count * (picks[shelf[product]] / traffic_of[shelf[product]] + 20 / audience.total())
+            product: count * (taste[shelf[product]] + 20 / audience.total())
             for product, count in audience.items()
             if product not in own
         }
         assert len(set(offers[user])) == len(offers[user])
-        assert [scores[product] for product in offers[user]] == pytest.approx(sorted(scores.values(), reverse=True)[:10])
+        best = sorted(scores.values(), reverse=True)[:10]
+        assert [scores[product] for product in offers[user]] == pytest.approx(best)
 
 
 def test_held_out_categories_are_recovered(spark, shop):
@@ -138,37 +160,37 @@ def test_held_out_categories_are_recovered(spark, shop):
 
 
 def test_a_held_out_label_is_never_learned_from(spark):
-    labels = {1: "a", 2: "a", 3: "b", 5: "secret", 6: "", 7: None}
-    products = products_frame(spark, *({"product_id": p, "categoria_principal": c} for p, c in labels.items()))
+    products = products_in(spark, {1: "a", 2: "a", 3: "b", 5: "secret", 6: "", 7: None})
     facts = facts_frame(spark, *({"product_id": product} for product in (3, 5, 6)))
     inferred = catalogue.infer_categories(products, facts, F.col("product_id") == 5)
-    assert sorted(map(tuple, inferred.collect())) == [(5, "secret", "b"), (6, None, "a"), (7, None, "a")]
+    assert tuples(inferred, "product_id") == [(5, "secret", "b"), (6, None, "a"), (7, None, "a")]
 
 
 def test_the_forecast_beats_the_recent_mean(spark, large_shop):
     forecast = result(spark, "forecast_category_traffic", large_shop)
     recent = f"event_type = 'view' AND event_time::DATE - DATE '{CUTOFF}' BETWEEN -28 AND -1"
-    means = duck(large_shop).sql(with_shared_views(f"SELECT category, count(*) / 28 FROM categorized_facts WHERE {recent} GROUP BY ALL"))
-    baseline = forecast.category.map(dict(means.fetchall())).fillna(0)
-    assert (forecast.actual - forecast.forecast).abs().sum() <= 0.9 * (forecast.actual - baseline).abs().sum()
+    means = f"SELECT category, count(*) / 28 FROM categorized_facts WHERE {recent} GROUP BY ALL"
+    baseline = forecast.category.map(dict(exact(large_shop, means))).fillna(0)
+    error = (forecast.actual - forecast.forecast).abs().sum()
+    assert error <= 0.9 * (forecast.actual - baseline).abs().sum()
 
 
 def test_a_steady_weekly_pattern_is_continued(spark):
-    days = [date(2025, 2, 24) + timedelta(n) for n in range(22)]
-    views = [{"event_time": datetime(d.year, d.month, d.day)} for d in days for _ in range(d.weekday() + 1)]
+    days = [datetime(2025, 2, 24) + timedelta(n) for n in range(22)]
+    views = [{"event_time": day} for day in days for _ in range(day.weekday() + 1)]
     forecast = traffic.forecast_views(facts_frame(spark, *views), products_frame(spark), CUTOFF)
-    assert column(forecast, "forecast", order="event_date") == pytest.approx([1, 2, 3, 4, 5, 6, 7] * 2)
+    assert column(forecast, "forecast", order="event_date") == pytest.approx([*range(1, 8)] * 2)
     assert column(forecast, "actual", order="event_date") == [1] + [0] * 13
 
 
 def test_the_crawlers_sessions_score_as_anomalies(spark, shop):
     scored = result(spark, "session_anomaly_scores", shop)
-    (crawler,) = duck(shop).sql(CRAWLER_SQL).fetchall()[0]
+    (crawler,) = exact(shop, CRAWLER_SQL)[0]
     assert area_under_curve(scored.user_id == crawler, scored.score) >= 0.9
 
 
 def test_the_nearest_embedding_is_mostly_of_the_same_category(spark, shop):
-    known = duck(shop).sql("SELECT product_id, categoria_principal FROM dim_productos WHERE categoria_principal <> 'sin_categoria'")
+    known = duck(shop).sql("FROM dim_productos WHERE categoria_principal <> 'sin_categoria'")
     found = result(spark, "product_embeddings", shop).merge(known.df())
     vectors, categories = np.stack(found.embedding), found.categoria_principal.to_numpy()
     assert np.linalg.norm(vectors, axis=1) == pytest.approx(1, abs=1e-4)
@@ -177,8 +199,8 @@ def test_the_nearest_embedding_is_mostly_of_the_same_category(spark, shop):
 
 
 def test_communities_are_more_modular_than_the_categories(spark, shop):
-    sql = duck(shop)
-    moves = sql.sql(with_shared_views("SELECT previous_product, product_id FROM session_steps WHERE previous_product <> product_id")).fetchall()
+    steps = "SELECT previous_product AS a, product_id AS b FROM session_steps WHERE a <> b"
+    moves = exact(shop, steps)
     degrees = Counter(product for move in moves for product in move)
 
     def modularity(group: dict) -> float:
@@ -188,20 +210,28 @@ def test_communities_are_more_modular_than_the_categories(spark, shop):
 
     found = result(spark, "product_communities", shop)
     assert dict(zip(found.product_id, found.link_weight)) == degrees
-    categories = dict(sql.sql(with_shared_views("SELECT product_id, category FROM categorized_facts")).fetchall())
+    categories = dict(exact(shop, "SELECT product_id, category FROM categorized_facts"))
     assert modularity(dict(zip(found.product_id, found.community_id))) >= modularity(categories)
 
 
 def test_unconnected_cliques_are_separate_communities(spark):
-    walks = {"a": [1, 2, 3, 1, 3, 2, 1], "b": [7, 8, 9, 7, 9, 8, 7], "c": [20, 21], "d": [30, 30], "": [1, 7]}
-    facts = [{"user_session": token, "product_id": p} for token, walk in walks.items() for p in walk]
+    walks = {"a": [1, 2, 3, 1, 3, 2, 1], "b": [7, 8, 9, 7, 9, 8, 7], "c": [20, 21]}
+    walks |= {"d": [30, 30], "": [1, 7]}
+    facts = [{"user_session": token, "product_id": p} for token in walks for p in walks[token]]
     found = product_communities(facts_frame(spark, *facts))
     assert column(found, "community_id", order="product_id") == [1, 1, 1, 7, 7, 7, 20, 20]
 
 
 @pytest.mark.parametrize(
     "name",
-    ["user_return_model", "user_segments", "infer_missing_categories", "forecast_category_traffic", "session_anomaly_scores", "product_embeddings"],
+    [
+        "user_return_model",
+        "user_segments",
+        "infer_missing_categories",
+        "forecast_category_traffic",
+        "session_anomaly_scores",
+        "product_embeddings",
+    ],
 )
 def test_odd_rows_get_complete_answers(cluster_like, odd, name):
     found = result(cluster_like, name, odd).drop(columns=["actual", "main_signal"], errors="ignore")

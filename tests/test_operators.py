@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from statistics import median_low
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ def skewed() -> list[dict]:
 
 
 def largest_task_share(rows, condition) -> float:
-    tasks = Counter(column(rows.withColumn("task", F.spark_partition_id()).where(condition), "task"))
+    placed = rows.withColumn("task", F.spark_partition_id())
+    tasks = Counter(column(placed.where(condition), "task"))
     return max(tasks.values()) / sum(tasks.values())
 
 
@@ -55,7 +57,8 @@ def test_no_key_of_a_small_table_is_hot(spark, skewed):
 def test_look_back_equals_a_serial_scan(cluster_like, skewed, keys):
     value = F.col("value")
     rows = frame(cluster_like, skewed, SCHEMA)
-    scanned = records(look_back(rows, keys, [F.desc("id")], {"sum": value}, {"last": value}, True), "id")
+    found = look_back(rows, keys, [F.desc("id")], {"sum": value}, {"last": value}, keep_slice=True)
+    scanned = records(found, "id")
 
     sums, lasts = defaultdict(int), {}
     for row in reversed(scanned):
@@ -88,8 +91,9 @@ def test_a_small_load_does_not_shuffle_a_large_table(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_join(cluster_like, skewed, how):
     rows = frame(cluster_like, skewed, SCHEMA)
-    table = cluster_like.range(0, 40, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
-    assert records(lookup(rows, table, ["key"], how), "id") == records(rows.join(table, "key", how), "id")
+    table = cluster_like.range(0, 40, 2).selectExpr("id AS key", "-id AS found")
+    joined = rows.join(table, "key", how)
+    assert records(lookup(rows, table, ["key"], how), "id") == records(joined, "id")
 
 
 def test_a_lookup_spreads_its_hot_key(cluster_like, skewed):
@@ -103,7 +107,7 @@ def test_a_tiled_join_forms_every_pair_once_in_many_tasks(cluster_like, skewed):
     left, right = (rows.select("key", F.col("id").alias(side)) for side in ("a", "b"))
     right = right.where("b < 900")
     tiled = tiled_join(left, right, ["key"], tile_rows=10)
-    assert sorted(tiled.select("a", "b").collect()) == sorted(left.join(right, "key").select("a", "b").collect())
+    assert sorted(tiled.collect()) == sorted(left.join(right, "key").collect())
     assert largest_task_share(tiled, "key = 0") < 0.5
 
 
@@ -120,7 +124,7 @@ def test_lower_medians(cluster_like, skewed):
     for row in rows:
         values[row["key"]].append(row["value"])
     medians = lower_medians(frame(cluster_like, rows, SCHEMA), "key", "value")
-    expected = {(key, sorted(found)[(len(found) - 1) // 2], len(found)) for key, found in values.items()}
+    expected = {(key, median_low(found), len(found)) for key, found in values.items()}
     assert set(map(tuple, medians.collect())) == expected
 
 
@@ -146,4 +150,5 @@ def test_scattered_days_are_covered_by_few_ranges(spark):
     assert rows.where(days.meet("time")).count() == 40
     assert rows.select(F.to_date("time").alias("day")).where(days.hold("day")).count() == 41
     between = spark.range(1).select(F.lit(times[-1].date() - timedelta(3)).alias("day"))
-    assert between.union(spark.range(1).select(F.lit(date(1999, 1, 1)))).where(days.hold("day")).isEmpty()
+    before = spark.range(1).select(F.lit(date(1999, 1, 1)))
+    assert between.union(before).where(days.hold("day")).isEmpty()

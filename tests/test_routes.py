@@ -104,7 +104,8 @@ BATCH_CASES = [
     ("user_id", "9223372036854775808", refused("bad_user")),
     ("brand", None, {"brand": "sin_marca", "brand_clean": "sin_marca"}),
     ("brand", "", {"brand": "sin_marca"}),
-    ("category_code", "", {"category_code": "sin_categoria", **levels("sin_categoria", None, None)}),
+    ("category_code", "", {"category_code": "sin_categoria"}),
+    ("category_code", "", levels("sin_categoria", None, None)),
     ("event_type", "Purchase", {"tipo_interaccion": "desconocido", "es_compra": 0}),
     ("event_type", None, refused("no_type")),
     ("event_type", "", refused("no_type")),
@@ -116,7 +117,10 @@ BATCH_CASES = [
 ]
 
 STREAM_CASES = [
-    *((f, Raw(text) if f in NUMERIC_FIELDS else text, outcome) for f, text, outcome in SHARED_CASES),
+    *(
+        (field, Raw(text) if field in NUMERIC_FIELDS else text, outcome)
+        for field, text, outcome in SHARED_CASES
+    ),
     ("price", None, priced(None, None)),
     ("price", ABSENT, refused("missing_key")),
     *(("price", bad, refused("bad_price")) for bad in ("9.99", True, [1], 1e10, Raw("1e999"))),
@@ -166,31 +170,36 @@ def any_session(spark, request):
 
 
 def test_batch_rules(any_session):
-    rows = [export_row(row_seq=n, **{field: text}) for n, (field, text, _) in enumerate(BATCH_CASES)]
+    rows = [export_row(row_seq=n, **dict([case[:2]])) for n, case in enumerate(BATCH_CASES)]
     checked = batch.enrich(batch.check_rows(frame(any_session, rows, EXPORT_SCHEMA)))
     assert mismatches(BATCH_CASES, records(checked, "row_seq")) == []
 
 
 def test_stream_rules(any_session):
-    sent = messages_frame(any_session, [payload(**{field: value}) for field, value, _ in STREAM_CASES])
-    checked = messages.enrich(messages.check_messages(sent))
+    sent = [payload(**{field: value}) for field, value, _ in STREAM_CASES]
+    checked = messages.enrich(messages.check_messages(messages_frame(any_session, sent)))
     assert mismatches(STREAM_CASES, records(checked, "msg_offset")) == []
 
 
 def test_the_first_reason_that_applies_is_given(spark):
-    faults = [("event_type", ""), ("event_time", "x"), ("product_id", "x"), ("user_id", "x"), ("price", "nan")]
+    reasons = ["no_type", "bad_time", "bad_product", "bad_user", "too_wide"]
+    broken = dict(event_type="", event_time="x", product_id="x", user_id="x", price="nan")
+    faults = list(broken.items())
     rows = [export_row(row_seq=n, **dict(faults[n:])) for n in range(len(faults))]
-    rejects = records(batch.rejected_rows(batch.check_rows(frame(spark, rows, EXPORT_SCHEMA))), "row_seq")
-    assert [row["reason"] for row in rejects] == ["no_type", "bad_time", "bad_product", "bad_user", "too_wide"]
+    checked = batch.check_rows(frame(spark, rows, EXPORT_SCHEMA))
+    rejects = records(batch.rejected_rows(checked), "row_seq")
+    assert [row["reason"] for row in rejects] == reasons
     assert [{name: row[name] for name in rows[0]} for row in rejects] == rows
 
 
 def test_minute_times_are_accepted_on_request(spark):
     times = ["2025-04-01T10:15Z[UTC]", "2025-04-01T10:15+02:00", "2025-04-01T10:15:07Z", "x"]
-    raw = frame(spark, [export_row(row_seq=n, event_time=t) for n, t in enumerate(times)], EXPORT_SCHEMA)
+    rows = [export_row(row_seq=n, event_time=time) for n, time in enumerate(times)]
+    raw = frame(spark, rows, EXPORT_SCHEMA)
     recovered = [row["event_time"] for row in records(batch.minute_time_rows(raw), "row_seq")]
     assert recovered == [datetime(2025, 4, 1, 10, 15), datetime(2025, 4, 1, 8, 15)]
-    assert (batch.valid_rows(raw).count(), batch.valid_rows(raw, repair_minutes=True).count()) == (1, 3)
+    assert batch.valid_rows(raw).count() == 1
+    assert batch.valid_rows(raw, repair_minutes=True).count() == 3
 
 
 def strict_object(content: bytes | None) -> dict | None:

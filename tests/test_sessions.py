@@ -6,7 +6,7 @@ from itertools import cycle, islice
 import pytest
 
 from cartwheel.reports.sessions import common_session_paths
-from tests.support import facts_frame, records
+from tests.support import facts_frame, tuples
 
 SHORT = [["view"]] * 4 + [["cart"]] * 3 + [["view", "cart"]] * 2 + [["purchase"]]
 LONG = [list(islice(cycle(["view", "cart"]), 9))] * 3 + [list(islice(cycle(["a", "b"]), 60))]
@@ -21,4 +21,4 @@ def test_long_paths_take_their_true_place(cluster_like, count):
     paths = Counter(">".join(path) for path in sessions)
     best = sorted(paths, key=lambda path: (-paths[path], path))[:count]
     expected = [(n, path, paths[path], paths[path] / 14) for n, path in enumerate(best, start=1)]
-    assert [tuple(row.values()) for row in records(found, "position")] == expected
+    assert tuples(found, "position") == expected

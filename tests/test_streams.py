@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from cartwheel.catalog import LIVE_TABLES, QUERIES
 from cartwheel.crosscheck import statement
 from cartwheel.plans import messages, publish
-from cartwheel.schemas import EVENT_FIELDS, FACTS, MESSAGE_SCHEMA, PRODUCTS, REJECTED_MESSAGES, USERS
+from cartwheel.schemas import (
+    EVENT_FIELDS,
+    FACTS,
+    MESSAGE_SCHEMA,
+    PRODUCTS,
+    REJECTED_MESSAGES,
+    USERS,
+)
 from cartwheel.sources import dataset
 from cartwheel.sources.star import ParquetStar
 from cartwheel.sources.synthetic import BRANDS, generate_events
@@ -30,6 +37,7 @@ from tests.support import (
     messages_frame,
     payload,
     records,
+    tuples,
 )
 
 STATEMENT_OF = {
@@ -72,21 +80,26 @@ def test_a_resumed_load_ends_as_an_uninterrupted_one(spark, topic, tmp_path, mon
         start_stream_load(topic.read_stream(), star, position, availableNow=True).awaitTermination()
         return star
 
-    topic.append(messages_frame(spark, [payload(price="bad", user_id=99), payload(price=None), b"\xff"]))
+    first = [payload(price="bad", user_id=99), payload(price=None), b"\xff"]
+    topic.append(messages_frame(spark, first))
     run()
     topic.append(messages_frame(spark, [payload(price=300), payload(price=300)], first_offset=10))
     with crash_after(monkeypatch, ParquetStar, "append_facts"):
         run()
-    topic.append(messages_frame(spark, [payload(price=1, event_time="1999-01-01")], first_offset=20))
+    late = payload(price=1, event_time="1999-01-01")
+    topic.append(messages_frame(spark, [late], first_offset=20))
     star = run()
 
     assert column(star.read(FACTS), "price", order="evento_id") == [None, 300, 300, 1]
-    assert (column(star.read(PRODUCTS), "price"), column(star.read(USERS), "user_id")) == ([None], [7])
+    assert column(star.read(PRODUCTS), "price") == [None]
+    assert column(star.read(USERS), "user_id") == [7]
     assert column(star.quarantine[REJECTED_MESSAGES].read(), "payload", "msg_offset")[1] == b"\xff"
 
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
-def test_a_live_table_survives_a_crash_between_its_writes(spark, shop, topic, tmp_path, monkeypatch, name):
+def test_a_live_table_survives_a_crash_between_its_writes(
+    spark, shop, topic, tmp_path, monkeypatch, name
+):
     kind = LIVE_TABLES[name]
 
     def run():
@@ -114,11 +127,12 @@ def test_a_late_message_unites_two_visits_across_midnight(spark, tmp_path):
     times = [start, start + timedelta(minutes=60), start + timedelta(minutes=30)]
     visits = UserVisits(spark, str(tmp_path))
     replay(messages_frame(spark, [payload(event_time=str(time)) for time in times]), visits.start)
-    assert [tuple(visit.values()) for visit in records(visits.read())] == [(7, start, times[1], 3, 0, 0)]
+    assert tuples(visits.read()) == [(7, start, times[1], 3, 0, 0)]
 
 
 def test_equal_offsets_in_two_partitions_are_two_messages(spark, tmp_path):
-    rows = [{**row, "msg_partition": part} for part in (0, 1) for row in message_rows([payload()] * 2)]
+    sent = message_rows([payload()] * 2)
+    rows = [{**row, "msg_partition": partition} for partition in (0, 1) for row in sent]
     star = ParquetStar(spark, str(tmp_path))
     assert messages.load_messages(frame(spark, rows, MESSAGE_SCHEMA), star, "a").facts_added == 4
     assert column(star.read(FACTS), "evento_id") == [1, 2, 3, 4]
@@ -134,7 +148,8 @@ def test_published_facts_decode_to_themselves(cluster_like, odd):
     )
     published = QUERIES["publish_events"](cluster_like, odd)
     assert_same_rows(published.drop("payload"), expected.to_arrow_table())
-    assert published.select(F.json_object_keys("payload")).distinct().collect() == [(list(EVENT_FIELDS),)]
+    layouts = published.select(F.json_object_keys("payload")).distinct()
+    assert tuples(layouts) == [(list(EVENT_FIELDS),)]
 
 
 def test_generated_events_survive_a_trip_through_a_topic(spark, topic):
@@ -149,29 +164,33 @@ def test_generated_events_survive_a_trip_through_a_topic(spark, topic):
     assert sent[-1]["event_time"] == NOON + timedelta(seconds=998)
     assert {event["brand"] for event in sent} == set(BRANDS)
     assert all(Decimal(10) <= event["price"] <= 1_500 for event in sent)
-    digits = {tuple(len(str(event[name])) for name in ("product_id", "category_id", "user_id")) for event in sent}
-    assert digits == {(7, 19, 9)}
+    for name, digits in {"product_id": 7, "category_id": 19, "user_id": 9}.items():
+        assert {len(str(event[name])) for event in sent} == {digits}
     assert sent != records(generate_events(spark, 500, NOON, seed=2), "event_time")
 
 
 def test_a_stream_of_events_can_be_published(spark, topic, tmp_path):
     def start(stream):
-        return publish.publish_stream(messages.valid_messages(stream), topic, str(tmp_path / "position"))
+        position = str(tmp_path / "position")
+        return publish.publish_stream(messages.valid_messages(stream), topic, position)
 
-    replay(messages_frame(spark, [payload(user_id=1), b"{oops", payload(user_id=2)]), start, batches=2)
+    sent = [payload(user_id=1), b"{oops", payload(user_id=2)]
+    replay(messages_frame(spark, sent), start, batches=2)
     assert column(messages.valid_messages(topic.read()), "user_id", order="msg_offset") == [1, 2]
 
 
 def test_kafka_records_become_messages_in_utc(cluster_like):
     sent = cluster_like.sql(
-        "SELECT 3 AS partition, 9L AS offset, TIMESTAMP '2025-03-09 02:30:00.123Z' AS timestamp, X'7B' AS value"
+        "SELECT 3 AS partition, 9L AS offset, X'7B' AS value,"
+        " TIMESTAMP '2025-03-09 02:30:00.123Z' AS timestamp"
     )
     arrived = datetime(2025, 3, 9, 2, 30, 0, 123_000)
-    assert [tuple(row.values()) for row in records(from_kafka_records(sent))] == [(3, 9, arrived, b"{")]
+    assert tuples(from_kafka_records(sent)) == [(3, 9, arrived, b"{")]
 
 
 def test_kafka_is_read_from_the_start_unless_told_otherwise(spark):
     topic = KafkaTopic(spark, "broker.invalid:9092", "events", {"minPartitions": "64"})
     options = topic.source_options()
-    assert (options["subscribe"], options["startingOffsets"], options["minPartitions"]) == ("events", "earliest", "64")
+    assert (options["subscribe"], options["startingOffsets"]) == ("events", "earliest")
+    assert options["minPartitions"] == "64"
     assert topic.sink_options()["topic"] == "events"
