@@ -62,6 +62,15 @@ def cached_batch(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.coalesce(tasks_for(rows))
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Read rows in no more tasks than there are shuffle partitions, without a shuffle.
+
+    Each task sends its whole sketch of a group to one merging task, which this keeps from getting
+    one for every split of a huge table.
+    """
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+
+
 def rebalance(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread rows evenly over a given number of partitions.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions import json_values as json
 from cartwheel.functions import parsing
 from cartwheel.functions.times import day
-from cartwheel.operators.shaping import computed_once
+from cartwheel.operators.shaping import computed_once, in_few_tasks
 from cartwheel.plans.batch import read_time
 from cartwheel.schemas import EVENT_FIELDS, EVENT_IDENTITY
 
@@ -87,7 +87,7 @@ def heavy_hitters(events: DataFrame, share: float = 0.005) -> DataFrame:
     """
     keys, listed = ("user_id", "product_id"), int(2 / share)
     tracked = 25 * listed
-    sketches = events.agg(
+    sketches = in_few_tasks(events).agg(
         *(F.expr(f"approx_top_k({key}, {listed}, {tracked})").alias(key) for key in keys),
         F.count("*").alias("total_rows"),
     )

@@ -13,6 +13,7 @@ from cartwheel.operators.clickstream import (
     with_category,
 )
 from cartwheel.operators.ordered import look_back, lower_medians
+from cartwheel.operators.shaping import in_few_tasks
 from cartwheel.operators.skew import lookup
 from cartwheel.schemas import CART, PRICE, PURCHASE, VIEW
 from cartwheel.session import checkpoint
@@ -57,7 +58,7 @@ def price_quantiles(facts: DataFrame, products: DataFrame, accuracy: int = 2_000
     priced = having(facts.where(is_type(VIEW, CART, PURCHASE)), "price")
     priced = priced.select("evento_id", "product_id", "event_type", "price")
     in_cents = (F.col("price") * 100).cast("long")
-    groups = with_category(priced, products).groupBy("category", "event_type")
+    groups = in_few_tasks(with_category(priced, products)).groupBy("category", "event_type")
     sketched = groups.agg(
         F.count("*").alias("prices"),
         F.percentile_approx(in_cents, list(_QUANTILES.values()), accuracy).alias("cents"),

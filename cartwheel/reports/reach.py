@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.times import day, week_start
 from cartwheel.operators.clickstream import having, with_category
+from cartwheel.operators.shaping import in_few_tasks
 from cartwheel.operators.skew import tiled_join
 from cartwheel.session import checkpoint_as_table
 
@@ -20,7 +21,7 @@ def daily_sketches(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Per ``event_date`` and ``category``: the exact ``events`` and a sketch of ``visitors``."""
     visits = having(facts, "user_id").select("evento_id", "product_id", "user_id", "event_time")
     return (
-        with_category(visits, products)
+        in_few_tasks(with_category(visits, products))
         .groupBy(day("event_time").alias("event_date"), "category")
         .agg(
             F.count("*").alias("events"),

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from cartwheel.operators.shaping import FEWEST_TASK_ROWS
 from cartwheel.session import CHECKPOINT_DIR, build_session, settings
 from tests import odd_shop
-from tests.support import write_tables
+from tests.support import CLUSTER_LIKE, write_tables
 
 # Short jobs finish sooner without the optimizing compiler; Derby keeps its log to itself.
 _JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -Dderby.stream.error.method=java.io.Writer.nullWriter"
@@ -33,15 +32,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def cluster_like(spark):
-    """Take the paths meant for large data: nothing is broadcast and a few rows make a key hot."""
-    large = {
-        FEWEST_TASK_ROWS: "10",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with settings(spark, large):
+    with settings(spark, CLUSTER_LIKE):
         yield spark
 
 

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartwheel.crosscheck import with_shared_views
+from cartwheel.operators.shaping import FEWEST_TASK_ROWS
 from cartwheel.schemas import (
     BIGINT,
     EVENT_FIELDS,
@@ -31,6 +32,15 @@ NOON = datetime(2025, 3, 10, 12)
 EXPORT_SCHEMA = columns(row_seq=BIGINT, file_name=TEXT, **dict.fromkeys(EVENT_FIELDS, TEXT))
 TABLE_SCHEMAS = {"csv_events": EXPORT_SCHEMA, "topic_messages": MESSAGE_SCHEMA, **STAR_SCHEMAS}
 
+# Forces the paths meant for large data: nothing is broadcast and a few rows make a key hot.
+CLUSTER_LIKE = {
+    FEWEST_TASK_ROWS: "10",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 class Raw(str):
     """JSON text that goes into a payload as it stands."""

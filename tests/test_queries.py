@@ -1,5 +1,6 @@
 """Every query that SQL can state is compared with its statement, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,8 @@ import pytest
 import cartwheel
 from cartwheel.catalog import QUERIES
 from cartwheel.crosscheck import statement
-from tests.support import assert_same_rows, duck
+from cartwheel.session import settings
+from tests.support import CLUSTER_LIKE, assert_same_rows, duck
 
 STATEMENTS = {
     path.stem: f"{path.parent.name}/{path.stem}"
@@ -15,27 +17,43 @@ STATEMENTS = {
     if path.stem in QUERIES
 }
 BATCH = [name for name, path in STATEMENTS.items() if not path.startswith("streaming/")]
-
-
-def check(spark, name: str, data_dir: str) -> int:
-    expected = duck(data_dir).sql(statement(STATEMENTS[name])).to_arrow_table()
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
-    return expected.num_rows
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_skewed_odd_rows(cluster_like, odd, name):
-    assert check(cluster_like, name, odd) > 0
-
-
-@pytest.mark.parametrize("name", BATCH)
-def test_matches_sql_on_a_shop(spark, shop, name):
-    assert check(spark, name, shop) > 0
-
-
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATEMENTS) | set(BATCH)))
-def test_runs_on_empty_tables(spark, empty, name):
-    if name in STATEMENTS:
-        check(spark, name, empty)
-    else:
-        assert QUERIES[name](spark, empty).collect() == []
+WITHOUT_SQL = sorted(set(QUERIES) - set(STATEMENTS))
+
+
+def check(spark, name: str, data_dir: str, changed_settings: dict[str, str]) -> int:
+    """Run a query in a session of its own, compare it with any SQL, and count its rows."""
+    session = spark.newSession()
+    with settings(session, changed_settings):
+        result = QUERIES[name](session, data_dir)
+        if name not in STATEMENTS:
+            return len(result.collect())
+        expected = duck(data_dir).sql(statement(STATEMENTS[name])).to_arrow_table()
+        assert_same_rows(result, expected)
+        return expected.num_rows
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, odd, shop, empty):
+    """The selected checks, run side by side since a small query leaves most cores idle."""
+    setups = {"odd": (odd, CLUSTER_LIKE), "shop": (shop, {}), "empty": (empty, {})}
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "checks" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, on): pool.submit(check, spark, name, *setups[on]) for name, on in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    "name, tables", [*((name, "odd") for name in STATEMENTS), *((name, "shop") for name in BATCH)]
+)
+def test_matches_sql(checks, name, tables):
+    assert checks[name, tables].result() > 0
+
+
+@pytest.mark.parametrize("name, tables", [(name, "empty") for name in [*BATCH, *WITHOUT_SQL]])
+def test_runs_on_empty_tables(checks, name, tables):
+    rows = checks[name, tables].result()
+    assert name in STATEMENTS or rows == 0
