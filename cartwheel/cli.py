@@ -109,8 +109,11 @@ def watch(spark: SparkSession, args: Arguments) -> int:
 
 def consume(spark: SparkSession, args: Arguments) -> None:
     """Load a topic's messages into the star continuously."""
-    messages, star = _topic(spark, args).read_stream(), _star(spark, args)
-    start_stream_load(messages, star, args.checkpoint, **_trigger(args)).awaitTermination()
+    topic, star = _topic(spark, args), _star(spark, args)
+    query = start_stream_load(
+        topic.read_stream(), star, args.checkpoint, topic.in_order, **_trigger(args)
+    )
+    query.awaitTermination()
 
 
 def republish(spark: SparkSession, args: Arguments) -> None:

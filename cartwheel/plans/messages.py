@@ -133,12 +133,19 @@ def encode(events: DataFrame) -> DataFrame:
 ROUTE = Route(describe_product, label_event, rejected_messages, REJECTED_MESSAGES)
 
 
-def load_messages(messages: DataFrame, star: Star, load_id: str) -> LoadReport:
+def load_messages(
+    messages: DataFrame, star: Star, load_id: str, in_order: bool = False
+) -> LoadReport:
     """Load a micro-batch or a dump of messages into a star, in the order of their offsets.
 
-    Sorting comes before decoding, which spreads even a topic of one partition over all cores.
+    Messages that are ``in_order`` already, within and across their Spark partitions, are read once
+    and never shuffled. Others are sorted before they are decoded, which also spreads that work.
     """
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    checked = check_messages(sorted_slices(messages, POSITION, cores))
-    checked = checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    if in_order:
+        sliced = messages.withColumn(SLICE, F.spark_partition_id())
+    else:
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        sliced = sorted_slices(messages, POSITION, cores)
+    refused_only = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    checked = check_messages(sliced).withColumn("payload", refused_only)
     return load_events(star, load_id, ROUTE, checked, [SLICE])

@@ -37,6 +37,9 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     messages_per_batch: int = 50_000_000
 
+    # Spark reads each partition of the topic as consecutive ranges of rising offsets.
+    in_order = True
+
     def source_options(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
@@ -68,6 +71,9 @@ class KafkaTopic:
 class FolderTopic:
     """A topic of one partition, kept as Parquet. A segment becomes visible all at once."""
 
+    # Spark reads a folder's files by size, not by offset.
+    in_order = False
+
     def __init__(self, spark: SparkSession, path: str):
         self._segments = LoadTable(Location(spark, path), MESSAGE_SCHEMA)
 

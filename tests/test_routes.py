@@ -246,6 +246,14 @@ def test_only_strict_json_objects_are_read(spark, extra):
         assert result["numbers"] == [v if type(v) is Raw else None for v in values], content
 
 
+@pytest.mark.parametrize("extra", [ABSENT, [[{"deep": "é" * 50_000}]] * 3], ids=["usual", "extra"])
+def test_huge_values_are_read_whole(spark, extra):
+    token = 'é"\\\n😀x' * 200_000
+    sent = messages_frame(spark, [payload(user_session=token, extra=extra)])
+    (event,) = records(messages.valid_messages(sent))
+    assert event["user_session"] == token
+
+
 def test_key_drift_takes_the_last_of_a_repeated_key(spark):
     sent = b'{"a": 1, "\\u0061": "1", "price": {"a": 1, "a": 2}, "": [], "b": false, "c": null}'
     drift = records(key_drift(messages_frame(spark, [sent, b"[]"])))

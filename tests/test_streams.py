@@ -29,6 +29,7 @@ from cartwheel.streaming.replay import offset_segments, replay
 from cartwheel.streaming.shoppers import UserVisits
 from tests.support import (
     NOON,
+    Raw,
     assert_same_rows,
     column,
     duck,
@@ -36,6 +37,7 @@ from tests.support import (
     message_rows,
     messages_frame,
     payload,
+    plan_text,
     records,
     tuples,
 )
@@ -138,6 +140,30 @@ def test_equal_offsets_in_two_partitions_are_two_messages(spark, tmp_path):
     assert column(star.read(FACTS), "evento_id") == [1, 2, 3, 4]
 
 
+def test_messages_in_order_are_loaded_without_a_shuffle(spark, tmp_path, monkeypatch):
+    """The batch is laid out as Kafka's are: two partitions of the topic, each in two ranges."""
+    text = F.lit(payload(user_id=Raw("%d"), price=Raw("%d")).decode())
+    batch = spark.range(0, 40, numPartitions=4).select(
+        (F.col("id") / 20).cast("int").alias("msg_partition"),
+        (F.col("id") % 20).alias("msg_offset"),
+        F.printf(text, F.col("id") % 20, F.floor(F.col("id") / 20)).cast("binary").alias("payload"),
+    )
+    star, plans = ParquetStar(spark, str(tmp_path)), []
+    append_facts = star.append_facts
+
+    def note_plan(facts, *arguments):
+        plans.append(plan_text(facts, "simple"))
+        append_facts(facts, *arguments)
+
+    monkeypatch.setattr(star, "append_facts", note_plan)
+    messages.load_messages(batch, star, "a", KafkaTopic.in_order)
+    stored = records(star.read(FACTS), "evento_id")
+    assert [(fact["user_id"], fact["price"]) for fact in stored] == [
+        (partition, offset) for partition in range(2) for offset in range(20)
+    ]
+    assert "partitioning" not in plans[0]
+
+
 def test_published_facts_decode_to_themselves(cluster_like, odd):
     expected = duck(odd).sql(
         """
