@@ -1,6 +1,6 @@
 """Profiles of the two raw feeds, to catch a source that is dirty or has changed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions import json_values as json
@@ -79,6 +79,28 @@ def events_on_both_routes(batch_events: DataFrame, stream_events: DataFrame) ->
     return copies.where("batch_copies > 0 AND stream_copies > 0")
 
 
+def export_overlap(events: DataFrame) -> DataFrame:
+    """How much of each export is new, so that one which repeats an earlier one stands out.
+
+    A file's ``valid_rows`` are its ``new_events``, the further copies of those (``repeated_rows``)
+    and the rows whose event a file with a lower name holds too (``resent_rows``).
+    """
+    copies = F.col("copies")
+    is_new = F.col("file_name") == F.min("file_name").over(Window.partitionBy(*EVENT_IDENTITY))
+    return (
+        events.groupBy(*EVENT_IDENTITY, "file_name")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("is_new", is_new)
+        .groupBy("file_name")
+        .agg(
+            F.sum(copies).alias("valid_rows"),
+            F.count_if("is_new").alias("new_events"),
+            F.sum(F.when(F.col("is_new"), 0).otherwise(copies)).alias("resent_rows"),
+            F.sum(F.when(F.col("is_new"), copies - 1).otherwise(0)).alias("repeated_rows"),
+        )
+    )
+
+
 def heavy_hitters(events: DataFrame, share: float = 0.005) -> DataFrame:
     """The users and products that hold at least ``share`` of the events, in one pass.
 

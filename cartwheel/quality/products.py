@@ -1,11 +1,17 @@
 """Disagreements between a product's events that its single dimension row hides."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.operators.clickstream import having
+from cartwheel.functions.labels import price_band
+from cartwheel.functions.measures import count_type, revenue, total
+from cartwheel.operators.clickstream import EVENT_ORDER, having
 from cartwheel.operators.ordered import lower_medians
 from cartwheel.operators.skew import lookup
+from cartwheel.schemas import PURCHASE
+
+# The columns of the product dimension that reports group by.
+_REPORTED_BY = ("categoria_principal", "brand_clean", "rango_precio")
 
 
 def attribute_conflicts(events: DataFrame) -> DataFrame:
@@ -26,6 +32,68 @@ def attribute_conflicts(events: DataFrame) -> DataFrame:
     return summary.where(F.col("value_count") > 1)
 
 
+def brand_spellings(events: DataFrame) -> DataFrame:
+    """The brands that ``brand_clean`` keeps apart although only blanks or accents differ.
+
+    Each such spelling comes with its rows and with the commonest one of its kind as ``suggested``.
+    """
+    spellings = having(events, "brand").groupBy(F.lower("brand").alias("brand_clean"))
+    alike = Window.partitionBy(F.collate(F.trim("brand_clean"), "UNICODE_CI_AI"))
+    commonest = F.min_by("brand_clean", F.struct(-F.col("row_count"), "brand_clean"))
+    return (
+        spellings.agg(F.count("*").alias("row_count"))
+        .withColumns({"suggested": commonest.over(alike), "spellings": F.count("*").over(alike)})
+        .where("spellings > 1")
+        .drop("spellings")
+    )
+
+
+def route_disagreements(batch_rows: DataFrame, stream_rows: DataFrame) -> DataFrame:
+    """Where reports would depend on which route happens to store a product first.
+
+    Takes the dimension rows that each route would write, and lists the columns that differ.
+    """
+    both = batch_rows.alias("batch").join(stream_rows.alias("stream"), "product_id")
+    compared = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(f"batch.{name}").alias("batch_value"),
+            F.col(f"stream.{name}").alias("stream_value"),
+        )
+        for name in _REPORTED_BY
+    ]
+    values = both.select("product_id", F.inline(F.array(*compared)))
+    return values.where(~F.col("batch_value").eqNullSafe(F.col("stream_value")))
+
+
+def stale_price_bands(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """The products whose latest price has left the band that the dimension keeps for good.
+
+    ``misfiled_purchases`` and their revenue were paid outside the stored band, yet reports by band
+    count them in it. Facts without a time or a price above 0 are ignored.
+    """
+    priced = having(facts, "product_id", "event_time").where(F.col("price") > 0)
+    per_band = priced.groupBy("product_id", price_band(F.col("price")).alias("band")).agg(
+        F.max(F.struct(*EVENT_ORDER, "price")).alias("latest"),
+        count_type(PURCHASE).alias("purchases"),
+        revenue().alias("revenue"),
+    )
+    stored = products.select("product_id", F.col("rango_precio").alias("stored_band"))
+    is_misfiled = ~F.col("band").eqNullSafe(F.col("stored_band"))
+    return (
+        per_band.join(stored, "product_id")
+        .groupBy("product_id", "stored_band")
+        .agg(
+            F.max_by("band", "latest").alias("latest_band"),
+            F.max("latest")["price"].alias("latest_price"),
+            F.max("latest")["event_time"].alias("priced_at"),
+            F.sum(F.when(is_misfiled, F.col("purchases")).otherwise(0)).alias("misfiled_purchases"),
+            total(F.when(is_misfiled, F.col("revenue"))).alias("misfiled_revenue"),
+        )
+        .where(~F.col("latest_band").eqNullSafe(F.col("stored_band")))
+    )
+
+
 def price_outliers(facts: DataFrame, factor: int = 5, fewest_prices: int = 5) -> DataFrame:
     """The facts priced more than ``factor`` times above or below their product's median.
 

@@ -1,22 +1,30 @@
 """Ready-made checks. Each takes a session and a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwheel.plans.batch import valid_rows
-from cartwheel.plans.messages import valid_messages
+from cartwheel.plans import batch, messages
+from cartwheel.plans.loader import product_rows
 from cartwheel.quality import feeds, keys, products
 from cartwheel.schemas import PRODUCTS, STAR_SCHEMAS, USERS
 from cartwheel.sources import dataset
 
 
+def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.valid_rows(dataset.export_rows(spark, data_dir))
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.valid_messages(dataset.messages(spark, data_dir))
+
+
 def _dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: dataset.star_table(spark, data_dir, name) for name in (PRODUCTS, USERS)}
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension keys that plain appends of the exports would repeat."""
-    events = valid_rows(dataset.export_rows(spark, data_dir))
-    return keys.key_collisions(events, _dimensions(spark, data_dir))
+    return keys.key_collisions(_rows(spark, data_dir), _dimensions(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,19 +49,42 @@ def message_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_route_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that arrive both in an export and in the topic."""
-    batch_events = valid_rows(dataset.export_rows(spark, data_dir))
-    stream_events = valid_messages(dataset.messages(spark, data_dir))
-    return feeds.events_on_both_routes(batch_events, stream_events)
+    return feeds.events_on_both_routes(_rows(spark, data_dir), _messages(spark, data_dir))
+
+
+def export_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each export's new events, and the rows that repeat itself or an earlier export."""
+    return feeds.export_overlap(_rows(spark, data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and products with half a percent of the exports' valid rows or more."""
-    return feeds.heavy_hitters(valid_rows(dataset.export_rows(spark, data_dir)))
+    return feeds.heavy_hitters(_rows(spark, data_dir))
 
 
 def product_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products whose export rows disagree on brand or category."""
-    return products.attribute_conflicts(valid_rows(dataset.export_rows(spark, data_dir)))
+    return products.attribute_conflicts(_rows(spark, data_dir))
+
+
+def brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports' brands that differ only in blanks or accents, with a suggested spelling."""
+    return products.brand_spellings(_rows(spark, data_dir))
+
+
+def route_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products whose category, brand or band depends on which route stores them first."""
+    sent = _messages(spark, data_dir).withColumn("position", F.struct(*messages.POSITION))
+    return products.route_disagreements(
+        product_rows(_rows(spark, data_dir), batch.ROUTE, "row_seq"),
+        product_rows(sent, messages.ROUTE, "position"),
+    )
+
+
+def stale_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored products whose latest price is outside their band, and the sales this misfiles."""
+    star = dataset.facts(spark, data_dir), dataset.products(spark, data_dir)
+    return products.stale_price_bands(*star)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

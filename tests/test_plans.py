@@ -11,6 +11,7 @@ LAZY_QUERIES = [
     "abandoned_carts",
     "approx_heavy_hitters",
     "approx_price_quantiles",
+    "brand_spellings",
     "category_revenue_rollup",
     "check_foreign_keys",
     "check_primary_keys",
@@ -19,12 +20,15 @@ LAZY_QUERIES = [
     "daily_kpis",
     "decode_messages",
     "enrich_batch_events",
+    "export_overlap",
     "message_key_drift",
     "product_attribute_conflicts",
     "product_performance",
     "profile_csv_columns",
     "purchase_last_view",
     "rolling_active_users",
+    "route_disagreements",
+    "stale_price_bands",
     "top_products_per_category",
 ]
 
