@@ -8,6 +8,7 @@ import sys
 import threading
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,7 +135,7 @@ def live(spark: SparkSession, args: Arguments) -> None:
     kind = LIVE_TABLES[args.table]
     if kind.needs_products and not args.data:
         raise SystemExit(f"{args.table} needs --data, a folder with the product dimension")
-    products = [dataset.products(spark, args.data)] if kind.needs_products else []
+    products = [partial(dataset.products, spark, args.data)] if kind.needs_products else []
     table = kind(spark, args.folder, *products)
     messages = _topic(spark, args).read_stream()
     table.start(messages, args.partitions, **_trigger(args)).awaitTermination()

@@ -40,7 +40,7 @@ def _id_text(value: Column) -> Column:
 
 @cache
 def _decoding_steps() -> tuple[dict[str, Column], ...]:
-    """From the payload to tagged values, to their text, to typed fields, to the verdict.
+    """From the payload to tagged values, to their text, to typed fields, to any reason.
 
     A stream needs these for every batch, and building them takes longer than a small batch runs.
     """

@@ -6,6 +6,7 @@ change or none of it, whichever process is lost on the way.
 
 import io
 import re
+import time
 from collections.abc import Sequence
 from urllib.parse import quote
 
@@ -21,6 +22,9 @@ from cartwheel.schemas import BIGINT, TEXT
 from cartwheel.sources.files import Location, OwnPath
 from cartwheel.sources.locks import WriterLock
 
+READER_SECONDS = "spark.cartwheel.longestReadSeconds"
+_DEFAULT_READER_SECONDS = 3_600
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
@@ -126,6 +130,7 @@ class VersionedTable:
         self._stored_schema = schema
         self._sorted_by = sorted_by
         self._written: list[OwnPath] = []
+        self._superseded: list[tuple[float, OwnPath]] = []
 
     def _live_folders(self) -> dict[str, range]:
         """The paths that make up the table, with the versions that each holds."""
@@ -215,15 +220,21 @@ class VersionedTable:
             staged.remove()
 
     def _publish(self, staged: OwnPath, name: str) -> None:
-        """Publish a folder. A merge also removes this run's folders that earlier merges retired."""
-        first, last = name.split("-")
-        if first != last:
-            live = self._live_folders()
-            for retired in [own for own in self._written if own.location.path not in live]:
-                retired.remove()
-                self._written.remove(retired)
         staged.publish(self.location / name)
         self._written.append(staged)
+        first, last = name.split("-")
+        if first != last:
+            self._retire_superseded()
+
+    def _retire_superseded(self) -> None:
+        """Remove this run's folders that earlier merges superseded, if readers have had time."""
+        grace = float(self.location.spark.conf.get(READER_SECONDS, str(_DEFAULT_READER_SECONDS)))
+        live, now = self._live_folders(), time.monotonic()
+        while self._superseded and now - self._superseded[0][0] >= grace:
+            _, folder = self._superseded.pop(0)
+            folder.remove()
+        self._superseded += [(now, own) for own in self._written if own.location.path not in live]
+        self._written = [own for own in self._written if own.location.path in live]
 
 
 class UpsertTable(VersionedTable):

@@ -1,6 +1,7 @@
 """The frame shared by all tables that a stream of messages keeps current."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,9 @@ from cartwheel.session import settings
 from cartwheel.sources.files import Location
 from cartwheel.sources.tables import UpsertTable
 
+# Reads the product dimension as it is now; loads may extend it while a stream runs.
+ProductReader = Callable[[], DataFrame]
+
 # Version 1 is kept for a table's starting rows.
 _VERSION_OF_FIRST_BATCH = 2
 
@@ -23,7 +27,7 @@ class LiveTable(ABC):
     message counts twice. There are no watermarks: a message counts however late it comes.
     """
 
-    # Whether the constructor takes the product dimension after the folder.
+    # Whether the constructor takes a ``ProductReader`` after the folder.
     needs_products = False
 
     def __init__(self, spark: SparkSession, folder: str):

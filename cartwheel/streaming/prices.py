@@ -10,7 +10,7 @@ from cartwheel.operators.shaping import cached_batch
 from cartwheel.plans.messages import POSITION, valid_messages
 from cartwheel.schemas import BIGINT, INT, PRICE, TEXT, TIME, columns
 from cartwheel.sources.tables import UpsertTable, VersionedTable
-from cartwheel.streaming.live import LiveAggregate, LiveTable
+from cartwheel.streaming.live import LiveAggregate, LiveTable, ProductReader
 
 
 class LatestPrices(LiveAggregate):
@@ -24,10 +24,10 @@ class LatestPrices(LiveAggregate):
     schema = columns(product_id=BIGINT, price=PRICE, priced_at=TIME, action=TEXT)
     needs_products = True
 
-    def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, products: ProductReader):
         """A new table starts from the prices of ``products``."""
         super().__init__(spark, folder)
-        start = products.withColumns({"priced_at": F.lit(None), "action": F.lit("kept")})
+        start = products().withColumns({"priced_at": F.lit(None), "action": F.lit("kept")})
         self.table.upsert(start, version=1)
 
     def plan(self, messages: DataFrame) -> DataFrame:

@@ -66,13 +66,13 @@ def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales by the main category and price band of the stored products."""
-    sales = CategorySales(spark, _folder(spark), dataset.products(spark, data_dir))
+    sales = CategorySales(spark, _folder(spark), partial(dataset.products, spark, data_dir))
     return _replayed(sales, data_dir)
 
 
 def upsert_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored products' prices, brought up to date from the stream."""
-    prices = LatestPrices(spark, _folder(spark), dataset.products(spark, data_dir))
+    prices = LatestPrices(spark, _folder(spark), partial(dataset.products, spark, data_dir))
     return _replayed(prices, data_dir)
 
 

@@ -11,7 +11,7 @@ from cartwheel.operators.keys import top_per_key
 from cartwheel.operators.shaping import cached_batch
 from cartwheel.plans.messages import POSITION, valid_messages
 from cartwheel.schemas import BIGINT, CART, INT, PURCHASE, TIME, TOTAL, VIEW, columns
-from cartwheel.streaming.live import LiveAggregate, LiveTable
+from cartwheel.streaming.live import LiveAggregate, LiveTable, ProductReader
 
 
 class HourlySales(LiveAggregate):
@@ -67,7 +67,7 @@ class CategorySales(LiveTable):
 
     needs_products = True
 
-    def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, products: ProductReader):
         super().__init__(spark, folder)
         self._products = products
         self._summary = DailySummary(self.location, ["category", "rango_precio"])
@@ -77,7 +77,7 @@ class CategorySales(LiveTable):
         return purchases.select(*POSITION, "event_time", "product_id", "user_id", "price")
 
     def update(self, batch: DataFrame, version: int) -> None:
-        self._summary.add(with_category(batch, self._products, "rango_precio"), version)
+        self._summary.add(with_category(batch, self._products(), "rango_precio"), version)
 
     def read(self) -> DataFrame:
         names = {"events": "purchases", "users": "buyers", "price_sum": "revenue"}

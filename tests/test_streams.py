@@ -25,7 +25,8 @@ from cartwheel.sources.synthetic import BRANDS, generate_events
 from cartwheel.sources.tables import VersionedTable
 from cartwheel.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
 from cartwheel.streaming.load import start_stream_load
-from cartwheel.streaming.replay import offset_segments, replay
+from cartwheel.streaming.replay import catch_up, offset_segments, replay
+from cartwheel.streaming.sales import CategorySales
 from cartwheel.streaming.shoppers import UserVisits
 from tests.support import (
     NOON,
@@ -105,7 +106,7 @@ def test_a_live_table_survives_a_crash_between_its_writes(
     kind = LIVE_TABLES[name]
 
     def run():
-        products = [dataset.products(spark, shop)] if kind.needs_products else []
+        products = [lambda: dataset.products(spark, shop)] if kind.needs_products else []
         table = kind(spark, str(tmp_path / "live"), *products)
         table.start(topic.read_stream(), partitions=2, availableNow=True).awaitTermination()
         return table
@@ -132,6 +133,20 @@ def test_a_late_message_unites_two_visits_across_midnight(spark, tmp_path):
     assert tuples(visits.read()) == [(7, start, times[1], 3, 0, 0)]
 
 
+def test_live_sales_see_products_that_are_loaded_meanwhile(spark, topic, tmp_path):
+    star = ParquetStar(spark, str(tmp_path / "star"))
+    sales = CategorySales(spark, str(tmp_path / "live"), lambda: star.read(PRODUCTS))
+    query = sales.start(topic.read_stream(), partitions=1)
+    try:
+        bought = messages_frame(spark, [payload(event_type="purchase")])
+        messages.load_messages(bought, star, "a")
+        topic.append(bought)
+        catch_up(query)
+    finally:
+        query.stop()
+    assert column(sales.read(), "category") == ["garden"]
+
+
 def test_equal_offsets_in_two_partitions_are_two_messages(spark, tmp_path):
     sent = message_rows([payload()] * 2)
     rows = [{**row, "msg_partition": partition} for partition in (0, 1) for row in sent]

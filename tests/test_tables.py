@@ -12,7 +12,7 @@ from cartwheel.schemas import BIGINT, columns
 from cartwheel.session import CHECKPOINT_DIR, settings, shared_folder
 from cartwheel.sources.files import Location
 from cartwheel.sources.locks import LEASE_SECONDS, WriterLock
-from cartwheel.sources.tables import LoadTable, UpsertTable, VersionedTable
+from cartwheel.sources.tables import READER_SECONDS, LoadTable, UpsertTable, VersionedTable
 from tests.support import column, frame
 
 SCHEMA = columns(key=BIGINT, value=BIGINT)
@@ -51,8 +51,9 @@ def test_upserts_and_deletions_survive_merges_and_restarts(spark, location, monk
         if version == 4:
             table = UpsertTable(location, SCHEMA, ["key"])
         changed, gone = {version % 4: version, None: -version}, (version + 2) % 4
-        for _ in range(2):
-            table.upsert(pairs(spark, changed), version, pairs(spark, {gone: None}))
+        with settings(spark, {READER_SECONDS: "0"}):
+            for _ in range(2):
+                table.upsert(pairs(spark, changed), version, pairs(spark, {gone: None}))
         expected = {key: value for key, value in {**expected, **changed}.items() if key != gone}
         assert dict(table.read().collect()) == expected
 
@@ -71,6 +72,17 @@ def test_insert_absent_never_changes_a_stored_row(spark, location):
     assert dict(table.read().collect()) == {1: None, 2: 2, 3: 3}
 
 
+def test_a_slow_reader_outlasts_several_merges(spark, location, monkeypatch):
+    monkeypatch.setattr(VersionedTable, "FAN_IN", 2)
+    table = VersionedTable(location, SCHEMA)
+    table.insert_absent(pairs(spark, {0: 0}), "key")
+    early = table.read()
+    for key in range(1, 8):
+        table.insert_absent(pairs(spark, {0: 9, key: key}), "key")
+    assert dict(early.collect()) == {0: 0}
+    assert dict(table.read().collect()) == {key: key for key in range(8)}
+
+
 def test_a_replacement_leaves_earlier_readers_their_rows(spark, location):
     table = VersionedTable(location, SCHEMA)
     table.insert_absent(pairs(spark, {1: 1}), "key")
