@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from cartwheel.functions.times import seconds_between, span, time_cell
-from cartwheel.operators.days import Days
+from cartwheel.functions.times import at, seconds_between, span, time_cell
 from cartwheel.operators.keys import first_per_key
 from cartwheel.operators.shaping import cached_batch
 from cartwheel.operators.skew import lookup
@@ -82,9 +81,8 @@ class FirstDeliveries(LiveTable):
             cached(batch),
             cached_batch(first_per_key(batch, ["digest", "hour"], "position")) as firsts,
         ):
-            is_near = Days.of(firsts, "appended_at").meet("appended_at", margin=self.resend_within)
             copies = batch.select("digest", "appended_at", "position").unionByName(
-                self._seen.read().where(is_near), allowMissingColumns=True
+                self._seen_around(firsts), allowMissingColumns=True
             )
             neighbours = copies.select(
                 "digest",
@@ -103,5 +101,12 @@ class FirstDeliveries(LiveTable):
             arrivals = batch.groupBy("digest", "hour").agg(ends.alias("ends"))
             self._seen.append(arrivals.withColumn("appended_at", F.explode("ends")), version)
 
+    def _seen_around(self, batch: DataFrame) -> DataFrame:
+        """The stored arrivals that are close enough to the batch's to matter."""
+        arrived, margin = F.col("appended_at"), span(self.resend_within)
+        first, last = batch.agg(F.min(arrived), F.max(arrived)).first()
+        is_near = arrived.between(at(first) - margin, at(last) + margin) if first else F.lit(False)
+        return self._seen.read().where(is_near)
+
     def read(self) -> DataFrame:
         return self._passed.read()

@@ -24,6 +24,7 @@ from cartwheel.sources.star import ParquetStar
 from cartwheel.sources.synthetic import BRANDS, generate_events
 from cartwheel.sources.tables import VersionedTable
 from cartwheel.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
+from cartwheel.streaming.delivery import FirstDeliveries
 from cartwheel.streaming.load import start_stream_load
 from cartwheel.streaming.replay import catch_up, offset_segments, replay
 from cartwheel.streaming.sales import CategorySales
@@ -133,6 +134,16 @@ def test_a_late_message_unites_two_visits_across_midnight(spark, tmp_path):
     assert tuples(visits.read()) == [(7, start, times[1], 3, 0, 0)]
 
 
+def test_a_resend_is_known_for_an_hour_across_batches_of_junk(spark, tmp_path):
+    hour, tick = timedelta(hours=1), timedelta(microseconds=1)
+    sent = message_rows([payload(), b"{oops", payload(), payload()])
+    for row, delay in zip(sent, [0 * hour, 0 * hour, hour, 2 * hour + tick]):
+        row["appended_at"] += delay
+    passed = FirstDeliveries(spark, str(tmp_path))
+    replay(frame(spark, sent, MESSAGE_SCHEMA), passed.start, batches=4)
+    assert column(passed.read(), "msg_offset") == [0, 3]
+
+
 def test_live_sales_see_products_that_are_loaded_meanwhile(spark, topic, tmp_path):
     star = ParquetStar(spark, str(tmp_path / "star"))
     sales = CategorySales(spark, str(tmp_path / "live"), lambda: star.read(PRODUCTS))
