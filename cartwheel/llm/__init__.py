@@ -10,9 +10,9 @@ otherwise, all of them treat odd input alike:
 - other columns are passed through, except that a result column replaces one of the same name.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so executors need only NumPy, PyArrow and tokenizers.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import cartwheel
+
+# Tasks carry the code that they run, so executors need only NumPy, PyArrow, xxhash and tokenizers.
+cloudpickle.register_pickle_by_value(cartwheel)

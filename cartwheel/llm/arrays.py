@@ -154,3 +154,35 @@ def sliding(
             covered += step
         folded[start : start + _CACHED_VALUES] = block
     return folded
+
+
+def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of ``size`` positions lie in any of the half-open intervals."""
+    edges = np.stack(merged_intervals(starts, ends), axis=1).ravel()
+    lengths = np.diff(edges, prepend=0, append=size)
+    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
+
+
+def true_runs(mask: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the longest true stretches of a mask that cross no bound."""
+    cuts = np.union1d(run_bounds(mask), bounds)
+    inside = mask[cuts[:-1]]
+    return cuts[:-1][inside], cuts[1:][inside]
+
+
+def spans_by_text(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each text the list of its sorted intervals, counted from its own start."""
+    origins = bounds[owners(bounds, starts)]
+    spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
+    return list_array(spans, np.searchsorted(starts, bounds))
+
+
+def length_by_text(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each text the total length of its sorted intervals."""
+    return np.diff(bounds_of(ends - starts)[np.searchsorted(starts, bounds)])
+
+
+def cut_out(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts without some sorted, disjoint intervals of their bytes."""
+    lengths = np.diff(bounds) - length_by_text(starts, ends, bounds)
+    return binary_array(data[~covered(len(data), starts, ends)], bounds_of(lengths))

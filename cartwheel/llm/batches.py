@@ -73,18 +73,20 @@ def map_batches(
     batch has fewer than ``2 ** ORDINAL_BITS`` rows.
     """
     limit_arrow_batches(rows.sparkSession)
-    result = struct_of(schema)
+    names, result = rows.columns, struct_of(schema)
     arrow_schema = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << _BATCHES_PER_TASK_BITS
         for batch in batches:
+            batch = batch.rename_columns(names)
             for part in batches_of(_weights(batch[column]), BATCH_BYTES):
                 for columns in step(number, batch.slice(part.start, part.stop - part.start)):
                     yield record_batch(columns, arrow_schema)
                 number += 1
 
-    return rows.mapInArrow(run, result)
+    # Spark would take a dot in a column's name for a nested field.
+    return rows.toDF(*(f"column{i}" for i in range(len(names)))).mapInArrow(run, result)
 
 
 def with_columns(

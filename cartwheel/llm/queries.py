@@ -7,9 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import byte_bpe, line_dedup, quality_rules, sharding, url_filter
-from cartwheel.llm.corpus import read_table
+from cartwheel.llm.corpus import read_table, words_of
+from cartwheel.llm.decontamination import PhraseIndex
+from cartwheel.llm.jaccard_join import JaccardJoin
+from cartwheel.llm.substring_dedup import remove_repeated_passages
+from cartwheel.llm.suffix_dedup import remove_repeated_bytes
+from cartwheel.llm.toxicity import fit_toxicity
 
 SHARDS = 16
+FOLDS = 5
 
 # Host, path and verdict of the sites whose pages are always kept or dropped.
 SITES = (
@@ -60,6 +66,55 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and how many of them it links with directly."""
+    return JaccardJoin().components(_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 50 that an earlier one has."""
+    return remove_repeated_passages(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        _sha256(F.array_join(words_of(F.col("text")), " ")).alias("kept_sha256"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to strings of 400 that occur more than once."""
+    return remove_repeated_bytes(_documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", _sha256(F.col("kept_bytes")).alias("kept_sha256")
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of one id in five."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
+    documents = _documents(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels", "doc_id", "toxic").where(~held_out)
+    return fit_toxicity(documents, labels).score(documents, restored=False).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words inside phrases of the benchmark, and whether they are too many."""
+    benchmark = read_table(spark, data_dir, "benchmark", "item_id", "text")
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return PhraseIndex(_documents(spark, data_dir)).contamination(benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        _sha256(listed).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of three lines that came before."""
     return line_dedup.remove_repeated_lines(_documents(spark, data_dir)).select(
