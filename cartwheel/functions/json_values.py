@@ -14,8 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
-_SCALAR = rf"{_STRING}|(?<=[:,\[\s])({_NUMBER}|null)(?!\s*+:)"
+# A string that is never closed takes the rest of the text, or the search would start again at each
+# of its escaped quotes. Whatever then ends in a string is still no object.
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)(?:"|\\?\z)'
+_SCALAR = rf"(?s){_STRING}|(?<=[:,\[\s])({_NUMBER}|null)(?!\s*+:)"
 _UNESCAPED = r'[^"\\\x00-\x1f]*+'
 _ESCAPE = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
 _STRICT_SCALAR = rf'(?:"({_UNESCAPED}(?:{_ESCAPE}{_UNESCAPED})*+)"|({_NUMBER}|null))'

@@ -1,10 +1,12 @@
 """Read times, ids and prices from text. Unreadable text gives null, never an error."""
 
+from math import nextafter
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from cartwheel.schemas import PRICE, TIME, WIDE_ID
+from cartwheel.schemas import PRICE, PRICE_BANDS, TIME, WIDE_ID
 
 # The accepted spellings. A zone may only follow the seconds, and there is no year zero.
 _ZONE = r"(?:Z|[+-]\d\d:\d\d| UTC)"
@@ -93,6 +95,20 @@ def cents(number: Column) -> Column:
     return _rounded(number, PRICE)
 
 
+def unrounded(number: Column) -> Column:
+    """A decimal number as a double that is in the same price band as its exact digits.
+
+    The nearest double of ``49.99999999999999999`` is 50, so it becomes the one just below.
+    """
+    nearest = number.try_cast("double")
+    digits = F.regexp_replace(number, r"\A[+0.]++|\.|[eE].*", "")
+    below = [
+        F.when((nearest == limit) & (digits < str(limit).rstrip("0")), nextafter(limit, 0))
+        for _, limit in PRICE_BANDS
+    ]
+    return F.coalesce(*below, nearest)
+
+
 def _rounded(number: Column, target: DecimalType) -> Column:
     """Round half away from zero on the digits as written, not on the nearest double."""
     return F.when(number.rlike(_VANISHING), "0").otherwise(number).try_cast(target)

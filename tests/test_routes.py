@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 from datetime import datetime
 from decimal import Decimal
 
@@ -264,3 +265,33 @@ def test_key_drift_takes_the_last_of_a_repeated_key(spark):
         ("b", "boolean", False),
         ("c", "null", False),
     }
+
+
+def test_a_huge_payload_costs_no_more_when_it_is_cut_off(spark):
+    session = '"\\' * 250_000
+    whole = payload(extra=1, user_session=session)
+    cut = [whole[:-2], whole[:-3], whole.replace(b"\\\\", b"\\\n"), payload() + b', "open']
+    sent = messages_frame(spark, [whole, *cut])
+    started = time.monotonic()
+    decoded, *others = records(messages.check_messages(sent), "msg_offset")
+    assert records(key_drift(sent)) == records(key_drift(messages_frame(spark, [whole])))
+    assert time.monotonic() - started < 120
+    assert decoded["user_session"] == session
+    assert [message["reason"] for message in others] == ["malformed"] * len(cut)
+
+
+def test_the_band_follows_digits_that_a_double_loses(spark):
+    bands = {
+        "49.99999999999999999": "barato",
+        "0.4999999999999999999999e2": "barato",
+        "50.00000000000000001": "medio",
+        "5e1": "medio",
+        "199.999999999999999999": "medio",
+        "200.000000000000000001": "alto",
+    }
+    rows = [{"row_seq": n, **export_row(price=price)} for n, price in enumerate(bands)]
+    exported = batch.enrich(batch.valid_rows(frame(spark, rows, EXPORT_SCHEMA)))
+    sent = messages_frame(spark, [payload(price=Raw(price)) for price in bands])
+    streamed = messages.enrich(messages.valid_messages(sent))
+    for events, order in ((exported, "row_seq"), (streamed, "msg_offset")):
+        assert [event["rango_precio"] for event in records(events, order)] == list(bands.values())
