@@ -1,5 +1,7 @@
 """Groups of products that shoppers browse together."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,11 @@ from cartwheel.operators.skew import lookup
 from cartwheel.session import checkpoint_as_table
 
 # The share of nodes that may move in one iteration. If all did, neighbours would swap for ever.
-_ACTIVE_PERCENT = 70
-_ITERATIONS_PER_LEVEL = 6
+_ACTIVE_SHARE = 0.7
 _SETTLED_GAIN = 0.002
 
 
-def louvain(links: DataFrame, levels: int = 6) -> DataFrame:
+def louvain(links: DataFrame) -> DataFrame:
     """Give each ``node`` its ``degree`` and a ``community``, seeking high modularity.
 
     ``links`` holds each undirected link in both directions, as ``node``, ``other`` and ``weight``.
@@ -24,7 +25,7 @@ def louvain(links: DataFrame, levels: int = 6) -> DataFrame:
     links = checkpoint_as_table(links)
     all_weight = links.agg(F.sum("weight")).first()[0]
     nodes = members = _singletons(links)
-    for level in range(levels if all_weight else 0):
+    for level in count() if all_weight else ():
         nodes, gain = _move_nodes(links, nodes, all_weight, level)
         members = _replaced_by_community(members, nodes, "community")
         members = checkpoint_as_table(members.select("node", "degree", "community"))
@@ -61,22 +62,33 @@ def _contract(links: DataFrame, nodes: DataFrame) -> DataFrame:
 def _move_nodes(
     links: DataFrame, nodes: DataFrame, all_weight: int, level: int
 ) -> tuple[DataFrame, float]:
-    """Run one level. Also returns the modularity that its first iteration had on offer."""
-    offers = []
-    for number in range(_ITERATIONS_PER_LEVEL):
-        draw = F.pmod(F.xxhash64("node", F.lit(level), F.lit(number)), 100)
-        community = F.when(draw < _ACTIVE_PERCENT, F.col("best")).otherwise(F.col("community"))
-        best = _best_communities(links, nodes, all_weight)
-        moved = checkpoint_as_table(best.withColumn("community", community).drop("best"))
-        nodes = moved.drop("gain")
-        offers.append(2 * moved.agg(F.sum("gain")).first()[0] / all_weight)
-        if offers[-1] < _SETTLED_GAIN:
-            break
-    return nodes, offers[0]
+    """Run one level until no gain is left, and also return the modularity that it gained.
+
+    Nodes that move at once can undo each other's gain. A pass that loses is taken back, and after
+    one that gains too little fewer nodes may move. Modularity is bounded, so this ends.
+    """
+
+    def assess(placed: DataFrame) -> tuple[DataFrame, float, float]:
+        options = checkpoint_as_table(_best_communities(links, placed, all_weight))
+        stays, gain = options.agg(F.sum("stays"), F.sum("gain")).first()
+        return options, stays / all_weight, 2 * gain / all_weight
+
+    options, score, offer = assess(nodes)
+    start, share, passes = score, _ACTIVE_SHARE, count()
+    while share * offer >= _SETTLED_GAIN:
+        draw = F.pmod(F.xxhash64("node", F.lit(level), F.lit(next(passes))), 2**30) / 2**30
+        community = F.when(draw < share, F.col("best")).otherwise(F.col("community"))
+        tried = assess(options.select("node", "degree", community.alias("community")))
+        gain = tried[1] - score
+        if gain > 0:
+            options, score, offer = tried
+        if gain < _SETTLED_GAIN:
+            share *= _ACTIVE_SHARE if gain <= 0 else _ACTIVE_SHARE / 3
+    return options.select(*nodes.columns), score - start
 
 
 def _best_communities(links: DataFrame, nodes: DataFrame, all_weight: int) -> DataFrame:
-    """Add each node's ``best`` community, and the ``gain`` in link weight over staying."""
+    """Add each node's ``best`` community, its surplus if it ``stays``, and the ``gain`` over that."""
     own = nodes.withColumnRenamed("community", "other")
     outward = _replaced_by_community(links.where("node != other"), nodes, "other")
     options = _summed(outward.unionByName(own.select("node", "other", F.lit(0).alias("weight"))))
@@ -89,6 +101,7 @@ def _best_communities(links: DataFrame, nodes: DataFrame, all_weight: int) -> Da
     surplus = F.col("weight") - degree / all_weight * others_volume
     return options.groupBy("node", "degree", "community").agg(
         F.max_by("other", F.struct(surplus, is_own, "other")).alias("best"),
+        F.max(F.when(is_own, surplus)).alias("stays"),
         (F.max(surplus) - F.max(F.when(is_own, surplus))).alias("gain"),
     )
 

@@ -24,12 +24,13 @@ _SMALLEST_SPREAD = float(np.log(2))
 
 
 def forecast_views(
-    facts: DataFrame, products: DataFrame, cutoff: date, days: int = 14, weeks_of_history: int = 8
+    facts: DataFrame, products: DataFrame, cutoff: date, days: int = 14, half_life_days: float = 35
 ) -> DataFrame:
     """The ``forecast`` and ``actual`` views of each main category on the days from ``cutoff``.
 
     Small categories are too noisy to show a trend or a weekly rhythm of their own. So the shop's
-    total is forecast, from one number per recent day, and split by the categories' recent shares.
+    total is forecast, from one number per day, and split by the categories' shares. Every earlier
+    day counts, and half as much as one that is ``half_life_days`` later.
     """
     views = facts.where(is_type(VIEW) & (F.col("event_time") < at(cutoff + timedelta(days))))
     views = views.withColumn("ahead", F.datediff(day("event_time"), F.lit(cutoff)))
@@ -38,13 +39,15 @@ def forecast_views(
         .groupBy("category", "ahead")
         .agg(F.sum("count").alias("views"))
     )
-    ahead, history = F.col("ahead"), weeks_of_history * _WEEK
-    is_recent = ahead.between(-history, -1)
-    totals = dict(daily.where(is_recent).groupBy(ahead).sum("views").collect())
-    shop = _extrapolate(np.array([totals.get(n, 0) for n in range(-history, 0)], float), days)
+    ahead = F.col("ahead")
+    history = daily.where(ahead < 0)
+    totals = dict(history.groupBy(ahead).sum("views").collect())
+    shop = _extrapolate(totals, days, half_life_days)
 
-    share = F.sum(F.when(is_recent, F.col("views")).otherwise(0)) / max(sum(totals.values()), 1)
-    shares = daily.where(ahead < 0).groupBy("category").agg(share.alias("share"))
+    latest = max(totals, default=0)
+    recent = F.sum(F.col("views") * F.pow(2.0, (ahead - latest) / half_life_days))
+    overall = sum(views * 2 ** ((n - latest) / half_life_days) for n, views in totals.items())
+    shares = history.groupBy("category").agg((recent / (overall or 1)).alias("share"))
     grid = shares.select("*", F.posexplode(F.lit(shop)).alias("ahead", "shop"))
     return grid.join(daily, ["category", "ahead"], "left").select(
         "category",
@@ -54,26 +57,36 @@ def forecast_views(
     )
 
 
-def _extrapolate(history: np.ndarray, days: int) -> list[float]:
-    """Continue whole weeks of daily totals by their trend and weekday pattern.
+def _extrapolate(totals: dict[int, int], days: int, half_life_days: float) -> list[float]:
+    """Continue the totals of days before day 0 by their weekly trend and weekday pattern.
 
-    Both come from medians, so that one day of sales does not bend them. Empty weeks are ignored.
+    The pattern is a weighted median, so that one day of sales does not bend it. Empty weeks are
+    ignored, and a week of a few stray events weighs as little as it has.
     """
-    weeks = history.reshape(-1, _WEEK)
-    numbers = np.flatnonzero(weeks.sum(axis=1))
+    numbers = np.unique([n // _WEEK for n in totals])
     if not numbers.size:
         return [0.0] * days
-    levels = weeks[numbers].mean(axis=1)
-    pattern = np.median(weeks[numbers] / levels[:, None], axis=0)
-    earlier, later = np.triu_indices(numbers.size, k=1)
-    slopes = (levels[later] - levels[earlier]) / (numbers[later] - numbers[earlier])
-    slope = np.median(slopes) if slopes.size else 0.0
-    base = np.median(levels - slope * numbers)
+    weeks = np.array([[totals.get(n * _WEEK + d, 0) for d in range(_WEEK)] for n in numbers], float)
+    levels = weeks.mean(axis=1)
+    weights = levels * 2 ** ((numbers - numbers[-1]) * _WEEK / half_life_days)
+    shapes = weeks / levels[:, None]
+    pattern = np.array([_weighted_median(weekday, weights) for weekday in shapes.T])
+
+    middle, level = np.average(numbers, weights=weights), np.average(levels, weights=weights)
+    spread = np.average((numbers - middle) ** 2, weights=weights)
+    # Half a week of extra spread damps a trend that rests on too short a history.
+    slope = np.average((numbers - middle) * levels, weights=weights) / (spread + 0.25)
     future = np.arange(days)
-    trend = base + slope * (len(weeks) + (future - _WEEK // 2) / _WEEK)
+    trend = level + slope * ((future - _WEEK // 2) / _WEEK - middle)
     return (np.maximum(trend, 0) * pattern[future % _WEEK]).tolist()
 
 
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    below = np.cumsum(weights[order])
+    return values[order][np.searchsorted(below, below[-1] / 2)]
+
+
 def session_anomalies(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Score every session by how far its pace, breadth and buying lie above the usual.
 

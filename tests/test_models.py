@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.catalog import QUERIES
 from cartwheel.functions.times import at
-from cartwheel.graphs.communities import product_communities
+from cartwheel.graphs.communities import louvain, product_communities
 from cartwheel.models import carts, catalogue, recommendations, traffic, users
 from cartwheel.models.queries import CUTOFF
 from cartwheel.sources import dataset
@@ -175,6 +175,17 @@ def test_the_forecast_beats_the_recent_mean(spark, large_shop):
     assert error <= 0.9 * (forecast.actual - baseline).abs().sum()
 
 
+def test_views_of_long_ago_still_shape_the_forecast(spark):
+    def forecast(first_week: int) -> float:
+        days = [datetime(2025, 1, 6) + timedelta(n) for n in range(14)]
+        views = [{"event_time": day} for day in days[:7] * first_week + days[7:] * 50]
+        rows = traffic.forecast_views(facts_frame(spark, *views), products_frame(spark), CUTOFF)
+        return sum(column(rows, "forecast"))
+
+    assert forecast(50) == pytest.approx(14 * 50)
+    assert forecast(49) > forecast(50)
+
+
 def test_a_steady_weekly_pattern_is_continued(spark):
     days = [datetime(2025, 2, 24) + timedelta(n) for n in range(22)]
     views = [{"event_time": day} for day in days for _ in range(day.weekday() + 1)]
@@ -214,6 +225,19 @@ def test_communities_are_more_modular_than_the_categories(spark, shop):
     assert modularity(dict(zip(found.product_id, found.community_id))) >= modularity(categories)
 
 
+def test_a_long_chain_is_merged_until_no_gain_is_left(spark):
+    size = 100
+    pairs = [(n, n + 1, 1) for n in range(size)]
+    links = spark.createDataFrame(pairs, "node long, other long, weight long")
+    members = records(louvain(links.union(links.select("other", "node", "weight"))), "node")
+    volumes = Counter()
+    for member in members:
+        volumes[member["community"]] += member["degree"]
+    inside = sum(a["community"] == b["community"] for a, b in zip(members, members[1:]))
+    modularity = inside / size - sum((volume / (2 * size)) ** 2 for volume in volumes.values())
+    assert modularity > 0.95 * (1 - 2 / size**0.5)
+
+
 def test_unconnected_cliques_are_separate_communities(spark):
     walks = {"a": [1, 2, 3, 1, 3, 2, 1], "b": [7, 8, 9, 7, 9, 8, 7], "c": [20, 21]}
     walks |= {"d": [30, 30], "": [1, 7]}
