@@ -9,6 +9,7 @@ from cartwheel.operators.clickstream import EVENT_ORDER, having
 from cartwheel.operators.ordered import lower_medians
 from cartwheel.operators.skew import lookup
 from cartwheel.schemas import PURCHASE
+from cartwheel.session import checkpoint_as_table
 
 # The columns of the product dimension that reports group by.
 _REPORTED_BY = ("categoria_principal", "brand_clean", "rango_precio")
@@ -100,6 +101,7 @@ def price_outliers(facts: DataFrame, factor: int = 5, fewest_prices: int = 5) ->
     The median is exact and ignores prices up to 0; products with too few others are not judged.
     """
     priced = having(facts, "product_id", "price").select("evento_id", "product_id", "price")
+    priced = checkpoint_as_table(priced)
     price, median = F.col("price"), F.col("median_price")
     medians = (
         lower_medians(priced.where(price > 0), "product_id", "price")

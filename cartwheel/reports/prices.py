@@ -16,7 +16,7 @@ from cartwheel.operators.ordered import look_back, lower_medians
 from cartwheel.operators.shaping import in_few_tasks
 from cartwheel.operators.skew import lookup
 from cartwheel.schemas import CART, PRICE, PURCHASE, VIEW
-from cartwheel.session import checkpoint
+from cartwheel.session import checkpoint, checkpoint_as_table
 
 _QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -28,7 +28,7 @@ def price_history(facts: DataFrame) -> DataFrame:
     alone, lets each change close the version before it; an extra row closes the last one.
     """
     priced = having(facts, "product_id", "event_time", "price")
-    priced = priced.select("product_id", *EVENT_ORDER, "price")
+    priced = checkpoint_as_table(priced.select("product_id", *EVENT_ORDER, "price"))
     scanned = look_back(
         priced, ["product_id"], EVENT_ORDER, {"position": F.lit(1)}, {"before": F.col("price")}
     )
@@ -77,7 +77,8 @@ def price_sensitivity(facts: DataFrame, products: DataFrame) -> DataFrame:
     out as mistakes. A negative ``slope`` means that a higher price loses carts.
     """
     pair = [*SESSION, "product_id"]
-    events = having(in_sessions(facts), "product_id", "event_time")
+    events = having(in_sessions(facts), "product_id", "event_time").where(is_type(VIEW, CART))
+    events = checkpoint_as_table(events.select(*pair, *EVENT_ORDER, "event_type", "price"))
     price, usual = F.col("price"), F.col("median")
     views = events.where(is_type(VIEW) & (price > 0)).select(*pair, *EVENT_ORDER, "price")
     carts = events.where(is_type(CART)).groupBy(*pair).agg(F.max("event_time").alias("last_cart"))

@@ -117,15 +117,14 @@ def purchase_last_view(facts: DataFrame, memory: timedelta = timedelta(days=7))
     A purchase marks the start and the end of its period on the time line of views. The running
     counts at the two marks differ by the views in between, so no purchase is paired with them all.
     """
-    events = having(facts, *_USER_PRODUCT, "event_time")
+    events = having(facts, *_USER_PRODUCT, "event_time").where(is_type(VIEW, PURCHASE))
+    events = checkpoint_as_table(events.select(*_USER_PRODUCT, *EVENT_ORDER, "event_type", "price"))
     time, stage = F.col("event_time"), F.col("stage")
     opens, viewed, closes = 0, 1, 2
     stages = F.when(is_type(VIEW), F.array(F.lit(viewed))).otherwise(F.lit([opens, closes]))
-    timeline = (
-        events.where(is_type(VIEW, PURCHASE))
-        .select(*_USER_PRODUCT, *EVENT_ORDER, "price", F.explode(stages).alias("stage"))
-        .withColumn("moment", F.when(stage == opens, time - span(memory)).otherwise(time))
-    )
+    staged = events.select(*_USER_PRODUCT, *EVENT_ORDER, "price", F.explode(stages).alias("stage"))
+    moment = F.when(stage == opens, time - span(memory)).otherwise(time)
+    timeline = staged.withColumn("moment", moment)
     marks = look_back(
         timeline,
         _USER_PRODUCT,
