@@ -7,7 +7,7 @@ import logging
 import sys
 import threading
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -24,9 +24,8 @@ from cartwheel.sources import dataset
 from cartwheel.sources.csv import SPLIT, scan_csv
 from cartwheel.sources.database import DatabaseStar
 from cartwheel.sources.star import ParquetStar, Star
-from cartwheel.sources.synthetic import generate_events
 from cartwheel.sources.topic import FolderTopic, KafkaTopic, Topic
-from cartwheel.streaming.landing import LandingFolder
+from cartwheel.streaming.landing import LandingFolder, archive_in
 from cartwheel.streaming.load import start_stream_load
 
 Arguments = argparse.Namespace
@@ -101,7 +100,9 @@ def history(spark: SparkSession, args: Arguments) -> None:
 def watch(spark: SparkSession, args: Arguments) -> int:
     """Load each export that arrives in a folder."""
     star = _star(spark, args)
-    landing = LandingFolder(args.folder, args.name, star, args.settle, args.repair_minutes)
+    options = {"repair_minutes": args.repair_minutes, "multi_line": args.multi_line}
+    retire = archive_in(args.archive)
+    landing = LandingFolder(args.folder, args.name, star, retire, args.settle, **options)
     if args.once:
         return int(any(arrival.error for arrival in landing.poll()))
     landing.watch(threading.Event(), args.every)
@@ -111,9 +112,8 @@ def watch(spark: SparkSession, args: Arguments) -> int:
 def consume(spark: SparkSession, args: Arguments) -> None:
     """Load a topic's messages into the star continuously."""
     topic, star = _topic(spark, args), _star(spark, args)
-    query = start_stream_load(
-        topic.read_stream(), star, args.checkpoint, topic.in_order, **_trigger(args)
-    )
+    order = topic.in_order, args.by_arrival
+    query = start_stream_load(topic.read_stream(), star, args.checkpoint, *order, **_trigger(args))
     query.awaitTermination()
 
 
@@ -124,12 +124,6 @@ def republish(spark: SparkSession, args: Arguments) -> None:
     publish.publish_events(events, _topic(spark, args))
 
 
-def generate(spark: SparkSession, args: Arguments) -> None:
-    """Publish seeded sample events to a topic."""
-    events = generate_events(spark, args.count, args.start, args.seed)
-    publish.publish_events(events, _topic(spark, args))
-
-
 def live(spark: SparkSession, args: Arguments) -> None:
     """Keep a live table current from a topic."""
     kind = LIVE_TABLES[args.table]
@@ -174,7 +168,9 @@ def run(spark: SparkSession, args: Arguments) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    star, topic, paced, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    star, topic, paced, result, csv = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    csv.add_argument("--repair-minutes", action="store_true", help="accept times such as 10:15Z")
+    csv.add_argument("--multi-line", action="store_true", help="quoted values may hold line breaks")
     star.add_argument("--star", required=True, help="a folder, or a jdbc: address")
     star.add_argument("--jdbc-properties", type=Path, help="JSON file of connection properties")
     star.add_argument("--quarantine", help="folder for refused input, if the star is a database")
@@ -202,31 +198,25 @@ def _parser() -> argparse.ArgumentParser:
 
     command("preview", preview).add_argument("csv", help="a file, folder or pattern")
 
-    sub = command("load", load, star)
+    sub = command("load", load, star, csv)
     sub.add_argument("csv", help="a file, folder or pattern")
     sub.add_argument("--load-id", help="a star takes each id once")
-    sub.add_argument("--repair-minutes", action="store_true", help="accept times such as 10:15Z")
-    sub.add_argument("--multi-line", action="store_true", help="quoted values may hold line breaks")
 
     command("recover", recover, star).add_argument("load_id", help="as shown by history")
     command("history", history, result).add_argument("folder", help="the star")
 
-    sub = command("watch", watch, star, paced)
+    sub = command("watch", watch, star, paced, csv)
     sub.add_argument("folder")
     sub.add_argument("name", help="the file name or pattern to load")
     sub.add_argument("--settle", type=float, default=3.0, help="seconds that a file must rest")
-    sub.add_argument("--repair-minutes", action="store_true", help="accept times such as 10:15Z")
+    sub.add_argument("--archive", required=True, help="the folder that loaded files move to")
 
     sub = command("consume", consume, star, topic, paced)
     sub.add_argument("--checkpoint", required=True, help="folder for the stream's position")
+    sub.add_argument("--by-arrival", action="store_true", help="for a topic of several partitions")
 
     command("publish", republish, star, topic)
 
-    sub = command("generate", generate, topic)
-    sub.add_argument("count", type=int)
-    sub.add_argument("--start", type=datetime.fromisoformat, default=datetime.now())
-    sub.add_argument("--seed", type=int, default=0)
-
     sub = command("live", live, topic, paced, result)
     sub.add_argument("table", choices=LIVE_TABLES)
     sub.add_argument("folder", help="where the table and its position are kept")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from cartwheel.operators.skew import lookup
 from cartwheel.session import checkpoint
 
 _ID_BYTES = 8
+_MOST_ID_RANGES = 64
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -38,11 +40,22 @@ def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     Spark cannot broadcast the left side of an outer or anti-join, so it would shuffle the whole
     table for every batch. If the batch's ids are under the broadcast limit, they filter the scan;
-    otherwise the table stays as it is. The batch is counted, so cache or checkpoint it.
+    otherwise the table stays as it is. The ranges that cover them reach the files, so a table that is
+    stored in id order skips the pages in between. The batch is counted, so cache or checkpoint it.
     """
     if fits_broadcast(table) or batch.count() * _ID_BYTES > broadcast_limit(table.sparkSession):
         return table
-    return table.join(F.broadcast(batch.select(key)), key, "left_semi")
+    ids = np.unique(batch.select(key).dropna().toArrow()[key].to_numpy())
+    return table.where(_covering(key, ids)).join(F.broadcast(batch.select(key)), key, "left_semi")
+
+
+def _covering(key: str, ids: np.ndarray) -> str:
+    """A condition of a few ranges that hold all the sorted ids and leave out the widest gaps."""
+    if not len(ids):
+        return "false"
+    cuts = np.sort(np.argsort(np.diff(ids.astype(float)))[1 - _MOST_ID_RANGES :])
+    ranges = zip(ids[np.append(0, cuts + 1)], ids[np.append(cuts, -1)])
+    return " OR ".join(f"{key} BETWEEN {first}L AND {last}L" for first, last in ranges)
 
 
 def absent_from(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

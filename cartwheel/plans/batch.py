@@ -4,7 +4,9 @@ This route is lenient with prices and categories, which read as null when they a
 strict with the type and the time. It fills unknown values with marks.
 """
 
-from collections.abc import Mapping
+import hashlib
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,7 @@ from cartwheel.schemas import (
     BIGINT,
     EVENT_FIELDS,
     FACTS,
+    LOADED_FILE_SCHEMA,
     MAX_TYPE_LENGTH,
     NO_BRAND,
     NO_CATEGORY,
@@ -29,11 +32,13 @@ from cartwheel.schemas import (
     USERS,
     columns,
 )
-from cartwheel.sources.csv import SPLIT, scan_csv
+from cartwheel.sources.csv import OPEN_QUOTE, SPLIT, CsvFile, scan_csv
 from cartwheel.sources.star import Star
 from cartwheel.sources.tables import small_table
 
 ORIGIN = "batch"
+# A load keeps its parsed rows on the executors, so a large folder goes in several.
+LOAD_BYTES_PER_CORE = 2**30
 RELOAD_SUFFIX = "-minute-times"
 _TEXT_FIELDS = ("event_type", "category_code", "brand", "user_session")
 _ACCOUNT = columns(
@@ -66,12 +71,13 @@ def _checking_steps(repair_minutes: bool) -> tuple[dict[str, Column], ...]:
         "_product": parsing.truncated_id(F.col("product_id")),
         "_user": parsing.truncated_id(F.col("user_id")),
         "_price": parsing.cents(F.col("_price_text")),
-        "_unrounded": F.col("_price_text").try_cast("double"),
+        "_unrounded": parsing.unrounded(F.col("_price_text")),
     }
     is_number = F.col("_unrounded").isNotNull() | parsing.is_not_finite(F.trim("price"))
     price_overflows = F.col("_price").isNull() & is_number
     reason = (
-        F.when(parsing.empty_as_null(F.col("event_type")).isNull(), "no_type")
+        F.when(F.col(OPEN_QUOTE), OPEN_QUOTE)
+        .when(parsing.empty_as_null(F.col("event_type")).isNull(), "no_type")
         .when(F.col("_time").isNull(), "bad_time")
         .when(F.col("_product").isNull(), "bad_product")
         .when(F.col("_user").isNull(), "bad_user")
@@ -98,8 +104,10 @@ def check_rows(raw: DataFrame, repair_minutes: bool = False) -> DataFrame:
     such rows, ``refused``: the nine fields as they came.
     """
     numbers, parsed, checked = _checking_steps(repair_minutes)
+    if OPEN_QUOTE not in raw.columns:
+        raw = raw.withColumn(OPEN_QUOTE, F.lit(False))
     decided = computed_once(raw.withColumns(numbers).withColumns(parsed), *parsed)
-    return decided.withColumns(checked).drop(*numbers, *parsed)
+    return decided.withColumns(checked).drop(*numbers, *parsed, OPEN_QUOTE)
 
 
 def valid_rows(raw: DataFrame, repair_minutes: bool = False) -> DataFrame:
@@ -168,13 +176,46 @@ def load_csv(
 ) -> LoadReport:
     """Load a CSV file, folder or pattern into a star, in the order of file names and lines.
 
-    A star takes each ``load_id`` once. By default it is derived from the names, sizes and times of
-    the files, so a rerun adds nothing while a new file under an old name is loaded. Raises before
-    any write if a header is unusable, and passes every other failure on to the caller as well.
+    Without a ``load_id``, a star takes each file once: a rerun finishes what was interrupted and
+    adds the files that are new, or have changed under an old name. With one, all files are one
+    load, which a star takes once. Raises before any write if a header is unusable, and passes every
+    other failure on to the caller as well.
     """
     scan = scan_csv(star.spark, path, multi_line)
-    checked = check_rows(scan.all_rows(), repair_minutes)
-    return load_events(star, load_id or f"csv-{scan.fingerprint}", ROUTE, checked, SPLIT)
+    files = scan.all_files()
+    reports = []
+    for name, group in ({load_id: files} if load_id else _pending_loads(files, star)).items():
+        listed = [(file.key, file.name) for file in group]
+        star.files.append(small_table(star.spark, listed, LOADED_FILE_SCHEMA).coalesce(1), name)
+        checked = check_rows(scan.rows_of(group), repair_minutes)
+        reports.append(load_events(star, name, ROUTE, checked, SPLIT))
+    return LoadReport.total(reports)
+
+
+def _pending_loads(files: Sequence[CsvFile], star: Star) -> dict[str, list[CsvFile]]:
+    """The interrupted loads of these files under their own ids, then new loads of the others."""
+    keys = small_table(star.spark, [(file.key,) for file in files], columns(file_key=TEXT))
+    claims = defaultdict(set)
+    for claim in star.files.read_with_loads().join(keys, "file_key", "left_semi").collect():
+        claims[claim.load_id].add(claim.file_key)
+    taken = set().union(*(claims.pop(name) for name in list(claims) if star.has_load(name)))
+
+    loads = {}
+    for name, claimed in sorted(claims.items()):
+        if not claimed & taken:
+            loads[name] = [file for file in files if file.key in claimed]
+            taken |= claimed
+
+    groups, size = defaultdict(list), 0
+    load_bytes = LOAD_BYTES_PER_CORE * star.spark.sparkContext.defaultParallelism
+    for file in files:
+        if file.key not in taken:
+            groups[size // load_bytes].append(file)
+            size += file.size
+    for group in groups.values():
+        digest = hashlib.sha256(" ".join(file.key for file in group).encode())
+        loads[f"csv-{digest.hexdigest()[:32]}"] = group
+    return loads
 
 
 def reload_minute_times(star: Star, load_id: str) -> LoadReport:

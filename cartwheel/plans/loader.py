@@ -50,6 +50,18 @@ class LoadReport:
     def rows_read(self) -> int:
         return self.facts_added + self.rows_rejected
 
+    @classmethod
+    def total(cls, reports: Sequence["LoadReport"]) -> "LoadReport":
+        """Several loads as one. Without any, everything had been loaded before."""
+        return cls(
+            " ".join(report.load_id for report in reports),
+            sum(report.facts_added for report in reports),
+            sum(report.rows_rejected for report in reports),
+            sum(report.products_added for report in reports),
+            sum(report.users_added for report in reports),
+            all(report.already_loaded for report in reports),
+        )
+
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The checked events that have no ``reason`` to be refused."""

@@ -26,8 +26,9 @@ from cartwheel.sources.star import Star
 
 ORIGIN = "streaming"
 
-# A message's place in the topic. Sorting by it keeps the order within each partition.
+# A message's place in the topic. It is an order of arrival only within one partition.
 POSITION = ("msg_offset", "msg_partition")
+ARRIVAL = ("appended_at", "msg_partition", "msg_offset")
 _ID_FIELDS = ("product_id", "category_id", "user_id")
 _TEXT_FIELDS = ("event_type", "category_code", "brand", "user_session")
 
@@ -56,7 +57,7 @@ def _decoding_steps() -> tuple[dict[str, Column], ...]:
         "product_id": parsing.rounded_id(F.col("product_id")),
         "category_id": parsing.wide_id(F.col("category_id")),
         "price": parsing.cents(F.col("price")),
-        "unrounded_price": F.col("price").try_cast("double"),
+        "unrounded_price": parsing.unrounded(F.col("price")),
         "user_id": parsing.rounded_id(F.col("user_id")),
     }
 
@@ -91,6 +92,16 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     return accepted(check_messages(messages))
 
 
+def single_log(messages: DataFrame) -> DataFrame:
+    """The messages, for a job that follows their offsets. It fails on a second partition.
+
+    Offsets of different partitions say nothing about which message came first, so the result of
+    such a job would depend on where its batches happen to be cut.
+    """
+    refusal = "this job follows the offsets of one log, but the topic has several partitions"
+    return messages.where(F.assert_true(F.col("msg_partition") == 0, refusal).isNull())
+
+
 def rejected_messages(checked: DataFrame) -> DataFrame:
     """The refused messages with their reason and their payload untouched."""
     return checked.where(F.col("reason").isNotNull()).select(*POSITION, "reason", "payload")
@@ -134,18 +145,22 @@ ROUTE = Route(describe_product, label_event, rejected_messages, REJECTED_MESSAGE
 
 
 def load_messages(
-    messages: DataFrame, star: Star, load_id: str, in_order: bool = False
+    messages: DataFrame, star: Star, load_id: str, in_order: bool = False, by_arrival: bool = False
 ) -> LoadReport:
     """Load a micro-batch or a dump of messages into a star, in the order of their offsets.
 
-    Messages that are ``in_order`` already, within and across their Spark partitions, are read once
-    and never shuffled. Others are sorted before they are decoded, which also spreads that work.
+    A topic of several partitions is refused unless it is loaded ``by_arrival``, in the order of the
+    broker's times. Messages that are ``in_order`` already, within and across their Spark
+    partitions, are read once and never shuffled. Others are sorted before they are decoded, into as
+    many slices as the input has splits, so that a task's bytes do not grow with the batch.
     """
-    if in_order:
-        sliced = messages.withColumn(SLICE, F.spark_partition_id())
+    if in_order and not by_arrival:
+        sliced = single_log(messages).withColumn(SLICE, F.spark_partition_id())
     else:
         cores = messages.sparkSession.sparkContext.defaultParallelism
-        sliced = sorted_slices(messages, POSITION, cores)
+        slices = max(cores, messages.rdd.getNumPartitions())
+        ordered, order = (messages, ARRIVAL) if by_arrival else (single_log(messages), POSITION)
+        sliced = sorted_slices(ordered, order, slices)
     refused_only = F.when(F.col("reason").isNotNull(), F.col("payload"))
     checked = check_messages(sliced).withColumn("payload", refused_only)
     return load_events(star, load_id, ROUTE, checked, [SLICE])

@@ -100,3 +100,6 @@ QUARANTINE_SCHEMAS = {
         msg_partition=INT, msg_offset=BIGINT, reason=TEXT, payload=BinaryType()
     ),
 }
+
+LOADED_FILES = "loaded_files"
+LOADED_FILE_SCHEMA = columns(file_key=TEXT, file_name=TEXT)

@@ -1,48 +1,116 @@
 """Read CSV exports as text, binding the nine event fields by each file's own header."""
 
 import csv
-import hashlib
 import logging
 import re
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from cartwheel.functions.parsing import empty_as_null
 from cartwheel.schemas import BIGINT, EVENT_FIELDS, TEXT, columns
-from cartwheel.sources.files import Location
 from cartwheel.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
 # Where a row came from: its file, and the byte at which its split of that file starts.
 SPLIT = ("file_name", "split_start")
-_SCAN_SCHEMA = columns(file_name=TEXT, split_start=BIGINT, **dict.fromkeys(EVENT_FIELDS, TEXT))
-_HEADER_READERS = 16
+# Whether a row's line ends inside quotes, so that its last value is cut short.
+OPEN_QUOTE = "open_quote"
+
+_SCAN_SCHEMA = columns(
+    file_name=TEXT,
+    split_start=BIGINT,
+    **dict.fromkeys(EVENT_FIELDS, TEXT),
+    **{OPEN_QUOTE: BooleanType()},
+)
+_FILE_KEY = (
+    "md5(concat_ws(' ', _metadata.file_path, _metadata.file_size,"
+    " unix_millis(_metadata.file_modification_time)))"
+)
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+# A separator that no export holds, which makes Spark's CSV reader return whole lines.
+_NO_SEPARATOR = "\x1f\x01\x1e\x02\x1d\x03"
+# Up to this size, reading all of a file for its header costs less than a task of its own.
+_SMALL_FILE_BYTES = 2**20
+_WHOLE_FILE = str(2**50)
 
 
 class UnusableHeaderError(ValueError):
     """A file's header does not name each of the nine event fields exactly once."""
 
 
+class CsvFile(NamedTuple):
+    """A usable file. Its ``key`` changes with its name, its size and the time of its last change."""
+
+    name: str
+    key: str
+    size: int
+    layout: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class CsvScan:
-    """The ``rows`` of the usable files, what is wrong with the others, and a digest of them all."""
+    """The usable ``files`` at a path, in name order, and what is wrong with the others."""
 
-    rows: DataFrame
+    spark: SparkSession
+    path: str
+    multi_line: bool
+    files: list[CsvFile]
     unusable: dict[str, str]
-    fingerprint: str
 
-    def all_rows(self) -> DataFrame:
-        """The rows, or an error if any file had to be left out."""
+    @property
+    def rows(self) -> DataFrame:
+        return self.rows_of(self.files)
+
+    def rows_of(self, files: Sequence[CsvFile]) -> DataFrame:
+        """Spark binds columns by position, so each layout is one scan of its own files."""
+        layouts = defaultdict(list)
+        for file in files:
+            layouts[file.layout].append(file.key)
+        scans = [self._scan_layout(layout, keys) for layout, keys in layouts.items()]
+        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, _SCAN_SCHEMA)
+
+    def all_files(self) -> list[CsvFile]:
+        """The files, or an error if any had to be left out."""
         if self.unusable:
             raise UnusableHeaderError("; ".join(f"{f}: {why}" for f, why in self.unusable.items()))
-        return self.rows
+        return self.files
+
+    def all_rows(self) -> DataFrame:
+        return self.rows_of(self.all_files())
+
+    def _scan_layout(self, layout: tuple[str, ...], keys: list[str]) -> DataFrame:
+        unique = [name if name in EVENT_FIELDS else f"unused_{at}" for at, name in enumerate(layout)]
+        schema = columns(**dict.fromkeys(unique, TEXT))
+        reader = self.spark.read.options(header=True, recursiveFileLookup=True)
+        if self.multi_line:
+            rows = reader.csv(self.path, schema, escape='"', multiLine=True)
+            values, is_open = F.array(*unique), F.lit(False)
+        else:
+            rows = reader.csv(self.path, "line string", sep=_NO_SEPARATOR, quote="")
+            line, has_quotes = F.col("line"), F.col("line").contains('"')
+            parsed = F.array(F.from_csv(line, schema.simpleString(), {"escape": '"'}))
+            quoted = F.transform(parsed, lambda row: F.array(*(row[name] for name in unique)))[0]
+            values = F.when(has_quotes, quoted).otherwise(F.split(line, ","))
+            is_open = has_quotes & line.rlike(_ENDS_IN_QUOTES)
+        listed = ", ".join(f"'{key}'" for key in keys)
+        rows = rows.where(F.expr(f"{_FILE_KEY} IN ({listed})")).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.inline(F.array(F.struct(values.alias("values"), is_open.alias(OPEN_QUOTE)))),
+        )
+        fields = (empty_as_null(F.get("values", layout.index(f))).alias(f) for f in EVENT_FIELDS)
+        return rows.select(*SPLIT, *fields, OPEN_QUOTE)
 
 
 def header_names(header_line: str | None) -> list[str]:
@@ -63,43 +131,44 @@ def literal_path(path: str) -> str:
 
 
 def scan_csv(spark: SparkSession, path: str, multi_line: bool = False) -> CsvScan:
-    """Read a file, folder or pattern into the ``SPLIT`` columns and the nine fields.
+    """Read a file, folder or pattern into the ``SPLIT`` columns, the nine fields and ``OPEN_QUOTE``.
 
-    Spark binds CSV columns by position, so the files are grouped by header and each group is one
-    scan. Only the first line of each file is read outside the executors. Values stay as written,
-    except that empty and absent ones are null. Set ``multi_line`` if quoted values hold line
-    breaks; such files cannot be split between tasks.
+    Values stay as written, except that empty and absent ones are null. Set ``multi_line`` if quoted
+    values hold line breaks; such files cannot be split between tasks. Executors read the headers,
+    and the driver holds one short row for each file.
     """
-    listing = spark.read.option("recursiveFileLookup", True).text(path)
-    files = [Location(spark, unquote(uri)) for uri in sorted(listing.inputFiles())]
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        peeks = list(pool.map(lambda file: (file.path, file.first_line(), file.stamp()), files))
-
-    layouts, unusable = defaultdict(list), {}
-    for file, header, _ in peeks:
+    files, unusable = [], {}
+    for name, (key, size, header) in sorted(_first_lines(spark, path).items()):
         try:
-            layouts[tuple(header_names(header))].append(file)
+            files.append(CsvFile(name, key, size, tuple(header_names(header))))
         except UnusableHeaderError as error:
-            unusable[file] = str(error)
-            log.warning("Left out %s: %s", file, error)
-    scans = [_scan_layout(spark, names, group, multi_line) for names, group in layouts.items()]
-    rows = reduce(DataFrame.union, scans) if scans else no_rows(spark, _SCAN_SCHEMA)
-    return CsvScan(rows, unusable, hashlib.sha256(repr(peeks).encode()).hexdigest()[:32])
-
-
-def _scan_layout(
-    spark: SparkSession, names: tuple[str, ...], files: list[str], multi_line: bool
-) -> DataFrame:
-    unique = [name if name in EVENT_FIELDS else f"unused_{at}" for at, name in enumerate(names)]
-    rows = spark.read.csv(
-        [literal_path(file) for file in files],
-        schema=columns(**dict.fromkeys(unique, TEXT)),
-        header=True,
-        escape='"',
-        multiLine=multi_line,
-    )
-    return rows.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        *(empty_as_null(F.col(field)).alias(field) for field in EVENT_FIELDS),
-    )
+            unusable[name] = str(error)
+            log.warning("Left out %s: %s", name, error)
+    return CsvScan(spark, path, multi_line, files, unusable)
+
+
+def _first_lines(spark: SparkSession, path: str) -> dict[str, tuple[str, int, str | None]]:
+    """Each file's key, size and first line; a file of no bytes has none."""
+    is_small = F.col("_metadata.file_size") <= _SMALL_FILE_BYTES
+
+    def described(text: DataFrame, chosen: Column) -> DataFrame:
+        first_line = F.regexp_extract("value", r"\A[^\r\n]*+", 0)
+        return text.where(chosen).select(
+            "_metadata.file_path", F.expr(_FILE_KEY), "_metadata.file_size", first_line
+        )
+
+    whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    names = {_plain(uri): ("", 0, None) for uri in whole.inputFiles()}
+    found = described(whole, is_small).collect()
+    if len(found) < len(names):
+        # One task for each large file, which stops after a line.
+        own = spark.newSession()
+        own.conf.set("spark.sql.files.maxPartitionBytes", _WHOLE_FILE)
+        own.conf.set("spark.sql.files.openCostInBytes", _WHOLE_FILE)
+        lines = described(own.read.text(path, recursiveFileLookup=True), ~is_small)
+        found += lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect()
+    return names | {_plain(uri): (key, size, line) for uri, key, size, line in found}
+
+
+def _plain(uri: str) -> str:
+    return unquote(uri).replace(":///", ":/", 1)

@@ -70,6 +70,6 @@ def scratch_star(spark: SparkSession, data_dir: str, *copied: str) -> ParquetSta
     Queries that change a star work on one of these, so they never change their input.
     """
     star = ParquetStar(spark, scratch_path(spark, "star"))
-    for name in copied:
+    for name in sorted(copied, key=list(STAR_SCHEMAS).index):
         star.import_table(name, star_table(spark, data_dir, name))
     return star

@@ -5,11 +5,8 @@ from __future__ import annotations
 import uuid
 from functools import cached_property
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-_CODEC_FACTORY = "org.apache.hadoop.io.compress.CompressionCodecFactory"
-
 
 class Location:
     """A file or folder, addressed through Hadoop so that it means the same to every executor."""
@@ -74,26 +71,6 @@ class Location:
         finally:
             stream.close()
 
-    def stamp(self) -> tuple[int, int]:
-        """A file's size and time of last change, which tell it from others of the same name."""
-        system, path = self._hadoop
-        status = system.getFileStatus(path)
-        return status.getLen(), status.getModificationTime()
-
-    def first_line(self) -> str | None:
-        """The first line of a text file, compressed or not; None if it has no bytes."""
-        system, path = self._hadoop
-        codec = self._java(_CODEC_FACTORY, system.getConf()).getCodec(path)
-        stream = system.open(path)
-        try:
-            source = codec.createInputStream(stream) if codec else stream
-            text = self._java("java.io.InputStreamReader", source, "UTF-8")
-            return self._java("java.io.BufferedReader", text).readLine()
-        except Py4JJavaError as error:
-            raise OSError(f"cannot read {self.path}: {error.java_exception.toString()}") from error
-        finally:
-            stream.close()
-
 
 class OwnPath:
     """A new, uniquely named path that this run fills. Nothing else is ever removed."""

@@ -1,5 +1,6 @@
 """The star as a target for loads, and its Parquet form."""
 
+import uuid
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from cartwheel.schemas import (
     FACT_SCHEMA,
     FACTS,
+    LOADED_FILE_SCHEMA,
+    LOADED_FILES,
     PRIMARY_KEYS,
     PRODUCT_SCHEMA,
     PRODUCTS,
@@ -25,6 +28,8 @@ class Star(Protocol):
 
     spark: SparkSession
     quarantine: dict[str, LoadTable]
+    files: LoadTable
+    """The files that each load set out to store."""
 
     def create(self) -> None:
         """Create the three tables where they are absent, and leave existing ones alone."""
@@ -46,6 +51,10 @@ def quarantine_tables(folder: Location) -> dict[str, LoadTable]:
     return {name: LoadTable(folder / name, schema) for name, schema in QUARANTINE_SCHEMAS.items()}
 
 
+def file_ledger(folder: Location) -> LoadTable:
+    return LoadTable(folder / LOADED_FILES, LOADED_FILE_SCHEMA)
+
+
 class ParquetStar:
     """A star in a folder, which several applications may load at the same time.
 
@@ -58,11 +67,12 @@ class ParquetStar:
         self.location = Location(spark, path)
         self.facts = LoadTable(self.location / FACTS, FACT_SCHEMA)
         self.dimensions = {
-            PRODUCTS: VersionedTable(self.location / PRODUCTS, PRODUCT_SCHEMA),
-            USERS: VersionedTable(self.location / USERS, USER_SCHEMA),
+            PRODUCTS: VersionedTable(self.location / PRODUCTS, PRODUCT_SCHEMA, "product_id"),
+            USERS: VersionedTable(self.location / USERS, USER_SCHEMA, "user_id"),
         }
         self.tables = {**self.dimensions, FACTS: self.facts}
         self.quarantine = quarantine_tables(self.location)
+        self.files = file_ledger(self.location)
         self._sequence = self.location / "_last_id"
         self._own_mark: OwnPath | None = None
 
@@ -87,13 +97,18 @@ class ParquetStar:
         self.facts.append(facts.withColumn("evento_id", F.col("evento_id") + last_id), load_id)
 
     def import_table(self, table: str, rows: DataFrame) -> None:
-        """Take over one table of another star, keys and ids unchanged, before loading into this."""
+        """Take over one table of another star, keys and ids unchanged, before loading into this.
+
+        Raises if this star has facts already, whose ids the imported ones might repeat.
+        """
+        if self.facts.exists() and not self.facts.read().isEmpty():
+            raise ValueError(f"{self.location.path} has facts already; import into a new star")
         if table != FACTS:
             self.insert_absent(table, rows)
             return
         with WriterLock(self._sequence):
             self._mark_last_id(max(self._last_id(), highest_id(rows)))
-        self.facts.append(rows, "import")
+        self.facts.append(rows, f"import-{uuid.uuid4().hex}")
 
     def register_views(self) -> None:
         """Let ``spark.sql`` query the three tables as they are now, under their own names."""

@@ -24,6 +24,8 @@ from cartwheel.sources.locks import WriterLock
 
 READER_SECONDS = "spark.cartwheel.longestReadSeconds"
 _DEFAULT_READER_SECONDS = 3_600
+# No load id can have this folder, since its "@" would be escaped.
+_SCHEMA_FOLDER = "load_id=@schema"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -77,8 +79,8 @@ class LoadTable:
 
     def create(self) -> None:
         """Record the schema in an empty load, unless the table exists."""
-        if not self.has("schema") and not self.exists():
-            self._publish(_stage_schema(self.schema, self.location), "schema")
+        if not self.exists():
+            self._publish(_stage_schema(self.schema, self.location), self.location / _SCHEMA_FOLDER)
 
     def has(self, load_id: str) -> bool:
         return self._folder(load_id).exists()
@@ -86,14 +88,14 @@ class LoadTable:
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add a load, unless it is there already."""
         if not self.has(load_id):
-            self._publish(_stage(conform(rows, self.schema), self.location), load_id)
+            self._publish(_stage(conform(rows, self.schema), self.location), self._folder(load_id))
 
-    def _publish(self, staged: OwnPath, load_id: str) -> None:
+    def _publish(self, staged: OwnPath, folder: Location) -> None:
         with WriterLock(self.location):
-            if self.has(load_id):
+            if folder.exists():
                 staged.remove()
             else:
-                staged.publish(self._folder(load_id))
+                staged.publish(folder)
 
     def read(self) -> DataFrame:
         return self.read_with_loads().select(*self.schema.names)
@@ -180,7 +182,7 @@ class VersionedTable:
         """Add and count the rows, one per key, whose key is new. Safe beside other writers."""
         self.create()
         with WriterLock(self.location) as lock:
-            staged = self._stage(absent_from(rows, self.read(), key))
+            staged = self._stage(absent_from(rows, self.read(), key).sortWithinPartitions(key))
             count = self._read_paths([staged.location.path]).count()
             if count:
                 staged, name = self._with_recent(staged, self.version() + 1)

@@ -10,7 +10,7 @@ from cartwheel.functions.times import at, seconds_between, span, time_cell
 from cartwheel.operators.keys import first_per_key
 from cartwheel.operators.shaping import cached_batch
 from cartwheel.operators.skew import lookup
-from cartwheel.plans.messages import POSITION, check_messages, valid_messages
+from cartwheel.plans.messages import POSITION, check_messages, single_log, valid_messages
 from cartwheel.schemas import BIGINT, INT, TEXT, TIME, columns
 from cartwheel.session import cached
 from cartwheel.sources.tables import VersionedTable
@@ -72,7 +72,8 @@ class FirstDeliveries(LiveTable):
 
     def plan(self, messages: DataFrame) -> DataFrame:
         digest = F.unhex(F.sha2("payload", 256)).alias("digest")
-        return valid_messages(messages).select(*self._passed.schema.names, "appended_at", digest)
+        valid = valid_messages(single_log(messages))
+        return valid.select(*self._passed.schema.names, "appended_at", digest)
 
     def update(self, batch: DataFrame, version: int) -> None:
         hour = time_cell(F.col("appended_at"), self.resend_within)

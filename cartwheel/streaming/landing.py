@@ -4,6 +4,7 @@ import logging
 import threading
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
@@ -15,26 +16,40 @@ from cartwheel.sources.star import Star
 
 log = logging.getLogger(__name__)
 
-CLAIMED, LOADED, FAILED = "_claimed", "_loaded", "_failed"
+CLAIMED, FAILED = "_claimed", "_failed"
+
+# Takes a loaded file out of the watched folder, and says where it lies now, if anywhere.
+Retire = Callable[[Location], str | None]
 
 
 @dataclass(frozen=True)
 class Arrival:
     """What became of one file, and where it lies now."""
 
-    path: str
+    path: str | None
     report: LoadReport | None = None
     error: Exception | None = None
 
 
+def archive_in(folder: str) -> Retire:
+    """Retire files by moving them to a folder on the same file system."""
+
+    def retire(file: Location) -> str:
+        archived = Location(file.spark, folder) / file.name
+        file.move_to(archived)
+        return archived.path
+
+    return retire
+
+
 class LandingFolder:
     """A folder into which exports are dropped, often under the same name again and again.
 
     Spark's file source remembers paths and would skip every file after the first. So an arrival is
     first moved to ``_claimed`` under a unique name, which frees the watched name and serves as the
-    load id. From there it goes to ``_loaded`` or ``_failed``; no file is ever deleted. What a
-    stopped watcher left in ``_claimed`` is finished by the next one without being loaded twice,
-    and moving a failed file back there retries it. Run one watcher per folder.
+    load id. A loaded file is then retired, and a failed one goes to ``_failed``. What a stopped
+    watcher left in ``_claimed`` is finished by the next one without being loaded twice, and moving
+    a failed file back there retries it. Run one watcher per folder.
     """
 
     def __init__(
@@ -42,15 +57,20 @@ class LandingFolder:
         folder: str,
         watched_name: str,
         star: Star,
+        retire: Retire,
         settle_seconds: float = 3.0,
-        repair_minutes: bool = False,
+        **options: bool,
     ):
-        """``watched_name`` may be a pattern. Files changed in the last ``settle_seconds`` wait."""
+        """``watched_name`` may be a pattern. Files changed in the last ``settle_seconds`` wait.
+
+        ``options`` are those of ``load_csv``.
+        """
         self._folder = Location(star.spark, folder)
         self._watched_name = watched_name
         self._star = star
+        self._retire = retire
         self._settle_seconds = settle_seconds
-        self._repair_minutes = repair_minutes
+        self._options = options
 
     def poll(self) -> list[Arrival]:
         """Load the files that are there now, oldest first. One that fails blocks no other."""
@@ -74,12 +94,10 @@ class LandingFolder:
 
     def _load(self, file: Location) -> Arrival:
         try:
-            report = load_csv(literal_path(file.path), self._star, file.name, self._repair_minutes)
+            report = load_csv(literal_path(file.path), self._star, file.name, **self._options)
         except Exception as error:
             kept = self._folder / FAILED / file.name
             file.move_to(kept)
             log.error("Could not load %s: %s", kept.path, error)
             return Arrival(kept.path, error=error)
-        archived = self._folder / LOADED / file.name
-        file.move_to(archived)
-        return Arrival(archived.path, report)
+        return Arrival(self._retire(file), report)

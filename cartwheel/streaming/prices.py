@@ -7,7 +7,7 @@ from cartwheel.operators.clickstream import having
 from cartwheel.operators.keys import narrowed_to
 from cartwheel.operators.ordered import look_back
 from cartwheel.operators.shaping import cached_batch
-from cartwheel.plans.messages import POSITION, valid_messages
+from cartwheel.plans.messages import POSITION, single_log, valid_messages
 from cartwheel.schemas import BIGINT, INT, PRICE, TEXT, TIME, columns
 from cartwheel.sources.tables import UpsertTable, VersionedTable
 from cartwheel.streaming.live import LiveAggregate, LiveTable, ProductReader
@@ -60,12 +60,13 @@ class PriceDrops(LiveTable):
             new_price=PRICE,
         )
         self._alerts = VersionedTable(self.location / "result", alerts)
+        last = columns(product_id=BIGINT, price=PRICE)
         self._last_prices = UpsertTable(
-            self.location / "last_prices", columns(product_id=BIGINT, price=PRICE), ["product_id"]
+            self.location / "last_prices", last, ["product_id"], sorted_by="product_id"
         )
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        priced = valid_messages(messages).where(F.col("price") > 0)
+        priced = valid_messages(single_log(messages)).where(F.col("price") > 0)
         return priced.select(*POSITION, "product_id", "price")
 
     def update(self, batch: DataFrame, version: int) -> None:

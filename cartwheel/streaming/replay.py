@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartwheel.operators.shaping import estimated_bytes
 from cartwheel.session import scratch_path
 from cartwheel.sources.topic import FolderTopic
 
+_BATCH_BYTES_PER_CORE = 64 * 2**20
+
 
 def offset_segments(dump: DataFrame, count: int) -> list[DataFrame]:
     """Cut a dump into at most ``count`` consecutive offset ranges of about equal size."""
     offset = F.col("msg_offset")
     shares = [part / count for part in range(1, count)]
-    cuts = dump.agg(F.percentile_approx(offset, shares, 100)).first()[0] if shares else None
+    cuts = dump.agg(F.percentile_approx(offset, shares, 30 * count)).first()[0] if shares else None
     bounds = [None, *sorted(set(cuts or [])), None]
     segments = []
     for after, up_to in zip(bounds, bounds[1:]):
@@ -33,8 +36,14 @@ def catch_up(query: StreamingQuery) -> None:
 
 
 def replay(dump: DataFrame, start: Callable[[DataFrame], StreamingQuery], batches: int = 3) -> None:
-    """Start a job on a stream, deliver the dump in offset order, and stop the job at the end."""
+    """Start a job on a stream, deliver the dump in offset order, and stop the job at the end.
+
+    A dump comes in more than ``batches`` parts if those would be too large for the cores.
+    """
     spark = dump.sparkSession
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    if dump.inputFiles():
+        batches = max(batches, estimated_bytes(dump) // batch_bytes + 1)
     topic = FolderTopic(spark, scratch_path(spark, "replay"))
     first, *later = offset_segments(dump, batches)
     topic.append(first)

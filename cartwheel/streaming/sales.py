@@ -11,6 +11,7 @@ from cartwheel.operators.keys import top_per_key
 from cartwheel.operators.shaping import cached_batch
 from cartwheel.plans.messages import POSITION, valid_messages
 from cartwheel.schemas import BIGINT, CART, INT, PURCHASE, TIME, TOTAL, VIEW, columns
+from cartwheel.sources.tables import UpsertTable
 from cartwheel.streaming.live import LiveAggregate, LiveTable, ProductReader
 
 
@@ -34,29 +35,45 @@ class HourlySales(LiveAggregate):
         return hours.withColumn("hour_start", F.col("window.start"))
 
 
-class TrendingProducts(LiveAggregate):
+class TrendingProducts(LiveTable):
     """The three most viewed products of the past hour, for every quarter of an hour.
 
-    Counts only rise, so a period's new leaders are among its old ones and the products that this
-    batch counted. The other counts stay in Spark's state and are not read.
+    The counts live in a table, of which a batch reads only the days that it touches. They only
+    rise, so a period's new leaders are among its old ones and the products that this batch counted.
     """
 
-    keys = ("period_start", "position")
-    schema = columns(period_start=TIME, position=INT, product_id=BIGINT, views=BIGINT)
     leaders = 3
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        counts = columns(period_start=TIME, product_id=BIGINT, views=BIGINT)
+        ranks = columns(period_start=TIME, position=INT, product_id=BIGINT, views=BIGINT)
+        self._counts, self._ranks = (
+            UpsertTable(self.location / name, schema, schema.names[:2], "period_start")
+            for name, schema in (("counts", counts), ("result", ranks))
+        )
+
     def plan(self, messages: DataFrame) -> DataFrame:
         views = valid_messages(messages).where(is_type(VIEW))
-        period = F.window("event_time", "60 minutes", "15 minutes")
-        counts = views.groupBy(period, "product_id").agg(F.count("*").alias("views"))
-        return counts.select(F.col("window.start").alias("period_start"), "product_id", "views")
-
-    def store(self, changed: DataFrame, version: int) -> None:
-        with cached_batch(self._leaders(changed).drop("position")) as risers:
-            stored = self.read().where(Days.of(risers, "period_start").meet("period_start"))
-            rivals = stored.join(risers, "period_start", "left_semi").select(*risers.columns)
-            best = risers.union(rivals).groupBy("period_start", "product_id")
-            self.table.upsert(self._leaders(best.agg(F.max("views").alias("views"))), version)
+        period = F.window("event_time", "60 minutes", "15 minutes")["start"]
+        return views.select(period.alias("period_start"), "product_id")
+
+    def update(self, batch: DataFrame, version: int) -> None:
+        if version <= self._counts.version():
+            return
+        keys = self._counts.keys
+        with cached_batch(batch.groupBy(*keys).agg(F.count("*").alias("views"))) as added:
+            touched = Days.of(added, "period_start").meet("period_start")
+            before = self._counts.read().where(touched).join(added, keys, "left_semi")
+            summed = added.union(before).groupBy(*keys).agg(F.sum("views").alias("views"))
+            with cached_batch(summed) as counts:
+                rivals = self.read().where(touched).join(added, "period_start", "left_semi")
+                best = counts.union(rivals.select(*counts.columns)).groupBy(*keys)
+                self._ranks.upsert(self._leaders(best.agg(F.max("views").alias("views"))), version)
+                self._counts.upsert(counts, version)
+
+    def read(self) -> DataFrame:
+        return self._ranks.read()
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
         return top_per_key(counts, ["period_start"], [F.desc("views"), "product_id"], self.leaders)

@@ -2,13 +2,16 @@
 
 from cartwheel.catalog import QUERIES
 from cartwheel.cli import main
-from tests.support import column, export_row, write_csv
+from cartwheel.sources.topic import FolderTopic
+from tests.support import column, export_row, messages_frame, payload, write_csv
 
 
 def test_a_day_at_the_shop(spark, tmp_path, capsys):
     star, topic, again, landing = (tmp_path / name for name in "star topic again landing".split())
     export = write_csv(tmp_path / "export.csv", [export_row(brand=None), export_row(brand="Late")])
     write_csv(tmp_path / "landing" / "shop.csv", [export_row(event_type="purchase")])
+    sent = [payload(event_time=f"2025-03-11 09:00:{n:02d}", user_id=n) for n in range(20)]
+    FolderTopic(spark, str(topic)).append(messages_frame(spark, sent))
 
     for command in (
         f"create --star {star}",
@@ -16,8 +19,7 @@ def test_a_day_at_the_shop(spark, tmp_path, capsys):
         f"load {export} --star {star} --load-id monday",
         f"recover monday --star {star}",
         f"history {star}",
-        f"watch {landing} shop.csv --star {star} --once --settle 0",
-        f"generate 20 --topic {topic} --start 2025-03-11",
+        f"watch {landing} shop.csv --star {star} --archive {tmp_path}/old --once --settle 0",
         f"consume --star {star} --topic {topic} --checkpoint {tmp_path}/position --once",
         f"repair {star} --harmonize --orphans --fill-from {export}",
         f"export {star} {tmp_path}/wide --wide",

@@ -10,7 +10,7 @@ from cartwheel.schemas import EVENT_FIELDS, FACTS
 from cartwheel.sources.csv import UnusableHeaderError
 from cartwheel.sources.files import Location
 from cartwheel.sources.star import ParquetStar
-from cartwheel.streaming.landing import LOADED, LandingFolder
+from cartwheel.streaming.landing import LandingFolder, archive_in
 from tests.support import column, export_row, write_csv
 
 NAME = "shop.csv"
@@ -26,8 +26,9 @@ def folder(tmp_path) -> Path:
     return tmp_path / "landing"
 
 
-def poll(folder: Path, star, name: str = NAME, settle_seconds: float = 0):
-    return LandingFolder(str(folder), name, star, settle_seconds).poll()
+def poll(folder: Path, star, name: str = NAME, settle_seconds: float = 0, **options):
+    retire = archive_in(f"{folder}-archive")
+    return LandingFolder(str(folder), name, star, retire, settle_seconds, **options).poll()
 
 
 def test_a_reused_name_is_a_new_file_and_failures_block_nothing(folder, star):
@@ -47,9 +48,16 @@ def test_a_reused_name_is_a_new_file_and_failures_block_nothing(folder, star):
     assert column(star.read(FACTS), "user_id") == [1, 3]
     assert not (folder / NAME).exists()
     assert all(path.exists() for path in [*others, Path(loaded.path), Path(failed.path)])
+    assert {path for path in folder.rglob("*") if path.is_file()} == {*others, Path(failed.path)}
     assert poll(folder, star) == []
 
 
+def test_a_watcher_reads_line_breaks_on_request(folder, star):
+    write_csv(folder / NAME, [export_row(user_session="ab\ncd")])
+    poll(folder, star, multi_line=True)
+    assert column(star.read(FACTS), "user_session") == ["ab\ncd"]
+
+
 def test_a_corrupt_file_fails_alone(folder, star):
     write_csv(folder / "b.csv", [export_row()])
     (folder / "a.csv.gz").write_bytes(b"not gzip")
@@ -62,7 +70,7 @@ def test_a_restart_does_not_load_a_file_twice(folder, star, monkeypatch):
     move_to = Location.move_to
 
     def stop_before_archiving(self, target):
-        if LOADED in target.path:
+        if "landing-archive" in target.path:
             raise KeyboardInterrupt
         move_to(self, target)
 
@@ -82,13 +90,14 @@ def test_a_file_that_is_still_being_written_waits(folder, star):
 
 def test_watching_picks_up_a_later_file(folder, star):
     stop = threading.Event()
-    landing = LandingFolder(str(folder), NAME, star, settle_seconds=0.3)
+    archive = folder.with_name("archive")
+    landing = LandingFolder(str(folder), NAME, star, archive_in(str(archive)), settle_seconds=0.3)
     watcher = threading.Thread(target=landing.watch, args=(stop, 0.1))
     watcher.start()
     try:
         write_csv(folder / NAME, [export_row()])
         deadline = time.monotonic() + 120
-        while not (folder / LOADED).exists() and time.monotonic() < deadline:
+        while not archive.exists() and time.monotonic() < deadline:
             time.sleep(0.1)
     finally:
         stop.set()

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.crosscheck import with_shared_views
+from cartwheel.plans import batch
 from cartwheel.plans.batch import load_csv, load_exports, reload_minute_times
 from cartwheel.plans.messages import load_messages
 from cartwheel.quality import keys, reconcile
@@ -135,8 +136,8 @@ def test_facts_that_a_lost_run_committed_are_not_written_again(open_star, tmp_pa
     star = open_star()
     insert = star._insert
 
-    def commit_half(table, rows, stored):
-        insert(table, rows.where("evento_id > 3") if table == FACTS else rows, stored)
+    def commit_half(table, rows, *rest):
+        insert(table, rows.where("evento_id > 3") if table == FACTS else rows, *rest)
         if table == FACTS:
             raise Stop
 
@@ -230,6 +231,73 @@ def test_a_new_file_under_an_old_name_is_a_new_load(spark, tmp_path):
         assert load_csv(path, star).facts_added == count
 
 
+def test_a_folder_that_grows_is_loaded_file_by_file(open_star, tmp_path, monkeypatch):
+    folder = tmp_path / "in"
+    write_csv(folder / "a.csv", [export_row()] * 3)
+    assert load_csv(str(folder), open_star()).facts_added == 3
+    write_csv(folder / "b.csv", [export_row()] * 2)
+    stopped = open_star()
+    monkeypatch.setattr(stopped, "append_facts", stop)
+    with pytest.raises(Stop):
+        load_csv(str(folder), stopped)
+    write_csv(folder / "0.csv", [export_row()])
+
+    assert load_csv(str(folder), open_star()).facts_added == 3
+    assert load_csv(str(folder), open_star()).already_loaded
+    assert open_star().read(FACTS).count() == 6
+
+
+def test_a_large_folder_goes_in_several_loads_in_name_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch, "LOAD_BYTES_PER_CORE", 1)
+    for price in (2, 1):
+        write_csv(tmp_path / "in" / f"{price}.csv", [export_row(price=str(price))])
+    star = ParquetStar(spark, str(tmp_path / "star"))
+    assert len(load_csv(str(tmp_path / "in"), star).load_id.split()) == 2
+    assert column(star.read(FACTS), "price", order="evento_id") == [1, 2]
+
+
+def test_no_load_id_is_taken_by_the_table_itself(spark, tmp_path):
+    star = ParquetStar(spark, str(tmp_path / "star"))
+    star.create()
+    star.import_table(FACTS, facts_frame(spark, {}))
+    path = write_csv(tmp_path / "in.csv", [export_row()])
+    for name in ("schema", "@schema", "import"):
+        assert load_csv(path, star, name).facts_added == 1
+    with pytest.raises(ValueError, match="has facts already"):
+        star.import_table(FACTS, facts_frame(spark, {}))
+    assert star.read(FACTS).count() == 4
+
+
+def test_a_value_that_a_line_break_cuts_is_quarantined(spark, tmp_path):
+    rows = [export_row(user_session="ab\ncd"), export_row(brand='a,"b"', user_session='"')]
+    star = ParquetStar(spark, str(tmp_path / "star"))
+    load_csv(write_csv(tmp_path / "in.csv", rows), star)
+    assert column(star.read(FACTS), "user_session") == ['"']
+    assert column(star.quarantine[REJECTED_ROWS].read(), "reason") == ["no_type", "open_quote"]
+
+
+def test_the_header_of_a_large_file_is_read_too(spark, tmp_path):
+    row = export_row(user_session="s" * 2_000)
+    write_csv(tmp_path / "large.csv", [row] * 1_000, EVENT_FIELDS[::-1])
+    write_csv(tmp_path / "small.csv", [row])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500k"}):
+        counted = scan_csv(spark, str(tmp_path)).all_rows().groupBy(*EVENT_FIELDS).count()
+        assert tuples(counted) == [(*row.values(), 1_001)]
+
+
+@pytest.mark.parametrize("open_star", ["database"], indirect=True)
+def test_a_fact_table_may_generate_its_own_ids(spark, open_star, monkeypatch):
+    star, generated = open_star(), "evento_id BIGINT GENERATED ALWAYS AS IDENTITY"
+    for definition in table_definitions(is_derby=True).values():
+        star._execute(definition.replace("evento_id BIGINT", generated))
+    monkeypatch.setattr(star, "read", stop)
+    sent = messages_frame(spark, [payload(price=1), payload(price=2)])
+    for name in ("a", "a", "b"):
+        load_messages(sent, star, name)
+    star._execute(f"INSERT INTO {FACTS} (price) VALUES (3)")
+    assert column(open_star().read(FACTS), "price", order="evento_id") == [1, 2, 1, 2, 3]
+
+
 def test_a_bad_header_fails_the_load_before_any_write(spark, tmp_path):
     write_csv(tmp_path / "in" / "good.csv", [export_row()])
     write_csv(tmp_path / "in" / "bad.csv", [export_row()], EVENT_FIELDS[:-1])

@@ -2,7 +2,6 @@
 
 from contextlib import contextmanager
 from datetime import datetime, timedelta
-from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,7 +20,6 @@ from cartwheel.schemas import (
 )
 from cartwheel.sources import dataset
 from cartwheel.sources.star import ParquetStar
-from cartwheel.sources.synthetic import BRANDS, generate_events
 from cartwheel.sources.tables import VersionedTable
 from cartwheel.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
 from cartwheel.streaming.delivery import FirstDeliveries
@@ -162,16 +160,31 @@ def test_equal_offsets_in_two_partitions_are_two_messages(spark, tmp_path):
     sent = message_rows([payload()] * 2)
     rows = [{**row, "msg_partition": partition} for partition in (0, 1) for row in sent]
     star = ParquetStar(spark, str(tmp_path))
-    assert messages.load_messages(frame(spark, rows, MESSAGE_SCHEMA), star, "a").facts_added == 4
+    report = messages.load_messages(frame(spark, rows, MESSAGE_SCHEMA), star, "a", by_arrival=True)
+    assert report.facts_added == 4
     assert column(star.read(FACTS), "evento_id") == [1, 2, 3, 4]
 
 
+def test_two_partitions_load_by_arrival_in_any_batches_or_are_refused(spark, tmp_path):
+    (first,) = message_rows([payload(brand="first")], first_offset=900)
+    (later,) = message_rows([payload(brand="later")])
+    later |= {"msg_partition": 1, "appended_at": NOON + timedelta(seconds=1)}
+    for name, batches in {"one": [[later, first]], "two": [[first], [later]]}.items():
+        star = ParquetStar(spark, str(tmp_path / name))
+        for number, rows in enumerate(batches):
+            batch = frame(spark, rows, MESSAGE_SCHEMA)
+            messages.load_messages(batch, star, str(number), by_arrival=True)
+        assert column(star.read(PRODUCTS), "brand") == ["first"]
+    with pytest.raises(Exception, match="several partitions"):
+        messages.load_messages(frame(spark, [first, later], MESSAGE_SCHEMA), star, "by offset")
+
+
 def test_messages_in_order_are_loaded_without_a_shuffle(spark, tmp_path, monkeypatch):
-    """The batch is laid out as Kafka's are: two partitions of the topic, each in two ranges."""
+    """The batch is laid out as Kafka's are, in consecutive ranges of offsets."""
     text = F.lit(payload(user_id=Raw("%d"), price=Raw("%d")).decode())
     batch = spark.range(0, 40, numPartitions=4).select(
-        (F.col("id") / 20).cast("int").alias("msg_partition"),
-        (F.col("id") % 20).alias("msg_offset"),
+        F.lit(0).alias("msg_partition"),
+        F.col("id").alias("msg_offset"),
         F.printf(text, F.col("id") % 20, F.floor(F.col("id") / 20)).cast("binary").alias("payload"),
     )
     star, plans = ParquetStar(spark, str(tmp_path)), []
@@ -204,22 +217,18 @@ def test_published_facts_decode_to_themselves(cluster_like, odd):
     assert tuples(layouts) == [(list(EVENT_FIELDS),)]
 
 
-def test_generated_events_survive_a_trip_through_a_topic(spark, topic):
-    events = generate_events(spark, 500, NOON, seed=1)
+def test_events_survive_a_trip_through_a_topic(spark, topic):
+    varied = [
+        payload(user_id=n, price=n / 4, brand=[None, "", 'a "b"', "ñ"][n % 4]) for n in range(500)
+    ]
+    events = messages.valid_messages(messages_frame(spark, varied)).select(*EVENT_FIELDS)
     for _ in range(2):
         publish.publish_events(events, topic)
     decoded = records(messages.valid_messages(topic.read()), "msg_offset")
-    sent = records(events, "event_time")
+    sent = records(events, "user_id")
     assert [{name: event[name] for name in EVENT_FIELDS} for event in decoded] == sent * 2
     assert len({event["msg_offset"] for event in decoded}) == 1_000
 
-    assert sent[-1]["event_time"] == NOON + timedelta(seconds=998)
-    assert {event["brand"] for event in sent} == set(BRANDS)
-    assert all(Decimal(10) <= event["price"] <= 1_500 for event in sent)
-    for name, digits in {"product_id": 7, "category_id": 19, "user_id": 9}.items():
-        assert {len(str(event[name])) for event in sent} == {digits}
-    assert sent != records(generate_events(spark, 500, NOON, seed=2), "event_time")
-
 
 def test_a_stream_of_events_can_be_published(spark, topic, tmp_path):
     def start(stream):
