@@ -7,6 +7,7 @@ are then gathered for all texts together.
 
 import base64
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cartwheel.llm.arrays import binary_array, bounds_of, flattened, list_array, ranges
-from cartwheel.llm.batches import Columns, with_columns
+from cartwheel.llm.batches import Columns, columns_of, extended, map_batches, with_columns
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -60,23 +61,12 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, offsets: bool = True) ->
     U+FFFD. Nothing is shuffled.
     """
     shared = documents.sparkSession.sparkContext.broadcast((tokenizer, _spellings(tokenizer)))
-
-    def compute(texts: pa.Array) -> Columns:
-        model, spellings = shared.value
-        widths = pc.binary_length(spellings).to_numpy()
-        data, bounds = flattened(_valid_text(texts))
-        ids, token_bounds = _encode(data, bounds, model, widths)
-        columns = {"ids": ids}
-        if offsets:
-            columns["starts"], columns["ends"] = _offsets(data, bounds, widths[ids], token_bounds)
-        return {name: list_array(values, token_bounds) for name, values in columns.items()}
-
     results = "ids array<int>" + (", starts array<int>, ends array<int>" if offsets else "")
-    return with_columns(documents, "text", compute, results)
+    return with_columns(documents, "text", lambda raw: _tokens(raw, *shared.value, offsets), results)
 
 
-def decode(tokens: DataFrame, tokenizer: Tokenizer, text: bool = True) -> DataFrame:
-    """Add the ``decoded`` bytes of each row's ``ids`` and, with ``text``, the ``decoded_text``.
+def decode(tokens: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add the ``decoded`` bytes of each row's ``ids``, and those as ``decoded_text``.
 
     Bytes are joined before they are read, so a character that is split over tokens comes back
     whole. One that a row holds only in part is U+FFFD in the text and exact in the bytes. Null ids,
@@ -85,16 +75,41 @@ def decode(tokens: DataFrame, tokenizer: Tokenizer, text: bool = True) -> DataFr
     shared = tokens.sparkSession.sparkContext.broadcast(_spellings(tokenizer))
 
     def compute(lists: pa.Array) -> Columns:
-        spellings = shared.value
-        ids = pc.fill_null(lists.flatten(), -1).to_numpy()
-        known = (ids >= 0) & (ids < len(spellings))
-        data, bounds = flattened(spellings.take(pa.array(ids, mask=~known)))
-        lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
-        decoded = binary_array(data, bounds[bounds_of(lengths)])
-        return {"decoded": decoded, **({"decoded_text": _valid_text(decoded)} if text else {})}
-
-    results = "decoded binary" + (", decoded_text string" if text else "")
-    return with_columns(tokens, "ids", compute, results)
+        decoded = _decoded(lists, shared.value)
+        return {"decoded": decoded, "decoded_text": _valid_text(decoded)}
+
+    return with_columns(tokens, "ids", compute, "decoded binary, decoded_text string")
+
+
+def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``encode`` and ``decode`` in one pass: ``ids`` and their ``decoded`` bytes replace the text."""
+    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, _spellings(tokenizer)))
+
+    def step(_: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+        model, spellings = shared.value
+        ids = _tokens(batch["text"], model, spellings, offsets=False)["ids"]
+        yield {**columns_of(batch), "ids": ids, "decoded": _decoded(ids, spellings)}
+
+    schema = extended(documents.drop("text").schema, "ids array<int>, decoded binary")
+    return map_batches(documents, "text", step, schema)
+
+
+def _tokens(texts: pa.Array, tokenizer: Tokenizer, spellings: pa.Array, offsets: bool) -> Columns:
+    widths = pc.binary_length(spellings).to_numpy()
+    data, bounds = flattened(_valid_text(texts))
+    ids, token_bounds = _encode(data, bounds, tokenizer, widths)
+    columns = {"ids": ids}
+    if offsets:
+        columns["starts"], columns["ends"] = _offsets(data, bounds, widths[ids], token_bounds)
+    return {name: list_array(values, token_bounds) for name, values in columns.items()}
+
+
+def _decoded(lists: pa.Array, spellings: pa.Array) -> pa.Array:
+    ids = pc.fill_null(lists.flatten(), -1).to_numpy()
+    known = (ids >= 0) & (ids < len(spellings))
+    data, bounds = flattened(spellings.take(pa.array(ids, mask=~known)))
+    lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+    return binary_array(data, bounds[bounds_of(lengths)])
 
 
 def _spellings(tokenizer: Tokenizer) -> pa.Array:

@@ -56,9 +56,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    tokenizer = byte_bpe.load_ranks()
-    tokens = byte_bpe.encode(_documents(spark, data_dir), tokenizer, offsets=False).drop("text")
-    return byte_bpe.decode(tokens, tokenizer, text=False).select(
+    return byte_bpe.round_trip(_documents(spark, data_dir), byte_bpe.load_ranks()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),

@@ -56,10 +56,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, their number, and whether they decode to its text again."""
-    tokenizer = byte_bpe.load_ranks()
-    tokens = byte_bpe.encode(docs.select("doc_id", "text"), tokenizer, offsets=False)
-    tokens = tokens.select("doc_id", "ids", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
-    return byte_bpe.decode(tokens, tokenizer, text=False).select(
+    texts = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    return byte_bpe.round_trip(texts, byte_bpe.load_ranks()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
