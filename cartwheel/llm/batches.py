@@ -52,7 +52,9 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
         values = columns.get(field.name)
         if values is None:
             values = pa.nulls(rows, field.type)
-        arrays.append((values if isinstance(values, pa.Array) else pa.array(values)).cast(field.type))
+        elif not isinstance(values, pa.Array):
+            values = pa.array(values)
+        arrays.append(values.cast(field.type))
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 

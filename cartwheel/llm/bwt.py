@@ -29,7 +29,7 @@ class Transform(NamedTuple):
 def repeated_windows(
     data: np.ndarray, bounds: np.ndarray, length: int, shard_bytes: int = 2**15
 ) -> np.ndarray:
-    """The sorted starts of the windows that occur twice in some pieces of at least ``length`` bytes."""
+    """The sorted starts of the windows that occur twice in pieces of ``length`` bytes or more."""
     block = max(width for width in range(1, _WIDEST_BLOCK + 1) if length % width == 0)
     symbols = block_ranks(data, block)
     shards = [
@@ -43,7 +43,7 @@ def repeated_windows(
 
 
 def block_ranks(data: np.ndarray, width: int) -> np.ndarray:
-    """The alphabetical rank of the ``width`` bytes at each position, and at the end, of the data."""
+    """The alphabetical rank of the ``width`` bytes at each position and at the end of the data."""
     padded = np.concatenate([data, np.zeros(width + 8, np.uint8)])
     covered = min(width, 8)
     octets = np.ndarray(len(data) + width + 1, ">u8", padded, strides=1).astype(np.uint64)
@@ -56,7 +56,7 @@ def block_ranks(data: np.ndarray, width: int) -> np.ndarray:
 
 
 def transform(symbols: np.ndarray, bounds: np.ndarray, block: int, length: int) -> Transform:
-    """Sort the suffixes of a shard's pieces by prefix doubling, in the phases that start a window."""
+    """Sort a shard's suffixes by prefix doubling, in the phases in which a window starts."""
     sizes = np.diff(bounds)
     phases = np.minimum(sizes - length + 1, block)
     phase = ranges(np.zeros_like(phases), phases)
@@ -78,7 +78,7 @@ def transform(symbols: np.ndarray, bounds: np.ndarray, block: int, length: int)
 
 
 def merge(shards: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes of all shards in the order of their first ``depth`` symbols, from the transforms.
+    """Order all shards' suffixes by their first ``depth`` symbols, from the transforms alone.
 
     Returns their positions, and how many symbols each shares with the one before, up to ``depth``.
     The interleave says which shard each row comes from. Distributing it stably by the preceding

@@ -62,7 +62,11 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, offsets: bool = True) ->
     """
     shared = documents.sparkSession.sparkContext.broadcast((tokenizer, _spellings(tokenizer)))
     results = "ids array<int>" + (", starts array<int>, ends array<int>" if offsets else "")
-    return with_columns(documents, "text", lambda raw: _tokens(raw, *shared.value, offsets), results)
+
+    def compute(texts: pa.Array) -> Columns:
+        return _tokens(texts, *shared.value, offsets)
+
+    return with_columns(documents, "text", compute, results)
 
 
 def decode(tokens: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -82,7 +86,7 @@ def decode(tokens: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``encode`` and ``decode`` in one pass: ``ids`` and their ``decoded`` bytes replace the text."""
+    """``encode`` and ``decode`` in one pass: ``ids`` and ``decoded`` bytes replace the text."""
     shared = documents.sparkSession.sparkContext.broadcast((tokenizer, _spellings(tokenizer)))
 
     def step(_: int, batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -141,7 +145,9 @@ def _encode(
     merged = [np.empty(0, np.int32)]
     for start in range(0, len(distinct), _WORDS_PER_CALL):
         some = distinct[start : start + _WORDS_PER_CALL].to_pylist()
-        (encoding,) = tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
+        (encoding,) = tokenizer.encode_batch_fast(
+            [some], is_pretokenized=True, add_special_tokens=False
+        )
         merged.append(np.array(encoding.ids, np.int32))
     ids = np.concatenate(merged)
 

@@ -29,6 +29,7 @@ _INDEX = (
     "segment long, term binary, positions array<int>, "
     "row long, doc_id long, text_hash long, start long, n_words long"
 )
+_MATCH = "row long, doc_id long, start long, end long"
 _DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 _POSITION_BITS = 32
 _CANDIDATES_AT_ONCE = 2**19
@@ -45,10 +46,10 @@ class _Phrases(NamedTuple):
 
 
 class PhraseIndex:
-    """The positional index of some documents, stored in the shared folder for any number of searches.
+    """The positional index of some documents, kept in the shared folder for many searches.
 
-    Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case. A
-    null text has none. Each row is indexed as a document of its own, numbered by ``row``.
+    Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case.
+    A null text has none. Each row is indexed as a document of its own, numbered by ``row``.
     """
 
     def __init__(self, documents: DataFrame):
@@ -82,7 +83,7 @@ class PhraseIndex:
         spark = items.sparkSession
         phrases = _phrases(items.toArrow(), window)
         shared = spark.sparkContext.broadcast(tuple(phrases))
-        schema = extended(items.select("item_id").schema, "row long, doc_id long, start long, end long")
+        schema = extended(items.select("item_id").schema, _MATCH)
         arrow_schema = to_arrow_schema(schema)
 
         def intersect(postings: pa.Table, documents: pa.Table) -> pa.Table:
@@ -99,8 +100,9 @@ class PhraseIndex:
     ) -> DataFrame:
         """For each document its ``n_words``, the ``n_hit`` inside matches, and their ``item_ids``.
 
-        It is ``contaminated`` if it has hits and they are at least ``percent`` of its words. Rows of
-        the benchmark with the same id are one item; one without an id hits words but is not listed.
+        It is ``contaminated`` if it has hits and they are at least ``percent`` of its words. Rows
+        of the benchmark with the same id are one item; one without an id hits words but is not
+        listed.
         """
         hits = (
             self.search(benchmark, window, slop)
@@ -208,12 +210,15 @@ def _matches(phrases: _Phrases, postings: pa.Table, documents: pa.Table, slop: i
     possible = np.flatnonzero(frequencies.min(axis=1) > 0)
 
     found = [np.empty((2, 0), np.int64)]
-    for part in arrays.batches_of(frequencies[possible].min(axis=1) * (slop + 1), _CANDIDATES_AT_ONCE):
+    candidates = frequencies[possible].min(axis=1) * (slop + 1)
+    for part in arrays.batches_of(candidates, _CANDIDATES_AT_ONCE):
         some = possible[part]
         which, starts, ends = _intersect(lists, phrases.words[some], frequencies[some], slop)
         inside = ends <= bounds[arrays.owners(bounds, starts) + 1]
+        # Each item gets a lane of its own, so that only its own matches merge.
         lanes = phrases.items[some[which[inside]]] << _POSITION_BITS
-        found.append(np.stack(arrays.merged_intervals(lanes + starts[inside], lanes + ends[inside])))
+        merged = arrays.merged_intervals(lanes + starts[inside], lanes + ends[inside])
+        found.append(np.stack(merged))
     starts, ends = arrays.merged_intervals(*np.concatenate(found, axis=1))
 
     items, positions = np.divmod(starts, 2**_POSITION_BITS)

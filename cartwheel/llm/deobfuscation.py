@@ -52,7 +52,8 @@ _SPACERS = " .-_*"
 _SUSPECT = re.compile(
     rf"""(?<![\w@$!])(?:
         (?P<spaced> (?:[a-z{_SIGNS}!][{re.escape(_SPACERS)}]){{2,}}[a-z{_SIGNS}](?![\w@$]) )
-        | [\w@$!]*? (?: [a-z](?:[{_SIGNS}]|![a-z]) | [{_SIGNS}][a-z] | (?P<letter>[a-z])(?P=letter){{2}} )
+        | [\w@$!]*?
+          (?: [a-z](?:[{_SIGNS}]|![a-z]) | [{_SIGNS}][a-z] | (?P<letter>[a-z])(?P=letter){{2}} )
           (?:!?[\w@$])*
     )""",
     re.IGNORECASE | re.VERBOSE,
@@ -86,9 +87,8 @@ def _count_grams(_: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     spelled = b"".join([padding, padding.join(words.vocabulary.to_pylist()), b" "])
     classes = spelled.translate(_ASCII_CLASSES + bytes([_OTHER]) * 128, _CONTINUATION_BYTES)
     letters = np.frombuffer(classes, np.uint8).astype(np.int64)
-    grams = sum(
-        letters[i : len(letters) - ORDER + 1 + i] * _LETTERS ** (ORDER - 1 - i) for i in range(ORDER)
-    )
+    count = len(letters) - ORDER + 1
+    grams = sum(letters[i : i + count] * _LETTERS ** (ORDER - 1 - i) for i in range(ORDER))
 
     # A word's grams run from its first letter to the first gap after it.
     current, previous = letters[ORDER - 1 :] != _GAP, letters[ORDER - 2 : -1] != _GAP

@@ -27,7 +27,7 @@ class InvertedLists:
         self._entries += self._members
 
     def search(self, query: np.ndarray, required: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """The ``wanted`` sets that share at least their ``required`` number of tokens with the query.
+        """The ``wanted`` sets that have their ``required`` number of the query's tokens.
 
         A set that is on T lists cannot be on the T - 1 longest alone. So only the other lists are
         merged, through a heap, and each set that they yield is looked up in the long ones by binary

@@ -107,13 +107,18 @@ class JaccardJoin:
         classes = stored(lookup(placed.drop("first"), firsts, ["root"], "inner"))
 
         own = ["row", "doc_id", "n_shingles"]
-        linked = lookup(candidates.select(*own, "signature"), classes, ["signature"], "inner").select(
-            *own, F.col("first.doc_id").alias("component_id"), F.col("first.row").alias("first_row"), "n_links"
+        linked = lookup(candidates.select(*own, "signature"), classes, ["signature"], "inner")
+        linked = linked.select(
+            *own,
+            F.col("first.doc_id").alias("component_id"),
+            F.col("first.row").alias("first_row"),
+            "n_links",
         )
-        return linked.union(profiles.where("signature IS NULL").select(*own, "doc_id", "row", F.lit(0)))
+        alone = profiles.where("signature IS NULL").select(*own, "doc_id", "row", F.lit(0))
+        return linked.union(alone)
 
     def _profiles(self, segments: Segments) -> DataFrame:
-        """Each document's set size and, if it may have a partner, its leaders and shared shingles."""
+        """Each document's set size and, if it may link, its leaders and shared shingles."""
         shingles = segments.n_bytes / _WORD_BYTES
         bits, buckets = fingerprint_bits(shingles, 63 - ORDINAL_BITS), segments.buckets(shingles)
 
@@ -149,12 +154,14 @@ class JaccardJoin:
         """The hashes of all texts' shingles end to end, and the bounds between the texts."""
         words = arrays.split_words(texts, lower=True)
         hashes, counts = words.hashes(), np.diff(words.bounds)
-        windows = np.append(arrays.sliding(hashes, self.shingle_words, arrays.chained), hashes[: self.shingle_words - 1])
+        windows = arrays.sliding(hashes, self.shingle_words, arrays.chained)
+        windows = np.pad(windows, (0, len(hashes) - len(windows)))
         for text in np.flatnonzero((counts > 0) & (counts < self.shingle_words)):
             start, end = words.bounds[text : text + 2]
             windows[start] = xxhash.xxh3_64_intdigest(hashes[start:end].tobytes())
         sizes = np.maximum(counts - self.shingle_words + 1, counts > 0)
-        return arrays.mixed(windows[arrays.ranges(words.bounds[:-1], sizes)]), arrays.bounds_of(sizes)
+        starts = arrays.ranges(words.bounds[:-1], sizes)
+        return arrays.mixed(windows[starts]), arrays.bounds_of(sizes)
 
     def _profile(self, shingles: np.ndarray, lists: np.ndarray, bits: int) -> tuple:
         fingerprints, lengths, leaders = lists
@@ -172,7 +179,7 @@ class JaccardJoin:
 
         A leader's sets are hashed into parts, and a tile is one part against itself or another.
         """
-        members = sets.select("row", "n_shingles", "copies", "leaders", F.explode("leaders").alias("leader"))
+        members = sets.drop("signature", "first").withColumn("leader", F.explode("leaders"))
         weight = F.sum(F.greatest(F.col("n_shingles") / _TILE_SHINGLES_PER_SET, F.lit(1)))
         groups = members.groupBy("leader").agg(
             F.least(F.ceil(weight / self.tile_sets), F.count("*")).alias("parts"),
@@ -215,7 +222,8 @@ class JaccardJoin:
                 wanted = np.arange(indexed, end) > query
                 for earlier in followers.keys() & leaders[query]:
                     wanted[followers[earlier]] = False
-                required = -(-self.percent * (sizes[query] + sizes[indexed:end]) // (100 + self.percent))
+                together = sizes[query] + sizes[indexed:end]
+                required = -(-self.percent * together // (100 + self.percent))
                 wanted &= required <= sizes[indexed:end]
                 partners = indexed + lists.search(shingles[query], required, wanted)
                 n_links[query] += copies[partners].sum()

@@ -24,8 +24,8 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame
     new ``text``, ``n_lines`` and ``n_removed`` (both without blank lines), and ``removed_lines``,
     the deleted lines' numbers from 0.
 
-    A null text stays null. Rows that repeat both id and text are one document, and each of them gets
-    its result.
+    A null text stays null. Rows that repeat both id and text are one document, and each of them
+    gets its result.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
@@ -40,7 +40,8 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame
     matches = lookup(positions, stored(shared), ["fingerprint"], "inner")
     runs = stored(matches.select(*_DOCUMENT, F.inline(_extensions(min_lines))))
     removed = _later_runs(runs).select(*_DOCUMENT, F.explode("numbers").alias("number"))
-    removed = removed.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+    in_order = F.sort_array(F.collect_set("number"))
+    removed = removed.groupBy(*_DOCUMENT).agg(in_order.alias("numbers"))
 
     numbers = F.coalesce("numbers", F.array().cast("array<int>"))
     pieces = F.split(text, "\n")
@@ -61,12 +62,12 @@ def _has_word(line: Column) -> Column:
 
 def _lines(text: Column) -> Column:
     """The ``hash`` and ``number`` of each line that is not blank."""
+
+    def described(line: Column, number: Column) -> Column:
+        return F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), number.alias("number")))
+
     trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))
-    numbered = F.transform(
-        trimmed,
-        lambda line, i: F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), i.alias("number"))),
-    )
-    return F.filter(numbered, lambda line: line.isNotNull())
+    return F.filter(F.transform(trimmed, described), lambda line: line.isNotNull())
 
 
 def _winnow(lines: Column, width: int) -> Column:
@@ -102,8 +103,9 @@ def _later_runs(runs: DataFrame) -> DataFrame:
     start = F.col("numbers")[0]
     firsts = runs.groupBy("run").agg(F.min("id").alias("first_id"))
     in_earlier = lookup(runs, stored(firsts), ["run"], "inner").where("id > first_id")
-    own = runs.groupBy(*_DOCUMENT, "run").agg(F.min(start).alias("first"), F.max(start).alias("last"))
-    higher_up = runs.join(own.where("first < last"), [*_DOCUMENT, "run"]).where(start > F.col("first"))
+    in_text = [*_DOCUMENT, "run"]
+    own = runs.groupBy(*in_text).agg(F.min(start).alias("first"), F.max(start).alias("last"))
+    higher_up = runs.join(own.where("first < last"), in_text).where(start > F.col("first"))
     return in_earlier.select(*runs.columns).union(higher_up.select(*runs.columns))
 
 

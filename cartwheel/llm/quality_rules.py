@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.corpus import indexes, let, stored, unwrapped, words_of, wrapped
 
+Votes = tuple[int, ...]
+
 GOOD, ABSTAIN, BAD = 1, 0, -1
 FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
@@ -76,7 +78,7 @@ RULES = (
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and how often each rule is right when it votes on either kind."""
+    """The share of good documents, and how often each rule's vote is right on either kind."""
 
     good_share: float
     accuracy_on_good: tuple[float, ...]
@@ -141,7 +143,7 @@ def assess_quality(
     )
 
 
-def fit_label_model(patterns: Mapping[tuple[int, ...], int], rules: int) -> LabelModel:
+def fit_label_model(patterns: Mapping[Votes, int], rules: int) -> LabelModel:
     """Expectation-maximisation on the number of documents with each pattern of votes."""
     model = LabelModel(
         _PRIOR_GOOD_SHARE, (_PRIOR_ACCURACY_ON_GOOD,) * rules, (_PRIOR_ACCURACY_ON_BAD,) * rules
@@ -160,7 +162,7 @@ def fit_label_model(patterns: Mapping[tuple[int, ...], int], rules: int) -> Labe
         model = refit
 
 
-def _accuracy(weights: Mapping[tuple[int, ...], float], rule: int, right: int, prior: float) -> float:
+def _accuracy(weights: Mapping[Votes, float], rule: int, right: int, prior: float) -> float:
     cast = [(votes[rule], weight) for votes, weight in weights.items() if votes[rule] != ABSTAIN]
     hits = sum(weight for vote, weight in cast if vote == right)
     return _smoothed(hits, sum(weight for _, weight in cast), prior)
@@ -209,12 +211,14 @@ def _line_counts(lines: Column) -> Column:
     return F.struct(
         F.size(lines).alias("n_lines"),
         (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
-        _count(lines, lambda line: F.right(F.rtrim(line), F.lit(3)).rlike(r"[.!?…。]\W{0,2}$")).alias(
-            "n_ended_lines"
-        ),
+        _count(lines, _ends_a_sentence).alias("n_ended_lines"),
     )
 
 
+def _ends_a_sentence(line: Column) -> Column:
+    return F.right(F.rtrim(line), F.lit(3)).rlike(r"[.!?…。]\W{0,2}$")
+
+
 def _repeated_words(words: Column) -> Column:
     """The words that lie in a window that the text has twice.
 
@@ -227,7 +231,7 @@ def _repeated_words(words: Column) -> Column:
 
     def starts_of_repeats(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
-            return entry["phrase"].isin(F.get(ordered, i - 1)["phrase"], F.get(ordered, i + 1)["phrase"])
+            return entry["phrase"].isin(*(F.get(ordered, i + step)["phrase"] for step in (-1, 1)))
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -237,10 +241,9 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
+
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    phrases = F.transform(
-        starts,
-        lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start")),
-    )
-    exact = let(let(F.sort_array(phrases), starts_of_repeats), covered)
+    exact = let(let(F.sort_array(F.transform(starts, spelled)), starts_of_repeats), covered)
     return F.when(F.size(F.array_distinct(hashes)) < F.size(starts), exact).otherwise(0)

@@ -81,9 +81,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes each document loses to strings of 400 that occur more than once."""
-    return remove_repeated_bytes(_documents(spark, data_dir)).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", _sha256(F.col("kept_bytes")).alias("kept_sha256")
-    )
+    digest = _sha256(F.col("kept_bytes")).alias("kept_sha256")
+    cut = remove_repeated_bytes(_documents(spark, data_dir))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +122,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed by the site rules or else by the words of its host."""
-    sites = F.array(
-        *(
-            F.struct(F.lit(host).alias("host"), F.lit(path).alias("path"), F.lit(verdict).alias("verdict"))
-            for host, path, verdict in SITES
-        )
-    )
-    rules = url_filter.site_rules(spark.range(1).select(F.inline(sites)))
+    listed = [F.struct(*map(F.lit, site)) for site in SITES]
+    sites = spark.range(1).select(F.inline(F.array(*listed))).toDF("host", "path", "verdict")
+    rules = url_filter.site_rules(sites).union(url_filter.blocked_host_words(spark))
     pages = read_table(spark, data_dir, "pages", "page_id", "url")
-    return url_filter.filter_urls(pages, rules.union(url_filter.blocked_host_words(spark))).drop("url")
+    return url_filter.filter_urls(pages, rules).drop("url")

@@ -133,6 +133,7 @@ def _keys(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
 def _range_of(splitters: np.ndarray) -> Column:
     @F.arrow_udf("long")
     def search(hashes: pa.Array, ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(splitters, _keys(hashes.to_numpy(), ids.to_numpy()), "right"))
+        keys = _keys(hashes.to_numpy(), ids.to_numpy())
+        return pa.array(np.searchsorted(splitters, keys, "right"))
 
     return search("hash", "id")

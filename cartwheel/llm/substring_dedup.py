@@ -32,7 +32,7 @@ from cartwheel.llm.segments import (
     segment_of,
 )
 
-# The edges from ``start`` up to ``end`` of one row, which lie ``shift`` words further in ``source``.
+# The edges from ``start`` up to ``end`` of a row, which lie ``shift`` words on in ``source``.
 _FRAGMENT = "row long, source long, shift long, start long, end long"
 _DIAGONAL = ["row", "source", "shift"]
 _EXCERPT = "source long, first long, last long, excerpt binary"
@@ -52,14 +52,14 @@ def remove_repeated_passages(
     ``removed_spans`` of word numbers. A word takes the white space after it along. A null text
     stays null; repeats within one document, or between rows with the same id, stay.
 
-    A minimizer that occurs over ``crowded`` times would overload its bucket, so its edges are spread
-    over all buckets and left for the joins to compact. That changes no result.
+    A minimizer that occurs over ``crowded`` times would overload its bucket, so its edges are
+    spread over all buckets and left for the joins to compact. That changes no result.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     segments = Segments(documents)
     screen = Screen.sized(segments, window, max(window // 4, 1), _WORD_BYTES)
-    anchors = screen.shared_anchors(segments, lambda batch: arrays.split_words(batch["text"]).hashes())
+    anchors = screen.shared_anchors(segments, _word_hashes)
 
     post = partial(_post_edges, screen, crowded, segments.buckets(segments.n_bytes / _WORD_BYTES))
     posted = stored(segments.deliver(anchors, post, f"{PARCEL}, {_FRAGMENT}"))
@@ -68,8 +68,9 @@ def remove_repeated_passages(
     paths = stored(_glued(stored(distant.union(local))))
 
     coordinates = ["source", "first", "last"]
+    last_word = F.col("end") + window - 2
     paths = paths.withColumns(
-        {"first": F.col("start") + F.col("shift"), "last": F.col("end") + F.col("shift") + window - 2}
+        {"first": F.col("start") + F.col("shift"), "last": last_word + F.col("shift")}
     )
     requests = paths.select(segment_of("source").alias("target"), *coordinates).distinct()
     excerpts = segments.deliver(requests, _quote_sources, _EXCERPT)
@@ -80,6 +81,10 @@ def remove_repeated_passages(
     return segments.deliver(claims, remove, extended(segments.schema, _RESULTS))
 
 
+def _word_hashes(batch: pa.RecordBatch) -> np.ndarray:
+    return arrays.split_words(batch["text"]).hashes()
+
+
 def _post_edges(
     screen: Screen, crowded: int, buckets: int, segment: int, batch: pa.RecordBatch, mail: pa.Table
 ) -> Iterator[Columns]:
@@ -122,14 +127,14 @@ def _compact(edges: np.ndarray) -> tuple[np.ndarray, Columns]:
 
 
 def _glued(fragments: DataFrame) -> DataFrame:
-    """Join fragments end to start. A path runs from a node that none enters to one that none leaves.
+    """Join fragments end to start, from a node that none enters to one that none leaves.
 
     The paths between two documents follow each other, so the nth head belongs to the nth tail, and
     no number of joins depends on their length.
     """
     node = [*_DIAGONAL, "node"]
-    leaving = fragments.select(*_DIAGONAL, F.col("start").alias("node"), F.lit(True).alias("leaves"))
-    entering = fragments.select(*_DIAGONAL, F.col("end").alias("node"), F.lit(True).alias("enters"))
+    leaving = fragments.selectExpr(*_DIAGONAL, "start AS node", "true AS leaves")
+    entering = fragments.selectExpr(*_DIAGONAL, "`end` AS node", "true AS enters")
     open_ends = leaving.join(entering, node, "full").where("leaves IS NULL OR enters IS NULL")
     along = Window.partitionBy(*_DIAGONAL).orderBy("node")
     paths = open_ends.withColumn("end", F.lead("node").over(along)).where("leaves")
@@ -155,7 +160,8 @@ class _Passages:
 def _quote_sources(_: int, batch: pa.RecordBatch, requests: pa.Table) -> Iterator[Columns]:
     if requests.num_rows:
         passages = _Passages(batch)
-        firsts, lasts = (passages.position(requests["source"], requests[n]) for n in ("first", "last"))
+        firsts = passages.position(requests["source"], requests["first"])
+        lasts = passages.position(requests["source"], requests["last"])
         excerpts = pa.array(map(passages.quote, firsts, lasts), pa.binary())
         coordinates = {name: requests[name].to_numpy() for name in ("source", "first", "last")}
         yield {**coordinates, "excerpt": excerpts}
@@ -170,7 +176,8 @@ def _remove_verified(
     firsts = passages.position(claims["row"], claims["start"])
     ends = passages.position(claims["row"], claims["end"]) + window - 1
     for first, end, excerpt in zip(firsts, ends, claims["excerpt"]):
-        removed[first:end] |= agreeing_words(passages.quote(first, end - 1), excerpt.as_py(), window)
+        copy = passages.quote(first, end - 1)
+        removed[first:end] |= agreeing_words(copy, excerpt.as_py(), window)
 
     starts, ends = arrays.true_runs(removed, words.bounds)
     text_ends = passages.bounds[arrays.owners(words.bounds, starts) + 1]

@@ -97,7 +97,10 @@ def _post(
 
     starts = found.starts[is_crowded]
     hashes, first, which, counts = np.unique(
-        screen.hashes(found.grams, starts), return_index=True, return_inverse=True, return_counts=True
+        screen.hashes(found.grams, starts),
+        return_index=True,
+        return_inverse=True,
+        return_counts=True,
     )
     records = np.stack([hashes, counts, starts[first], starts[first] + screen.length])
     yield _marked(_CROWDED, parcels(records, bucket_of(hashes, 63, buckets), segment))
@@ -131,7 +134,8 @@ def _find_repeats(length: int, mail: pa.Table) -> Iterator[Columns]:
     undecided = undecided[np.argsort(keys[undecided], kind="stable")]
     groups = arrays.run_bounds(keys[undecided])
     found = [np.empty((3, 0), np.int64)]
-    for part in arrays.batches_of(np.diff(arrays.bounds_of(sizes[undecided])[groups]), _MERGE_BYTES):
+    group_bytes = np.diff(arrays.bounds_of(sizes[undecided])[groups])
+    for part in arrays.batches_of(group_bytes, _MERGE_BYTES):
         pieces = undecided[groups[part.start] : groups[part.stop]]
         data, bounds = arrays.flattened(encoded.dictionary.take(pieces))
         windows = bwt.repeated_windows(data, bounds, length)

@@ -35,7 +35,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, documents: DataFrame, restored: bool = True) -> DataFrame:
-        """Add a ``score`` from 0 to 1 and, with ``restored``, the ``restored_text`` it was given for.
+        """Add a ``score`` from 0 to 1 and, with ``restored``, the ``restored_text`` behind it.
 
         Only the text counts, and all of it. Null and empty texts get the lowest score there is.
         """
@@ -71,16 +71,20 @@ def fit_toxicity(
     texts = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
     if texts.count() > most_labels:
         texts = texts.orderBy(F.xxhash64("text")).limit(most_labels)
-    examples = stored(
-        with_columns(texts, "text", lambda raw: {"text": _restored(raw, shared.value)}, "text string")
-    )
 
+    def restore(raw: pa.Array) -> Columns:
+        return {"text": _restored(raw, shared.value)}
+
+    examples = stored(with_columns(texts, "text", restore, "text string"))
     cues = _select_cues(examples, most_cues)
 
     def describe(batch_texts: pa.Array) -> Columns:
         rows, columns, values = _cue_matrix(batch_texts, cues)
         bounds = np.searchsorted(rows, np.arange(len(batch_texts) + 1))
-        return {"cues": arrays.list_array(columns, bounds), "values": arrays.list_array(values, bounds)}
+        return {
+            "cues": arrays.list_array(columns, bounds),
+            "values": arrays.list_array(values, bounds),
+        }
 
     described = with_columns(examples, "text", describe, "cues array<long>, values array<double>")
     weights, bias = _fit_weights(described.drop("text").toArrow(), len(cues))
@@ -105,7 +109,8 @@ def _word_features(words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
     for length in range(1, _PREFIX_BYTES.stop):
         reaching = bounds[numbers] + length <= bounds[numbers + 1]
         numbers = numbers[reaching]
-        running = arrays.chained(running[reaching], data[bounds[numbers] + length - 1].astype(np.uint64))
+        octets = data[bounds[numbers] + length - 1].astype(np.uint64)
+        running = arrays.chained(running[reaching], octets)
         if length in _PREFIX_BYTES:
             owners.append(numbers)
             features.append(running)
@@ -154,7 +159,7 @@ def _select_cues(examples: DataFrame, most: int) -> np.ndarray:
         return np.empty(0, np.int64)
     rate = toxic_texts / texts
     counts = map_batches(examples, "text", _count_features, "feature long, toxic long, clean long")
-    counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = counts.groupBy("feature").agg(*(F.sum(n).alias(n) for n in ("toxic", "clean")))
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def deviance(count: Column, total: Column, expected: float) -> Column:
@@ -173,7 +178,7 @@ def _select_cues(examples: DataFrame, most: int) -> np.ndarray:
 
 
 def _fit_weights(examples: pa.Table, cues: int) -> tuple[np.ndarray, float]:
-    """Elastic-net logistic regression with weights of at least 0, by accelerated projected descent."""
+    """Elastic-net logistic regression with weights of at least 0, by accelerated descent."""
     labels = examples["toxic"].to_numpy().astype(float)
     lists = examples["cues"].combine_chunks()
     rows, columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()

@@ -42,9 +42,7 @@ def site_rules(sites: DataFrame) -> DataFrame:
         F.lit(True).alias("is_site"),
         "verdict",
         F.concat(F.lit(r"\A(?:[^/?#]*\.)?"), _escaped(host), ending).alias("regex"),
-        F.concat(
-            _tokens(host, _TOKEN), _tokens(_lowered(path), _CERTAIN_TOKEN)
-        ).alias("tokens"),
+        F.concat(_tokens(host, _TOKEN), _tokens(_lowered(path), _CERTAIN_TOKEN)).alias("tokens"),
     )
 
 
@@ -71,10 +69,12 @@ def pattern_rules(patterns: DataFrame) -> DataFrame:
     )
 
 
-def blocked_host_words(spark: SparkSession, words: Iterable[str] = UNWANTED_HOST_WORDS) -> DataFrame:
+def blocked_host_words(
+    spark: SparkSession, words: Iterable[str] = UNWANTED_HOST_WORDS
+) -> DataFrame:
     """Pattern rules that block every host with one of the words."""
-    patterns = F.explode(F.lit([f"||{word}^" for word in words]))
-    return pattern_rules(spark.range(1).select(patterns.alias("pattern"), F.lit(BLOCK).alias("verdict")))
+    patterns = F.explode(F.lit([f"||{word}^" for word in words])).alias("pattern")
+    return pattern_rules(spark.range(1).select(patterns, F.lit(BLOCK).alias("verdict")))
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:

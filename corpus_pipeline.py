@@ -1,4 +1,4 @@
-"""From raw documents to token ids: drop junk, repeats, near copies and benchmark leaks, then encode.
+"""From raw documents to token ids, without junk, repeats, near copies and benchmark leaks.
 
 Each stage takes the documents that the one before kept. All but the last return the same columns,
 so a stage can be run, inspected or left out on its own. Null and empty texts go in the first stage;

@@ -79,7 +79,8 @@ def without_passages(rows: list, length: int = 50) -> list[tuple]:
         own = words(text)
         later = (i for i, window in enumerate(windows(own, length)) if first[window] < rank(doc_id))
         gone = cover(later, length)
-        result.append((doc_id, len(own), len(gone), [w for i, w in enumerate(own) if i not in gone]))
+        kept = [word for i, word in enumerate(own) if i not in gone]
+        result.append((doc_id, len(own), len(gone), kept))
     return result
 
 

@@ -83,7 +83,7 @@ def test_later_passages_go(spark, rows, window, crowded):
     assert in_any_order(
         (row.doc_id, row.n_words, row.n_removed, brute_force.words(row.text)) for row in found
     ) == in_any_order(brute_force.without_passages(rows, window))
-    assert all(row.n_removed == sum(end - start for start, end in row.removed_spans) for row in found)
+    assert all(row.n_removed == sum(b - a for a, b in row.removed_spans) for row in found)
     assert {(row.doc_id, row.text) for row in found if not row.n_removed} <= set(rows)
 
 
@@ -100,7 +100,8 @@ def test_all_occurrences_of_repeated_bytes_go(spark, rows, length, crowded):
     found = remove_repeated_bytes(with_clashing_columns(spark, rows), length, crowded).collect()
     assert_passed_through(found)
     assert in_any_order(
-        (row.doc_id, row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept_bytes)) for row in found
+        (row.doc_id, row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept_bytes))
+        for row in found
     ) == in_any_order(brute_force.without_byte_strings(rows, length))
 
 
@@ -124,7 +125,8 @@ def test_merged_transforms_sort_all_suffixes(texts):
 def test_repeated_windows_in_blocks_of_any_width(length):
     rng = random.Random(length)
     base = bytes(rng.choices(b"abc", k=400))
-    pieces = [base[rng.randrange(200) :][: length + rng.randrange(70)] + b"xy"[i % 2 :] for i in range(9)]
+    cuts = [base[rng.randrange(200) :][: length + rng.randrange(70)] for _ in range(9)]
+    pieces = [cut + b"xy"[i % 2 :] for i, cut in enumerate(cuts)]
     bounds = arrays.bounds_of(np.array([len(piece) for piece in pieces]))
     windows = {
         start + i: piece[i : i + length]

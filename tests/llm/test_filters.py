@@ -56,7 +56,8 @@ def test_the_label_model_recovers_accuracies_without_labels():
     patterns: dict[tuple, int] = {}
     for _ in range(40_000):
         truth = GOOD if rng.random() < 0.7 else BAD
-        votes = tuple((rng.random() < 0.8) * (truth if rng.random() < a else -truth) for a in accuracies)
+        opinions = [truth if rng.random() < accuracy else -truth for accuracy in accuracies]
+        votes = tuple(opinion * (rng.random() < 0.8) for opinion in opinions)
         patterns[votes] = patterns.get(votes, 0) + 1
     model = fit_label_model(patterns, len(accuracies))
     assert model.good_share == pytest.approx(0.7, abs=0.02)
@@ -104,9 +105,9 @@ def url_rules(spark):
         ("popup", "block"),
         ("a.org", None),
     ]
-    return url_filter.site_rules(frame(spark, sites, "host string, path string, verdict string")).union(
-        url_filter.pattern_rules(frame(spark, patterns, "pattern string, verdict string"))
-    )
+    sites = frame(spark, sites, "host string, path string, verdict string")
+    patterns = frame(spark, patterns, "pattern string, verdict string")
+    return url_filter.site_rules(sites).union(url_filter.pattern_rules(patterns))
 
 
 def test_urls_get_the_verdict_of_the_best_rule(cluster_like):
@@ -119,8 +120,9 @@ def test_urls_get_the_verdict_of_the_best_rule(cluster_like):
 
 def test_a_rule_is_filed_under_its_rarest_token(spark):
     probes = frame(spark, [("net",)] * 3 + [("en",), ("en",), ("example",)], "token string")
-    filed = {row.rule: row.token for row in url_filter.index_rules(url_rules(spark), probes).collect()}
-    assert (filed["example.net/en/"], filed["||casino^"], filed["popup"]) == ("example", "casino", "")
+    filed = dict(url_filter.index_rules(url_rules(spark), probes).select("rule", "token").collect())
+    expected = {"example.net/en/": "example", "||casino^": "casino", "popup": ""}
+    assert {rule: filed[rule] for rule in expected} == expected
 
 
 INSULTS = ("snotbag", "dimwit", "toadlike")
@@ -130,8 +132,8 @@ INSULTS = ("snotbag", "dimwit", "toadlike")
 def labelled():
     rng = random.Random(2)
     return [
-        (i, f"{prose(rng, 40)} {rng.choice(INSULTS) * (i % 5 == 0)} {prose(rng, 20)}", int(i % 5 == 0))
-        for i in range(400)
+        (i, f"{prose(rng, 40)} {rng.choice(INSULTS) * toxic} {prose(rng, 20)}", toxic)
+        for i, toxic in enumerate([1, 0, 0, 0, 0] * 80)
     ]
 
 
@@ -152,7 +154,8 @@ def test_disguised_words_are_restored(spark, labelled):
 
 def test_toxicity_is_learned_and_survives_disguise(spark, labelled):
     odd_labels = [(None, 1), (1, None), (0, 0), (9_999, 1)]
-    labels = frame(spark, [(i, toxic) for i, _, toxic in labelled[:300]] + odd_labels, "doc_id long, toxic int")
+    known = [(i, toxic) for i, _, toxic in labelled[:300]]
+    labels = frame(spark, known + odd_labels, "doc_id long, toxic int")
     model = fit_toxicity(frame(spark, [row[:2] for row in labelled] + ROWS[-12:]), labels)
 
     long_text = prose(random.Random(3), 30_000)
@@ -168,11 +171,12 @@ def test_toxicity_is_learned_and_survives_disguise(spark, labelled):
 def benchmark_items() -> list[tuple]:
     rng = random.Random(4)
     long_texts = [text for _, text in ROWS if len(brute_force.words(text)) > 60]
-    quotes = [brute_force.words(text)[5 : rng.randint(10, 45)] for text in rng.sample(long_texts, 12)]
+    quoted = rng.sample(long_texts, 12)
+    quotes = [brute_force.words(text)[5 : rng.randint(10, 45)] for text in quoted]
     gappy = [word for i, word in enumerate(brute_force.words(long_texts[0])[:22]) if i % 9]
     texts = [*(", ".join(quote).encode().upper().decode() for quote in quotes), " ".join(gappy)]
-    odd = [(100, "ONE"), (100, "echo " * 20), (7, "two one one"), (None, "again and"), (101, None), (102, "?")]
-    return [*enumerate(texts), *odd, *odd[:1]]
+    odd = [(100, "ONE"), (100, "echo " * 20), (7, "two one one"), (None, "again and")]
+    return [*enumerate(texts), *odd, *odd[:1], (101, None), (102, "?")]
 
 
 @pytest.mark.parametrize("slop", [0, 2])

@@ -65,7 +65,8 @@ def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path):
         stage(spark, docs, folder).write.parquet(str(tmp_path / f"stage{number}"))
         before, docs = docs, spark.read.parquet(str(tmp_path / f"stage{number}"))
         assert docs.dtypes == before.dtypes
-        dropped.append({row.doc_id for row in before.select("doc_id").exceptAll(docs.select("doc_id")).collect()})
+        gone = before.select("doc_id").exceptAll(docs.select("doc_id"))
+        dropped.append({row.doc_id for row in gone.collect()})
     assert dropped == [{40, 41, 42}, {50}, {60, 61, None}, {70}]
 
     kept = docs.collect()
@@ -99,7 +100,8 @@ def test_digests_of_the_sample_corpus(spark, shop):
     expected = {
         queries.near_duplicates: brute_force.components(rows),
         queries.repeated_passages: [
-            (*counts, sha256(" ".join(kept))) for *counts, kept in brute_force.without_passages(rows)
+            (*counts, sha256(" ".join(kept)))
+            for *counts, kept in brute_force.without_passages(rows)
         ],
         queries.repeated_bytes: [
             (*counts, sha256(kept)) for *counts, kept in brute_force.without_byte_strings(rows)
