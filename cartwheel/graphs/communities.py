@@ -88,7 +88,7 @@ def _move_nodes(
 
 
 def _best_communities(links: DataFrame, nodes: DataFrame, all_weight: int) -> DataFrame:
-    """Add each node's ``best`` community, its surplus if it ``stays``, and the ``gain`` over that."""
+    """Add each node's ``best`` community, its surplus if it ``stays``, and the ``gain`` on it."""
     own = nodes.withColumnRenamed("community", "other")
     outward = _replaced_by_community(links.where("node != other"), nodes, "other")
     options = _summed(outward.unionByName(own.select("node", "other", F.lit(0).alias("weight"))))

@@ -40,8 +40,9 @@ def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     Spark cannot broadcast the left side of an outer or anti-join, so it would shuffle the whole
     table for every batch. If the batch's ids are under the broadcast limit, they filter the scan;
-    otherwise the table stays as it is. The ranges that cover them reach the files, so a table that is
-    stored in id order skips the pages in between. The batch is counted, so cache or checkpoint it.
+    otherwise the table stays as it is. The ranges that cover them reach the files, so a table that
+    is stored in id order skips the pages in between. The batch is counted, so cache or checkpoint
+    it.
     """
     if fits_broadcast(table) or batch.count() * _ID_BYTES > broadcast_limit(table.sparkSession):
         return table

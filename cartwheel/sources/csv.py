@@ -50,7 +50,7 @@ class UnusableHeaderError(ValueError):
 
 
 class CsvFile(NamedTuple):
-    """A usable file. Its ``key`` changes with its name, its size and the time of its last change."""
+    """A usable file. Its ``key`` changes with its name, its size and its time of change."""
 
     name: str
     key: str
@@ -90,7 +90,7 @@ class CsvScan:
         return self.rows_of(self.all_files())
 
     def _scan_layout(self, layout: tuple[str, ...], keys: list[str]) -> DataFrame:
-        unique = [name if name in EVENT_FIELDS else f"unused_{at}" for at, name in enumerate(layout)]
+        unique = [name if name in EVENT_FIELDS else f"unused_{n}" for n, name in enumerate(layout)]
         schema = columns(**dict.fromkeys(unique, TEXT))
         reader = self.spark.read.options(header=True, recursiveFileLookup=True)
         if self.multi_line:
@@ -131,7 +131,7 @@ def literal_path(path: str) -> str:
 
 
 def scan_csv(spark: SparkSession, path: str, multi_line: bool = False) -> CsvScan:
-    """Read a file, folder or pattern into the ``SPLIT`` columns, the nine fields and ``OPEN_QUOTE``.
+    """Read a file, folder or pattern into ``SPLIT``, the nine fields and ``OPEN_QUOTE``.
 
     Values stay as written, except that empty and absent ones are null. Set ``multi_line`` if quoted
     values hold line breaks; such files cannot be split between tasks. Executors read the headers,
