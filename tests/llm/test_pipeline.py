@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from cartwheel.crosscheck import statement
 from cartwheel.llm import queries
 from tests.llm import brute_force
 from tests.llm.corpora import (
@@ -18,6 +19,7 @@ from tests.llm.corpora import (
     prose,
     with_clashing_columns,
 )
+from tests.support import assert_same_rows, duck
 
 QUERIES = [
     function
@@ -94,15 +96,16 @@ def test_texts_without_words_need_no_labels_or_benchmark(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("name", ["near_duplicates", "repeated_passages"])
+def test_matches_sql_on_the_sample_corpus(spark, shop, name):
+    expected = duck(shop).sql(statement(f"llm/{name}")).to_arrow_table()
+    assert_same_rows(getattr(queries, name)(spark, shop), expected)
+
+
 def test_digests_of_the_sample_corpus(spark, shop):
     rows = sample_rows(shop, "documents", "doc_id", "text")
     items = sample_rows(shop, "benchmark", "item_id", "text")
     expected = {
-        queries.near_duplicates: brute_force.components(rows),
-        queries.repeated_passages: [
-            (*counts, sha256(" ".join(kept)))
-            for *counts, kept in brute_force.without_passages(rows)
-        ],
         queries.repeated_bytes: [
             (*counts, sha256(kept)) for *counts, kept in brute_force.without_byte_strings(rows)
         ],
