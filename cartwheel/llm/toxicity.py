@@ -59,8 +59,9 @@ def fit_toxicity(
 
     The classifier is fitted on the texts of at most ``most_labels`` ids, chosen by hash, and on at
     most ``most_cues`` cues; these two bound what the driver holds. Labels with a null are ignored.
-    An id or a text with several labels is one example, toxic if any of them says so. Without
-    examples of both kinds, every text gets the same score.
+    An id or a text with several labels is one example, toxic if any of them says so, and an id
+    with several texts stands for the last in sort order. Without examples of both kinds, every text
+    gets the same score.
     """
     costs = fit_language_model(documents)
     shared = documents.sparkSession.sparkContext.broadcast(costs)
@@ -68,9 +69,8 @@ def fit_toxicity(
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     texts = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    if texts.count() > most_labels:
-        texts = texts.orderBy(F.xxhash64("text")).limit(most_labels)
 
     def restore(raw: pa.Array) -> Columns:
         return {"text": _restored(raw, shared.value)}
