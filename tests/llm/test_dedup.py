@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartwheel.llm import arrays, bwt
+from cartwheel.llm import arrays, batches, bwt
 from cartwheel.llm.divide_skip import InvertedLists
 from cartwheel.llm.jaccard_join import JaccardJoin
 from cartwheel.llm.line_dedup import remove_repeated_lines
@@ -25,6 +25,13 @@ from tests.llm.corpora import (
 ROWS = odd_corpus()
 
 
+@pytest.fixture
+def small_segments(spark, monkeypatch):
+    """Spread even a small corpus over dozens of segments."""
+    batches.limit_arrow_batches(spark)
+    monkeypatch.setattr(batches, "BATCH_BYTES", 2**12)
+
+
 def few_letters(seed: int, separators: str = " ") -> list[tuple[int, str]]:
     """Texts over two words, in which short repeats of every shape abound."""
     rng = random.Random(seed)
@@ -44,7 +51,7 @@ def test_jaccard_join_finds_every_link(spark, rows, join):
     assert in_any_order(join.components(frame(spark, rows)).collect()) == in_any_order(expected)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, small_segments):
     kept = JaccardJoin().first_of_each_group(with_clashing_columns(spark, ROWS)).collect()
     assert_passed_through(kept)
     texts = [(row.doc_id, row.text) for row in kept]
@@ -77,7 +84,7 @@ def test_divide_skip_returns_the_sets_with_enough_overlap(sets, least):
     [(ROWS, 50, 30), (few_letters(2), 9, 4096)],
     ids=["odd", "dense"],
 )
-def test_later_passages_go(spark, rows, window, crowded):
+def test_later_passages_go(spark, small_segments, rows, window, crowded):
     found = remove_repeated_passages(with_clashing_columns(spark, rows), window, crowded).collect()
     assert_passed_through(found, "n_words")
     assert in_any_order(
@@ -96,7 +103,7 @@ def test_only_windows_that_equal_their_source_are_verified():
     [(ROWS, 400, 512), (ROWS, 400, 25), (few_letters(3), 22, 512)],
     ids=["odd", "crowded", "dense"],
 )
-def test_all_occurrences_of_repeated_bytes_go(spark, rows, length, crowded):
+def test_all_occurrences_of_repeated_bytes_go(spark, small_segments, rows, length, crowded):
     found = remove_repeated_bytes(with_clashing_columns(spark, rows), length, crowded).collect()
     assert_passed_through(found)
     assert in_any_order(
