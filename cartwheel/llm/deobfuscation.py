@@ -64,7 +64,7 @@ _REPEATS = re.compile(r"(.)\1{2,}", re.IGNORECASE)
 def fit_language_model(documents: DataFrame) -> np.ndarray:
     """The cost in nats of each letter after any three, from all words of all texts.
 
-    The alphabet is fixed, so the counts that reach the driver are bounded by its fourth power.
+    The alphabet is fixed, so the counts that are collected are bounded by its fourth power.
     Witten-Bell smoothing backs off to shorter contexts, down to a uniform choice.
     """
     counted = map_batches(documents.select("text"), "text", _count_grams, "gram int, count long")

@@ -8,7 +8,7 @@ import numpy as np
 
 from cartwheel.llm.arrays import find, run_bounds
 
-_PROBES_PER_ROUND = 2**14
+_PROBES_AT_ONCE = 2**14
 
 
 class InvertedLists:
@@ -50,7 +50,7 @@ class InvertedLists:
             candidates, missing = candidates[undecided], missing[undecided]
             if not len(candidates):
                 return np.concatenate(found)
-            probed, long = np.split(long, [_PROBES_PER_ROUND // len(candidates) + 1])
+            probed, long = np.split(long, [_PROBES_AT_ONCE // len(candidates) + 1])
             probes = np.sort(probed)[:, None] * self._sets + candidates
             missing -= find(self._entries, probes)[1].sum(axis=0)
 

@@ -21,7 +21,7 @@ _SAMPLES_PER_RANGE = 8
 _OVERFULL = 2
 _RANGES_PER_SHARD = 128
 _RANGES_PER_TASK = 4
-# Bounds what the driver holds and tasks receive: some tens of bytes for each range.
+# Bounds what is collected and broadcast: some tens of bytes for each range.
 _MOST_RANGES = 2**18
 
 

@@ -58,7 +58,7 @@ def fit_toxicity(
     """Learn letters from all documents, and toxicity from ``labels`` of ``doc_id`` and ``toxic``.
 
     The classifier is fitted on the texts of at most ``most_labels`` ids, chosen by hash, and on at
-    most ``most_cues`` cues; these two bound what the driver holds. Labels with a null are ignored.
+    most ``most_cues`` cues; these two bound what is collected. Labels with a null are ignored.
     An id or a text with several labels is one example, toxic if any of them says so, and an id
     with several texts stands for the last in sort order. Without examples of both kinds, every text
     gets the same score.
