@@ -135,7 +135,7 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = False) -> CsvSca
 
     Values stay as written, except that empty and absent ones are null. Set ``multi_line`` if quoted
     values hold line breaks; such files cannot be split between tasks. Executors read the headers,
-    and the driver holds one short row for each file.
+    and one short row for each file is collected.
     """
     files, unusable = [], {}
     for name, (key, size, header) in sorted(_first_lines(spark, path).items()):
