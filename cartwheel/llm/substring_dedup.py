@@ -107,13 +107,20 @@ def _compact_bucket(mail: pa.Table) -> Iterator[Columns]:
 
 
 def _compact(edges: np.ndarray) -> tuple[np.ndarray, Columns]:
-    """Which edges have a source among the others, and the fragments that those form."""
+    """Which edges have a source among the others, and the fragments that those form.
+
+    Periodic text walks a cycle. Only its first lap points to the earlier document, and each other
+    lap to the one before it, so that any number of laps is one path.
+    """
     hashes, ids, rows, positions = edges
     order = np.lexsort((positions, rows, ids, hashes))
     groups = arrays.run_bounds(hashes[order])
-    sources = np.empty_like(order)
-    sources[order] = np.repeat(order[groups[:-1]], np.diff(groups))
-    repeated = ids > ids[sources]
+    earliest = np.repeat(order[groups[:-1]], np.diff(groups))
+    previous = np.roll(order, 1)
+    is_lap = (order != earliest) & (rows[order] == rows[previous])
+    sources, repeated = np.empty_like(order), np.empty(len(order), bool)
+    sources[order] = np.where(is_lap, previous, earliest)
+    repeated[order] = ids[order] > ids[earliest]
 
     walk = np.flatnonzero(repeated)
     walk = walk[np.lexsort((positions[walk], rows[walk]))]

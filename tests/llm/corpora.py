@@ -49,7 +49,7 @@ def odd_corpus(seed: int = 0) -> list[tuple[int | None, str | None]]:
         originals[1].replace(" ", " \t ").replace("\n", "\r\n\n"),
         f"{passage}\n{passage}",
         prose(rng, 30_000),
-        "echo " * 300,
+        *("echo " * count for count in (300, 60, 120)),
         "z" * 1500,
         "\n".join(["again and again"] * 9),
         *["one", "ONE", "one two", "two one", "nul\x00byte   😀 漢字", " \n\t", "", "", None, None],

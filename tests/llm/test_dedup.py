@@ -11,7 +11,7 @@ from cartwheel.llm import arrays, batches, bwt
 from cartwheel.llm.divide_skip import InvertedLists
 from cartwheel.llm.jaccard_join import JaccardJoin
 from cartwheel.llm.line_dedup import remove_repeated_lines
-from cartwheel.llm.substring_dedup import agreeing_words, remove_repeated_passages
+from cartwheel.llm.substring_dedup import _compact, agreeing_words, remove_repeated_passages
 from cartwheel.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm import brute_force
 from tests.llm.corpora import (
@@ -94,6 +94,14 @@ def test_later_passages_go(spark, small_segments, rows, window, crowded):
     assert {(row.doc_id, row.text) for row in found if not row.n_removed} <= set(rows)
 
 
+def test_the_laps_of_a_cycle_are_one_path():
+    places = np.arange(100)
+    walks = [np.stack([places % 2, 0 * places + row, 0 * places + row, places]) for row in (1, 2)]
+    repeated, fragments = _compact(np.concatenate(walks, axis=1))
+    assert repeated.tolist() == [False] * 100 + [True] * 100
+    assert list(zip(*fragments.values())) == [(2, 1, 0, 0, 2), (2, 2, -2, 2, 100)]
+
+
 def test_only_windows_that_equal_their_source_are_verified():
     assert agreeing_words(b"a b c x e f", b"a  b\nc d e f", 3).tolist() == [True] * 3 + [False] * 3
 
