@@ -1,8 +1,8 @@
 """Byte-level BPE: texts to token ids and back, with the tokenizers library on Arrow batches.
 
 The library sees every byte as one printable character. A batch is cut where a word ends, which the
-split pattern never bridges, so the library merges each distinct word only once; ids and offsets
-are then gathered for all texts together.
+split pattern never bridges, so a task has the library merge each distinct word only once; ids and
+offsets are then gathered for all texts together.
 """
 
 import base64
@@ -13,7 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cartwheel.llm.arrays import binary_array, bounds_of, flattened, list_array, ranges
@@ -22,6 +22,7 @@ from cartwheel.llm.batches import Columns, columns_of, extended, map_batches, wi
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 _WORDS_PER_CALL = 4096
+_REMEMBERED_BYTES = 2**24
 
 
 def byte_characters() -> list[str]:
@@ -34,7 +35,7 @@ def byte_characters() -> list[str]:
 def load_ranks(path: str | None = None) -> Tokenizer:
     """Build a tokenizer from a file of base64 tokens and ranks, by default in ``TOKENIZER_DIR``.
 
-    Only the driver reads the file. Any two tokens that spell a third may merge, at its rank.
+    Executors need not reach the file. Any two tokens that spell a third may merge, at its rank.
     """
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_RANKS
     characters = byte_characters()
@@ -60,13 +61,9 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, offsets: bool = True) ->
     share the bytes of one character all cover that character. Bytes that are not UTF-8 are read as
     U+FFFD. Nothing is shuffled.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, _spellings(tokenizer)))
+    encoder = _Encoder(documents.sparkSession, tokenizer)
     results = "ids array<int>" + (", starts array<int>, ends array<int>" if offsets else "")
-
-    def compute(texts: pa.Array) -> Columns:
-        return _tokens(texts, *shared.value, offsets)
-
-    return with_columns(documents, "text", compute, results)
+    return with_columns(documents, "text", lambda texts: encoder.tokens(texts, offsets), results)
 
 
 def decode(tokens: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -87,25 +84,65 @@ def decode(tokens: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``encode`` and ``decode`` in one pass: ``ids`` and ``decoded`` bytes replace the text."""
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, _spellings(tokenizer)))
+    encoder = _Encoder(documents.sparkSession, tokenizer)
 
     def step(_: int, batch: pa.RecordBatch) -> Iterator[Columns]:
-        model, spellings = shared.value
-        ids = _tokens(batch["text"], model, spellings, offsets=False)["ids"]
-        yield {**columns_of(batch), "ids": ids, "decoded": _decoded(ids, spellings)}
+        ids = encoder.tokens(batch["text"], offsets=False)["ids"]
+        yield {**columns_of(batch), "ids": ids, "decoded": _decoded(ids, encoder.spellings.value)}
 
     schema = extended(documents.drop("text").schema, "ids array<int>, decoded binary")
     return map_batches(documents, "text", step, schema)
 
 
-def _tokens(texts: pa.Array, tokenizer: Tokenizer, spellings: pa.Array, offsets: bool) -> Columns:
-    widths = pc.binary_length(spellings).to_numpy()
-    data, bounds = flattened(_valid_text(texts))
-    ids, token_bounds = _encode(data, bounds, tokenizer, widths)
-    columns = {"ids": ids}
-    if offsets:
-        columns["starts"], columns["ends"] = _offsets(data, bounds, widths[ids], token_bounds)
-    return {name: list_array(values, token_bounds) for name, values in columns.items()}
+class _Encoder:
+    """Each task gets a copy, which remembers the tokens of a bounded number of words."""
+
+    def __init__(self, spark: SparkSession, tokenizer: Tokenizer):
+        self.tokenizer = spark.sparkContext.broadcast(tokenizer)
+        self.spellings = spark.sparkContext.broadcast(_spellings(tokenizer))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_binary()), np.empty(0, np.int32)
+        self._first_token = np.zeros(1, np.int64)
+
+    def tokens(self, texts: pa.Array, offsets: bool) -> Columns:
+        widths = pc.binary_length(self.spellings.value).to_numpy()
+        data, bounds = flattened(_valid_text(texts))
+        cuts = _word_ends(data, bounds)
+        words = binary_array(data, cuts).dictionary_encode()
+        known = self._learn(words.dictionary, widths)[words.indices.to_numpy()]
+        counts = np.diff(self._first_token)[known]
+        columns = {"ids": self._ids[ranges(self._first_token[known], counts)]}
+
+        token_bounds = bounds_of(counts)[np.searchsorted(cuts, bounds)]
+        if offsets:
+            edges = _offsets(data, bounds, widths[columns["ids"]], token_bounds)
+            columns["starts"], columns["ends"] = edges
+        return {name: list_array(values, token_bounds) for name, values in columns.items()}
+
+    def _learn(self, distinct: pa.Array, widths: np.ndarray) -> np.ndarray:
+        """Merge the words that are new, and return every word's place among the remembered."""
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        places = pc.fill_null(pc.index_in(distinct, self._words), -1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        merged = [np.empty(0, np.int32)]
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            some = new[start : start + _WORDS_PER_CALL].cast(pa.large_string()).to_pylist()
+            (encoding,) = self.tokenizer.value.encode_batch_fast(
+                [some], is_pretokenized=True, add_special_tokens=False
+            )
+            merged.append(np.array(encoding.ids, np.int32))
+        ids = np.concatenate(merged)
+
+        # Tokens spell their words exactly, so byte counts tell which tokens belong to which word.
+        ends = np.searchsorted(bounds_of(widths[ids]), flattened(new)[1][1:])
+        self._first_token = np.append(self._first_token, len(self._ids) + ends)
+        self._words, self._ids = pa.concat_arrays([self._words, new]), np.append(self._ids, ids)
+        return places
 
 
 def _decoded(lists: pa.Array, spellings: pa.Array) -> pa.Array:
@@ -134,30 +171,6 @@ def _valid_text(values: pa.Array) -> pa.Array:
         return pa.array([(value or b"").decode(errors="replace") for value in raw.to_pylist()])
 
 
-def _encode(
-    data: np.ndarray, bounds: np.ndarray, tokenizer: Tokenizer, widths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and the bounds between the texts' ids."""
-    cuts = _word_ends(data, bounds)
-    words = binary_array(data, cuts).dictionary_encode()
-    distinct = words.dictionary.cast(pa.large_string())
-
-    merged = [np.empty(0, np.int32)]
-    for start in range(0, len(distinct), _WORDS_PER_CALL):
-        some = distinct[start : start + _WORDS_PER_CALL].to_pylist()
-        (encoding,) = tokenizer.encode_batch_fast(
-            [some], is_pretokenized=True, add_special_tokens=False
-        )
-        merged.append(np.array(encoding.ids, np.int32))
-    ids = np.concatenate(merged)
-
-    # Tokens spell their words exactly, so byte counts tell which tokens belong to which word.
-    first_token = np.searchsorted(bounds_of(widths[ids]), flattened(distinct)[1])
-    codes = words.indices.to_numpy()
-    counts = np.diff(first_token)[codes]
-    return ids[ranges(first_token[codes], counts)], bounds_of(counts)[np.searchsorted(cuts, bounds)]
-
-
 def _word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The ends of texts, and the places where a blank follows a character that is surely none."""
     blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2

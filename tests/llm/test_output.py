@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 import tiktoken
 
-from cartwheel.llm import byte_bpe
+from cartwheel.llm import batches, byte_bpe
 from cartwheel.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import (
     assert_passed_through,
@@ -35,7 +35,10 @@ def awkward_texts() -> list[tuple[int, str]]:
     return [(i, "".join(rng.choices(parts, k=rng.randrange(30)))) for i in range(1_500)]
 
 
-def test_ids_equal_those_of_an_independent_encoder_and_decode_again(spark, tokenizer):
+def test_ids_equal_those_of_an_independent_encoder_and_decode_again(spark, tokenizer, monkeypatch):
+    batches.limit_arrow_batches(spark)
+    monkeypatch.setattr(batches, "BATCH_BYTES", 2**11)
+    monkeypatch.setattr(byte_bpe, "_REMEMBERED_BYTES", 2**13)
     lines = (Path(os.environ["TOKENIZER_DIR"]) / byte_bpe.DEFAULT_RANKS).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     independent = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
