@@ -41,7 +41,7 @@ _ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 # A separator that no export holds, which makes Spark's CSV reader return whole lines.
 _NO_SEPARATOR = "\x1f\x01\x1e\x02\x1d\x03"
 # Up to this size, reading all of a file for its header costs less than a task of its own.
-_SMALL_FILE_BYTES = 2**20
+_SMALL_FILE_BYTES = 16 * 2**20
 _WHOLE_FILE = str(2**50)
 
 

@@ -276,7 +276,8 @@ def test_a_value_that_a_line_break_cuts_is_quarantined(spark, tmp_path):
     assert column(star.quarantine[REJECTED_ROWS].read(), "reason") == ["no_type", "open_quote"]
 
 
-def test_the_header_of_a_large_file_is_read_too(spark, tmp_path):
+def test_the_header_of_a_large_file_is_read_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cartwheel.sources.csv._SMALL_FILE_BYTES", 2**20)
     row = export_row(user_session="s" * 2_000)
     write_csv(tmp_path / "large.csv", [row] * 1_000, EVENT_FIELDS[::-1])
     write_csv(tmp_path / "small.csv", [row])
