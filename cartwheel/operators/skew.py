@@ -97,7 +97,17 @@ def _salted(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFr
 
     Identical rows stay together; callers aggregate such copies first or keep a unique id.
     """
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), _tasks(keys, hot)).cast("int"))
+    return rows.withColumn(_SALT, F.pmod(_content_hash(rows), _tasks(keys, hot)).cast("int"))
+
+
+def _content_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark refuses to hash maps and variants, so those count as text."""
+
+    def hashable(name: str, kind: str) -> Column:
+        value = F.col(f"`{name.replace('`', '``')}`")
+        return value.cast("string") if "map<" in kind or "variant" in kind else value
+
+    return F.xxhash64(*(hashable(name, kind) for name, kind in rows.dtypes))
 
 
 def _copied(table: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
@@ -124,7 +134,7 @@ def tiled_join(
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
             lookup(rows, large, keys)
-            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), sizes[own]))
+            .withColumn(own, F.pmod(_content_hash(rows), sizes[own]))
             .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), sizes[other] - 1)))
             .drop("_height", "_width")
             .repartition(shuffle_partitions(rows.sparkSession), *keys, *sizes)

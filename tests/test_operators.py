@@ -102,6 +102,15 @@ def test_a_lookup_spreads_its_hot_key(cluster_like, skewed):
     assert largest_task_share(lookup(rows, table, ["key"]), "key = 0") < 0.8
 
 
+def test_a_lookup_spreads_rows_with_maps_variants_and_dotted_names(cluster_like, skewed):
+    rows = frame(cluster_like, skewed, SCHEMA).selectExpr(
+        "key", "struct(map('id', id) AS tags) AS nested", "CAST(id AS variant) AS `a.b`"
+    )
+    found = lookup(rows, cluster_like.range(9).toDF("key"), ["key"])
+    assert found.columns == rows.columns and found.count() == len(skewed)
+    assert largest_task_share(found, "key = 0") < 0.8
+
+
 def test_a_tiled_join_forms_every_pair_once_in_many_tasks(cluster_like, skewed):
     rows = frame(cluster_like, skewed[:300], SCHEMA)
     left, right = (rows.select("key", F.col("id").alias(side)) for side in ("a", "b"))
