@@ -118,6 +118,14 @@ def test_urls_get_the_verdict_of_the_best_rule(cluster_like):
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in found} == URLS
 
 
+def test_pages_of_one_very_common_url_keep_their_headers(cluster_like):
+    rows = [(i, "https://example.net/en/home", {"etag": str(i)}) for i in range(300)]
+    pages = frame(cluster_like, rows, "page_id long, url string, headers map<string, string>")
+    found = url_filter.filter_urls(pages, url_rules(cluster_like)).orderBy("page_id").collect()
+    assert [row[:3] for row in found] == rows
+    assert {(row.rule, row.verdict) for row in found} == {("example.net/en/", url_filter.ALLOW)}
+
+
 def test_a_rule_is_filed_under_its_rarest_token(spark):
     probes = frame(spark, [("net",)] * 3 + [("en",), ("en",), ("example",)], "token string")
     filed = dict(url_filter.index_rules(url_rules(spark), probes).select("rule", "token").collect())
