@@ -4,6 +4,8 @@ Of every ``min_lines`` consecutive line hashes the smallest is a fingerprint, so
 that length are sure to share one (Schleimer, Wilkerson and Aiken, 2003). Positions that share a
 fingerprint are extended backwards and forwards to whole runs, and each run is joined to its first
 position. Overlapping matches add up to the longest repeats; no two later copies are ever paired.
+
+Shorter runs can slip through that window, so the lines are also winnowed with a window of one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +17,13 @@ from cartwheel.operators.skew import lookup
 _DOCUMENT = ["id", "text_hash"]
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete each line in a run of ``min_lines`` or more lines that also starts earlier.
+def remove_repeated_lines(
+    documents: DataFrame, min_lines: int = 3, min_words: int = 5, min_copies: int = 10
+) -> DataFrame:
+    """Delete each line in a run of lines that also starts earlier, unless that may be chance.
+
+    A run is no chance if it has ``min_lines`` lines or ``min_words`` words, if it is a line that
+    occurs ``min_copies`` times in all, or if it is all the lines of both texts.
 
     Earlier means in a document with a smaller id, or higher up in the same text; runs are judged on
     the input. Lines end at ``\\n`` and compare by a 64-bit hash, without the white space around
@@ -27,18 +34,25 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame
     A null text stays null. Rows that repeat both id and text are one document, and each of them
     gets its result.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be at least 1")
+    if min(min_lines, min_words, min_copies) < 1:
+        raise ValueError("min_lines, min_words and min_copies must be at least 1")
     text = F.col("source.text")
     keyed = wrapped(documents).withColumns(
         {"id": ordering_id(F.col("source.doc_id")), "text_hash": F.xxhash64(text)}
     )
-    fingerprints = let(_lines(text), lambda lines: _winnow(lines, min_lines))
-    positions = stored(keyed.select(*_DOCUMENT, F.inline(fingerprints)))
-
-    shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    matches = lookup(positions, stored(shared), ["fingerprint"], "inner")
-    runs = stored(matches.select(*_DOCUMENT, F.inline(_extensions(min_lines))))
+    hashed = stored(keyed.select(*_DOCUMENT, _lines(text).alias("lines")).distinct())
+
+    def shared_runs(window: int, extensions: Column) -> DataFrame:
+        fingerprints = _winnow(F.col("lines"), window, min_lines - 1)
+        positions = hashed.select(*_DOCUMENT, F.inline(fingerprints))
+        shared = positions.groupBy("fingerprint").agg(F.count("*").alias("copies"))
+        matches = lookup(positions, stored(shared.where("copies > 1")), ["fingerprint"], "inner")
+        return matches.select(*_DOCUMENT, F.inline(extensions))
+
+    runs = shared_runs(min_lines, _extensions(min_lines))
+    if min_lines > 1:
+        runs = runs.union(shared_runs(1, _short_extensions(min_lines, min_words, min_copies)))
+    runs = stored(runs)
     removed = _later_runs(runs).select(*_DOCUMENT, F.explode("numbers").alias("number"))
     in_order = F.sort_array(F.collect_set("number"))
     removed = removed.groupBy(*_DOCUMENT).agg(in_order.alias("numbers"))
@@ -61,17 +75,19 @@ def _has_word(line: Column) -> Column:
 
 
 def _lines(text: Column) -> Column:
-    """The ``hash`` and ``number`` of each line that is not blank."""
+    """The ``hash``, ``number`` and count of ``words`` of each line that is not blank."""
 
     def described(line: Column, number: Column) -> Column:
-        return F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), number.alias("number")))
+        words = F.regexp_count(line, F.lit(WORD)).alias("words")
+        fields = F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), words)
+        return F.when(line != "", fields)
 
     trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))
     return F.filter(F.transform(trimmed, described), lambda line: line.isNotNull())
 
 
-def _winnow(lines: Column, width: int) -> Column:
-    """Each window's minimum as a ``fingerprint``, with the ``width - 1`` lines on either side."""
+def _winnow(lines: Column, width: int, reach: int) -> Column:
+    """Each window's minimum as a ``fingerprint``, with the ``reach`` lines on either side."""
 
     def lowest(start: Column) -> Column:
         window = [
@@ -81,7 +97,7 @@ def _winnow(lines: Column, width: int) -> Column:
         return F.array_min(F.array(*window))["at"]
 
     def described(at: Column) -> Column:
-        around = F.array(*(F.get(lines, at + i) for i in range(1 - width, width)))
+        around = F.array(*(F.get(lines, at + i) for i in range(-reach, reach + 1)))
         return F.struct(lines[at]["hash"].alias("fingerprint"), around.alias("around"))
 
     chosen = F.array_distinct(F.transform(indexes(F.size(lines) - (width - 1)), lowest))
@@ -91,11 +107,31 @@ def _winnow(lines: Column, width: int) -> Column:
 def _extensions(width: int) -> Column:
     """The runs that a fingerprint extends to, from all lines before it to all lines after it."""
     runs = F.array(*(F.slice("around", back + 1, width) for back in range(width)))
-    whole = F.filter(runs, lambda run: F.forall(run, lambda line: line.isNotNull()))
-    return F.transform(
-        whole,
-        lambda run: F.struct(F.xxhash64(run["hash"]).alias("run"), run["number"].alias("numbers")),
-    )
+    return F.transform(F.filter(runs, _is_complete), lambda run: _identified(run))
+
+
+def _short_extensions(width: int, min_words: int, min_copies: int) -> Column:
+    """The runs of fewer than ``width`` lines that start at a fingerprint and are no chance."""
+    around = F.col("around")
+
+    def telling(size: int) -> Column:
+        run = F.slice(around, width, size)
+        words = sum(run[i]["words"] for i in range(size))
+        is_frequent = F.lit(size == 1) & (F.col("copies") >= min_copies)
+        return F.when(_is_complete(run) & ((words >= min_words) | is_frequent), _identified(run))
+
+    # A whole text hashes apart from the same lines inside a longer one.
+    is_whole_text = around[width - 2].isNull() & around[2 * width - 2].isNull()
+    whole_text = F.when(is_whole_text, _identified(F.array_compact(around), F.lit("whole")))
+    return F.array_compact(F.array(*map(telling, range(1, width)), whole_text))
+
+
+def _is_complete(run: Column) -> Column:
+    return F.forall(run, lambda line: line.isNotNull())
+
+
+def _identified(run: Column, *marks: Column) -> Column:
+    return F.struct(F.xxhash64(run["hash"], *marks).alias("run"), run["number"].alias("numbers"))
 
 
 def _later_runs(runs: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the runs of three lines that came before."""
+    """What is left of each document without the lines that came before, bar chance repeats."""
     return line_dedup.remove_repeated_lines(_documents(spark, data_dir)).select(
         "doc_id", "n_lines", "n_removed", "removed_lines", "text"
     )

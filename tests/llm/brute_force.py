@@ -98,10 +98,24 @@ def without_byte_strings(rows: list, length: int = 400) -> list[tuple]:
     return result
 
 
-def without_line_runs(rows: list, length: int = 3) -> list[tuple]:
+def without_line_runs(
+    rows: list, length: int = 3, min_words: int = 5, min_copies: int = 10
+) -> list[tuple]:
+    def lines(text: str | None) -> list[tuple]:
+        found = [(line.strip(" \t\v\f\r"), i) for i, line in enumerate((text or "").split("\n"))]
+        return [line for line in found if line[0]]
+
+    copies = Counter((line,) for _, text in set(rows) for line, _ in lines(text))
+
+    def is_telling(run: tuple) -> bool:
+        is_long = len(run) == length or len(words(" ".join(run))) >= min_words
+        return is_long or copies[run] >= min_copies
+
     def runs(text: str | None) -> list[tuple]:
-        lines = [(line.strip(" \t\v\f\r"), i) for i, line in enumerate((text or "").split("\n"))]
-        return [tuple(zip(*run)) for run in windows([line for line in lines if line[0]], length)]
+        own = lines(text)
+        found = [tuple(zip(*run)) for size in range(length) for run in windows(own, size + 1)]
+        whole = (None, *(line for line, _ in own)), [number for _, number in own]
+        return [*(run for run in found if is_telling(run[0])), whole]
 
     first: dict[tuple, float] = {}
     for doc_id, text in rows:

@@ -19,6 +19,7 @@ from tests.llm.corpora import (
     frame,
     in_any_order,
     odd_corpus,
+    prose,
     with_clashing_columns,
 )
 
@@ -154,12 +155,41 @@ def test_repeated_windows_in_blocks_of_any_width(length):
 
 
 @pytest.mark.parametrize(
-    "rows, length", [(ROWS, 3), (few_letters(4, "\n\n\n "), 5)], ids=["odd", "dense"]
+    "rows, limits",
+    [
+        (ROWS, (3,)),
+        (few_letters(4, "\n\n\n "), (5, 10**6, 10**6)),
+        (few_letters(4, "\n\n  ") * 2, (4, 6, 40)),
+    ],
+    ids=["odd", "dense", "dense_short_runs"],
 )
-def test_later_runs_of_lines_go(cluster_like, rows, length):
-    found = remove_repeated_lines(with_clashing_columns(cluster_like, rows), length).collect()
+def test_later_runs_of_lines_go(cluster_like, rows, limits):
+    found = remove_repeated_lines(with_clashing_columns(cluster_like, rows), *limits).collect()
     assert_passed_through(found)
     assert in_any_order(
         (row.doc_id, row.text, row.removed_lines) for row in found
-    ) == in_any_order(brute_force.without_line_runs(rows, length))
+    ) == in_any_order(brute_force.without_line_runs(rows, *limits))
     assert all(row.n_removed == len(row.removed_lines) <= row.n_lines for row in found)
+
+
+def test_repeats_of_one_or_two_lines_go_unless_they_may_be_chance(spark):
+    rng = random.Random(6)
+    passage, one_line = prose(rng, 60, line_words=60), prose(rng, 400, line_words=400)
+
+    def between(lines: str) -> str:
+        return f"{prose(rng, 10)}\n{lines}\n{prose(rng, 10)}"
+
+    # The texts are made up. Each comes with the numbers of the lines that it should lose.
+    cases = [
+        *[(between(passage), []), (between(passage), [1])],
+        *[(one_line, []), (one_line, [0])],
+        *[(between("read this now\n\nor never"), lost) for lost in ([], [1, 3])],
+        *[(between("All rights reserved."), lost) for lost in [[]] + [[1]] * 9],
+        *[(between("Thank you."), []) for _ in range(2)],
+        *[("Thank you.", []), ("Thank you.", [0])],
+        (between("say it all once more\nno\nsay it all once more"), [3]),
+    ]
+    documents = frame(spark, [(i, text) for i, (text, _) in enumerate(cases)])
+    found = sorted(remove_repeated_lines(documents).collect())
+    assert [row.removed_lines for row in found] == [lost for _, lost in cases]
+    assert passage not in found[1].text and found[3].text == ""

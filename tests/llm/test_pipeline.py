@@ -60,6 +60,7 @@ def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path):
         *[(50, clean[0]), (51, f"{clean[1]}\n{prose(rng, 100)}")],
         *[(60, one_line), (60, one_line), (61, edited(rng, one_line, 2)), (None, one_line)],
         (70, f"{prose(rng, 100)} {item}"),
+        (None, edited(rng, one_line, 2)),
     ]
     folder = write_tables(tmp_path, benchmark=[(0, item)])
     docs, dropped = with_clashing_columns(spark, rows), []
@@ -69,7 +70,7 @@ def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path):
         assert docs.dtypes == before.dtypes
         gone = before.select("doc_id").exceptAll(docs.select("doc_id"))
         dropped.append({row.doc_id for row in gone.collect()})
-    assert dropped == [{40, 41, 42}, {50}, {60, 61, None}, {70}]
+    assert dropped == [{40, 41, 42}, {50, None}, {60, 61, None}, {70}]
 
     kept = docs.collect()
     assert_passed_through(kept)
