@@ -44,16 +44,18 @@ _ASCII_CLASSES = bytes(
 )
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
-# The channel, in nats: a swapped letter, a dropped repeat or spacer, and a sign meant as itself.
+# The channel, in nats: a swapped letter, a dropped repeat or gap, and a sign meant as itself.
 _SWAP_COST, _REPEAT_COST, _SPACER_COST, _SIGN_COST = 2.0, 1.0, 0.5, 6.0
+# Honest words double letters too, so dropping one of just two takes more evidence.
+_DOUBLE_COST = 8.0
 
 _SIGNS = re.escape("".join(LEET).replace("!", ""))
 _SPACERS = " .-_*"
 _SUSPECT = re.compile(
     rf"""(?<![\w@$!])(?:
-        (?P<spaced> (?:[a-z{_SIGNS}!][{re.escape(_SPACERS)}]){{2,}}[a-z{_SIGNS}](?![\w@$]) )
+        (?P<spaced> (?:[a-z{_SIGNS}!][{re.escape(_SPACERS)}]+){{2,}}[a-z{_SIGNS}](?![\w@$]) )
         | [\w@$!]*?
-          (?: [a-z](?:[{_SIGNS}]|![a-z]) | [{_SIGNS}][a-z] | (?P<letter>[a-z])(?P=letter){{2}} )
+          (?: [a-z][{_SIGNS}] | [{_SIGNS}!][a-z] | (?P<letter>[a-z])(?P=letter) )
           (?:!?[\w@$])*
     )""",
     re.IGNORECASE | re.VERBOSE,
@@ -148,12 +150,17 @@ class Restorer:
 def _lattice(span: str, spaced: bool) -> Iterator[list[tuple[str, float]]]:
     """For each character, what may be written for it and at what cost."""
     repeats = {i for run in _REPEATS.finditer(span) for i in range(run.start() + 1, run.end())}
+    previous, in_gap = "", False
     for place, character in enumerate(span):
+        is_spacer = spaced and character in _SPACERS
         is_sign = character in LEET and not character.isdigit()
         choices = [(character, _SIGN_COST if is_sign and place not in repeats else 0.0)]
         choices += [(letter, _SWAP_COST) for letter in LEET.get(character, "")]
         if place in repeats:
             choices.append(("", _REPEAT_COST))
-        if spaced and character in _SPACERS:
-            choices.append(("", _SPACER_COST))
+        elif character.lower() == previous:
+            choices.append(("", _DOUBLE_COST))
+        if is_spacer:
+            choices.append(("", 0.0 if in_gap else _SPACER_COST))
+        previous, in_gap = previous if is_spacer else character.lower(), is_spacer
         yield choices

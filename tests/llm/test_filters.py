@@ -160,6 +160,22 @@ def test_disguised_words_are_restored(spark, labelled):
     assert restorer.restore(plain) == plain
 
 
+def test_the_model_judges_doubles_wide_gaps_and_a_leading_sign(spark, labelled):
+    # The texts and their disguises are made up for the test.
+    plain = "good, a stupid idiot will pass"
+    texts = [*(row[:2] for row in labelled), *[(None, plain)] * 50]
+    restorer = Restorer(fit_language_model(frame(spark, texts)))
+    disguises = {
+        "stuupid": "stupid",
+        "i. d. i. o. t": "idiot",
+        "s - t - u - u - p - i - d": "stupid",
+        "you !diot!": "you idiot!",
+        "pa$$": "pass",
+        plain: plain,
+    }
+    assert {text: restorer.restore(text) for text in disguises} == disguises
+
+
 def test_toxicity_is_learned_and_survives_disguise(spark, labelled):
     odd_labels = [(None, 1), (1, None), (0, 0), (9_999, 1)]
     known = [(i, toxic) for i, _, toxic in labelled[:300]]
