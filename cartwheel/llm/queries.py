@@ -6,7 +6,8 @@ Where a result is a whole text or a list of tokens, these report its SHA-256 ins
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import byte_bpe, line_dedup, quality_rules, sharding, url_filter
+from cartwheel.llm import byte_bpe, line_dedup, quality_rules, secret_scan, sharding, url_filter
+from cartwheel.llm.collocations import collocations, frequent_phrases, strongest
 from cartwheel.llm.corpus import read_table, words_of
 from cartwheel.llm.decontamination import PhraseIndex
 from cartwheel.llm.jaccard_join import JaccardJoin
@@ -16,6 +17,7 @@ from cartwheel.llm.toxicity import fit_toxicity
 
 SHARDS = 16
 FOLDS = 5
+PHRASES_PER_LANGUAGE = 2_000
 
 # Host, path and verdict of the sites whose pages are always kept or dropped.
 SITES = (
@@ -127,3 +129,29 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = url_filter.site_rules(sites).union(url_filter.blocked_host_words(spark))
     pages = read_table(spark, data_dir, "pages", "page_id", "url")
     return url_filter.filter_urls(pages, rules).drop("url")
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets, with the counts and a digest of the three generic kinds."""
+    kinds = [rule.kind for rule in secret_scan.GENERIC_RULES]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*wanted))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spans, ",")
+
+    return secret_scan.find_secrets(_documents(spark, data_dir), keep_text=False).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        _sha256(listed(of_kind(*kinds))).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 best collocations of two to four words that occur 30 times or more."""
+    phrases = frequent_phrases(read_table(spark, data_dir, "documents", "lang", "text"))
+    best = strongest(collocations(phrases), PHRASES_PER_LANGUAGE)
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
