@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm import arrays
-from cartwheel.llm.batches import BATCH_BYTES, Columns
+from cartwheel.llm.batches import Columns
 from cartwheel.llm.corpus import stored
 from cartwheel.llm.misra_gries import Summary
 from cartwheel.llm.relay import FAN_OUT, Route
@@ -59,14 +59,14 @@ def frequent_phrases(
         raise ValueError("min_count and longest must be at least 1")
     language = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
     segments = Segments(documents.select(language.alias("lang"), "text"))
-    grams, senders = longest * segments.n_bytes // _WORD_BYTES, segments.n_bytes // BATCH_BYTES + 1
+    grams = longest * segments.n_bytes // _WORD_BYTES
     partitions = segments.buckets(grams / _PARTITION_BUCKETS)
     passes = _Passes(
         min_count,
         longest,
         bits=grams.bit_length() + _SPARE_BITS,
-        outward=Route(senders, partitions, 2, fan_out),
-        back=Route(partitions, senders, 1, fan_out),
+        outward=Route(segments.count, partitions, 2, fan_out),
+        back=Route(partitions, segments.count, 1, fan_out),
     )
     posted = passes.outward.carry(segments.map(passes.post, PARCEL))
     survivors = passes.back.carry(in_buckets(posted, passes.summarize, PARCEL))

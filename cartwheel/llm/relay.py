@@ -74,7 +74,7 @@ class Route:
             onward = parcels(labelled, self._stops(labelled[-2], hop + 1), received["lane"][0].as_py())
             return pa.Table.from_batches([record_batch(onward, schema)])
 
-        lanes = -(-self.senders // self.fan_out**hop)
+        lanes = self.senders // self.fan_out**hop + 1
         sender = F.xxhash64("sender") if hop == 1 else F.col("sender")
         gathered = mail.withColumn("lane", F.pmod(sender, F.lit(lanes))).groupBy("target", "lane")
         return gathered.applyInArrow(forward, struct_of(PARCEL))

@@ -41,7 +41,8 @@ class Segments:
         self.schema = documents.schema
         packed = map_batches(documents, "text", _pack, "segment long, n_bytes long, batch binary")
         self._rows = stored(packed, _BLOBS)
-        self.n_bytes = self._rows.agg(F.sum("n_bytes")).first()[0] or 0
+        self.count, n_bytes = self._rows.agg(F.count("*"), F.sum("n_bytes")).first()
+        self.n_bytes = n_bytes or 0
 
     def buckets(self, records: float) -> int:
         """How many buckets keep about so many records within a task's memory."""

@@ -27,7 +27,12 @@ QUERIES = [
     if function.__module__ == queries.__name__ and not name.startswith("_")
 ]
 SCHEMAS = {
-    "documents": {"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64()},
+    "documents": {
+        "doc_id": pa.int64(),
+        "text": pa.string(),
+        "n_chars": pa.int64(),
+        "lang": pa.string(),
+    },
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
     "labels": {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()},
     "pages": {"page_id": pa.int64(), "url": pa.string()},
@@ -97,7 +102,7 @@ def test_texts_without_words_need_no_labels_or_benchmark(spark, tmp_path):
     }
 
 
-@pytest.mark.parametrize("name", ["near_duplicates", "repeated_passages"])
+@pytest.mark.parametrize("name", ["near_duplicates", "repeated_passages", "strongest_phrases"])
 def test_matches_sql_on_the_sample_corpus(spark, shop, name):
     expected = duck(shop).sql(statement(f"llm/{name}")).to_arrow_table()
     assert_same_rows(getattr(queries, name)(spark, shop), expected)
