@@ -170,10 +170,13 @@ def true_runs(mask: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return cuts[:-1][inside], cuts[1:][inside]
 
 
-def spans_by_text(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def spans_by_text(
+    starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray, **details: np.ndarray
+) -> pa.Array:
     """For each text the list of its sorted intervals, counted from its own start."""
     origins = bounds[owners(bounds, starts)]
-    spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
+    fields = {"start": starts - origins, "end": ends - origins, **details}
+    spans = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return list_array(spans, np.searchsorted(starts, bounds))
 
 

@@ -10,10 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cartwheel.llm.arrays import batches_of, ranges
+from cartwheel.llm.arrays import batches_of, ranges, run_bounds
 
 _NONE = -1
 _WIDEST_BLOCK = 50
+_FIRST_BYTES = 5
 
 
 class Transform(NamedTuple):
@@ -26,10 +27,13 @@ class Transform(NamedTuple):
     strings: int
 
 
-def repeated_windows(
+def equal_windows(
     data: np.ndarray, bounds: np.ndarray, length: int, shard_bytes: int = 2**15
-) -> np.ndarray:
-    """The sorted starts of the windows that occur twice in pieces of ``length`` bytes or more."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of all windows in suffix order, and the bounds between unequal ones.
+
+    Each piece has ``length`` bytes or more.
+    """
     block = max(width for width in range(1, _WIDEST_BLOCK + 1) if length % width == 0)
     symbols = block_ranks(data, block)
     shards = [
@@ -38,16 +42,19 @@ def repeated_windows(
     ]
     depth = length // block
     positions, common = merge(shards, depth)
-    like_previous = common >= depth
-    return np.sort(positions[like_previous | np.append(like_previous[1:], False)])
+    is_window = np.zeros(len(data) + 1, bool)
+    is_window[ranges(bounds[:-1], np.diff(bounds) - length + 1)] = True
+    # The empty suffix at the end of one piece has the position at which the next one starts.
+    whole = is_window[positions] & (np.arange(len(positions)) >= sum(s.strings for s in shards))
+    return positions[whole], run_bounds(np.cumsum(common < depth)[whole])
 
 
 def block_ranks(data: np.ndarray, width: int) -> np.ndarray:
     """The alphabetical rank of the ``width`` bytes at each position and at the end of the data."""
     padded = np.concatenate([data, np.zeros(width + 8, np.uint8)])
-    covered = min(width, 8)
+    covered = min(width, _FIRST_BYTES)
     octets = np.ndarray(len(data) + width + 1, ">u8", padded, strides=1).astype(np.uint64)
-    ranks = _dense_ranks(octets >> np.uint64(64 - 8 * covered))
+    ranks = _dense_ranks((octets >> np.uint64(64 - 8 * covered)).view(np.int64))
     while covered < width:
         step = min(covered, width - covered)
         ranks = _dense_ranks(ranks[:-step] * len(padded) + ranks[step:])
@@ -114,4 +121,11 @@ def _interleaved(values: np.ndarray, interleave: np.ndarray) -> np.ndarray:
 
 
 def _dense_ranks(keys: np.ndarray) -> np.ndarray:
-    return np.unique(keys, return_inverse=True)[1]
+    """Keys that leave room for their index carry it through a plain sort, which is much faster."""
+    index_bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + index_bits > 63:
+        return np.unique(keys, return_inverse=True)[1]
+    packed = np.sort(keys << index_bits | np.arange(len(keys)))
+    ordered, ranks = packed >> index_bits, np.zeros_like(keys)
+    ranks[packed[1:] & (2**index_bits - 1)] = np.cumsum(ordered[1:] != ordered[:-1])
+    return ranks

@@ -22,8 +22,8 @@ from cartwheel.llm import arrays
 from cartwheel.llm.batches import Columns
 from cartwheel.llm.corpus import stored
 from cartwheel.llm.misra_gries import Summary
-from cartwheel.llm.relay import FAN_OUT, Route
-from cartwheel.llm.segments import PARCEL, Segments, bucket_of, in_buckets, shortened
+from cartwheel.llm.relay import PARCEL, Route
+from cartwheel.llm.segments import Segments, bucket_of, in_buckets, shortened
 from cartwheel.operators.keys import first_per_key, top_per_key
 from cartwheel.operators.shaping import shuffle_partitions
 from cartwheel.operators.skew import lookup
@@ -44,16 +44,14 @@ _MASS = -1
 _RANKING_FAN_IN = 16
 
 
-def frequent_phrases(
-    documents: DataFrame, min_count: int = 30, longest: int = 4, fan_out: int = FAN_OUT
-) -> DataFrame:
-    """Each ``lang`` and ``phrase`` of up to ``longest`` words whose ``count`` is ``min_count`` or more.
+def frequent_phrases(documents: DataFrame, min_count: int = 30, longest: int = 4) -> DataFrame:
+    """Each ``lang`` and ``phrase`` of up to ``longest`` words with a ``count`` of ``min_count`` up.
 
     A to Z are lower-cased, and a phrase is words that follow each other without punctuation or a
     line break. Every occurrence in every whole text counts, overlapping ones and those of repeated
     rows too. ``n_words`` is the phrase's length; the phrase of no words is always there for a
     language that has any, and counts them all. A null language is ``und``, a null text is empty,
-    other columns play no part, and an empty table gives no rows. ``fan_out`` changes only the plan.
+    other columns play no part, and an empty table gives no rows.
     """
     if min_count < 1 or longest < 1:
         raise ValueError("min_count and longest must be at least 1")
@@ -65,8 +63,8 @@ def frequent_phrases(
         min_count,
         longest,
         bits=grams.bit_length() + _SPARE_BITS,
-        outward=Route(segments.count, partitions, 2, fan_out),
-        back=Route(partitions, segments.count, 1, fan_out),
+        outward=Route(segments.count, partitions, 2),
+        back=Route(partitions, segments.count, 1),
     )
     posted = passes.outward.carry(segments.map(passes.post, PARCEL))
     survivors = passes.back.carry(in_buckets(posted, passes.summarize, PARCEL))

@@ -25,18 +25,14 @@ from cartwheel.llm import arrays
 from cartwheel.llm.batches import ORDINAL_BITS, Columns, columns_of
 from cartwheel.llm.corpus import ordering_id, stored
 from cartwheel.llm.divide_skip import InvertedLists
+from cartwheel.llm.relay import PARCEL
 from cartwheel.llm.segments import (
-    PARCEL,
+    Census,
     Segments,
-    bucket_of,
-    fingerprint_bits,
     in_buckets,
-    opened_in_order,
     ordinals_of,
-    parcels,
     row_numbers,
     segment_of,
-    shared_fingerprints,
     shortened,
 )
 from cartwheel.operators.skew import lookup
@@ -119,8 +115,8 @@ class JaccardJoin:
 
     def _profiles(self, segments: Segments) -> DataFrame:
         """Each document's set size and, if it may link, its leaders and shared shingles."""
-        shingles = segments.n_bytes / _WORD_BYTES
-        bits, buckets = fingerprint_bits(shingles, 63 - ORDINAL_BITS), segments.buckets(shingles)
+        census = Census.sized(segments, segments.n_bytes / _WORD_BYTES, True, 63 - ORDINAL_BITS)
+        bits = census.bits
 
         # Shortened hashes can make a list look longer than it is, which only costs a wasted search.
         def post(segment: int, batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -130,12 +126,11 @@ class JaccardJoin:
             lists = arrays.run_bounds(entries >> ORDINAL_BITS)
             heads = entries[lists[:-1]]
             leaders = row_numbers(segment, batch)[ordinals_of(heads)]
-            records = np.stack([heads >> ORDINAL_BITS, np.diff(lists), leaders])
-            yield parcels(records, bucket_of(records[0], bits, buckets), segment)
+            yield census.post(np.stack([heads >> ORDINAL_BITS, np.diff(lists), leaders]), segment)
 
         def describe(segment: int, batch: pa.RecordBatch, mail: pa.Table) -> Iterator[Columns]:
             hashes, bounds = self._shingles(batch["text"])
-            lists = opened_in_order(mail, fields=3)
+            lists = census.answers(mail)
             sets = [_distinct(hashes[start:end]) for start, end in zip(bounds[:-1], bounds[1:])]
             signatures, leaders, shared = zip(*(self._profile(own, lists, bits) for own in sets))
             yield {
@@ -147,7 +142,7 @@ class JaccardJoin:
                 "shingles": pa.array(shared, pa.binary()),
             }
 
-        lists = shared_fingerprints(segments.map(post, PARCEL), fields=3, owned=True)
+        lists = census.shared(segments.map(post, PARCEL))
         return stored(segments.deliver(lists, describe, _PROFILE))
 
     def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -82,10 +82,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bytes each document loses to strings of 400 that occur more than once."""
-    digest = _sha256(F.col("kept_bytes")).alias("kept_sha256")
-    cut = remove_repeated_bytes(_documents(spark, data_dir))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
+    """How many bytes each document loses to strings of 400 that occur more than once.
+
+    A passage of over 50 words may be shorter than that and stay. So ``n_copied_words`` also counts
+    the words in such passages that an earlier document has, as far as strings of 200 bytes show.
+    """
+    passages = F.filter(F.col("copied_spans.words"), lambda words: words > 50)
+    return remove_repeated_bytes(_documents(spark, data_dir), report_length=200).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "n_spans",
+        _sha256(F.col("kept_bytes")).alias("kept_sha256"),
+        F.aggregate(passages, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_copied_words"),
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ that many targets, relays each gather the parcels of ``fan_out`` senders and spl
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartwheel.llm import arrays
 from cartwheel.llm.batches import Columns, record_batch, struct_of
-from cartwheel.llm.segments import PARCEL, opened, parcels
 
+PARCEL = "target long, sender long, records long, payload binary"
 FAN_OUT = 2**10
 
 
@@ -28,7 +28,7 @@ class Route:
     senders: int
     targets: int
     fields: int
-    fan_out: int = FAN_OUT
+    fan_out: int = field(default_factory=lambda: FAN_OUT)
 
     @property
     def relays(self) -> int:
@@ -38,9 +38,9 @@ class Route:
     def post(self, records: np.ndarray, targets: np.ndarray, sender: int) -> Columns:
         """One sender's parcels. Relayed records carry their target and sender with them."""
         if not self.relays:
-            return parcels(records, targets, sender)
+            return _parcels(records, targets, sender)
         labelled = np.vstack([records, targets, np.full(len(targets), sender)])
-        return parcels(labelled, self._stops(targets, 1), sender)
+        return _parcels(labelled, self._stops(targets, 1), sender)
 
     def carry(self, mail: DataFrame) -> DataFrame:
         """Take posted parcels through the relays, after which each names its final ``target``."""
@@ -51,8 +51,8 @@ class Route:
     def opened(self, mail: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The records of some delivered parcels, and the sender of each."""
         if not self.relays:
-            return opened(mail, self.fields)
-        labelled, _ = opened(mail, self.fields + 2)
+            return _opened(mail, self.fields)
+        labelled, _ = _opened(mail, self.fields + 2)
         return labelled[:-2], labelled[-1]
 
     def in_portions(self, mail: pa.Table, records: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -70,11 +70,47 @@ class Route:
         schema = to_arrow_schema(struct_of(PARCEL))
 
         def forward(received: pa.Table) -> pa.Table:
-            labelled, _ = opened(received, self.fields + 2)
-            onward = parcels(labelled, self._stops(labelled[-2], hop + 1), received["lane"][0].as_py())
+            labelled, _ = _opened(received.sort_by("sender"), self.fields + 2)
+            stops = self._stops(labelled[-2], hop + 1)
+            onward = _parcels(labelled, stops, received["lane"][0].as_py())
             return pa.Table.from_batches([record_batch(onward, schema)])
 
         lanes = self.senders // self.fan_out**hop + 1
         sender = F.xxhash64("sender") if hop == 1 else F.col("sender")
         gathered = mail.withColumn("lane", F.pmod(sender, F.lit(lanes))).groupBy("target", "lane")
         return gathered.applyInArrow(forward, struct_of(PARCEL))
+
+
+def _parcels(records: np.ndarray, targets: np.ndarray, sender: int = 0) -> Columns:
+    """One row for each target with its records, a matrix of integers with a row for each field.
+
+    The first field is stored as differences and all are split into byte planes, which compress to
+    little more than the bits that vary.
+    """
+    order = np.argsort(targets, kind="stable")
+    records, targets = records.astype(np.int64, copy=False)[:, order], targets[order]
+    bounds, codec, payloads = arrays.run_bounds(targets), pa.Codec("zstd", 1), []
+    for start, end in zip(bounds[:-1], bounds[1:]):
+        part = records[:, start:end].copy(order="C")
+        part[0, 1:] = np.diff(part[0])
+        planes = part.view(np.uint8).reshape(len(part), -1, 8).transpose(0, 2, 1)
+        payloads.append(codec.compress(planes.tobytes(), asbytes=True))
+    return {
+        "target": targets[bounds[:-1]],
+        "sender": np.full(len(payloads), sender),
+        "records": np.diff(bounds),
+        "payload": pa.array(payloads, pa.binary()),
+    }
+
+
+def _opened(mail: pa.Table, fields: int) -> tuple[np.ndarray, np.ndarray]:
+    """The records of some parcels, and the sender of each."""
+    counts, codec = mail["records"].to_numpy(), pa.Codec("zstd")
+    records, start = np.empty((fields, counts.sum()), np.int64), 0
+    octets = records.view(np.uint8).reshape(fields, counts.sum(), 8)
+    for count, payload in zip(counts.tolist(), mail["payload"]):
+        planes = np.frombuffer(codec.decompress(payload.as_buffer(), fields * count * 8), np.uint8)
+        octets[:, start : start + count] = planes.reshape(fields, 8, count).transpose(0, 2, 1)
+        np.cumsum(records[0, start : start + count], out=records[0, start : start + count])
+        start += count
+    return records, np.repeat(mail["sender"].to_numpy(), counts)

@@ -14,16 +14,8 @@ from pyspark.sql import DataFrame
 
 from cartwheel.llm import arrays
 from cartwheel.llm.batches import Columns
-from cartwheel.llm.segments import (
-    PARCEL,
-    Segments,
-    bucket_of,
-    fingerprint_bits,
-    opened_in_order,
-    parcels,
-    shared_fingerprints,
-    shortened,
-)
+from cartwheel.llm.relay import PARCEL
+from cartwheel.llm.segments import Census, Segments, shortened
 
 
 @dataclass(frozen=True)
@@ -44,13 +36,12 @@ class Screen:
 
     length: int
     gram: int
-    bits: int
-    buckets: int
+    census: Census
 
     @classmethod
     def sized(cls, segments: Segments, length: int, gram: int, symbol_bytes: int) -> "Screen":
         anchors = 2 * segments.n_bytes / symbol_bytes / (gram + 1)
-        return cls(length, gram, fingerprint_bits(anchors), segments.buckets(anchors))
+        return cls(length, gram, Census.sized(segments, anchors))
 
     def shared_anchors(
         self, segments: Segments, symbols_of: Callable[[pa.RecordBatch], np.ndarray]
@@ -62,15 +53,14 @@ class Screen:
             distinct, which = np.unique(anchors, return_inverse=True)
             # One gram is the anchor of at most ``gram`` stretches; a longer run is a repetition.
             counts = np.bincount(which, -(-np.diff(runs) // self.gram), len(distinct))
-            records = np.stack([distinct, counts.astype(np.int64)])
-            yield parcels(records, bucket_of(distinct, self.bits, self.buckets), segment)
+            yield self.census.post(np.stack([distinct, counts.astype(np.int64)]), segment)
 
-        return shared_fingerprints(segments.map(post, PARCEL), fields=2)
+        return self.census.shared(segments.map(post, PARCEL))
 
     def candidates(self, symbols: np.ndarray, bounds: np.ndarray, mail: pa.Table) -> Candidates:
         """The windows that lie within one text and have only shared anchors."""
         grams, minima, runs, anchors = self._anchors(symbols)
-        shared, totals = opened_in_order(mail, fields=2)
+        shared, totals = self.census.answers(mail)
         is_shared = arrays.find(shared, anchors)[1]
         first, last = (runs[edge] for edge in arrays.true_runs(is_shared, np.zeros(1, np.int64)))
 
@@ -78,7 +68,7 @@ class Screen:
         starts = arrays.ranges(first, np.maximum(last - first - stretches + 1, 0))
         starts = starts[starts + self.length <= bounds[arrays.owners(bounds, starts) + 1]]
         smallest = arrays.sliding(minima, stretches, np.minimum)[starts]
-        minimizers = shortened(arrays.mixed(smallest), self.bits)
+        minimizers = self.census.fingerprints(smallest)
         return Candidates(starts, minimizers, totals[np.searchsorted(shared, minimizers)], grams)
 
     def hashes(self, grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -92,4 +82,4 @@ class Screen:
         grams = arrays.sliding(symbols, self.gram, arrays.chained)
         minima = arrays.sliding(grams, self.gram, np.minimum)
         runs = arrays.run_bounds(minima)
-        return grams, minima, runs, shortened(arrays.mixed(minima[runs[:-1]]), self.bits)
+        return grams, minima, runs, self.census.fingerprints(minima[runs[:-1]])

@@ -7,6 +7,7 @@ of the corpus still reaches its bucket only once per segment.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cartwheel.llm.arrays import flattened, run_bounds
+from cartwheel.llm.arrays import flattened, mixed, run_bounds
 from cartwheel.llm.batches import ORDINAL_BITS, Columns, map_batches, record_batch, struct_of
 from cartwheel.llm.corpus import stored
+from cartwheel.llm.relay import PARCEL, Route
 from cartwheel.operators.shaping import shuffle_partitions
 
-PARCEL = "target long, sender long, records long, payload binary"
-
 # Parquet settings for rows that are large and already compressed.
 _BLOBS = {
     "compression": "none",
@@ -105,51 +105,6 @@ def in_buckets(
     return mail.groupBy("target").applyInArrow(run, struct_of(schema))
 
 
-def parcels(records: np.ndarray, targets: np.ndarray, sender: int = 0) -> Columns:
-    """One row for each target with its records, a matrix of integers with a row for each field.
-
-    The first field is stored as differences and all are split into byte planes, which compress to
-    little more than the bits that vary.
-    """
-    order = np.argsort(targets, kind="stable")
-    records, targets = records.astype(np.int64, copy=False)[:, order], targets[order]
-    bounds, codec, payloads = run_bounds(targets), pa.Codec("zstd", 1), []
-    for start, end in zip(bounds[:-1], bounds[1:]):
-        part = records[:, start:end].copy(order="C")
-        part[0, 1:] = np.diff(part[0])
-        planes = part.view(np.uint8).reshape(len(part), -1, 8).transpose(0, 2, 1)
-        payloads.append(codec.compress(planes.tobytes(), asbytes=True))
-    return {
-        "target": targets[bounds[:-1]],
-        "sender": np.full(len(payloads), sender),
-        "records": np.diff(bounds),
-        "payload": pa.array(payloads, pa.binary()),
-    }
-
-
-def opened(mail: pa.Table, fields: int) -> tuple[np.ndarray, np.ndarray]:
-    """The records of some parcels, and the sender of each."""
-    counts, codec = mail["records"].to_numpy(), pa.Codec("zstd")
-    records, start = np.empty((fields, counts.sum()), np.int64), 0
-    octets = records.view(np.uint8).reshape(fields, counts.sum(), 8)
-    for count, payload in zip(counts.tolist(), mail["payload"]):
-        planes = np.frombuffer(codec.decompress(payload.as_buffer(), fields * count * 8), np.uint8)
-        octets[:, start : start + count] = planes.reshape(fields, 8, count).transpose(0, 2, 1)
-        np.cumsum(records[0, start : start + count], out=records[0, start : start + count])
-        start += count
-    return records, np.repeat(mail["sender"].to_numpy(), counts)
-
-
-def opened_in_order(mail: pa.Table, fields: int) -> np.ndarray:
-    """The records of some parcels, sorted by their first field."""
-    records, _ = opened(mail, fields)
-    return records[:, np.argsort(records[0], kind="stable")]
-
-
-def fingerprint_bits(records: float, most: int = 63) -> int:
-    return min(int(records).bit_length() + _SPARE_BITS, most)
-
-
 def shortened(hashes: np.ndarray, bits: int) -> np.ndarray:
     """The leading bits of 64-bit hashes."""
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
@@ -159,24 +114,50 @@ def bucket_of(fingerprints: np.ndarray, bits: int, buckets: int) -> np.ndarray:
     return fingerprints // (2**bits // buckets + 1)
 
 
-def shared_fingerprints(mail: DataFrame, fields: int, owned: bool = False) -> DataFrame:
-    """Return to their senders the records whose fingerprint occurs more than once in all.
+@dataclass(frozen=True)
+class Census:
+    """Tells each segment which of its fingerprints occur more than once in all.
 
-    A record starts with a fingerprint and a count, which comes back as the total. If ``owned``, the
-    third field comes back as its minimum for that fingerprint. Other fields return as they were.
+    A record is a fingerprint and a count, which comes back as the total. If ``owned``, a third
+    field comes back as its minimum for that fingerprint.
     """
 
-    def add_up(received: pa.Table) -> Iterator[Columns]:
-        records, senders = opened(received, fields)
+    bits: int
+    outward: Route
+    back: Route
+
+    @classmethod
+    def sized(
+        cls, segments: Segments, records: float, owned: bool = False, most_bits: int = 63
+    ) -> "Census":
+        bits, buckets = int(records).bit_length() + _SPARE_BITS, segments.buckets(records)
+        ends, fields = (segments.count, buckets), 2 + owned
+        return cls(min(bits, most_bits), Route(*ends, fields), Route(*reversed(ends), fields))
+
+    def fingerprints(self, hashes: np.ndarray) -> np.ndarray:
+        return shortened(mixed(hashes), self.bits)
+
+    def post(self, records: np.ndarray, segment: int) -> Columns:
+        buckets = bucket_of(records[0], self.bits, self.outward.targets)
+        return self.outward.post(records, buckets, segment)
+
+    def shared(self, posted: DataFrame) -> DataFrame:
+        """The mail for the segments, given what they posted."""
+        return self.back.carry(in_buckets(self.outward.carry(posted), self._add_up, PARCEL))
+
+    def answers(self, mail: pa.Table) -> np.ndarray:
+        """The records in one segment's mail, sorted by fingerprint."""
+        records, _ = self.back.opened(mail)
+        return records[:, np.argsort(records[0], kind="stable")]
+
+    def _add_up(self, received: pa.Table) -> Iterator[Columns]:
+        records, senders = self.outward.opened(received)
         order = np.argsort(records[0])
         bounds = run_bounds(records[0][order])
-        for field, fold in [(1, np.add), (2, np.minimum)][: 1 + owned]:
-            folded = fold.reduceat(records[field][order], bounds[:-1])
-            records[field][order] = np.repeat(folded, np.diff(bounds))
+        for values, fold in zip(records[1:], (np.add, np.minimum)):
+            values[order] = np.repeat(fold.reduceat(values[order], bounds[:-1]), np.diff(bounds))
         shared = records[1] > 1
-        yield parcels(records[:, shared], senders[shared])
-
-    return in_buckets(mail, add_up, PARCEL)
+        yield self.back.post(records[:, shared], senders[shared], received["target"][0].as_py())
 
 
 def _pack(segment: int, batch: pa.RecordBatch) -> Iterator[Columns]:

@@ -20,17 +20,10 @@ from pyspark.sql import functions as F
 from cartwheel.llm import arrays
 from cartwheel.llm.batches import Columns, columns_of, extended, ordering_ids
 from cartwheel.llm.corpus import stored
+from cartwheel.llm.relay import PARCEL, Route
 from cartwheel.llm.screening import Screen
-from cartwheel.llm.segments import (
-    PARCEL,
-    Segments,
-    in_buckets,
-    opened,
-    ordinals_of,
-    parcels,
-    row_numbers,
-    segment_of,
-)
+from cartwheel.llm.segments import Segments, in_buckets, ordinals_of, row_numbers, segment_of
+from cartwheel.operators.skew import lookup
 
 # The edges from ``start`` up to ``end`` of a row, which lie ``shift`` words on in ``source``.
 _FRAGMENT = "row long, source long, shift long, start long, end long"
@@ -61,9 +54,11 @@ def remove_repeated_passages(
     screen = Screen.sized(segments, window, max(window // 4, 1), _WORD_BYTES)
     anchors = screen.shared_anchors(segments, _word_hashes)
 
-    post = partial(_post_edges, screen, crowded, segments.buckets(segments.n_bytes / _WORD_BYTES))
+    route = Route(segments.count, segments.buckets(segments.n_bytes / _WORD_BYTES), fields=4)
+    post = partial(_post_edges, screen, crowded, route)
     posted = stored(segments.deliver(anchors, post, f"{PARCEL}, {_FRAGMENT}"))
-    distant = in_buckets(posted.where("target IS NOT NULL"), _compact_bucket, _FRAGMENT)
+    edges = route.carry(posted.where("target IS NOT NULL"))
+    distant = in_buckets(edges, partial(_compact_bucket, route), _FRAGMENT)
     local = posted.where("target IS NULL").select(*distant.columns)
     paths = stored(_glued(stored(distant.union(local))))
 
@@ -73,8 +68,8 @@ def remove_repeated_passages(
         {"first": F.col("start") + F.col("shift"), "last": last_word + F.col("shift")}
     )
     requests = paths.select(segment_of("source").alias("target"), *coordinates).distinct()
-    excerpts = segments.deliver(requests, _quote_sources, _EXCERPT)
-    claims = paths.join(excerpts, coordinates).select(
+    excerpts = stored(segments.deliver(requests, _quote_sources, _EXCERPT))
+    claims = lookup(paths, excerpts, coordinates, "inner").select(
         segment_of("row").alias("target"), "row", "start", "end", "excerpt"
     )
     remove = partial(_remove_verified, window)
@@ -86,7 +81,7 @@ def _word_hashes(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _post_edges(
-    screen: Screen, crowded: int, buckets: int, segment: int, batch: pa.RecordBatch, mail: pa.Table
+    screen: Screen, crowded: int, route: Route, segment: int, batch: pa.RecordBatch, mail: pa.Table
 ) -> Iterator[Columns]:
     """Compact the edges whose source is in this segment, and post the others to their buckets."""
     words = arrays.split_words(batch["text"])
@@ -98,12 +93,12 @@ def _post_edges(
 
     repeated, fragments = _compact(edges)
     yield fragments
-    targets = np.where(found.crowds > crowded, hashes, found.minimizers) % buckets
-    yield parcels(edges[:, ~repeated], targets[~repeated], segment)
+    targets = np.where(found.crowds > crowded, hashes, found.minimizers) % route.targets
+    yield route.post(edges[:, ~repeated], targets[~repeated], segment)
 
 
-def _compact_bucket(mail: pa.Table) -> Iterator[Columns]:
-    yield _compact(opened(mail, fields=4)[0])[1]
+def _compact_bucket(route: Route, mail: pa.Table) -> Iterator[Columns]:
+    yield _compact(route.opened(mail)[0])[1]
 
 
 def _compact(edges: np.ndarray) -> tuple[np.ndarray, Columns]:

@@ -1,46 +1,55 @@
 """Removal of repeated byte strings through merged Burrows-Wheeler transforms.
 
 One suffix order of a whole corpus would take a shuffle of every byte for each refinement pass. But
-two suffixes share a long prefix only if that prefix has the same minimizer, so the order falls into
-independent parts. The texts are cut into overlapping pieces by minimizer, and Spark brings each
-minimizer's pieces to one bucket. There they are transformed in shards, the transforms are merged,
-and neighbours with a long enough common prefix give the repeated intervals.
+two suffixes share a long prefix only if that prefix has the same key, for any key that depends on
+its bytes alone, so the order falls into independent parts.
+
+1. The texts are cut into overlapping pieces, in which all windows have the same minimizer as key.
+2. The pieces of a minimizer that would overfill a task are cut again, by a finer key.
+3. Equal pieces become one that knows its number of copies, and each key's pieces meet in a bucket.
+4. There they are transformed in shards and the transforms are merged. Neighbours with a whole
+   window as common prefix form a class, and a class with two copies or more is a repeat.
+5. The repeated intervals of a piece go back to every place that it came from.
+
+Hashes only rule windows out and route the others. Every repeat is found by the merge, on the bytes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartwheel.llm import arrays, bwt
-from cartwheel.llm.batches import Columns, columns_of, extended
+from cartwheel.llm.batches import ORDINAL_BITS, Columns, columns_of, extended, ordering_ids
 from cartwheel.llm.corpus import stored
+from cartwheel.llm.relay import PARCEL
 from cartwheel.llm.screening import Screen
-from cartwheel.llm.segments import (
-    PARCEL,
-    Segments,
-    bucket_of,
-    in_buckets,
-    opened,
-    parcels,
-    shared_fingerprints,
-)
+from cartwheel.llm.segments import Census, Segments, in_buckets
+from cartwheel.operators.skew import lookup
 
-_POSTED = f"{PARCEL}, kind string, minimizer long, start long"
-_PIECE, _CROWDED, _SETTLED = "piece", "crowded", "settled"
-_RESULTS = (
-    "kept_bytes binary, n_bytes long, n_removed long, n_spans long, "
-    "removed_spans array<struct<start: long, end: long>>"
+# A piece of segment ``sender``, in which windows of ``length`` are sought, and where it lies there.
+_PIECE = (
+    "sender long, length int, key long, is_crowded boolean, text binary, "
+    "starts array<long>, first_id long"
 )
+_REPEATS = "digest binary, repeats array<struct<start: long, end: long, first_id: long>>"
+_SPANS = "array<struct<start: long, end: long>>"
+_RESULTS = f"kept_bytes binary, n_bytes long, n_removed long, n_spans long, removed_spans {_SPANS}"
+_PASSAGES = "copied_spans array<struct<start: long, end: long, words: long>>"
 # A merge of this size works within a processor's cache.
 _MERGE_BYTES = 2**17
 # The corpus bytes that are allowed one record's share of a bucket.
 _BYTES_PER_RECORD = 4
 
 
-def remove_repeated_bytes(documents: DataFrame, length: int = 400, crowded: int = 512) -> DataFrame:
+def remove_repeated_bytes(
+    documents: DataFrame, length: int = 400, report_length: int | None = None, crowded: int = 512
+) -> DataFrame:
     """Remove each byte in a string of ``length`` bytes that also starts anywhere else.
 
     All occurrences go, also overlapping ones in the same text or in a repeated row, and strings are
@@ -48,114 +57,179 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, crowded: int
     which may end inside a character and are empty for a null text, with ``n_bytes``, ``n_removed``,
     ``n_spans`` and the longest ``removed_spans`` of byte offsets.
 
-    Identical pieces are repeats as they stand, and are transformed once at most. The pieces of a
-    minimizer that occurs over ``crowded`` times might not fit a task, so their windows are counted
-    by a 63-bit hash instead, spread over all buckets.
+    Copies that are too short to cut can still be listed. With a ``report_length``, ``copied_spans``
+    has the longest stretches, and their ``words``, that are covered by strings of so many bytes
+    which a document with a smaller id has too.
+
+    The pieces of a minimizer that occurs over ``crowded`` times are spread by a finer key. That
+    changes where they are merged, and no result.
     """
-    if length < 1:
-        raise ValueError("length must be at least 1")
+    lengths = sorted({length, length if report_length is None else report_length})
+    if lengths[0] < 1:
+        raise ValueError("lengths must be at least 1")
     segments = Segments(documents)
-    screen = Screen.sized(segments, length, max(length // 6, 1), symbol_bytes=1)
+    screen = Screen.sized(segments, length, max(lengths[0] // 4, 1), symbol_bytes=1)
     anchors = screen.shared_anchors(segments, lambda batch: arrays.flattened(batch["text"])[0])
-    buckets = segments.buckets(segments.n_bytes / _BYTES_PER_RECORD)
-    posted = stored(segments.deliver(anchors, partial(_post, screen, crowded, buckets), _POSTED))
+    cut = stored(segments.deliver(anchors, partial(_cut, screen, lengths, crowded), _PIECE))
+    pieces = cut.where("NOT is_crowded").union(_cut_finer(cut.where("is_crowded")))
 
-    def of_kind(kind: str) -> DataFrame:
-        return posted.where(posted["kind"] == kind)
-
-    merged = in_buckets(of_kind(_PIECE), partial(_find_repeats, length), PARCEL)
-    counted = shared_fingerprints(of_kind(_CROWDED).select(*merged.columns), fields=4)
-    repeats = merged.union(counted).union(of_kind(_SETTLED).select(*merged.columns))
-    return segments.deliver(repeats, _remove, extended(segments.schema, _RESULTS))
-
-
-def _post(
-    screen: Screen, crowded: int, buckets: int, segment: int, batch: pa.RecordBatch, mail: pa.Table
-) -> Iterator[Columns]:
-    data, bounds = arrays.flattened(batch["text"])
-    found = screen.candidates(data, bounds, mail)
-    is_crowded = found.crowds > crowded
-
-    starts, minimizers = found.starts[~is_crowded], found.minimizers[~is_crowded]
-    texts = arrays.owners(bounds, starts)
-    runs = arrays.run_bounds(minimizers, texts, starts - np.arange(len(starts)))
-    # Periodic text keeps one minimizer for ever, so a run is cut after ``length`` windows.
-    places = arrays.ranges(np.zeros(len(runs) - 1, np.int64), np.diff(runs))
-    heads = np.flatnonzero(places % screen.length == 0)
-    sizes = np.diff(heads, append=len(starts)) + screen.length - 1
-    pieces = (data[start : start + size].tobytes() for start, size in zip(starts[heads], sizes))
-    yield _marked(
-        _PIECE,
-        {
-            "target": minimizers[heads] % buckets,
-            "sender": np.full(len(heads), segment),
-            "minimizer": minimizers[heads],
-            "start": starts[heads],
-            "payload": pa.array(pieces, pa.binary()),
-        },
+    buckets = segments.buckets(segments.n_bytes / _BYTES_PER_RECORD)
+    digest = F.concat(F.unhex(F.sha2("text", 224)), F.unhex(F.hex("length")))
+    distinct = pieces.groupBy("length", "key", "text").agg(
+        F.sum(F.size("starts")).alias("copies"), F.min("first_id").alias("first_id")
     )
+    dealt = distinct.withColumns({"digest": digest, "target": F.pmod(F.xxhash64("key"), buckets)})
+    found = stored(in_buckets(dealt, _find_repeats, _REPEATS))
 
-    starts = found.starts[is_crowded]
-    hashes, first, which, counts = np.unique(
-        screen.hashes(found.grams, starts),
-        return_index=True,
-        return_inverse=True,
-        return_counts=True,
+    places = stored(pieces.select(digest.alias("digest"), "sender", "length", "starts"))
+    mail = lookup(places, found, ["digest"], "inner").select(
+        F.col("sender").alias("target"), "length", "starts", F.inline("repeats")
     )
-    records = np.stack([hashes, counts, starts[first], starts[first] + screen.length])
-    yield _marked(_CROWDED, parcels(records, bucket_of(hashes, 63, buckets), segment))
-    twice = starts[counts[which] > 1]
-    first, last = arrays.merged_intervals(twice, twice + screen.length)
-    yield _marked(_SETTLED, _intervals(np.full(len(first), segment), first, last))
-
-
-def _marked(kind: str, columns: Columns) -> Columns:
-    return {**columns, "kind": pa.repeat(kind, len(columns["target"]))}
-
-
-def _intervals(segments: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Columns:
-    """Parcels of repeated intervals, laid out like the answers for counted windows."""
-    unused = np.zeros(len(starts), np.int64)
-    return parcels(np.stack([unused, unused, starts, ends]), segments)
-
-
-def _find_repeats(length: int, mail: pa.Table) -> Iterator[Columns]:
-    """The repeated intervals in the pieces of one bucket, addressed to their segments."""
-    senders, origins, minimizers = (mail[n].to_numpy() for n in ("sender", "start", "minimizer"))
-    encoded = mail["payload"].cast(pa.large_binary()).combine_chunks().dictionary_encode()
-    codes = encoded.indices.to_numpy()
-    _, example, copies = np.unique(codes, return_index=True, return_counts=True)
-    sizes = np.diff(arrays.flattened(encoded.dictionary)[1])
-    whole = copies[codes] > 1
-    yield _intervals(senders[whole], origins[whole], origins[whole] + sizes[codes[whole]])
-
-    keys = minimizers[example]
-    undecided = np.flatnonzero(np.isin(keys, keys[copies == 1]))
-    undecided = undecided[np.argsort(keys[undecided], kind="stable")]
-    groups = arrays.run_bounds(keys[undecided])
-    found = [np.empty((3, 0), np.int64)]
-    group_bytes = np.diff(arrays.bounds_of(sizes[undecided])[groups])
-    for part in arrays.batches_of(group_bytes, _MERGE_BYTES):
-        pieces = undecided[groups[part.start] : groups[part.stop]]
-        data, bounds = arrays.flattened(encoded.dictionary.take(pieces))
-        windows = bwt.repeated_windows(data, bounds, length)
-        starts, ends = arrays.merged_intervals(windows, windows + length)
-        places = arrays.owners(bounds, starts)
-        rows = example[pieces[places]]
-        shifts = origins[rows] - bounds[places]
-        found.append(np.stack([senders[rows], starts + shifts, ends + shifts]))
-    yield _intervals(*np.concatenate(found, axis=1))
-
-
-def _remove(_: int, batch: pa.RecordBatch, mail: pa.Table) -> Iterator[Columns]:
+    results = _RESULTS if report_length is None else f"{_RESULTS}, {_PASSAGES}"
+    remove = partial(_remove, length, report_length)
+    return segments.deliver(mail, remove, extended(segments.schema, results))
+
+
+def _cut(
+    screen: Screen,
+    lengths: Sequence[int],
+    crowded: int,
+    segment: int,
+    batch: pa.RecordBatch,
+    mail: pa.Table,
+) -> Iterator[Columns]:
+    """A segment's distinct pieces, which hold all its windows that the screen lets pass."""
+    data, bounds = arrays.flattened(batch["text"])
+    for length in lengths:
+        found = replace(screen, length=length).candidates(data, bounds, mail)
+        texts = arrays.owners(bounds, found.starts)
+        heads, pieces = _pieces(data, found.starts, length, found.minimizers, texts)
+        encoded = pieces.dictionary_encode()
+        order = np.argsort(encoded.indices.to_numpy(), kind="stable")
+        heads, copies = heads[order], arrays.run_bounds(encoded.indices.to_numpy()[order])
+        firsts = heads[copies[:-1]]
+        yield {
+            "sender": np.full(len(firsts), segment),
+            "length": np.full(len(firsts), length),
+            "key": found.minimizers[firsts],
+            "is_crowded": found.crowds[firsts] > crowded,
+            "text": encoded.dictionary,
+            "starts": arrays.list_array(found.starts[heads], copies),
+            "first_id": np.minimum.reduceat(ordering_ids(batch)[texts[heads]], copies[:-1]),
+        }
+
+
+def _pieces(
+    data: np.ndarray, starts: np.ndarray, length: int, *keys: np.ndarray
+) -> tuple[np.ndarray, pa.Array]:
+    """Each run of consecutive windows with equal keys: the number of its first, and its bytes."""
+    runs = arrays.run_bounds(starts - np.arange(len(starts)), *keys)
+    # Periodic text keeps one key for ever, so a run is cut after ``length`` windows.
+    parts = -(-np.diff(runs) // length)
+    heads = np.repeat(runs[:-1], parts) + length * arrays.ranges(np.zeros_like(parts), parts)
+    ends = starts[heads] + np.diff(heads, append=len(starts)) + length - 1
+    raw = data.tobytes()
+    pieces = [raw[start:end] for start, end in zip(starts[heads].tolist(), ends.tolist())]
+    return heads, pa.array(pieces, pa.large_binary())
+
+
+def _cut_finer(pieces: DataFrame) -> DataFrame:
+    """Key each window by the first piece that has it, which bounds the distinct windows of a key.
+
+    A common passage has other neighbours in every document, and so countless distinct pieces at its
+    ends. Counting the windows' hashes drops those that reach into such unique surroundings.
+    """
+    segments = Segments(pieces)
+    census = Census.sized(segments, segments.n_bytes, owned=True)
+
+    def windows(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
+        """The piece, start and fingerprint of each window in the pieces for one length."""
+        data, bounds = arrays.flattened(batch["text"])
+        counts = (np.diff(bounds) - length + 1) * (batch["length"].to_numpy() == length)
+        starts = arrays.ranges(bounds[:-1], counts)
+        hashes = arrays.sliding(data, length, arrays.chained)[starts] + np.uint64(length)
+        return np.repeat(np.arange(len(counts)), counts), starts, census.fingerprints(hashes)
+
+    def post(segment: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+        for length in pc.unique(batch["length"]).to_pylist():
+            rows, _, keys = windows(batch, length)
+            keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
+            counts = np.bincount(which, batch["starts"].value_lengths().to_numpy()[rows])
+            owners = (segment << ORDINAL_BITS) + rows[first]
+            yield census.post(np.stack([keys, counts.astype(np.int64), owners]), segment)
+
+    def cut(_: int, batch: pa.RecordBatch, mail: pa.Table) -> Iterator[Columns]:
+        (data, bounds), (shared, _, owners) = arrays.flattened(batch["text"]), census.answers(mail)
+        for length in pc.unique(batch["length"]).to_pylist():
+            rows, starts, keys = windows(batch, length)
+            places, repeats = arrays.find(shared, keys)
+            rows, starts, keys = rows[repeats], starts[repeats], owners[places[repeats]]
+            heads, texts = _pieces(data, starts, length, keys, rows)
+            wholes = batch.drop_columns("text").take(rows[heads])
+            copies = wholes["starts"].value_lengths().to_numpy()
+            shifts = np.repeat(starts[heads] - bounds[rows[heads]], copies)
+            moved = wholes["starts"].flatten().to_numpy() + shifts
+            lists = arrays.list_array(moved, arrays.bounds_of(copies))
+            yield {**columns_of(wholes), "key": keys[heads], "text": texts, "starts": lists}
+
+    return stored(segments.deliver(census.shared(segments.map(post, PARCEL)), cut, _PIECE))
+
+
+def _find_repeats(bucket: pa.Table) -> Iterator[Columns]:
+    """Merge a bucket's pieces, a few keys at a time, and list the repeats of those that have any."""
+    for length in pc.unique(bucket["length"]).to_pylist():
+        pieces = bucket.filter(pc.field("length") == length).sort_by("key").combine_chunks()
+        (pieces,) = pieces.to_batches()
+        groups = arrays.run_bounds(pieces["key"].to_numpy())
+        group_bytes = np.diff(arrays.flattened(pieces["text"])[1][groups])
+        for part in arrays.batches_of(group_bytes, _MERGE_BYTES):
+            yield _repeats(pieces[groups[part.start] : groups[part.stop]], length)
+
+
+def _repeats(pieces: pa.RecordBatch, length: int) -> Columns:
+    """Each piece's runs of repeated windows that have the same first document."""
+    data, bounds = arrays.flattened(pieces["text"])
+    starts, classes = bwt.equal_windows(data, bounds, length)
+    owners, sizes = arrays.owners(bounds, starts), np.diff(classes)
+    copies = np.add.reduceat(pieces["copies"].to_numpy()[owners], classes[:-1])
+    first_ids = np.minimum.reduceat(pieces["first_id"].to_numpy()[owners], classes[:-1])
+
+    repeated = np.flatnonzero(np.repeat(copies > 1, sizes))
+    repeated = repeated[np.argsort(starts[repeated])]
+    starts, first_ids = starts[repeated], np.repeat(first_ids, sizes)[repeated]
+    runs = arrays.run_bounds(starts - np.arange(len(starts)), first_ids, owners[repeated])
+    owners = owners[repeated[runs[:-1]]]
+    firsts, lists = starts[runs[:-1]] - bounds[owners], arrays.run_bounds(owners)
+    fields = [firsts, firsts + np.diff(runs) + length - 1, first_ids[runs[:-1]]]
+    repeats = pa.StructArray.from_arrays(fields, ["start", "end", "first_id"])
+    digests = pieces["digest"].take(owners[lists[:-1]])
+    return {"digest": digests, "repeats": arrays.list_array(repeats, lists)}
+
+
+def _remove(
+    length: int, report_length: int | None, _: int, batch: pa.RecordBatch, mail: pa.Table
+) -> Iterator[Columns]:
     data, bounds = arrays.flattened(batch["text"])
-    repeats = opened(mail, fields=4)[0][2:]
-    starts, ends = arrays.true_runs(arrays.covered(len(data), *repeats), bounds)
-    yield {
-        **columns_of(batch),
+    places = mail["starts"].combine_chunks()
+    origins, rows = places.flatten().to_numpy(), places.value_parent_indices().to_numpy()
+    firsts, lasts = (origins + mail[name].to_numpy()[rows] for name in ("start", "end"))
+    lengths, first_ids = (mail[name].to_numpy()[rows] for name in ("length", "first_id"))
+
+    def stretches(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return arrays.true_runs(arrays.covered(len(data), firsts[chosen], lasts[chosen]), bounds)
+
+    starts, ends = stretches(lengths == length)
+    results = {
         "kept_bytes": arrays.cut_out(data, bounds, starts, ends),
         "n_bytes": np.diff(bounds),
         "n_removed": arrays.length_by_text(starts, ends, bounds),
         "n_spans": np.diff(np.searchsorted(starts, bounds)),
         "removed_spans": arrays.spans_by_text(starts, ends, bounds),
     }
+    if report_length is not None:
+        is_later = first_ids < ordering_ids(batch)[arrays.owners(bounds, firsts)]
+        starts, ends = stretches((lengths == report_length) & is_later)
+        words = [len(data[start:end].tobytes().split()) for start, end in zip(starts, ends)]
+        words = np.array(words, np.int64)
+        results["copied_spans"] = arrays.spans_by_text(starts, ends, bounds, words=words)
+    yield {**columns_of(batch), **results}

@@ -98,6 +98,23 @@ def without_byte_strings(rows: list, length: int = 400) -> list[tuple]:
     return result
 
 
+def copied_spans(rows: list, length: int) -> list[list[tuple]]:
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    first: dict[bytes, float] = {}
+    for doc_id, raw in sorted(encoded, key=lambda row: rank(row[0])):
+        for i in range(len(raw) - length + 1):
+            first.setdefault(raw[i : i + length], rank(doc_id))
+    result = []
+    for doc_id, raw in encoded:
+        copied = bytearray(len(raw))
+        for i in range(len(raw) - length + 1):
+            if first[raw[i : i + length]] < rank(doc_id):
+                copied[i : i + length] = b"\1" * length
+        spans = (run.span() for run in re.finditer(b"\1+", copied))
+        result.append([(start, end, len(raw[start:end].split())) for start, end in spans])
+    return result
+
+
 def without_line_runs(
     rows: list, length: int = 3, min_words: int = 5, min_copies: int = 10
 ) -> list[tuple]:

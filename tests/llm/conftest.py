@@ -1,6 +1,6 @@
 import pytest
 
-from cartwheel.llm import batches
+from cartwheel.llm import batches, relay
 
 
 @pytest.fixture
@@ -8,3 +8,9 @@ def small_segments(spark, monkeypatch):
     """Spread even a small corpus over dozens of segments."""
     batches.limit_arrow_batches(spark)
     monkeypatch.setattr(batches, "BATCH_BYTES", 2**12)
+
+
+@pytest.fixture
+def relayed(small_segments, monkeypatch):
+    """Send parcels through one relay on their way to the buckets, and two on their way back."""
+    monkeypatch.setattr(relay, "FAN_OUT", 4)

@@ -63,11 +63,12 @@ def odd_texts() -> list[tuple]:
     return [*rows, ("rare", "one word", "x", "y"), ("mute", "...", "x", "y")]
 
 
-@pytest.mark.parametrize("min_count, fan_out", [(3, 1024), (9, 2)], ids=["direct", "relayed"])
-def test_phrases_and_ranks_equal_those_of_counting_all(spark, small_segments, min_count, fan_out):
+@pytest.mark.parametrize("min_count, layout", [(3, "small_segments"), (9, "relayed")])
+def test_phrases_and_ranks_equal_those_of_counting_all(spark, request, min_count, layout):
+    request.getfixturevalue(layout)
     rows = odd_texts()
     counts = every_count(rows)
-    phrases = frequent_phrases(frame(spark, rows, SCHEMA), min_count, fan_out=fan_out)
+    phrases = frequent_phrases(frame(spark, rows, SCHEMA), min_count)
     assert in_any_order(phrases.collect()) == in_any_order(
         (lang, " ".join(gram), len(gram), count)
         for (lang, gram), count in counts.items()

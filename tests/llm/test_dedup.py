@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from cartwheel.llm.divide_skip import InvertedLists
 from cartwheel.llm.jaccard_join import JaccardJoin
 from cartwheel.llm.line_dedup import remove_repeated_lines
 from cartwheel.llm.substring_dedup import _compact, agreeing_words, remove_repeated_passages
-from cartwheel.llm.suffix_dedup import remove_repeated_bytes
+from cartwheel.llm.suffix_dedup import _repeats, remove_repeated_bytes
 from tests.llm import brute_force
 from tests.llm.corpora import (
     assert_passed_through,
@@ -78,7 +79,7 @@ def test_divide_skip_returns_the_sets_with_enough_overlap(sets, least):
     [(ROWS, 50, 30), (few_letters(2), 9, 4096)],
     ids=["odd", "dense"],
 )
-def test_later_passages_go(spark, small_segments, rows, window, crowded):
+def test_later_passages_go(spark, relayed, rows, window, crowded):
     found = remove_repeated_passages(with_clashing_columns(spark, rows), window, crowded).collect()
     assert_passed_through(found, "n_words")
     assert in_any_order(
@@ -102,16 +103,27 @@ def test_only_windows_that_equal_their_source_are_verified():
 
 @pytest.mark.parametrize(
     "rows, length, crowded",
-    [(ROWS, 400, 512), (ROWS, 400, 25), (few_letters(3), 22, 512)],
+    [(ROWS, 400, 512), (ROWS, 400, 25), (few_letters(3), 22, 90)],
     ids=["odd", "crowded", "dense"],
 )
 def test_all_occurrences_of_repeated_bytes_go(spark, small_segments, rows, length, crowded):
-    found = remove_repeated_bytes(with_clashing_columns(spark, rows), length, crowded).collect()
+    documents = with_clashing_columns(spark, rows)
+    found = remove_repeated_bytes(documents, length, length // 2, crowded).collect()
     assert_passed_through(found)
     assert in_any_order(
         (row.doc_id, row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept_bytes))
         for row in found
     ) == in_any_order(brute_force.without_byte_strings(rows, length))
+    copied = zip(rows, brute_force.copied_spans(rows, length // 2))
+    assert {row[:2]: list(map(tuple, row.copied_spans)) for row in found} == dict(copied)
+
+
+def test_even_a_piece_of_many_copies_repeats_only_by_the_merge(monkeypatch):
+    piece = {"text": b"abcd", "digest": b"", "copies": 1_000, "first_id": 7}
+    pieces = pa.RecordBatch.from_pylist([piece])
+    assert _repeats(pieces, 3)["repeats"].to_pylist() == [[{"start": 0, "end": 4, "first_id": 7}]]
+    monkeypatch.setattr(bwt, "merge", lambda *_: np.empty((2, 0), np.int64))
+    assert _repeats(pieces, 3)["repeats"].to_pylist() == []
 
 
 @settings(deadline=None)
@@ -131,7 +143,7 @@ def test_merged_transforms_sort_all_suffixes(texts):
 
 
 @pytest.mark.parametrize("length", [1, 7, 53, 60, 120])
-def test_repeated_windows_in_blocks_of_any_width(length):
+def test_equal_windows_in_blocks_of_any_width(length):
     rng = random.Random(length)
     base = bytes(rng.choices(b"abc", k=400))
     cuts = [base[rng.randrange(200) :][: length + rng.randrange(70)] for _ in range(9)]
@@ -142,9 +154,11 @@ def test_repeated_windows_in_blocks_of_any_width(length):
         for start, piece in zip(bounds, pieces)
         for i in range(len(piece) - length + 1)
     }
-    expected = [at for at, window in windows.items() if list(windows.values()).count(window) > 1]
     data = np.frombuffer(b"".join(pieces), np.uint8)
-    assert bwt.repeated_windows(data, bounds, length, shard_bytes=150).tolist() == expected
+    starts, classes = bwt.equal_windows(data, bounds, length, shard_bytes=150)
+    assert [sorted(equal) for equal in np.split(starts, classes[1:-1])] == [
+        [at for at in windows if windows[at] == window] for window in sorted(set(windows.values()))
+    ]
 
 
 @pytest.mark.parametrize(

@@ -113,7 +113,10 @@ def test_digests_of_the_sample_corpus(spark, shop):
     items = sample_rows(shop, "benchmark", "item_id", "text")
     expected = {
         queries.repeated_bytes: [
-            (*counts, sha256(kept)) for *counts, kept in brute_force.without_byte_strings(rows)
+            (*counts, sha256(kept), sum(words for *_, words in spans if words > 50))
+            for (*counts, kept), spans in zip(
+                brute_force.without_byte_strings(rows), brute_force.copied_spans(rows, 200)
+            )
         ],
         queries.benchmark_overlap: [
             (*counts, len(found), sha256(",".join(sorted(map(str, found)))), dirty)
