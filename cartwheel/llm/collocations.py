@@ -67,13 +67,14 @@ def frequent_phrases(documents: DataFrame, min_count: int = 30, longest: int = 4
         back=Route(partitions, segments.count, 1),
     )
     posted = passes.outward.carry(segments.map(passes.post, PARCEL))
-    survivors = passes.back.carry(in_buckets(posted, passes.summarize, PARCEL))
-    counted = segments.deliver(
-        survivors, passes.count, "lang string, phrase binary, n_words int, count long"
-    )
-    totals = counted.groupBy(*_PHRASE, "n_words").agg(F.sum("count").alias("count"))
-    frequent = totals.where((F.col("count") >= min_count) | (F.col("n_words") == 0))
-    return stored(frequent.withColumn("phrase", F.col("phrase").cast("string")))
+    # Storing the answers frees the first pass's shuffle before the second one starts.
+    survivors = stored(passes.back.carry(in_buckets(posted, passes.summarize, PARCEL)))
+    counted = segments.deliver(survivors, passes.count, "key binary, count long")
+    totals = counted.groupBy("key").agg(F.sum("count").alias("count"))
+    phrase, lang = (F.split(F.col("key").cast("string"), "\t", 2)[part] for part in (0, 1))
+    size = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ")))
+    frequent = totals.where((F.col("count") >= min_count) | (phrase == ""))
+    return stored(frequent.select(lang, phrase, size, "count").toDF(*_PHRASE, "n_words", "count"))
 
 
 def collocations(phrases: DataFrame, nested_percent: int = 80) -> DataFrame:
@@ -155,10 +156,13 @@ class _Text(NamedTuple):
         hashes = arrays.chained(seeds[languages], words.hashes())
         return cls(words, encoded.dictionary, languages, pieces, hashes)
 
-    def spelled(self, starts: np.ndarray, length: int) -> pa.Array:
+    def keys(self, starts: np.ndarray, length: int) -> pa.Array:
+        """Some n-grams spelled out, each with a tab and its language, to make a short row."""
         codes = self.words.codes[(starts[:, None] + np.arange(length)).ravel()]
-        lists = arrays.list_array(self.words.vocabulary.take(codes), np.arange(len(starts) + 1) * length)
-        return pc.binary_join(lists, pa.scalar(b" ", pa.large_binary()))
+        bounds = np.arange(len(starts) + 1) * length
+        words = arrays.list_array(self.words.vocabulary.take(codes).cast(pa.binary()), bounds)
+        names = self.language_names.take(self.languages[starts]).cast(pa.binary())
+        return pc.binary_join_element_wise(pc.binary_join(words, b" "), names, b"\t")
 
 
 @dataclass(frozen=True)
@@ -171,12 +175,7 @@ class _Passes:
 
     def post(self, segment: int, batch: pa.RecordBatch) -> Iterator[Columns]:
         """A segment's counts by fingerprint, and their sum for each hash partition."""
-        text = _Text.of(batch)
-        grams, found = text.hashes, [self._fingerprints(text.hashes)]
-        for last in range(1, self.longest):
-            grams = arrays.chained(grams[:-1], text.hashes[last:])
-            found.append(self._fingerprints(grams[text.pieces[:-last] == text.pieces[last:]]))
-        keys, counts = np.unique(np.concatenate(found), return_counts=True)
+        keys, counts = np.unique(self._all_grams(_Text.of(batch)), return_counts=True)
         targets = bucket_of(keys, self.bits, self.outward.targets)
         firsts = arrays.run_bounds(targets)[:-1]
         masses = np.stack([np.full(len(firsts), _MASS), np.add.reduceat(counts, firsts)])
@@ -206,20 +205,19 @@ class _Passes:
     def count(self, _: int, batch: pa.RecordBatch, mail: pa.Table) -> Iterator[Columns]:
         """Count a segment's surviving n-grams by their words, each from two shorter survivors."""
         text, survivors = _Text.of(batch), np.sort(self.back.opened(mail)[0][0])
-        languages, counts = np.unique(text.languages, return_counts=True)
-        yield self._rows(text, languages, pa.repeat(b"", len(counts)), 0, counts)
+        _, firsts, counts = np.unique(text.languages, return_index=True, return_counts=True)
+        yield {"key": text.keys(firsts, 0), "count": counts}
 
         starts, numbers, grams = np.arange(len(text.hashes)), text.languages, text.hashes
         for length in range(1, self.longest + 1):
             last_words = text.words.codes[starts + length - 1]
-            distinct = pa.array(numbers * len(text.words.vocabulary) + last_words).dictionary_encode()
+            distinct = pa.array(numbers * len(text.hashes) + last_words).dictionary_encode()
             numbers = distinct.indices.to_numpy().astype(np.int64)
             examples = np.empty(len(distinct.dictionary), np.int64)
             examples[numbers] = np.arange(len(numbers))
-            survives = arrays.find(survivors, self._fingerprints(grams[examples]))[1]
-            places, counts = starts[examples[survives]], np.bincount(numbers)[survives]
-            phrases = text.spelled(places, length)
-            yield self._rows(text, text.languages[places], phrases, length, counts)
+            survives = arrays.find(survivors, shortened(grams[examples], self.bits))[1]
+            keys = text.keys(starts[examples[survives]], length)
+            yield {"key": keys, "count": np.bincount(numbers)[survives]}
 
             alive = survives[numbers]
             grows = np.flatnonzero(alive[:-1] & alive[1:] & (np.diff(starts) == 1))
@@ -227,12 +225,9 @@ class _Passes:
             starts, numbers = starts[grows], numbers[grows]
             grams = arrays.chained(grams[grows], text.hashes[starts + length])
 
-    def _fingerprints(self, hashes: np.ndarray) -> np.ndarray:
-        return shortened(hashes, self.bits)
-
-    @staticmethod
-    def _rows(
-        text: _Text, languages: np.ndarray, phrases: pa.Array, length: int, counts: np.ndarray
-    ) -> Columns:
-        names, lengths = text.language_names.take(languages), np.full(len(counts), length)
-        return {"lang": names, "phrase": phrases, "n_words": lengths, "count": counts}
+    def _all_grams(self, text: _Text) -> np.ndarray:
+        grams, found = text.hashes, [text.hashes]
+        for last in range(1, self.longest):
+            grams = arrays.chained(grams[:-1], text.hashes[last:])
+            found.append(grams[text.pieces[:-last] == text.pieces[last:]])
+        return shortened(np.concatenate(found), self.bits)
