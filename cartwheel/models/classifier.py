@@ -7,6 +7,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Spark's solvers want a limit on their iterations. This one leaves the end to their tolerance.
+UNTIL_CONVERGED = 2**31 - 1
+
 
 def fit_and_score(
     examples: DataFrame, label: str, features: Sequence[str], rows: DataFrame
@@ -22,6 +25,6 @@ def fit_and_score(
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     outcome = F.col(label).cast("int").alias("label")
     training = assembler.transform(examples).select("features", outcome)
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=0.001, maxIter=UNTIL_CONVERGED, tol=1e-4).fit(training)
     terms = (float(weight) * F.col(name) for name, weight in zip(features, model.coefficients))
     return rows.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))

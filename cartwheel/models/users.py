@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.measures import count_type
 from cartwheel.functions.times import at, day
-from cartwheel.models.classifier import fit_and_score
+from cartwheel.models.classifier import UNTIL_CONVERGED, fit_and_score
 from cartwheel.operators.clickstream import has_session, having
 from cartwheel.schemas import CART, PURCHASE, VIEW
 from cartwheel.session import checkpoint_as_table
@@ -87,6 +87,7 @@ def user_segments(facts: DataFrame, segments: int = 5, restarts: int = 3) -> Dat
     training = assembler.transform(points.withColumns(scaled))
     # The default solver fails when there are fewer distinct points than segments.
     k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=0.01, solver="row")
+    k_means.setMaxIter(UNTIL_CONVERGED)
     fits = [k_means.fit(training, {k_means.seed: seed}) for seed in range(restarts)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     placed = best.transform(assembler.transform(users.withColumns(scaled)))
