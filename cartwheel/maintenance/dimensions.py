@@ -19,7 +19,7 @@ from cartwheel.schemas import (
     USERS,
 )
 from cartwheel.session import checkpoint
-from cartwheel.sources.locks import WriterLock
+from cartwheel.sources.rewrite import Rewriter
 from cartwheel.sources.star import ParquetStar, Star
 from cartwheel.sources.tables import no_rows
 
@@ -78,21 +78,19 @@ def with_gaps_filled(products: DataFrame, events: DataFrame, order: str) -> Data
 def harmonize_products(star: ParquetStar) -> DataFrame:
     """Bring the stored products to one convention; return them all, with ``changed``."""
     table = star.dimensions[PRODUCTS]
-    with WriterLock(table.location) as lock:
+    with Rewriter(table) as rewriter:
         products = checkpoint(harmonized(table.read()))
-        if not products.where("changed").isEmpty():
-            table.replace(products, lock)
+        rewriter.update(F.col(table.key), products.where("changed").drop("changed"))
     return products
 
 
 def fill_product_gaps(star: ParquetStar, events: DataFrame, order: str) -> DataFrame:
     """Fill the stored products' gaps from newer events; return the products that gained a value."""
     table = star.dimensions[PRODUCTS]
-    with WriterLock(table.location) as lock:
+    with Rewriter(table) as rewriter:
         products = checkpoint(with_gaps_filled(table.read(), events, order))
         filled = products.where("brand_filled OR category_filled")
-        if not filled.isEmpty():
-            table.replace(products, lock)
+        rewriter.update(F.col(table.key), filled.select(*PRODUCT_SCHEMA.names))
     shown = ("brand", "brand_clean", "category_code", *CATEGORY_LEVELS)
     return filled.select("product_id", *shown, "brand_filled", "category_filled")
 

@@ -12,6 +12,8 @@ from cartwheel.session import checkpoint
 
 _ID_BYTES = 8
 _MOST_ID_RANGES = 64
+# Parquet gets a longer list of values than this setting only as its least and greatest.
+_PUSHED_VALUES, _IDS_PER_LIST = "spark.sql.parquet.pushdown.inFilterThreshold", 256
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -40,14 +42,27 @@ def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     Spark cannot broadcast the left side of an outer or anti-join, so it would shuffle the whole
     table for every batch. If the batch's ids are under the broadcast limit, they filter the scan;
-    otherwise the table stays as it is. The ranges that cover them reach the files, so a table that
-    is stored in id order skips the pages in between. The batch is counted, so cache or checkpoint
-    it.
+    otherwise the table stays as it is. Up to 16,384 ids reach the files one by one, so a table that
+    is stored in id order reads one page for each, however they are scattered. More ids reach them
+    as a few covering ranges. The batch is counted, so cache or checkpoint it.
     """
-    if fits_broadcast(table) or batch.count() * _ID_BYTES > broadcast_limit(table.sparkSession):
+    spark = table.sparkSession
+    if fits_broadcast(table) or batch.count() * _ID_BYTES > broadcast_limit(spark):
         return table
+    if spark.conf.get(_PUSHED_VALUES, None) is None:
+        spark.conf.set(_PUSHED_VALUES, _IDS_PER_LIST)
     ids = np.unique(batch.select(key).dropna().toArrow()[key].to_numpy())
-    return table.where(_covering(key, ids)).join(F.broadcast(batch.select(key)), key, "left_semi")
+    condition = _listing if 0 < len(ids) <= _MOST_ID_RANGES * _IDS_PER_LIST else _covering
+    return table.where(condition(key, ids)).join(F.broadcast(batch.select(key)), key, "left_semi")
+
+
+def _listing(key: str, ids: np.ndarray) -> str:
+    """A condition of a few lists that hold just the sorted ids."""
+    lists = np.array_split(ids, -(-len(ids) // _IDS_PER_LIST))
+    return " OR ".join(
+        f"{key} >= {part[0]}L AND {key} <= {part[-1]}L AND {key} IN ({'L, '.join(map(str, part))}L)"
+        for part in lists
+    )
 
 
 def _covering(key: str, ids: np.ndarray) -> str:

@@ -4,23 +4,22 @@ This route is lenient with prices and categories, which read as null when they a
 strict with the type and the time. It fills unknown values with marks.
 """
 
-import hashlib
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import cache
+from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions import labels, parsing
+from cartwheel.operators.numbering import number_runs
 from cartwheel.operators.ordered import SLICE, sorted_slices
 from cartwheel.operators.shaping import computed_once
+from cartwheel.plans import contents
 from cartwheel.plans.loader import LoadReport, Route, accepted, load_events
 from cartwheel.schemas import (
     BIGINT,
     EVENT_FIELDS,
     FACTS,
-    LOADED_FILE_SCHEMA,
     MAX_TYPE_LENGTH,
     NO_BRAND,
     NO_CATEGORY,
@@ -32,7 +31,9 @@ from cartwheel.schemas import (
     USERS,
     columns,
 )
-from cartwheel.sources.csv import OPEN_QUOTE, SPLIT, CsvFile, scan_csv
+from cartwheel.session import cached
+from cartwheel.sources.blocks import SPLIT
+from cartwheel.sources.csv import OPEN_QUOTE, CsvFile, paths_without, scan_csv
 from cartwheel.sources.star import Star
 from cartwheel.sources.tables import small_table
 
@@ -173,49 +174,52 @@ def load_csv(
     load_id: str | None = None,
     repair_minutes: bool = False,
     multi_line: bool = False,
+    split_bytes: int | None = None,
+    trust_stamps: bool = False,
 ) -> LoadReport:
     """Load a CSV file, folder or pattern into a star, in the order of file names and lines.
 
-    Without a ``load_id``, a star takes each file once: a rerun finishes what was interrupted and
-    adds the files that are new, or have changed under an old name. With one, all files are one
-    load, which a star takes once. Raises before any write if a header is unusable, and passes every
-    other failure on to the caller as well.
+    Without a ``load_id``, a star takes each content once, however its files are touched, copied,
+    renamed or replaced: a rerun finishes what was interrupted and adds the bytes that are new. That
+    reads every file for its digest. ``trust_stamps`` skips those whose name, size and time are as
+    they were when loaded. With a ``load_id``, all files are one load, which a star takes once.
+
+    No input file is changed. Raises before any write if a header is unusable or an interrupted load
+    lacks some of its files, and passes every other failure on to the caller as well. ``multi_line``
+    and ``split_bytes`` are those of ``scan_csv``.
     """
-    scan = scan_csv(star.spark, path, multi_line)
+    spark, skips = star.spark, trust_stamps and not load_id
+    paths = paths_without(spark, path, contents.loaded_stamps(star)) if skips else path
+    scan = scan_csv(spark, paths, multi_line, split_bytes, digests=True)
     files = scan.all_files()
+    if load_id:
+        loads = {load_id: files}
+    else:
+        star.create()
+        load_bytes = LOAD_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        loads = contents.pending_loads(star, files, load_bytes)
+
+    def claim(name: str, group: Sequence[CsvFile]) -> None:
+        scan.assert_unchanged(group)
+        contents.claim(star, name, group)
+
     reports = []
-    for name, group in ({load_id: files} if load_id else _pending_loads(files, star)).items():
-        listed = [(file.key, file.name) for file in group]
-        star.files.append(small_table(star.spark, listed, LOADED_FILE_SCHEMA).coalesce(1), name)
+    for name, group in loads.items():
         checked = check_rows(scan.rows_of(group), repair_minutes)
-        reports.append(load_events(star, name, ROUTE, checked, SPLIT))
+        reports.append(load_events(star, name, ROUTE, checked, SPLIT, partial(claim, name, group)))
     return LoadReport.total(reports)
 
 
-def _pending_loads(files: Sequence[CsvFile], star: Star) -> dict[str, list[CsvFile]]:
-    """The interrupted loads of these files under their own ids, then new loads of the others."""
-    keys = small_table(star.spark, [(file.key,) for file in files], columns(file_key=TEXT))
-    claims = defaultdict(set)
-    for claim in star.files.read_with_loads().join(keys, "file_key", "left_semi").collect():
-        claims[claim.load_id].add(claim.file_key)
-    taken = set().union(*(claims.pop(name) for name in list(claims) if star.has_load(name)))
-
-    loads = {}
-    for name, claimed in sorted(claims.items()):
-        if not claimed & taken:
-            loads[name] = [file for file in files if file.key in claimed]
-            taken |= claimed
-
-    groups, size = defaultdict(list), 0
-    load_bytes = LOAD_BYTES_PER_CORE * star.spark.sparkContext.defaultParallelism
-    for file in files:
-        if file.key not in taken:
-            groups[size // load_bytes].append(file)
-            size += file.size
-    for group in groups.values():
-        digest = hashlib.sha256(" ".join(file.key for file in group).encode())
-        loads[f"csv-{digest.hexdigest()[:32]}"] = group
-    return loads
+def import_csv(spark: SparkSession, path: str, target: str, split_bytes: int = 2**26) -> DataFrame:
+    """Store a large export whose quoted values hold line breaks as a new Parquet table.
+
+    The table has each record's nine fields as text, and its place in ``record_no`` from 1. Nothing
+    is trimmed or judged. No task reads more than about ``split_bytes`` of the file.
+    """
+    with cached(scan_csv(spark, path, True, split_bytes).all_rows()) as rows:
+        records = number_runs(rows, SPLIT, "record_no")[0].select("record_no", *EVENT_FIELDS)
+        records.write.parquet(target)
+    return spark.read.schema(records.schema).parquet(target)
 
 
 def reload_minute_times(star: Star, load_id: str) -> LoadReport:

@@ -84,30 +84,39 @@ def fact_rows(events: DataFrame, route: Route) -> DataFrame:
 
 
 def load_events(
-    star: Star, load_id: str, route: Route, checked: DataFrame, run: Sequence[str]
+    star: Star,
+    load_id: str,
+    route: Route,
+    checked: DataFrame,
+    run: Sequence[str],
+    before_writing: Callable[[], None] = lambda: None,
 ) -> LoadReport:
     """Store checked events: refused input and new products and users, then the facts.
 
     The input is parsed once. Only the dimensions shuffle, after each task has reduced its own
     rows. ``run`` names the columns that give the order of arrival (see ``number_runs``).
+    ``before_writing`` is called once the input has been read.
 
     The facts go last and mark the load as finished. So a fact never lacks its product or user, an
     interrupted load is completed by running it again, and a finished one is not repeated.
     """
+    star.create()
     if star.has_load(load_id):
         log.info("Load %s has finished before", load_id)
         return LoadReport(load_id, already_loaded=True)
 
-    star.create()
     with cached(checked):
         events, count = number_runs(accepted(checked), run, "evento_id")
-        quarantine = star.quarantine[route.quarantine]
-        rejected, products, users = concurrently(
-            star.spark,
-            lambda: _set_aside(route.rejects(checked), quarantine, load_id),
-            lambda: star.insert_absent(PRODUCTS, product_rows(events, route, "evento_id")),
-            lambda: star.insert_absent(USERS, user_rows(events)),
+        before_writing()
+        writes = (
+            lambda: _set_aside(route.rejects(checked), star.quarantine[route.quarantine], load_id),
+            lambda: star.insert_absent(PRODUCTS, product_rows(events, route, "evento_id"), load_id),
+            lambda: star.insert_absent(USERS, user_rows(events), load_id),
         )
+        if star.one_write_at_a_time:
+            rejected, products, users = (write() for write in writes)
+        else:
+            rejected, products, users = concurrently(star.spark, *writes)
         star.append_facts(_in_files(fact_rows(events, route), count), count, load_id)
 
     report = LoadReport(load_id, count, rejected, products, users)

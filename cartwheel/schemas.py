@@ -102,4 +102,4 @@ QUARANTINE_SCHEMAS = {
 }
 
 LOADED_FILES = "loaded_files"
-LOADED_FILE_SCHEMA = columns(file_key=TEXT, file_name=TEXT)
+LOADED_FILE_SCHEMA = columns(digest=TEXT, file_name=TEXT, stamp=TEXT)

@@ -17,12 +17,12 @@ from pyspark.sql.types import BooleanType
 
 from cartwheel.functions.parsing import empty_as_null
 from cartwheel.schemas import BIGINT, EVENT_FIELDS, TEXT, columns
+from cartwheel.sources.blocks import SPLIT, WHOLE_FILE, file_digests, in_fixed_splits
+from cartwheel.sources.quoted import quoted_records
 from cartwheel.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
-# Where a row came from: its file, and the byte at which its split of that file starts.
-SPLIT = ("file_name", "split_start")
 # Whether a row's line ends inside quotes, so that its last value is cut short.
 OPEN_QUOTE = "open_quote"
 
@@ -32,17 +32,12 @@ _SCAN_SCHEMA = columns(
     **dict.fromkeys(EVENT_FIELDS, TEXT),
     **{OPEN_QUOTE: BooleanType()},
 )
-_FILE_KEY = (
-    "md5(concat_ws(' ', _metadata.file_path, _metadata.file_size,"
-    " unix_millis(_metadata.file_modification_time)))"
-)
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 # A separator that no export holds, which makes Spark's CSV reader return whole lines.
 _NO_SEPARATOR = "\x1f\x01\x1e\x02\x1d\x03"
 # Up to this size, reading all of a file for its header costs less than a task of its own.
-_SMALL_FILE_BYTES = 16 * 2**20
-_WHOLE_FILE = str(2**50)
+_SMALL_FILE_BYTES = 2**20
 
 
 class UnusableHeaderError(ValueError):
@@ -50,10 +45,13 @@ class UnusableHeaderError(ValueError):
 
 
 class CsvFile(NamedTuple):
-    """A usable file. Its ``key`` changes with its name, its size and its time of change."""
+    """A usable file."""
 
     name: str
-    key: str
+    stamp: str
+    """Changes with its name, its size and its time of change."""
+    digest: str | None
+    """Changes with its bytes alone; known only if the scan was asked for it."""
     size: int
     layout: tuple[str, ...]
 
@@ -63,8 +61,8 @@ class CsvScan:
     """The usable ``files`` at a path, in name order, and what is wrong with the others."""
 
     spark: SparkSession
-    path: str
     multi_line: bool
+    split_bytes: int | None
     files: list[CsvFile]
     unusable: dict[str, str]
 
@@ -76,10 +74,17 @@ class CsvScan:
         """Spark binds columns by position, so each layout is one scan of its own files."""
         layouts = defaultdict(list)
         for file in files:
-            layouts[file.layout].append(file.key)
-        scans = [self._scan_layout(layout, keys) for layout, keys in layouts.items()]
+            layouts[file.layout].append(literal_path(file.name))
+        scans = [self._scan_layout(layout, paths) for layout, paths in layouts.items()]
         return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, _SCAN_SCHEMA)
 
+    def assert_unchanged(self, files: Sequence[CsvFile]) -> None:
+        """Raise if any of the files was written to or replaced since the scan looked at it."""
+        paths = [literal_path(file.name) for file in files]
+        stamps = {row.stamp for row in file_stamps(self.spark, paths).collect()} if paths else ()
+        if changed := [file.name for file in files if file.stamp not in stamps]:
+            raise OSError(f"changed while being read: {', '.join(changed)}")
+
     def all_files(self) -> list[CsvFile]:
         """The files, or an error if any had to be left out."""
         if self.unusable:
@@ -89,28 +94,34 @@ class CsvScan:
     def all_rows(self) -> DataFrame:
         return self.rows_of(self.all_files())
 
-    def _scan_layout(self, layout: tuple[str, ...], keys: list[str]) -> DataFrame:
+    def _scan_layout(self, layout: tuple[str, ...], paths: list[str]) -> DataFrame:
+        if self.multi_line and self.split_bytes:
+            rows = quoted_records(self.spark, paths, self.split_bytes)
+            rows = rows.withColumn(OPEN_QUOTE, F.lit(False))
+        else:
+            rows = self._parsed_by_spark(layout, paths)
+        fields = (empty_as_null(F.get("values", layout.index(f))).alias(f) for f in EVENT_FIELDS)
+        return rows.select(*SPLIT, *fields, OPEN_QUOTE)
+
+    def _parsed_by_spark(self, layout: tuple[str, ...], paths: list[str]) -> DataFrame:
         unique = [name if name in EVENT_FIELDS else f"unused_{n}" for n, name in enumerate(layout)]
         schema = columns(**dict.fromkeys(unique, TEXT))
         reader = self.spark.read.options(header=True, recursiveFileLookup=True)
         if self.multi_line:
-            rows = reader.csv(self.path, schema, escape='"', multiLine=True)
+            rows = reader.csv(paths, schema, escape='"', multiLine=True)
             values, is_open = F.array(*unique), F.lit(False)
         else:
-            rows = reader.csv(self.path, "line string", sep=_NO_SEPARATOR, quote="")
+            rows = reader.csv(paths, "line string", sep=_NO_SEPARATOR, quote="")
             line, has_quotes = F.col("line"), F.col("line").contains('"')
             parsed = F.array(F.from_csv(line, schema.simpleString(), {"escape": '"'}))
             quoted = F.transform(parsed, lambda row: F.array(*(row[name] for name in unique)))[0]
             values = F.when(has_quotes, quoted).otherwise(F.split(line, ","))
             is_open = has_quotes & line.rlike(_ENDS_IN_QUOTES)
-        listed = ", ".join(f"'{key}'" for key in keys)
-        rows = rows.where(F.expr(f"{_FILE_KEY} IN ({listed})")).select(
+        return rows.select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.inline(F.array(F.struct(values.alias("values"), is_open.alias(OPEN_QUOTE)))),
         )
-        fields = (empty_as_null(F.get("values", layout.index(f))).alias(f) for f in EVENT_FIELDS)
-        return rows.select(*SPLIT, *fields, OPEN_QUOTE)
 
 
 def header_names(header_line: str | None) -> list[str]:
@@ -130,44 +141,91 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def scan_csv(spark: SparkSession, path: str, multi_line: bool = False) -> CsvScan:
-    """Read a file, folder or pattern into ``SPLIT``, the nine fields and ``OPEN_QUOTE``.
+def scan_csv(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    multi_line: bool = False,
+    split_bytes: int | None = None,
+    digests: bool = False,
+) -> CsvScan:
+    """Read files, folders or patterns into ``SPLIT``, the nine fields and ``OPEN_QUOTE``.
 
     Values stay as written, except that empty and absent ones are null. Set ``multi_line`` if quoted
-    values hold line breaks; such files cannot be split between tasks. Executors read the headers,
-    and one short row for each file is collected.
+    values hold line breaks. One task then reads each file, unless the quotes follow RFC 4180 and
+    you name the ``split_bytes`` to cut it at. Executors read the headers, or for ``digests`` all
+    bytes, and one short row for each file is collected.
     """
+    paths = [path] if isinstance(path, str) else list(path)
+    surveyed = (_digests if digests else _headers)(spark, paths) if paths else {}
     files, unusable = [], {}
-    for name, (key, size, header) in sorted(_first_lines(spark, path).items()):
+    for name, (stamp, digest, size, header) in sorted(surveyed.items()):
         try:
-            files.append(CsvFile(name, key, size, tuple(header_names(header))))
+            files.append(CsvFile(name, stamp, digest, size, tuple(header_names(header))))
         except UnusableHeaderError as error:
             unusable[name] = str(error)
             log.warning("Left out %s: %s", name, error)
-    return CsvScan(spark, path, multi_line, files, unusable)
+    return CsvScan(spark, multi_line, split_bytes, files, unusable)
+
+
+def file_stamps(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``file_name`` and ``stamp`` of each file that has any bytes, none of which is read."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return _with_state(files).select("file_name", _stamp())
+
+
+def paths_without(spark: SparkSession, path: str, stamps: DataFrame) -> list[str]:
+    """The files at a path that have none of the stamps."""
+    others = file_stamps(spark, [path]).join(stamps, "stamp", "left_anti")
+    return [literal_path(_plain(row.file_name)) for row in others.collect()]
 
 
-def _first_lines(spark: SparkSession, path: str) -> dict[str, tuple[str, int, str | None]]:
-    """Each file's key, size and first line; a file of no bytes has none."""
-    is_small = F.col("_metadata.file_size") <= _SMALL_FILE_BYTES
+def _with_state(scanned: DataFrame) -> DataFrame:
+    return scanned.selectExpr(
+        "*",
+        "_metadata.file_path AS file_name",
+        "_metadata.file_size AS size",
+        "unix_millis(_metadata.file_modification_time) AS changed",
+    )
+
+
+def _stamp() -> Column:
+    return F.md5(F.concat_ws(" ", "file_name", "size", "changed")).alias("stamp")
+
+
+def _first_line(text: Column) -> Column:
+    return F.regexp_extract(text, r"\A[^\r\n]*+", 0)
+
+
+def _headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple]:
+    is_small = F.col("size") <= _SMALL_FILE_BYTES
 
     def described(text: DataFrame, chosen: Column) -> DataFrame:
-        first_line = F.regexp_extract("value", r"\A[^\r\n]*+", 0)
-        return text.where(chosen).select(
-            "_metadata.file_path", F.expr(_FILE_KEY), "_metadata.file_size", first_line
-        )
+        files = _with_state(text).where(chosen)
+        return files.select("file_name", _stamp(), F.lit(None), "size", _first_line(F.col("value")))
+
+    def large(session: SparkSession) -> DataFrame:
+        lines = described(session.read.text(paths, recursiveFileLookup=True), ~is_small)
+        return lines.toDF("file_name", "stamp", "digest", "size", "header")
 
-    whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    names = {_plain(uri): ("", 0, None) for uri in whole.inputFiles()}
-    found = described(whole, is_small).collect()
-    if len(found) < len(names):
+    whole = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    listed, found = whole.inputFiles(), described(whole, is_small).collect()
+    if len(found) < len(listed):
         # One task for each large file, which stops after a line.
-        own = spark.newSession()
-        own.conf.set("spark.sql.files.maxPartitionBytes", _WHOLE_FILE)
-        own.conf.set("spark.sql.files.openCostInBytes", _WHOLE_FILE)
-        lines = described(own.read.text(path, recursiveFileLookup=True), ~is_small)
+        lines = in_fixed_splits(spark, WHOLE_FILE, large)
         found += lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect()
-    return names | {_plain(uri): (key, size, line) for uri, key, size, line in found}
+    return _by_name(listed, found)
+
+
+def _digests(spark: SparkSession, paths: list[str]) -> dict[str, tuple]:
+    files = file_digests(spark, paths)
+    found = files.select("file_name", _stamp(), "digest", "size", _first_line(F.col("header")))
+    return _by_name(files.inputFiles(), found.collect())
+
+
+def _by_name(listed: Sequence[str], found: Sequence[tuple]) -> dict[str, tuple]:
+    """Each file's stamp, digest, size and first line; a file of no bytes has none."""
+    files = {_plain(uri): ("", None, 0, None) for uri in listed}
+    return files | {_plain(uri): tuple(details) for uri, *details in found}
 
 
 def _plain(uri: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,11 @@ class Location:
         system, path = self._hadoop
         return list(system.listStatus(path)) if system.exists(path) else []
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same to every application."""
+        system, path = self._hadoop
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._hadoop
         return system.exists(path)
@@ -86,3 +92,18 @@ class OwnPath:
     def remove(self) -> None:
         system, path = self.location._hadoop
         system.delete(path, True)
+
+
+# Takes a file or folder that has served its purpose away, and says where it lies now, if anywhere.
+Retire = Callable[[Location], str | None]
+
+
+def archive_in(folder: str) -> Retire:
+    """Retire files and folders by moving them to a folder on the same file system."""
+
+    def retire(served: Location) -> str:
+        archived = Location(served.spark, folder) / served.name
+        served.move_to(archived)
+        return archived.path
+
+    return retire

@@ -11,16 +11,17 @@ from cartwheel.schemas import (
     FACTS,
     LOADED_FILE_SCHEMA,
     LOADED_FILES,
-    PRIMARY_KEYS,
     PRODUCT_SCHEMA,
     PRODUCTS,
     QUARANTINE_SCHEMAS,
     USER_SCHEMA,
     USERS,
 )
+from cartwheel.sources.dimension import Dimension
 from cartwheel.sources.files import Location, OwnPath
 from cartwheel.sources.locks import WriterLock
-from cartwheel.sources.tables import LoadTable, VersionedTable
+from cartwheel.sources.rewrite import finish_rewrite
+from cartwheel.sources.tables import LoadTable
 
 
 class Star(Protocol):
@@ -30,6 +31,8 @@ class Star(Protocol):
     quarantine: dict[str, LoadTable]
     files: LoadTable
     """The files that each load set out to store."""
+    one_write_at_a_time: bool
+    """Whether a load must finish its products before it begins its users."""
 
     def create(self) -> None:
         """Create the three tables where they are absent, and leave existing ones alone."""
@@ -40,7 +43,7 @@ class Star(Protocol):
     def has_load(self, load_id: str) -> bool:
         """Whether a load has finished."""
 
-    def insert_absent(self, dimension: str, rows: DataFrame) -> int:
+    def insert_absent(self, dimension: str, rows: DataFrame, load_id: str | None = None) -> int:
         """Add and count the rows, one per key, whose key the dimension lacks."""
 
     def append_facts(self, facts: DataFrame, count: int, load_id: str) -> None:
@@ -62,13 +65,15 @@ class ParquetStar:
     facts overlap freely. Like a database sequence, a failed load leaves a gap in the ids.
     """
 
+    one_write_at_a_time = False
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.location = Location(spark, path)
         self.facts = LoadTable(self.location / FACTS, FACT_SCHEMA)
         self.dimensions = {
-            PRODUCTS: VersionedTable(self.location / PRODUCTS, PRODUCT_SCHEMA, "product_id"),
-            USERS: VersionedTable(self.location / USERS, USER_SCHEMA, "user_id"),
+            PRODUCTS: Dimension(self.location / PRODUCTS, PRODUCT_SCHEMA),
+            USERS: Dimension(self.location / USERS, USER_SCHEMA),
         }
         self.tables = {**self.dimensions, FACTS: self.facts}
         self.quarantine = quarantine_tables(self.location)
@@ -77,6 +82,9 @@ class ParquetStar:
         self._own_mark: OwnPath | None = None
 
     def create(self) -> None:
+        """Also completes a repair that was stopped, so every writer calls this first."""
+        for table in (*self.tables.values(), *self.quarantine.values(), self.files):
+            finish_rewrite(table)
         for table in self.tables.values():
             table.create()
 
@@ -86,8 +94,8 @@ class ParquetStar:
     def has_load(self, load_id: str) -> bool:
         return self.facts.has(load_id)
 
-    def insert_absent(self, dimension: str, rows: DataFrame) -> int:
-        return self.dimensions[dimension].insert_absent(rows, PRIMARY_KEYS[dimension])
+    def insert_absent(self, dimension: str, rows: DataFrame, load_id: str | None = None) -> int:
+        return self.dimensions[dimension].insert_absent(rows, load_id)
 
     def append_facts(self, facts: DataFrame, count: int, load_id: str) -> None:
         with WriterLock(self._sequence) as lock:

@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructType
 
-from cartwheel.operators.keys import absent_from, first_per_key
+from cartwheel.operators.keys import first_per_key
 from cartwheel.schemas import BIGINT, TEXT
 from cartwheel.sources.files import Location, OwnPath
 from cartwheel.sources.locks import WriterLock
 
 READER_SECONDS = "spark.cartwheel.longestReadSeconds"
 _DEFAULT_READER_SECONDS = 3_600
-# No load id can have this folder, since its "@" would be escaped.
-_SCHEMA_FOLDER = "load_id=@schema"
+STAGING = "_staging"
+# In files that are sorted by a key, a lookup reads one page for each id.
+SMALL_PAGES = {"parquet.page.row.count.limit": "512"}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -45,10 +46,10 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*casts)
 
 
-def _stage(rows: DataFrame, table: Location) -> OwnPath:
-    staged = OwnPath(table / "_staging")
+def _stage(rows: DataFrame, table: Location, options: dict[str, str]) -> OwnPath:
+    staged = OwnPath(table / STAGING)
     try:
-        rows.write.parquet(staged.location.path)
+        rows.write.options(**options).parquet(staged.location.path)
     except Exception:
         staged.remove()
         raise
@@ -59,7 +60,7 @@ def _stage_schema(schema: StructType, table: Location) -> OwnPath:
     """A folder with one Parquet file of no rows, which is not worth a Spark job."""
     content = io.BytesIO()
     pq.write_table(to_arrow_schema(schema).empty_table(), content)
-    staged = OwnPath(table / "_staging")
+    staged = OwnPath(table / STAGING)
     (staged.location / "schema.parquet").write_bytes(content.getvalue())
     return staged
 
@@ -67,30 +68,37 @@ def _stage_schema(schema: StructType, table: Location) -> OwnPath:
 class LoadTable:
     """An append-only table with one ``load_id=...`` folder per load, for any Parquet reader."""
 
+    PART = "load_id"
+    FILE_OPTIONS: dict[str, str] = {}
+
     def __init__(self, location: Location, schema: StructType):
         self.location = location
         self.schema = schema
 
-    def _folder(self, load_id: str) -> Location:
-        return self.location / f"load_id={quote(load_id, safe='')}"
+    def folder(self, load_id: str) -> Location:
+        return self.location / f"{self.PART}={quote(load_id, safe='')}"
 
     def exists(self) -> bool:
         return any(not name.startswith("_") for name in self.location.names())
 
     def create(self) -> None:
-        """Record the schema in an empty load, unless the table exists."""
+        """Record the schema in an empty load, which no id can name since its "@" is not escaped."""
         if not self.exists():
-            self._publish(_stage_schema(self.schema, self.location), self.location / _SCHEMA_FOLDER)
+            folder = self.location / f"{self.PART}=@schema"
+            self.publish(_stage_schema(self.schema, self.location), folder)
 
     def has(self, load_id: str) -> bool:
-        return self._folder(load_id).exists()
+        return self.folder(load_id).exists()
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add a load, unless it is there already."""
         if not self.has(load_id):
-            self._publish(_stage(conform(rows, self.schema), self.location), self._folder(load_id))
+            self.publish(self.stage(rows), self.folder(load_id))
+
+    def stage(self, rows: DataFrame) -> OwnPath:
+        return _stage(conform(rows, self.schema), self.location, self.FILE_OPTIONS)
 
-    def _publish(self, staged: OwnPath, folder: Location) -> None:
+    def publish(self, staged: OwnPath, folder: Location) -> None:
         with WriterLock(self.location):
             if folder.exists():
                 staged.remove()
@@ -102,12 +110,12 @@ class LoadTable:
 
     def read_with_loads(self) -> DataFrame:
         """The rows with their ``load_id``; a filter on it skips the other loads' folders."""
-        spark, schema = self.location.spark, StructType(list(self.schema)).add("load_id", TEXT)
+        spark, schema = self.location.spark, StructType(list(self.schema)).add(self.PART, TEXT)
         if not self.location.exists():
             return no_rows(spark, schema)
         # Spark reads each escaped byte of a folder's name as a character of its own.
-        load_id = F.encode("load_id", "ISO-8859-1").cast("string")
-        return spark.read.schema(schema).parquet(self.location.path).withColumn("load_id", load_id)
+        part = F.encode(self.PART, "ISO-8859-1").cast("string")
+        return spark.read.schema(schema).parquet(self.location.path).withColumn(self.PART, part)
 
     def stored_schema(self) -> StructType:
         """The schema as the table's own files state it."""
@@ -116,7 +124,7 @@ class LoadTable:
 
 
 class VersionedTable:
-    """A table that is read while it grows, such as a dimension or the memory of a stream.
+    """A table that is read while it grows, such as the result or the memory of a stream.
 
     Writes are numbered from 1. The folder ``17-32`` holds the rows of versions 17 to 32 and
     supersedes the folders within that range. Every 16th write takes in the 15 before it, every
@@ -155,51 +163,16 @@ class VersionedTable:
         """The number of the latest write; 0 before the first."""
         return max((versions[-1] for versions in self._live_folders().values()), default=0)
 
-    def exists(self) -> bool:
-        return self.version() > 0
-
-    def create(self) -> None:
-        """Record the schema in an empty first version, unless the table exists."""
-        if self.exists():
-            return
-        with WriterLock(self.location):
-            if not self.exists():
-                self._publish(_stage_schema(self._stored_schema, self.location), "1-1")
-
     def read(self) -> DataFrame:
         return self._read_paths(list(self._live_folders()))
 
-    def stored_schema(self) -> StructType:
-        """The schema as the table's own files state it."""
-        return self.location.spark.read.parquet(*self._live_folders()).schema
-
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows as the given version, unless it was written before. For a sole writer."""
         if version > self.version():
             self._publish(*self._with_recent(self._stage(rows), version))
 
-    def insert_absent(self, rows: DataFrame, key: str) -> int:
-        """Add and count the rows, one per key, whose key is new. Safe beside other writers."""
-        self.create()
-        with WriterLock(self.location) as lock:
-            staged = self._stage(absent_from(rows, self.read(), key).sortWithinPartitions(key))
-            count = self._read_paths([staged.location.path]).count()
-            if count:
-                staged, name = self._with_recent(staged, self.version() + 1)
-                lock.confirm()
-                self._publish(staged, name)
-            else:
-                staged.remove()
-        return count
-
-    def replace(self, rows: DataFrame, lock: WriterLock) -> None:
-        """Publish rows as the whole table, under the lock that was held while they were read."""
-        staged = self._stage(rows)
-        lock.confirm()
-        self._publish(staged, f"1-{self.version() + 1}")
-
     def _stage(self, rows: DataFrame) -> OwnPath:
-        return _stage(conform(rows, self._stored_schema), self.location)
+        return _stage(conform(rows, self._stored_schema), self.location, SMALL_PAGES)
 
     def _merge(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
         return rows

@@ -4,23 +4,19 @@ import logging
 import threading
 import time
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
 from cartwheel.plans.batch import load_csv
 from cartwheel.plans.loader import LoadReport
 from cartwheel.sources.csv import literal_path
-from cartwheel.sources.files import Location
+from cartwheel.sources.files import Location, Retire
 from cartwheel.sources.star import Star
 
 log = logging.getLogger(__name__)
 
 CLAIMED, FAILED = "_claimed", "_failed"
 
-# Takes a loaded file out of the watched folder, and says where it lies now, if anywhere.
-Retire = Callable[[Location], str | None]
-
 
 @dataclass(frozen=True)
 class Arrival:
@@ -31,17 +27,6 @@ class Arrival:
     error: Exception | None = None
 
 
-def archive_in(folder: str) -> Retire:
-    """Retire files by moving them to a folder on the same file system."""
-
-    def retire(file: Location) -> str:
-        archived = Location(file.spark, folder) / file.name
-        file.move_to(archived)
-        return archived.path
-
-    return retire
-
-
 class LandingFolder:
     """A folder into which exports are dropped, often under the same name again and again.
 
@@ -59,7 +44,7 @@ class LandingFolder:
         star: Star,
         retire: Retire,
         settle_seconds: float = 3.0,
-        **options: bool,
+        **options: bool | int | None,
     ):
         """``watched_name`` may be a pattern. Files changed in the last ``settle_seconds`` wait.
 

@@ -3,9 +3,10 @@
 import csv
 import io
 import json
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartwheel.crosscheck import with_shared_views
 from cartwheel.operators.shaping import FEWEST_TASK_ROWS
+from cartwheel.quality import keys
 from cartwheel.schemas import (
     BIGINT,
     EVENT_FIELDS,
@@ -46,6 +48,25 @@ class Raw(str):
     """JSON text that goes into a payload as it stands."""
 
 
+class Stop(Exception):
+    """Stands for the loss of the process."""
+
+
+@contextmanager
+def stopping_after(monkeypatch, owner, method: str, calls: int = 0):
+    """Expect the block to be stopped by the next call of a method after so many."""
+    original, made = getattr(owner, method), count()
+
+    def stopping(*arguments, **options):
+        if next(made) >= calls:
+            raise Stop
+        return original(*arguments, **options)
+
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(owner, method, stopping)
+        yield
+
+
 def export_row(**changes) -> dict:
     return {
         "event_time": "2025-03-10T12:00:07Z[UTC]",
@@ -164,6 +185,23 @@ def plan_text(rows, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+def rows_scanned(collected) -> int:
+    """How many rows came out of the files for a DataFrame that has been collected."""
+    plan = collected._jdf.queryExecution().executedPlan().executedPlan().plan()
+    scan = plan.collectLeaves().head()
+    assert "Scan parquet" in scan.nodeName()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def star_rows(star) -> dict[str, list[tuple]]:
+    return {name: tuples(star.read(name), schema.names[0]) for name, schema in STAR_SCHEMAS.items()}
+
+
+def assert_sound(star) -> None:
+    violations = keys.audit({table: star.read(table) for table in STAR_SCHEMAS})
+    assert records(violations.where("violations > 0")) == []
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):

@@ -8,9 +8,9 @@ import pytest
 
 from cartwheel.schemas import EVENT_FIELDS, FACTS
 from cartwheel.sources.csv import UnusableHeaderError
-from cartwheel.sources.files import Location
+from cartwheel.sources.files import Location, archive_in
 from cartwheel.sources.star import ParquetStar
-from cartwheel.streaming.landing import LandingFolder, archive_in
+from cartwheel.streaming.landing import LandingFolder
 from tests.support import column, export_row, write_csv
 
 NAME = "shop.csv"

@@ -1,6 +1,8 @@
 """Loads of CSV files into both kinds of star. The dirty input is made up for the tests."""
 
 import gzip
+import os
+import shutil
 import uuid
 from datetime import datetime
 from decimal import Decimal
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 from cartwheel.crosscheck import with_shared_views
 from cartwheel.plans import batch
 from cartwheel.plans.batch import load_csv, load_exports, reload_minute_times
+from cartwheel.plans.contents import UnfinishedLoadError
 from cartwheel.plans.messages import load_messages
-from cartwheel.quality import keys, reconcile
+from cartwheel.quality import reconcile
 from cartwheel.schemas import (
     EVENT_FIELDS,
     FACT_SCHEMA,
@@ -20,16 +23,17 @@ from cartwheel.schemas import (
     PRODUCT_SCHEMA,
     PRODUCTS,
     REJECTED_ROWS,
-    STAR_SCHEMAS,
     USERS,
 )
 from cartwheel.session import concurrently, settings
-from cartwheel.sources import dataset
+from cartwheel.sources import blocks, dataset
 from cartwheel.sources.csv import UnusableHeaderError, scan_csv
-from cartwheel.sources.database import DatabaseStar, table_definitions
+from cartwheel.sources.database import GENERATED, DatabaseStar, table_definitions
 from cartwheel.sources.star import ParquetStar
 from tests.support import (
+    Stop,
     assert_same_rows,
+    assert_sound,
     column,
     duck,
     export_row,
@@ -38,6 +42,7 @@ from tests.support import (
     payload,
     plan_text,
     records,
+    stopping_after,
     tuples,
     write_csv,
 )
@@ -45,10 +50,6 @@ from tests.support import (
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "9k", "spark.sql.files.openCostInBytes": "1"}
 
 
-class Stop(Exception):
-    pass
-
-
 def stop(*_):
     raise Stop
 
@@ -62,11 +63,6 @@ def open_star(spark, tmp_path, request):
     return lambda: DatabaseStar(spark, url, {}, str(tmp_path / "quarantine"), connections=2)
 
 
-def assert_sound(star) -> None:
-    violations = keys.audit({table: star.read(table) for table in STAR_SCHEMAS})
-    assert records(violations.where("violations > 0")) == []
-
-
 def test_a_file_of_many_splits_is_stored_in_its_own_order(spark, odd, open_star, tmp_path):
     sql = duck(odd)
     rows = sql.sql("FROM csv_events ORDER BY row_seq").to_arrow_table().to_pylist()
@@ -134,6 +130,8 @@ def test_an_interrupted_load_is_finished_once(open_star, tmp_path, monkeypatch):
 def test_facts_that_a_lost_run_committed_are_not_written_again(open_star, tmp_path, monkeypatch):
     path = write_csv(tmp_path / "in.csv", [export_row(price=str(n)) for n in range(6)])
     star = open_star()
+    for definition in table_definitions(is_derby=True).values():
+        star.database.execute(definition.replace(GENERATED, ""))
     insert = star._insert
 
     def commit_half(table, rows, *rest):
@@ -247,6 +245,85 @@ def test_a_folder_that_grows_is_loaded_file_by_file(open_star, tmp_path, monkeyp
     assert open_star().read(FACTS).count() == 6
 
 
+def test_an_interrupted_load_is_finished_only_with_all_its_files(open_star, tmp_path, monkeypatch):
+    folder = tmp_path / "in"
+    paths = [write_csv(folder / f"{rows}.csv", [export_row()] * rows) for rows in (2, 3)]
+    with stopping_after(monkeypatch, type(open_star()), "append_facts"):
+        load_csv(str(folder), open_star())
+    for path, other in zip(paths, ("3.csv", "2.csv")):
+        with pytest.raises(UnfinishedLoadError, match=f"also needs .*{other}"):
+            load_csv(path, open_star())
+
+    os.rename(paths[0], folder / "renamed.csv")
+    assert load_csv(str(folder), open_star()).facts_added == 5
+    assert load_csv(paths[1], open_star()).already_loaded
+    assert open_star().read(FACTS).count() == 5
+
+
+def test_a_named_load_is_not_finished_with_other_contents(spark, tmp_path, monkeypatch):
+    star = ParquetStar(spark, str(tmp_path / "star"))
+    with stopping_after(monkeypatch, ParquetStar, "append_facts"):
+        load_csv(write_csv(tmp_path / "in.csv", [export_row()]), star, "monday")
+    with pytest.raises(UnfinishedLoadError, match="other contents"):
+        load_csv(write_csv(tmp_path / "in.csv", [export_row(price="1")]), star, "monday")
+
+
+def test_only_the_bytes_of_a_file_make_it_new(open_star, tmp_path):
+    folder = tmp_path / "in"
+    path = write_csv(folder / "a [1].csv", [export_row(price="1")] * 3)
+    shutil.copy(path, folder / "copy.csv")
+    assert load_csv(str(folder), open_star()).facts_added == 3
+
+    os.utime(path, (1_000, 1_000))
+    assert load_csv(str(folder), open_star()).already_loaded
+    os.utime(write_csv(folder / "a [1].csv", [export_row(price="2")] * 3), (1_000, 1_000))
+    assert load_csv(str(folder), open_star()).facts_added == 3
+    assert column(open_star().read(FACTS), "price") == [1, 1, 1, 2, 2, 2]
+
+
+def test_a_digest_follows_every_byte_across_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(blocks, "DIGEST_BLOCK_BYTES", 8)
+    # The byte that is no UTF-8 is made up.
+    bodies = [b"a\nb\nb\na\n", b"b\na\na\nb\n", b"a\r\nb\n", b"a\nb\r\n", b"\xfe", b"\xff"]
+    contents = [b"x\n" * 9 + body for body in bodies]
+    contents += [bodies[0] + bodies[1], bodies[1] + bodies[0]]
+    for number, content in enumerate(contents * 2):
+        (tmp_path / f"{number:02d}").write_bytes(content)
+    digests = column(blocks.file_digests(spark, [str(tmp_path)]), "digest", order="file_name")
+    assert digests[:8] == digests[8:] and len(set(digests)) == 8
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3"}):
+        assert column(blocks.file_digests(spark, [str(tmp_path / "00")]), "digest") == digests[:1]
+    assert digests[0] == "PINNED", "stars that exist know their files by these"
+
+
+def test_trusted_stamps_spare_loaded_files_a_read(spark, tmp_path, monkeypatch):
+    star, folder = ParquetStar(spark, str(tmp_path / "star")), tmp_path / "in"
+    os.utime(write_csv(folder / "a.csv", [export_row()]), (1_000, 1_000))
+    load_csv(str(folder), star)
+    # Bytes that would fail the load, behind the same name, size and time.
+    (folder / "a.csv").write_bytes(b"?" * os.path.getsize(folder / "a.csv"))
+    os.utime(folder / "a.csv", (1_000, 1_000))
+    write_csv(folder / "b {1}.csv", [export_row()] * 2)
+    with stopping_after(monkeypatch, ParquetStar, "append_facts"):
+        load_csv(str(folder), star, trust_stamps=True)
+    assert load_csv(str(folder), star, trust_stamps=True).facts_added == 2
+    assert load_csv(str(folder), star, trust_stamps=True).already_loaded
+
+
+def test_a_file_that_changes_during_its_load_fails_it(spark, tmp_path, monkeypatch):
+    star, check_rows = ParquetStar(spark, str(tmp_path / "star")), batch.check_rows
+
+    def after_a_change(*arguments):
+        os.utime(write_csv(tmp_path / "in.csv", [export_row(price="2")]), (1_000, 1_000))
+        return check_rows(*arguments)
+
+    monkeypatch.setattr(batch, "check_rows", after_a_change)
+    with pytest.raises(OSError, match="changed while being read"):
+        load_csv(write_csv(tmp_path / "in.csv", [export_row(price="1")]), star)
+    assert load_csv(str(tmp_path / "in.csv"), star).facts_added == 1
+    assert column(star.read(FACTS), "price") == [2]
+
+
 def test_a_large_folder_goes_in_several_loads_in_name_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch, "LOAD_BYTES_PER_CORE", 1)
     for price in (2, 1):
@@ -276,8 +353,7 @@ def test_a_value_that_a_line_break_cuts_is_quarantined(spark, tmp_path):
     assert column(star.quarantine[REJECTED_ROWS].read(), "reason") == ["no_type", "open_quote"]
 
 
-def test_the_header_of_a_large_file_is_read_too(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("cartwheel.sources.csv._SMALL_FILE_BYTES", 2**20)
+def test_the_header_of_a_large_file_is_read_too(spark, tmp_path):
     row = export_row(user_session="s" * 2_000)
     write_csv(tmp_path / "large.csv", [row] * 1_000, EVENT_FIELDS[::-1])
     write_csv(tmp_path / "small.csv", [row])
@@ -287,15 +363,13 @@ def test_the_header_of_a_large_file_is_read_too(spark, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize("open_star", ["database"], indirect=True)
-def test_a_fact_table_may_generate_its_own_ids(spark, open_star, monkeypatch):
-    star, generated = open_star(), "evento_id BIGINT GENERATED ALWAYS AS IDENTITY"
-    for definition in table_definitions(is_derby=True).values():
-        star._execute(definition.replace("evento_id BIGINT", generated))
+def test_the_fact_table_generates_its_own_ids(spark, open_star, monkeypatch):
+    star = open_star()
     monkeypatch.setattr(star, "read", stop)
     sent = messages_frame(spark, [payload(price=1), payload(price=2)])
     for name in ("a", "a", "b"):
         load_messages(sent, star, name)
-    star._execute(f"INSERT INTO {FACTS} (price) VALUES (3)")
+    star.database.execute(f"INSERT INTO {FACTS} (price) VALUES (3)")
     assert column(open_star().read(FACTS), "price", order="evento_id") == [1, 2, 1, 2, 3]
 
 

@@ -8,12 +8,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.operators.keys import narrowed_to
 from cartwheel.schemas import BIGINT, columns
 from cartwheel.session import CHECKPOINT_DIR, settings, shared_folder
+from cartwheel.sources.dimension import Dimension
 from cartwheel.sources.files import Location
 from cartwheel.sources.locks import LEASE_SECONDS, WriterLock
+from cartwheel.sources.rewrite import Rewriter, finish_rewrite
 from cartwheel.sources.tables import READER_SECONDS, LoadTable, UpsertTable, VersionedTable
-from tests.support import column, frame
+from tests.support import column, frame, rows_scanned, stopping_after, tuples
 
 SCHEMA = columns(key=BIGINT, value=BIGINT)
 
@@ -62,35 +65,60 @@ def test_upserts_and_deletions_survive_merges_and_restarts(spark, location, monk
     assert "5-5" not in location.names()
 
 
-def test_insert_absent_never_changes_a_stored_row(spark, location):
-    table = VersionedTable(location, SCHEMA)
-    assert table.insert_absent(pairs(spark, {1: None, 2: 2}), "key") == 2
-    assert table.insert_absent(pairs(spark, {1: 9, 3: 3}), "key") == 1
-    version = table.version()
-    assert table.insert_absent(pairs(spark, {1: 9, 3: 9}), "key") == 0
-    assert table.version() == version
-    assert dict(table.read().collect()) == {1: None, 2: 2, 3: 3}
-
-
 def test_a_slow_reader_outlasts_several_merges(spark, location, monkeypatch):
     monkeypatch.setattr(VersionedTable, "FAN_IN", 2)
     table = VersionedTable(location, SCHEMA)
-    table.insert_absent(pairs(spark, {0: 0}), "key")
+    table.append(pairs(spark, {0: 0}), 1)
     early = table.read()
     for key in range(1, 8):
-        table.insert_absent(pairs(spark, {0: 9, key: key}), "key")
+        table.append(pairs(spark, {key: key}), key + 1)
     assert dict(early.collect()) == {0: 0}
     assert dict(table.read().collect()) == {key: key for key in range(8)}
 
 
-def test_a_replacement_leaves_earlier_readers_their_rows(spark, location):
-    table = VersionedTable(location, SCHEMA)
-    table.insert_absent(pairs(spark, {1: 1}), "key")
-    before = table.read()
-    with WriterLock(location) as lock:
-        table.replace(before.withColumn("value", F.lit(5)), lock)
-    table.insert_absent(pairs(spark, {2: 2}), "key")
-    assert (dict(before.collect()), dict(table.read().collect())) == ({1: 1}, {1: 5, 2: 2})
+def test_insert_absent_never_changes_a_stored_row(spark, location):
+    table = Dimension(location, SCHEMA)
+    assert table.insert_absent(pairs(spark, {1: None, 2: 2}), "a") == 2
+    early = table.read()
+    assert table.insert_absent(pairs(spark, {1: 9, 3: 3}), "b") == 1
+    folders = location.names()
+    assert table.insert_absent(pairs(spark, {1: 9, 3: 9}), "c") == 0
+    assert location.names() == folders
+    assert dict(table.read().collect()) == {1: None, 2: 2, 3: 3}
+    assert dict(early.collect()) == {1: None, 2: 2}
+
+
+def test_updates_and_compaction_keep_each_rows_load(spark, location):
+    table = Dimension(location, SCHEMA)
+    for key in range(3):
+        table.insert_absent(pairs(spark, {key: key}), f"load {key}")
+    with Rewriter(table) as rewriter:
+        assert rewriter.update(F.col("key"), pairs(spark, {1: None, 7: 7})) == 1
+    assert (table.compact(), table.compact()) == (3, 1)
+    stored = spark.read.parquet(location.path).drop("part")
+    assert tuples(stored, "key") == [(0, 0, "load 0"), (1, None, "load 1"), (2, 2, "load 2")]
+
+
+@pytest.mark.parametrize("renames", range(2, 8))
+def test_a_rewrite_that_stops_anywhere_is_whole_or_absent(spark, location, monkeypatch, renames):
+    table = LoadTable(location, SCHEMA)
+    for load_id, values in {"día 1/%": {1: 1, 2: 2}, "b": {3: 3}, "c": {4: 4}}.items():
+        table.append(pairs(spark, values), load_id)
+    untouched = table.folder("c").file_times()
+    with stopping_after(monkeypatch, Location, "move_to", renames), Rewriter(table) as rewriter:
+        rewriter.delete(F.col("key"), spark.range(2, 4))
+    finish_rewrite(table)
+    assert column(table.read(), "key") == ([1, 2, 3, 4] if renames == 2 else [1, 4])
+    assert table.has("b") and table.folder("c").file_times() == untouched
+
+
+def test_scattered_ids_read_a_small_share_of_a_large_dimension(spark, location):
+    table, keys = Dimension(location, columns(key=BIGINT)), 10_000_000
+    table.insert_absent(spark.range(keys, numPartitions=1).select((F.col("id") * 7).alias("key")))
+    batch = spark.range(1_000).select(F.pmod(F.xxhash64("id"), F.lit(7 * keys)).alias("key"))
+    narrowed = narrowed_to(table.read(), batch, "key")
+    assert sorted(narrowed.collect()) == sorted(batch.where("key % 7 = 0").collect())
+    assert rows_scanned(narrowed) < 0.06 * keys
 
 
 def test_writers_take_turns(location):
