@@ -1,15 +1,18 @@
 """Ready-made maintenance runs. Each takes a session and a folder of tables, and works on copies."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.maintenance import dimensions, facts
+from cartwheel.maintenance import dimensions, facts, retention
 from cartwheel.maintenance.summary import DailySummary
 from cartwheel.plans.batch import valid_rows
-from cartwheel.schemas import PRODUCTS, STAR_SCHEMAS
+from cartwheel.quality.reconcile import with_user_known
+from cartwheel.schemas import FACTS, PRODUCTS, STAR_SCHEMAS, USERS
 from cartwheel.session import scratch_path
 from cartwheel.sources import dataset
-from cartwheel.sources.files import Location
+from cartwheel.sources.files import Location, archive_in
 
 
 def harmonize_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +32,15 @@ def repair_orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.repair_orphans(dataset.scratch_star(spark, data_dir, *STAR_SCHEMAS))
 
 
+def erase_inactive_users(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 3, 1)
+) -> DataFrame:
+    """The stored facts once the users without an event since the cutoff have been erased."""
+    star = dataset.scratch_star(spark, data_dir, USERS, FACTS)
+    retention.erase_inactive(star, cutoff, archive_in(scratch_path(spark, "retired")))
+    return with_user_known(star.read(FACTS), star)
+
+
 def remove_repeated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table without the repeats left by resends, overlapping exports and two routes."""
     return facts.write_without_repeats(dataset.facts(spark, data_dir), scratch_path(spark, "facts"))
