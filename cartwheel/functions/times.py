@@ -45,3 +45,8 @@ def time_text(time: Column) -> Column:
 def at_micros(micros_since_1970: Column) -> Column:
     """The zoneless UTC time of an instant."""
     return at(date(1970, 1, 1)) + F.make_dt_interval(secs=F.lit("0.000001")) * micros_since_1970
+
+
+def micros_of(time: Column) -> Column:
+    """The inverse of ``at_micros``."""
+    return ((time - at(date(1970, 1, 1))).cast("decimal(20,6)") * 1_000_000).cast("long")

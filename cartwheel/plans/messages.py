@@ -161,6 +161,11 @@ def load_messages(
         slices = max(cores, messages.rdd.getNumPartitions())
         ordered, order = (messages, ARRIVAL) if by_arrival else (single_log(messages), POSITION)
         sliced = sorted_slices(ordered, order, slices)
+    return load_slices(sliced, star, load_id)
+
+
+def load_slices(sliced: DataFrame, star: Star, load_id: str) -> LoadReport:
+    """Load messages that are cut into consecutive sorted ranges, numbered in ``SLICE``."""
     refused_only = F.when(F.col("reason").isNotNull(), F.col("payload"))
     checked = check_messages(sliced).withColumn("payload", refused_only)
     return load_events(star, load_id, ROUTE, checked, [SLICE])

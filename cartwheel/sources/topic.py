@@ -3,6 +3,7 @@
 Both give the columns of ``MESSAGE_SCHEMA``, so the jobs on top do not care which one they read.
 """
 
+import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -16,6 +17,9 @@ from cartwheel.sources.files import Location
 from cartwheel.sources.locks import WriterLock
 from cartwheel.sources.tables import LoadTable
 
+# Kafka's name for a partition's first offset.
+_EARLIEST = -2
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Turn the rows of Spark's Kafka source into messages, with the broker's time in UTC."""
@@ -52,9 +56,32 @@ class KafkaTopic:
     def sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
+    def backlog_options(self, starts: Mapping[int, int | None]) -> dict[str, str]:
+        offsets = {p: _EARLIEST if start is None else start for p, start in starts.items()}
+        return {**self.source_options(), "startingOffsets": json.dumps({self.name: offsets})}
+
+    def range_options(self, ranges: Mapping[int, range]) -> dict[str, str]:
+        options = self.backlog_options({p: offsets.start for p, offsets in ranges.items()})
+        del options["subscribe"]
+        return {
+            **options,
+            "assign": json.dumps({self.name: list(ranges)}),
+            "endingOffsets": json.dumps({self.name: {p: r.stop for p, r in ranges.items()}}),
+        }
+
     def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self.source_options())
-        return from_kafka_records(reader.load())
+        return self._read(self.source_options())
+
+    def read_from(self, starts: Mapping[int, int | None]) -> DataFrame:
+        """Each partition from an offset on, or all of it for None. All must be named."""
+        return self._read(self.backlog_options(starts))
+
+    def read_ranges(self, ranges: Mapping[int, range]) -> DataFrame:
+        """The given offsets of the given partitions."""
+        return self._read(self.range_options(ranges))
+
+    def _read(self, options: Mapping[str, str]) -> DataFrame:
+        return from_kafka_records(self.spark.read.format("kafka").options(**options).load())
 
     def read_stream(self) -> DataFrame:
         """All messages from the earliest offset, a backlog in batches of bounded size."""
@@ -69,7 +96,7 @@ class KafkaTopic:
 
 
 class FolderTopic:
-    """A topic of one partition, kept as Parquet. A segment becomes visible all at once."""
+    """A topic that is kept as Parquet. A segment becomes visible all at once."""
 
     # Spark reads a folder's files by size, not by offset.
     in_order = False
@@ -80,6 +107,20 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self._segments.read()
 
+    def read_from(self, starts: Mapping[int, int | None]) -> DataFrame:
+        """All messages but those before their partition's start; their row groups are skipped."""
+        known = {partition: start for partition, start in starts.items() if start is not None}
+        due = (f"(msg_partition <> {p} OR msg_offset >= {start})" for p, start in known.items())
+        return self.read().where(" AND ".join(due) or "true")
+
+    def read_ranges(self, ranges: Mapping[int, range]) -> DataFrame:
+        """The given offsets of the given partitions."""
+        wanted = (
+            f"msg_partition = {p} AND msg_offset >= {offsets[0]} AND msg_offset <= {offsets[-1]}"
+            for p, offsets in ranges.items()
+        )
+        return self.read().where(" OR ".join(wanted))
+
     def read_stream(self) -> DataFrame:
         self._segments.create()
         location = self._segments.location
@@ -87,11 +128,11 @@ class FolderTopic:
         return reader.option("recursiveFileLookup", True).parquet(location.path)
 
     def append(self, messages: DataFrame) -> None:
-        """Add messages that have offsets already, all above the earlier ones."""
+        """Add messages that have offsets already, above the earlier ones of their partition."""
         self._segments.append(messages, uuid.uuid4().hex)
 
     def publish(self, payloads: DataFrame) -> None:
-        """Add each ``payload`` under a new offset."""
+        """Add each ``payload`` under a new offset of partition 0."""
         with WriterLock(self._segments.location / "_offsets"):
             next_offset = self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
             self.append(
