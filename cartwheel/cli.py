@@ -15,18 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.catalog import LIVE_TABLES, QUERIES
-from cartwheel.maintenance import dimensions, facts
+from cartwheel.maintenance import dimensions, facts, mending, retention
+from cartwheel.maintenance.undo import undo_load
 from cartwheel.plans import batch, publish
+from cartwheel.plans.mirror import Mirror
 from cartwheel.quality import reconcile
 from cartwheel.schemas import FACTS, PRODUCTS, STAR_SCHEMAS
 from cartwheel.session import build_session
-from cartwheel.sources import dataset
-from cartwheel.sources.csv import SPLIT, scan_csv
+from cartwheel.sources import dataset, sql_catalog
+from cartwheel.sources.blocks import SPLIT
+from cartwheel.sources.csv import scan_csv
 from cartwheel.sources.database import DatabaseStar
+from cartwheel.sources.files import archive_in
+from cartwheel.sources.jdbc import Database
 from cartwheel.sources.star import ParquetStar, Star
 from cartwheel.sources.topic import FolderTopic, KafkaTopic, Topic
-from cartwheel.streaming.landing import LandingFolder, archive_in
+from cartwheel.streaming.landing import LandingFolder
 from cartwheel.streaming.load import start_stream_load
+from cartwheel.streaming.merge import OrderedLoad
 
 Arguments = argparse.Namespace
 
@@ -36,8 +42,24 @@ def _star(spark: SparkSession, args: Arguments) -> Star:
         return ParquetStar(spark, args.star)
     if not args.quarantine:
         raise SystemExit("a database star needs --quarantine, a folder for refused input")
-    properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
-    return DatabaseStar(spark, args.star, properties, args.quarantine)
+    return DatabaseStar(spark, args.star, _credentials(args), args.quarantine)
+
+
+def _credentials(args: Arguments) -> dict[str, str]:
+    return json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
+
+
+def _stored_star(spark: SparkSession, args: Arguments) -> ParquetStar:
+    """A repair of a mistyped folder must not succeed on a new, empty star."""
+    star = ParquetStar(spark, args.folder)
+    if not star.facts.exists():
+        raise FileNotFoundError(f"{args.folder} holds no star")
+    return star
+
+
+def _csv_options(args: Arguments) -> dict:
+    names = ("repair_minutes", "multi_line", "split_bytes")
+    return {name: getattr(args, name) for name in names}
 
 
 def _topic(spark: SparkSession, args: Arguments) -> Topic:
@@ -83,8 +105,40 @@ def preview(spark: SparkSession, args: Arguments) -> None:
 
 def load(spark: SparkSession, args: Arguments) -> None:
     """Load CSV exports into the star."""
-    star = _star(spark, args)
-    print(batch.load_csv(args.csv, star, args.load_id, args.repair_minutes, args.multi_line))
+    star, options = _star(spark, args), _csv_options(args)
+    print(batch.load_csv(args.csv, star, args.load_id, trust_stamps=args.trust_stamps, **options))
+
+
+def convert(spark: SparkSession, args: Arguments) -> None:
+    """Store a large export with quoted line breaks as a Parquet table of numbered records."""
+    print(batch.import_csv(spark, args.csv, args.folder).count(), "records")
+
+
+def undo(spark: SparkSession, args: Arguments) -> None:
+    """Take a load out of a Parquet star again."""
+    print(undo_load(_stored_star(spark, args), args.load_id))
+
+
+def erase(spark: SparkSession, args: Arguments) -> None:
+    """Erase the users of a Parquet star who have no event since a date."""
+    print(retention.erase_inactive(_stored_star(spark, args), args.since, archive_in(args.archive)))
+
+
+def mend(spark: SparkSession, args: Arguments) -> None:
+    """Add the facts that a Parquet star lacks of a topic's whole log, and remove the surplus."""
+    events = mending.mend_from_log(_topic(spark, args).read(), _stored_star(spark, args))
+    _deliver(events.where("facts_before <> facts_after"), args)
+
+
+def mirror(spark: SparkSession, args: Arguments) -> None:
+    """Copy a database's star to a folder, or add what that copy lacks."""
+    database = Database(spark, args.database, _credentials(args), args.connections)
+    print(Mirror(database, ParquetStar(spark, args.folder)).refresh())
+
+
+def expose(spark: SparkSession, args: Arguments) -> None:
+    """Name a Parquet star's tables in the session's SQL catalog."""
+    sql_catalog.expose(ParquetStar(spark, args.folder), args.database)
 
 
 def recover(spark: SparkSession, args: Arguments) -> None:
@@ -100,8 +154,7 @@ def history(spark: SparkSession, args: Arguments) -> None:
 def watch(spark: SparkSession, args: Arguments) -> int:
     """Load each export that arrives in a folder."""
     star = _star(spark, args)
-    options = {"repair_minutes": args.repair_minutes, "multi_line": args.multi_line}
-    retire = archive_in(args.archive)
+    retire, options = archive_in(args.archive), _csv_options(args)
     landing = LandingFolder(args.folder, args.name, star, retire, args.settle, **options)
     if args.once:
         return int(any(arrival.error for arrival in landing.poll()))
@@ -112,6 +165,13 @@ def watch(spark: SparkSession, args: Arguments) -> int:
 def consume(spark: SparkSession, args: Arguments) -> None:
     """Load a topic's messages into the star continuously."""
     topic, star = _topic(spark, args), _star(spark, args)
+    if args.partitions:
+        merge = OrderedLoad(topic, range(args.partitions), star, args.batch_limit, args.checkpoint)
+        if args.once or args.ended:
+            merge.work_off(args.ended)
+        else:
+            merge.follow(threading.Event(), args.every)
+        return
     order = topic.in_order, args.by_arrival
     query = start_stream_load(topic.read_stream(), star, args.checkpoint, *order, **_trigger(args))
     query.awaitTermination()
@@ -146,6 +206,8 @@ def repair(spark: SparkSession, args: Arguments) -> None:
     if args.fill_from:
         events = _exports_in_order(spark, args.fill_from)
         print(dimensions.fill_product_gaps(star, events, "arrival").count(), "products filled")
+    if args.compact:
+        print(sum(table.compact() for table in star.dimensions.values()), "folders merged")
 
 
 def export(spark: SparkSession, args: Arguments) -> None:
@@ -171,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     star, topic, paced, result, csv = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     csv.add_argument("--repair-minutes", action="store_true", help="accept times such as 10:15Z")
     csv.add_argument("--multi-line", action="store_true", help="quoted values may hold line breaks")
+    csv.add_argument("--split-bytes", type=int, help="cut such files up; quotes must be strict")
     star.add_argument("--star", required=True, help="a folder, or a jdbc: address")
     star.add_argument("--jdbc-properties", type=Path, help="JSON file of connection properties")
     star.add_argument("--quarantine", help="folder for refused input, if the star is a database")
@@ -201,6 +264,32 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("load", load, star, csv)
     sub.add_argument("csv", help="a file, folder or pattern")
     sub.add_argument("--load-id", help="a star takes each id once")
+    sub.add_argument("--trust-stamps", action="store_true", help="skip files that look unchanged")
+
+    sub = command("convert", convert)
+    sub.add_argument("csv", help="the file")
+    sub.add_argument("folder", help="the new table")
+
+    sub = command("undo", undo)
+    sub.add_argument("folder", help="the star")
+    sub.add_argument("load_id", help="as shown by history")
+
+    sub = command("erase", erase)
+    sub.add_argument("folder", help="the star")
+    sub.add_argument("--since", required=True, type=date.fromisoformat, help="the cutoff")
+    sub.add_argument("--archive", required=True, help="the folder that replaced files move to")
+
+    command("mend", mend, topic, result).add_argument("folder", help="the star")
+
+    sub = command("mirror", mirror)
+    sub.add_argument("database", help="a jdbc: address")
+    sub.add_argument("folder", help="the copy")
+    sub.add_argument("--jdbc-properties", type=Path, help="JSON file of connection properties")
+    sub.add_argument("--connections", type=int, default=4)
+
+    sub = command("expose", expose)
+    sub.add_argument("folder", help="the star")
+    sub.add_argument("database", help="its name in the catalog")
 
     command("recover", recover, star).add_argument("load_id", help="as shown by history")
     command("history", history, result).add_argument("folder", help="the star")
@@ -213,7 +302,10 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("consume", consume, star, topic, paced)
     sub.add_argument("--checkpoint", required=True, help="folder for the stream's position")
-    sub.add_argument("--by-arrival", action="store_true", help="for a topic of several partitions")
+    sub.add_argument("--by-arrival", action="store_true", help="order each batch by broker time")
+    sub.add_argument("--partitions", type=int, help="merge this many partitions into one order")
+    sub.add_argument("--batch-limit", type=int, default=50_000_000, help="messages, when merging")
+    sub.add_argument("--ended", action="store_true", help="when merging, hold nothing back")
 
     command("publish", republish, star, topic)
 
@@ -227,6 +319,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("folder", help="the star")
     sub.add_argument("--harmonize", action="store_true", help="make unknown values null")
     sub.add_argument("--orphans", action="store_true", help="add the keys that only facts know")
+    sub.add_argument("--compact", action="store_true", help="merge the folders of small loads")
     sub.add_argument("--fill-from", metavar="CSV", help="fill missing brands and categories")
 
     sub = command("export", export)
