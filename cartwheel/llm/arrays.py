@@ -1,6 +1,7 @@
 """Vectorised steps on the texts of one Arrow batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -189,3 +190,13 @@ def cut_out(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.n
     """The texts without some sorted, disjoint intervals of their bytes."""
     lengths = np.diff(bounds) - length_by_text(starts, ends, bounds)
     return binary_array(data[~covered(len(data), starts, ends)], bounds_of(lengths))
+
+
+def spliced(
+    data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray, new: Sequence[bytes]
+) -> pa.Array:
+    """The texts with new bytes in place of some sorted, disjoint intervals."""
+    between = (data[first:last] for first, last in zip([0, *ends], [*starts, len(data)]))
+    growth = bounds_of(np.fromiter(map(len, new), np.int64) - (ends - starts))
+    joined = b"".join(chain.from_iterable(zip(between, [*new, b""])))
+    return binary_array(joined, bounds + growth[np.searchsorted(starts, bounds)])

@@ -7,7 +7,9 @@ a character language model of the corpus. Leaving the span alone is always one o
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -44,23 +46,35 @@ _ASCII_CLASSES = bytes(
 )
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
-# The channel, in nats: a swapped letter, a dropped repeat or gap, and a sign meant as itself.
-_SWAP_COST, _REPEAT_COST, _SPACER_COST, _SIGN_COST = 2.0, 1.0, 0.5, 6.0
+# The channel, in nats: a swapped letter, a dropped repeat, and a sign meant as itself.
+_SWAP_COST, _REPEAT_COST, _SIGN_COST = 2.0, 1.0, 6.0
+# Spacing out is paid for once. After that it is the end of a word behind a gap like all the others
+# that surprises, though less so next to the first or last letter, which may be a word of its own.
+_SPACING_COST, _HIDDEN_END_COST, _LONE_LETTER_COST = 1.0, 14.0, 3.0
 # Honest words double letters too, so dropping one of just two takes more evidence.
 _DOUBLE_COST = 8.0
 
 _SIGNS = re.escape("".join(LEET).replace("!", ""))
 _SPACERS = " .-_*"
+_INSIDE, _UNIT = r"(?:[^\W_]|[@$])", f"[a-z{_SIGNS}!]"
+_START, _END = f"(?<!{_INSIDE}|!)", f"(?!{_INSIDE})"
+# Any unit may end a spaced run. A match that could fail at its end would take quadratic time.
 _SUSPECT = re.compile(
-    rf"""(?<![\w@$!])(?:
-        (?P<spaced> (?:[a-z{_SIGNS}!][{re.escape(_SPACERS)}]+){{2,}}[a-z{_SIGNS}](?![\w@$]) )
-        | [\w@$!]*?
+    rf"""{_START}(?:
+        (?P<spaced> {_UNIT}(?:[{re.escape(_SPACERS)}]+{_UNIT}){{2,}}{_END} )
+        | (?:{_INSIDE}|!)*?
           (?: [a-z][{_SIGNS}] | [{_SIGNS}!][a-z] | (?P<letter>[a-z])(?P=letter) )
-          (?:!?[\w@$])*
+          (?:!?{_INSIDE})*
     )""",
     re.IGNORECASE | re.VERBOSE,
 )
 _REPEATS = re.compile(r"(.)\1{2,}", re.IGNORECASE)
+_GAPS = re.compile(f"[{re.escape(_SPACERS)}]+")
+# Whether a spaced run can leave a word at its end, or enter it at its start.
+_OPENS = re.compile(rf"{_START}{_UNIT}\Z", re.IGNORECASE)
+_CLOSES = re.compile(f"{_UNIT}{_END}", re.IGNORECASE)
+_BETWEEN_WORDS = bytes(byte for byte in range(128) if not re.match(f"{_INSIDE}|!", chr(byte)))
+_REMEMBERED_BYTES = 2**22
 
 
 def fit_language_model(documents: DataFrame) -> np.ndarray:
@@ -102,23 +116,67 @@ def _count_grams(_: int, batch: pa.RecordBatch) -> Iterator[Columns]:
 
 
 class Restorer:
-    """Decodes the suspect spans of texts, remembering those that it has seen."""
+    """Decodes the suspect spans of texts, remembering a bounded number of words."""
 
     def __init__(self, costs: np.ndarray):
-        self._costs = memoryview(costs)
-        self._known: dict[str, str] = {}
+        self.costs = costs
+        self._known: dict[bytes, tuple[bytes | None, bool, bool]] = {}
+        self._known_bytes = 0
+
+    def __reduce__(self) -> tuple:
+        return Restorer, (self.costs,)
+
+    @cached_property
+    def _costs(self) -> memoryview:
+        return memoryview(self.costs)
 
     def restore(self, text: str) -> str:
         return _SUSPECT.sub(self._reading, text)
 
-    def _reading(self, match: re.Match) -> str:
-        span = match[0]
-        if span not in self._known:
-            self._known[span] = self._viterbi(_lattice(span, spaced=match["spaced"] is not None))
+    def restore_all(self, texts: pa.Array) -> pa.Array:
+        """``restore`` each text, a null one as empty, looking at each distinct word only once."""
+        data, bounds = arrays.flattened(texts)
+        words = arrays.split_words(texts, _BETWEEN_WORDS)
+        distinct = words.vocabulary.to_pylist()
+        described = [self._known.get(word) or self._describe(word) for word in distinct]
+        flags = [(reading is not None, opens, closes) for reading, opens, closes in described]
+        changes, opens, closes = np.array(flags, bool).reshape(-1, 3).T[:, words.codes]
+
+        links = np.append(opens[:-1] & closes[1:], False)
+        links[words.bounds[1:] - 1] = False
+        firsts, lasts = arrays.true_runs(links, np.zeros(1, np.int64))
+        firsts, lasts = firsts[lasts - firsts > 1], lasts[lasts - firsts > 1]
+        single = np.flatnonzero(changes & ~arrays.covered(len(changes), firsts, lasts + 1))
+        firsts, lasts = (np.sort(np.append(ends, single)) for ends in (firsts, lasts))
+
+        widths = np.diff(arrays.flattened(words.vocabulary)[1])
+        starts, ends = words.starts[firsts], words.starts[lasts] + widths[words.codes[lasts]]
+        spans = (data[start:end].tobytes() for start, end in zip(starts.tolist(), ends.tolist()))
+        readings = [(self._known.get(span) or self._describe(span))[0] or span for span in spans]
+        return arrays.spliced(data, bounds, starts, ends, readings).view(pa.large_string())
+
+    def _describe(self, span: bytes) -> tuple[bytes | None, bool, bool]:
+        """A span's other reading, if it has one, and whether it may open or close a spaced run."""
+        if self._known_bytes > _REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        text = span.decode(errors="replace")
+        reading = None if (restored := self.restore(text)) == text else restored.encode()
+        self._known[span] = reading, bool(_OPENS.search(text)), bool(_CLOSES.match(text))
+        self._known_bytes += len(span)
         return self._known[span]
 
-    def _viterbi(self, lattice: Iterator[list[tuple[str, float]]]) -> str:
-        """The cheapest path. A state is the last three letters; a path is a linked list."""
+    def _reading(self, match: re.Match) -> str:
+        span = match[0]
+        if not any(map(str.isalpha, span)):
+            return span
+        readings = [self.viterbi(lattice(span, spaced=False))]
+        if match["spaced"]:
+            cost, joined = self.viterbi(lattice(span, spaced=True))
+            readings.append((cost + _SPACING_COST, joined))
+        return min(readings)[1]
+
+    def viterbi(self, lattice: Iterator[list[tuple[str, float]]]) -> tuple[float, str]:
+        """The cost and text of the cheapest path. A state is the last three letters."""
         best = {_GAP: (0.0, None)}
         for choices in lattice:
             reached = {}
@@ -130,12 +188,13 @@ class Restorer:
                         reached[following] = total, (written, path)
             best = reached
 
-        last = min(best, key=lambda state: best[state][0] + self._step(state, " ")[1])
+        totals = {state: cost + self._step(state, " ")[1] for state, (cost, _) in best.items()}
+        last = min(totals, key=totals.get)
         path, written = best[last][1], []
         while path:
             character, path = path
             written.append(character)
-        return "".join(reversed(written))
+        return totals[last], "".join(reversed(written))
 
     def _step(self, state: int, written: str) -> tuple[int, float]:
         if not written:
@@ -147,20 +206,27 @@ class Restorer:
         return gram % _CONTEXTS, self._costs[gram]
 
 
-def _lattice(span: str, spaced: bool) -> Iterator[list[tuple[str, float]]]:
+def lattice(span: str, spaced: bool) -> Iterator[list[tuple[str, float]]]:
     """For each character, what may be written for it and at what cost."""
     repeats = {i for run in _REPEATS.finditer(span) for i in range(run.start() + 1, run.end())}
-    previous, in_gap = "", False
+    gaps = {gap.start(): gap[0] for gap in _GAPS.finditer(span)} if spaced else {}
+    counted = Counter(gaps.values())
+    usual_gap = max(counted, key=lambda gap: (counted[gap], -len(gap)), default="")
+    exclaiming, previous = len(span.rstrip(f"!{_SPACERS}")), ""
     for place, character in enumerate(span):
-        is_spacer = spaced and character in _SPACERS
-        is_sign = character in LEET and not character.isdigit()
-        choices = [(character, _SIGN_COST if is_sign and place not in repeats else 0.0)]
-        choices += [(letter, _SWAP_COST) for letter in LEET.get(character, "")]
-        if place in repeats:
-            choices.append(("", _REPEAT_COST))
-        elif character.lower() == previous:
-            choices.append(("", _DOUBLE_COST))
-        if is_spacer:
-            choices.append(("", 0.0 if in_gap else _SPACER_COST))
-        previous, in_gap = previous if is_spacer else character.lower(), is_spacer
-        yield choices
+        if place in gaps:
+            is_outer = place == 1 or place + len(gaps[place]) >= exclaiming - 1
+            surprise = _LONE_LETTER_COST if is_outer else _HIDDEN_END_COST
+            yield [(" ", surprise if gaps[place] == usual_gap else 0.0), ("", 0.0)]
+        elif place >= exclaiming:
+            yield [(character, 0.0)]
+        elif not spaced or character not in _SPACERS:
+            is_sign = character in LEET and not character.isdigit()
+            choices = [(character, _SIGN_COST if is_sign and place not in repeats else 0.0)]
+            choices += [(letter, _SWAP_COST) for letter in LEET.get(character, "")]
+            if place in repeats:
+                choices.append(("", _REPEAT_COST))
+            elif character.lower() == previous:
+                choices.append(("", _DOUBLE_COST))
+            previous = character.lower()
+            yield choices

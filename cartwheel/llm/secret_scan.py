@@ -202,7 +202,4 @@ def _masked(
     data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray, mask: bytes
 ) -> pa.Array:
     starts, ends = arrays.merged_intervals(starts, ends)
-    between = zip(np.append(0, ends), np.append(starts, len(data)))
-    masked = mask.join(data[first:last].tobytes() for first, last in between)
-    growth = arrays.bounds_of(len(mask) - (ends - starts))[np.searchsorted(starts, bounds)]
-    return arrays.binary_array(masked, bounds + growth)
+    return arrays.spliced(data, bounds, starts, ends, [mask] * len(starts)).view(pa.large_string())

@@ -24,7 +24,8 @@ _PREFIX_BYTES = range(3, 13)
 _LEAST_EVIDENCE = 15
 _LEAST_ODDS_RATIO = 5
 _L1, _L2 = 0.3, 0.03
-_STEPS = 1000
+# The fit ends when no weight has a slope of more than this share of one example.
+_SETTLED = 1e-3
 
 
 @dataclass(frozen=True)
@@ -37,13 +38,14 @@ class ToxicityModel:
     def score(self, documents: DataFrame, restored: bool = True) -> DataFrame:
         """Add a ``score`` from 0 to 1 and, with ``restored``, the ``restored_text`` behind it.
 
-        Only the text counts, and all of it. Null and empty texts get the lowest score there is.
+        Only the text counts, all of it and in linear time, so repeated rows score alike. Null and
+        empty texts get the lowest score there is.
         """
-        shared = documents.sparkSession.sparkContext.broadcast(self.letter_costs)
+        shared = documents.sparkSession.sparkContext.broadcast(Restorer(self.letter_costs))
         cues, weights, bias = self.cues, self.weights, self.bias
 
         def compute(texts: pa.Array) -> Columns:
-            texts = _restored(texts, shared.value)
+            texts = shared.value.restore_all(texts)
             rows, columns, values = _cue_matrix(texts, cues)
             odds = bias + np.bincount(rows, values * weights[columns], len(texts))
             return {"score": _logistic(odds), **({"restored_text": texts} if restored else {})}
@@ -53,18 +55,18 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, most_labels: int = 20_000, most_cues: int = 2_000
+    documents: DataFrame, labels: DataFrame, most_labels: int = 20_000
 ) -> ToxicityModel:
     """Learn letters from all documents, and toxicity from ``labels`` of ``doc_id`` and ``toxic``.
 
-    The classifier is fitted on the texts of at most ``most_labels`` ids, chosen by hash, and on at
-    most ``most_cues`` cues; these two bound what is collected. Labels with a null are ignored.
-    An id or a text with several labels is one example, toxic if any of them says so, and an id
-    with several texts stands for the last in sort order. Without examples of both kinds, every text
-    gets the same score.
+    The classifier is fitted on the texts of at most ``most_labels`` ids, chosen by hash, which
+    bounds what is collected, and on all cues that these give evidence for. Labels with a null are
+    ignored. An id or a text with several labels is one example, toxic if any of them says so, and
+    an id with several texts stands for the last in sort order. Without examples of both kinds,
+    every text gets the same score.
     """
     costs = fit_language_model(documents)
-    shared = documents.sparkSession.sparkContext.broadcast(costs)
+    shared = documents.sparkSession.sparkContext.broadcast(Restorer(costs))
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels)
@@ -73,10 +75,10 @@ def fit_toxicity(
     texts = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
     def restore(raw: pa.Array) -> Columns:
-        return {"text": _restored(raw, shared.value)}
+        return {"text": shared.value.restore_all(raw)}
 
     examples = stored(with_columns(texts, "text", restore, "text string"))
-    cues = _select_cues(examples, most_cues)
+    cues = _select_cues(examples)
 
     def describe(batch_texts: pa.Array) -> Columns:
         rows, columns, values = _cue_matrix(batch_texts, cues)
@@ -91,15 +93,6 @@ def fit_toxicity(
     return ToxicityModel(costs, cues, weights, bias)
 
 
-def _restored(texts: pa.Array, costs: np.ndarray) -> pa.Array:
-    restorer = Restorer(costs)
-    raw = texts.cast(pa.large_binary()).to_pylist()
-    return pa.array(
-        [None if text is None else restorer.restore(text.decode(errors="replace")) for text in raw],
-        pa.string(),
-    )
-
-
 def _word_features(words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of every distinct word and of its beginnings, sorted by the word's number."""
     data, bounds = arrays.flattened(words.vocabulary)
@@ -152,8 +145,8 @@ def _count_features(_: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     }
 
 
-def _select_cues(examples: DataFrame, most: int) -> np.ndarray:
-    """The sorted features with the most evidence of being toxic."""
+def _select_cues(examples: DataFrame) -> np.ndarray:
+    """The sorted features with enough evidence of being toxic."""
     toxic_texts, texts = examples.agg(F.count_if("toxic"), F.count("*")).first()
     if not 0 < toxic_texts < texts:
         return np.empty(0, np.int64)
@@ -173,12 +166,15 @@ def _select_cues(examples: DataFrame, most: int) -> np.ndarray:
         + deviance(texts - toxic_texts - clean, others, 1 - rate)
     )
     telling = toxic * (1 - rate) >= _LEAST_ODDS_RATIO * clean * rate
-    best = counts.where(telling & (evidence >= _LEAST_EVIDENCE)).orderBy(evidence.desc(), "feature")
-    return np.sort(best.limit(most).toArrow()["feature"].to_numpy())
+    cues = counts.where(telling & (evidence >= _LEAST_EVIDENCE)).select("feature")
+    return np.sort(cues.toArrow()["feature"].to_numpy())
 
 
 def _fit_weights(examples: pa.Table, cues: int) -> tuple[np.ndarray, float]:
-    """Elastic-net logistic regression with weights of at least 0, by accelerated descent."""
+    """Elastic-net logistic regression with weights of at least 0, by accelerated descent.
+
+    The loss is strictly convex, and the momentum starts anew whenever it points uphill.
+    """
     labels = examples["toxic"].to_numpy().astype(float)
     lists = examples["cues"].combine_chunks()
     rows, columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
@@ -194,12 +190,16 @@ def _fit_weights(examples: pa.Table, cues: int) -> tuple[np.ndarray, float]:
     curvature = np.bincount(columns, values * np.bincount(rows, values)[rows]) / 4 + _L2
 
     weights = ahead = np.zeros(cues + 1)
-    for step in range(_STEPS):
+    step = 0
+    while True:
         errors = _logistic(np.bincount(rows, values * ahead[columns])) - labels
         slope = np.bincount(columns, values * errors[rows]) + is_cue * (_L1 + _L2 * ahead)
         moved = np.maximum(ahead - slope / curvature, np.where(is_cue, 0, -np.inf))
+        slope = (ahead - moved) * curvature
+        if np.abs(slope).max() < _SETTLED:
+            return moved[:-1], float(moved[-1])
+        step = 0 if slope @ (moved - weights) > 0 else step + 1
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
-    return weights[:-1], float(weights[-1])
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
