@@ -4,9 +4,11 @@
 2. A document that must share T shingles has to meet each partner on one of its lists other than
    the T - 1 longest. Most documents are alone on all of those and are done. The others go to the
    leaders of these short lists, which are few, since near copies are on the same lists.
-3. Documents with equal sets are searched once. The sets at one leader are cut into tiles of bounded
-   size, and each tile runs DivideSkip. A pair is searched only at the first leader that it shares.
-4. A tile returns each set's number of links and a spanning forest, never the pairs, and the forests
+3. Documents with equal sets are searched once. In a crowd of near copies, those close to a pivot
+   form a circle, whose pairs are certain and need no search.
+4. The sets at one leader are cut into tiles of bounded size, and each tile runs DivideSkip. A pair
+   is searched only at the first leader that it shares.
+5. A tile returns each set's number of links and a spanning forest, never the pairs, and the forests
    are joined into components.
 """
 
@@ -17,12 +19,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.graphs.components import connected_components
 from cartwheel.llm import arrays
 from cartwheel.llm.batches import ORDINAL_BITS, Columns, columns_of
+from cartwheel.llm.circles import circles
 from cartwheel.llm.corpus import ordering_id, stored
 from cartwheel.llm.divide_skip import InvertedLists
 from cartwheel.llm.relay import PARCEL
@@ -38,7 +41,8 @@ from cartwheel.llm.segments import (
 from cartwheel.operators.skew import lookup
 
 _PROFILE = (
-    "row long, doc_id long, n_shingles long, signature binary, leaders array<long>, shingles binary"
+    "row long, doc_id long, n_shingles long, signature binary, "
+    "leaders array<long>, crowd long, shingles binary"
 )
 _FOREST = "row long, root long, n_links long"
 _WORD_BYTES = 6
@@ -69,26 +73,29 @@ class JaccardJoin:
 
         The component is the smallest id that links lead to, and null only if all of those are.
         """
-        joined = self._join(Segments(documents.select("doc_id", "text")))
+        joined = self._join(Segments(documents.select("doc_id", "text")), count_links=True)
         return joined.select("doc_id", "n_shingles", "component_id", "n_links")
 
     def first_of_each_group(self, documents: DataFrame) -> DataFrame:
         """The documents without near copies: of each component, one row with its smallest id."""
         segments = Segments(documents)
-        copies = self._join(segments).where("row != first_row")
+        copies = self._join(segments, count_links=False).where("row != first_row")
         mail = copies.select(segment_of("row").alias("target"), "row")
         return segments.deliver(mail, _without_rows, segments.schema)
 
-    def _join(self, segments: Segments) -> DataFrame:
+    def _join(self, segments: Segments, count_links: bool) -> DataFrame:
         profiles = self._profiles(segments)
         candidates = profiles.where("signature IS NOT NULL")
         first = F.struct(ordering_id(F.col("doc_id")).alias("id"), "row", "doc_id")
         sets = stored(
-            candidates.groupBy("signature", "n_shingles", "leaders")
+            candidates.groupBy("signature", "n_shingles", "leaders", "crowd")
             .agg(F.min(first).alias("first"), F.count("*").alias("copies"))
             .withColumn("row", F.col("first.row"))
         )
-        forests = stored(in_buckets(self._tiles(segments, sets, candidates), self._search, _FOREST))
+        certain = self._certain_links(sets, candidates, count_links)
+        circled = sets.join(certain.select("row", F.col("root").alias("circle")), "row", "left")
+        searched = in_buckets(self._tiles(segments, circled, candidates), self._search, _FOREST)
+        forests = stored(searched.union(certain))
         roots = connected_components(forests.select("row", "root")).toDF("row", "root")
         links = forests.groupBy("row").agg(F.sum("n_links").alias("n_links"))
         placed = stored(
@@ -114,7 +121,10 @@ class JaccardJoin:
         return linked.union(alone)
 
     def _profiles(self, segments: Segments) -> DataFrame:
-        """Each document's set size and, if it may link, its leaders and shared shingles."""
+        """Each document's set size and, if it may link, its leaders, crowd and shared shingles.
+
+        Its crowd is named after the document that leads most of its lists.
+        """
         census = Census.sized(segments, segments.n_bytes / _WORD_BYTES, True, 63 - ORDINAL_BITS)
         bits = census.bits
 
@@ -132,13 +142,15 @@ class JaccardJoin:
             hashes, bounds = self._shingles(batch["text"])
             lists = census.answers(mail)
             sets = [_distinct(hashes[start:end]) for start, end in zip(bounds[:-1], bounds[1:])]
-            signatures, leaders, shared = zip(*(self._profile(own, lists, bits) for own in sets))
+            profiles = (self._profile(own, lists, bits) for own in sets)
+            signatures, leaders, crowds, shared = zip(*profiles)
             yield {
                 "row": row_numbers(segment, batch),
                 "doc_id": batch["doc_id"],
                 "n_shingles": np.array([len(own) for own in sets]),
                 "signature": pa.array(signatures, pa.binary()),
                 "leaders": pa.array(leaders, pa.list_(pa.int64())),
+                "crowd": pa.array(crowds, pa.int64()),
                 "shingles": pa.array(shared, pa.binary()),
             }
 
@@ -164,32 +176,72 @@ class JaccardJoin:
         places = places[is_shared]
         overlap = -(-self.percent * len(shingles) // 100)
         if not 0 < overlap <= len(places):
-            return None, None, None
+            return None, None, None, None
         shortest = np.lexsort((leaders[places], lengths[places]))[: len(places) - overlap + 1]
         signature = xxhash.xxh3_128_digest(shingles.tobytes())
-        return signature, _distinct(leaders[places[shortest]]), shingles[is_shared].tobytes()
+        named, led = np.unique(leaders[places], return_counts=True)
+        crowd, shared = named[led.argmax()], shingles[is_shared].tobytes()
+        return signature, _distinct(leaders[places[shortest]]), crowd, shared
+
+    def _certain_links(self, sets: DataFrame, candidates: DataFrame, counted: bool) -> DataFrame:
+        """A forest that ties the circle of each crowd too large for a tile to a root of its own."""
+        crowds = sets.groupBy("crowd").count().where(F.col("count") > self.tile_sets)
+        crowds = stored(crowds.select("crowd"))
+        members = sets.select("row", "crowd", "copies", "n_shingles")
+        if crowds.isEmpty():
+            members = members.limit(0)
+        else:
+            crowded = lookup(members, crowds, ["crowd"], "left_semi")
+            crowded = stored(crowded.join(candidates.select("row", "shingles"), "row"))
+            members = circles(crowded, self.percent, all_linked=counted)
+        sizes = members.groupBy("crowd").agg(F.sum("copies").alias("size"))
+        sized = lookup(members, sizes, ["crowd"], "inner")
+        return sized.selectExpr("row", "-1 - crowd AS root", "size - copies AS n_links")
 
     def _tiles(self, segments: Segments, sets: DataFrame, candidates: DataFrame) -> DataFrame:
         """Each set once for every tile that it is in; small tiles share a ``target``.
 
         A leader's sets are hashed into parts, and a tile is one part against itself or another.
+        Its largest circle fills the ``inner`` parts, which meet only the ``outer`` ones.
         """
-        members = sets.drop("signature", "first").withColumn("leader", F.explode("leaders"))
+        members = sets.select(
+            "row", "n_shingles", "copies", "circle", "leaders", F.explode("leaders").alias("leader")
+        )
         weight = F.sum(F.greatest(F.col("n_shingles") / _TILE_SHINGLES_PER_SET, F.lit(1)))
-        groups = members.groupBy("leader").agg(
-            F.least(F.ceil(weight / self.tile_sets), F.count("*")).alias("parts"),
+        shares = members.groupBy("leader", "circle").agg(
+            F.struct(weight.alias("weight"), F.count("*").alias("sets"), "circle").alias("share"),
             F.sum("n_shingles").alias("shingles"),
-            F.count("*").alias("sets"),
         )
-        groups = stored(groups.where("sets > 1"))
-        shipped = groups.agg(F.sum(F.col("parts") * F.col("shingles"))).first()[0] or 0
+        totals = shares.groupBy("leader").agg(
+            F.max(F.when(F.col("circle").isNotNull(), F.col("share"))).alias("main"),
+            *(F.sum(f"share.{name}").alias(name) for name in ("weight", "sets")),
+            F.sum("shingles").alias("shingles"),
+        )
+
+        def parts(weight: Column, count: Column) -> Column:
+            return F.least(F.ceil(weight / self.tile_sets), count)
 
-        part = F.pmod(F.xxhash64("row"), F.col("parts"))
-        other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+        weight, count = (F.coalesce(f"main.{name}", F.lit(0)) for name in ("weight", "sets"))
+        groups = totals.where((F.col("sets") > 1) & (F.col("sets") > count)).select(
+            "leader",
+            "shingles",
+            F.col("main.circle").alias("main"),
+            parts(weight, count).alias("inner"),
+            parts(F.col("weight") - weight, F.col("sets") - count).alias("outer"),
+        )
+        groups, inner, outer = stored(groups), F.col("inner"), F.col("outer")
+        tiles_per_set = F.least(inner + outer, 2 * outer)
+        shipped = groups.agg(F.sum(tiles_per_set * F.col("shingles"))).first()[0]
+
+        is_inner, scattered = F.col("circle") == F.col("main"), F.xxhash64("row")
+        part = F.when(is_inner, outer + F.pmod(scattered, inner))
+        part = part.otherwise(F.pmod(scattered, outer))
+        met = F.when(is_inner, outer).otherwise(outer + inner)
+        other = F.explode(F.sequence(F.lit(0).cast("long"), met - 1))
         low, high = F.least("part", "other"), F.greatest("part", "other")
-        target = F.pmod(F.xxhash64("leader", low, high), F.lit(2 * segments.buckets(shipped)))
+        target = F.pmod(F.xxhash64("leader", low, high), F.lit(2 * segments.buckets(shipped or 0)))
         return (
-            lookup(members, groups.select("leader", "parts"), ["leader"], "inner")
+            lookup(members, groups.drop("shingles"), ["leader"], "inner")
             .join(candidates.select("row", "shingles"), "row")
             .select("*", part.alias("part"), other.alias("other"))
             .withColumns({"low": low, "high": high, "target": target})
@@ -203,6 +255,7 @@ class JaccardJoin:
         )
         shingles = [np.frombuffer(blob, np.uint64) for blob in bucket["shingles"].to_pylist()]
         leaders = bucket["leaders"].to_pylist()
+        circle = bucket["circle"].fill_null(bucket["row"]).to_numpy()
         roots, n_links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
 
         bounds = arrays.run_bounds(leader, low, high).tolist()
@@ -214,7 +267,7 @@ class JaccardJoin:
             lists = InvertedLists(shingles[indexed:end])
             followers = _followers(leaders[indexed:end], leader[start])
             for query in queries:
-                wanted = np.arange(indexed, end) > query
+                wanted = (np.arange(indexed, end) > query) & (circle[indexed:end] != circle[query])
                 for earlier in followers.keys() & leaders[query]:
                     wanted[followers[earlier]] = False
                 together = sizes[query] + sizes[indexed:end]

@@ -17,6 +17,7 @@ from cartwheel.llm.suffix_dedup import _repeats, remove_repeated_bytes
 from tests.llm import brute_force
 from tests.llm.corpora import (
     assert_passed_through,
+    edited,
     frame,
     in_any_order,
     odd_corpus,
@@ -55,6 +56,31 @@ def test_one_row_of_each_group_stays(spark, small_segments):
     assert {row.doc_id for row in kept} == smallest
 
 
+def test_circles_around_a_member_keep_the_groups_apart(spark):
+    rng = random.Random(7)
+    base = prose(rng, 90)
+    rows = [(i, edited(rng, base, rng.randint(1, 5))) for i in range(120)]
+    kept = JaccardJoin(tile_sets=8).first_of_each_group(frame(spark, rows)).collect()
+    smallest = {component for _, _, component, _ in brute_force.components(rows)}
+    assert len(smallest) > 5 and sorted(row.doc_id for row in kept) == sorted(smallest)
+
+
+def test_a_crowd_of_near_copies_is_counted_without_its_pairs(spark, monkeypatch):
+    rng, shipped, make_tiles = random.Random(8), [], JaccardJoin._tiles
+
+    def counted(*arguments):
+        tiles = make_tiles(*arguments)
+        shipped.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(JaccardJoin, "_tiles", counted)
+    base = prose(rng, 200)
+    rows = [(i, edited(rng, base, 2)) for i in range(20_000)]
+    found = JaccardJoin().components(frame(spark, rows)).groupBy("component_id", "n_links").count()
+    assert found.collect() == [(0, 19_999, 20_000)]
+    assert sum(shipped) < 2 * len(rows)
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     rows = [(1, "a b c d e f g h"), (2, "a b c d e f g"), (3, "p q r s t u v"), (4, "p q r s t u")]
     found = JaccardJoin().components(frame(spark, rows)).collect()
