@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.shaping import rebalance
 from cartwheel.session import scratch_path, settings
+from cartwheel.sources.blocks import WHOLE_FILE, in_fixed_splits
 
 WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
@@ -22,12 +23,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
 
 def stored(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute rows once into Parquet in the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "corpus")
-    layout = {"compression": "zstd", "parquet.block.size": str(16 * 2**20), **(options or {})}
-    with settings(spark, _DROP_SHUFFLES):
+    return rows.sparkSession.read.schema(rows.schema).parquet(_written(rows, options or {}))
+
+
+def stored_by_task(rows: DataFrame, options: Mapping[str, str]) -> DataFrame:
+    """Like ``stored``, but one task reads back, in their order, all the rows that one wrote."""
+    path = _written(rows, {**options, "maxRecordsPerFile": "0"})
+    spark, schema = rows.sparkSession, rows.schema
+    return in_fixed_splits(spark, WHOLE_FILE, lambda own: own.read.schema(schema).parquet(path))
+
+
+def _written(rows: DataFrame, options: Mapping[str, str]) -> str:
+    path = scratch_path(rows.sparkSession, "corpus")
+    layout = {"compression": "zstd", "parquet.block.size": str(16 * 2**20), **options}
+    with settings(rows.sparkSession, _DROP_SHUFFLES):
         rows.write.options(**layout).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return path
 
 
 def wrapped(rows: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 The index is a table of postings: for each segment of a few megabytes and each term in it, the
 term's positions there. Partitioning by segment splits the lists of common words as evenly as those
 of rare ones. A search reads only the lists of its own terms, and intersects them in each segment,
-shifted by the terms' offsets in the phrase and beginning with the rarest.
+shifted by the terms' offsets in the phrase and beginning with the rarest. A segment's lists lie in
+one file, so they are intersected where they are read, and no posting is ever shuffled.
 """
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartwheel.llm import arrays
 from cartwheel.llm.batches import Columns, extended, map_batches, record_batch
-from cartwheel.llm.corpus import stored, unwrapped, wrapped
+from cartwheel.llm.corpus import stored, stored_by_task, unwrapped, wrapped
 from cartwheel.llm.segments import row_numbers
 
 # Every ASCII character but letters and digits separates words.
@@ -32,18 +34,40 @@ _INDEX = (
 _MATCH = "row long, doc_id long, start long, end long"
 _DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 _POSITION_BITS = 32
-_CANDIDATES_AT_ONCE = 2**19
+_WINDOWS_AT_ONCE, _CANDIDATES_AT_ONCE = 2**16, 2**19
 _PAD = -1
 
 
 class _Phrases(NamedTuple):
-    """A block of phrases: a matrix of term numbers, padded to one width, and each row's item."""
+    """A block of items as term numbers end to end, and each window's start, length and item."""
 
     terms: pa.Array
-    words: np.ndarray
+    codes: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
     items: np.ndarray
     item_ids: pa.Array
 
+    @classmethod
+    def of(
+        cls, terms: pa.Array, codes: np.ndarray, bounds: np.ndarray, item_ids: pa.Array, window: int
+    ) -> "_Phrases":
+        counts = np.diff(bounds)
+        windows = np.maximum(counts - window + 1, counts > 0)
+        starts, items = arrays.ranges(bounds[:-1], windows), np.arange(len(counts)).repeat(windows)
+        return cls(terms, codes, starts, np.minimum(counts, window)[items], items, item_ids)
+
+    def made_of(self, is_present: np.ndarray) -> np.ndarray:
+        """The windows that have only terms which are present."""
+        absent = arrays.bounds_of(~is_present[self.codes])
+        return np.flatnonzero(absent[self.starts] == absent[self.starts + self.lengths])
+
+    def words(self, windows: np.ndarray) -> np.ndarray:
+        """The terms of some windows as a matrix, padded to one width."""
+        offsets = np.arange(self.lengths[windows].max())
+        inside = offsets < self.lengths[windows, None]
+        return np.where(inside, self.codes[(self.starts[windows, None] + offsets) * inside], _PAD)
+
 
 class PhraseIndex:
     """The positional index of some documents, kept in the shared folder for many searches.
@@ -54,19 +78,20 @@ class PhraseIndex:
 
     def __init__(self, documents: DataFrame):
         texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-        index = stored(map_batches(texts, "text", _invert, _INDEX), _DELTA_ENCODING)
-        self.postings = index.where("term IS NOT NULL").select("segment", "term", "positions")
-        self.documents = stored(index.where("row IS NOT NULL").drop("term", "positions"))
+        self._index = stored_by_task(map_batches(texts, "text", _invert, _INDEX), _DELTA_ENCODING)
+        self.postings = self._index.where("term IS NOT NULL").select("segment", "term", "positions")
+        self.documents = stored(self._index.where("row IS NOT NULL").drop("term", "positions"))
 
     def search(
-        self, items: DataFrame, window: int = 13, slop: int = 0, block_bytes: int = 2**20
+        self, items: DataFrame, window: int = 13, slop: int = 0, block_bytes: int = 24 * 2**20
     ) -> DataFrame:
         """Where the windows of some items, with ``item_id`` and ``text``, occur in the documents.
 
         A window is ``window`` consecutive words of an item, or all if it has fewer but not none. It
         matches where its words come in order, with at most ``slop`` other words among them. Returns
         ``row``, ``doc_id``, ``item_id`` and the words from ``start`` up to ``end``; overlapping
-        matches of an item are one row. Items are broadcast in blocks of about ``block_bytes``.
+        matches of an item are one row. The index is scanned once for about every ``block_bytes``
+        of items, and only one such block at a time is collected and broadcast.
         """
         if window < 1 or slop < 0:
             raise ValueError("window must be at least 1 and slop at least 0")
@@ -81,19 +106,27 @@ class PhraseIndex:
 
     def _search_block(self, items: DataFrame, window: int, slop: int) -> DataFrame:
         spark = items.sparkSession
-        phrases = _phrases(items.toArrow(), window)
-        shared = spark.sparkContext.broadcast(tuple(phrases))
+        block = items.toArrow()
+        words = arrays.split_words(block["text"].combine_chunks(), SEPARATORS, lower=True)
+        item_ids = block["item_id"].combine_chunks()
+        compact = words.vocabulary, words.codes, words.bounds, item_ids
+        shared = spark.sparkContext.broadcast(compact)
         schema = extended(items.select("item_id").schema, _MATCH)
         arrow_schema = to_arrow_schema(schema)
 
-        def intersect(postings: pa.Table, documents: pa.Table) -> pa.Table:
-            matches = _matches(_Phrases(*shared.value), postings, documents.sort_by("row"), slop)
-            return pa.Table.from_batches([record_batch(matches, arrow_schema)])
+        def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            phrases = _Phrases.of(*shared.value, window)
+            for segment in _by_segment(batches):
+                postings = segment.filter(pc.field("term").is_valid())
+                documents = segment.filter(pc.field("row").is_valid())
+                yield record_batch(_matches(phrases, postings, documents, slop), arrow_schema)
 
-        terms = spark.createDataFrame(pa.table({"term": phrases.terms.cast(pa.binary())}))
-        lists = self.postings.join(F.broadcast(terms), "term", "left_semi")
-        segments = lists.groupBy("segment").cogroup(self.documents.groupBy("segment"))
-        return segments.applyInArrow(intersect, schema)
+        terms = spark.createDataFrame(pa.table({"wanted": words.vocabulary.cast(pa.binary())}))
+        marked = self._index.join(F.broadcast(terms), F.col("term") == F.col("wanted"), "left")
+        needed = marked.where("wanted IS NOT NULL OR row IS NOT NULL").drop("wanted", "text_hash")
+        found = stored(needed.mapInArrow(intersect, schema))
+        shared.destroy()
+        return found
 
     def contamination(
         self, benchmark: DataFrame, window: int = 13, slop: int = 0, percent: int = 5
@@ -169,15 +202,14 @@ def _invert(segment: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     }
 
 
-def _phrases(items: pa.Table, window: int) -> _Phrases:
-    words = arrays.split_words(items["text"].combine_chunks(), SEPARATORS, lower=True)
-    counts = np.diff(words.bounds)
-    windows = np.maximum(counts - window + 1, counts > 0)
-    owners = np.repeat(np.arange(len(counts)), windows)
-    places = arrays.ranges(words.bounds[:-1], windows)[:, None] + np.arange(window)
-    inside = places < words.bounds[owners + 1, None]
-    matrix = np.where(inside, words.codes[np.where(inside, places, 0)], _PAD)
-    return _Phrases(words.vocabulary, matrix, owners, items["item_id"].combine_chunks())
+def _by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    runs = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise(arrays.run_bounds(batch["segment"].to_numpy()))
+    )
+    for _, parts in groupby(runs, lambda run: run["segment"][0].as_py()):
+        yield pa.Table.from_batches(parts)
 
 
 class _Postings:
@@ -206,14 +238,9 @@ class _Postings:
 def _matches(phrases: _Phrases, postings: pa.Table, documents: pa.Table, slop: int) -> Columns:
     lists = _Postings(postings, phrases.terms)
     bounds = arrays.bounds_of(documents["n_words"].to_numpy())
-    frequencies = np.append(lists.frequencies, np.iinfo(np.int64).max)[phrases.words]
-    possible = np.flatnonzero(frequencies.min(axis=1) > 0)
-
     found = [np.empty((2, 0), np.int64)]
-    candidates = frequencies[possible].min(axis=1) * (slop + 1)
-    for part in arrays.batches_of(candidates, _CANDIDATES_AT_ONCE):
-        some = possible[part]
-        which, starts, ends = _intersect(lists, phrases.words[some], frequencies[some], slop)
+    for some, words, frequencies in _possible_windows(phrases, lists, slop):
+        which, starts, ends = _intersect(lists, words, frequencies, slop)
         inside = ends <= bounds[arrays.owners(bounds, starts) + 1]
         # Each item gets a lane of its own, so that only its own matches merge.
         lanes = phrases.items[some[which[inside]]] << _POSITION_BITS
@@ -232,6 +259,18 @@ def _matches(phrases: _Phrases, postings: pa.Table, documents: pa.Table, slop: i
     }
 
 
+def _possible_windows(phrases: _Phrases, lists: _Postings, slop: int) -> Iterator[tuple]:
+    """The windows whose terms a segment has, in portions, with the terms and their frequencies."""
+    possible = phrases.made_of(lists.frequencies > 0)
+    with_pad = np.append(lists.frequencies, np.iinfo(np.int64).max)
+    for first in range(0, len(possible), _WINDOWS_AT_ONCE):
+        windows = possible[first : first + _WINDOWS_AT_ONCE]
+        words = phrases.words(windows)
+        frequencies = with_pad[words]
+        for part in arrays.batches_of(frequencies.min(axis=1) * (slop + 1), _CANDIDATES_AT_ONCE):
+            yield windows[part], words[part], frequencies[part]
+
+
 def _intersect(
     lists: _Postings, words: np.ndarray, frequencies: np.ndarray, slop: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
