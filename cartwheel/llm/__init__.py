@@ -1,7 +1,7 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-They take a DataFrame of documents with a ``doc_id`` and a ``text`` column. Unless an operator says
-otherwise, all of them treat odd input alike:
+They take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Unless an operator
+says otherwise, all of them treat odd input alike:
 
 - every input row gives one output row, so repeated rows stay repeated and no rows give none;
 - a null text is an empty text, and a text of any length is read whole;
@@ -14,5 +14,5 @@ from pyspark import cloudpickle
 
 import cartwheel
 
-# Tasks carry the code that they run, so executors need only NumPy, PyArrow, xxhash and tokenizers.
+# Tasks carry the code that they run, so executors need only the libraries that it imports.
 cloudpickle.register_pickle_by_value(cartwheel)

@@ -86,7 +86,8 @@ class CodeIndex:
         pairs = pairs.select("anchor_id", "vec_id", "score")
         pairs = stored(pairs.toDF("anchor_id", "band", "positive_score"))
 
-        low, high = (F.col("positive_score").cast("decimal(20,0)") * share / 100 for share in percent)
+        bar = F.col("positive_score").cast("decimal(20,0)")
+        low, high = (bar * share / 100 for share in percent)
         band = _band(F.col("band"), F.ceil(low), F.floor(high))
         bands = pairs.groupBy("anchor_id").agg(F.collect_list(band).alias("bands"))
         found = self._search(anchors.join(bands, "anchor_id"), blocks, negatives, False)
@@ -114,7 +115,8 @@ class CodeIndex:
 
         def tiled(rows: DataFrame, key: str, own: str, other: str):
             placed = rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(sizes[own])).cast("int"))
-            copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(sizes[other] - 1))))
+            every_block = F.explode(F.sequence(F.lit(0), F.lit(sizes[other] - 1)))
+            copied = placed.withColumn(other, every_block)
             return copied.repartition(self._blocks, *sizes).groupBy(*sizes)
 
         tiles = tiled(queries, "anchor_id", *sizes).cogroup(
@@ -159,7 +161,8 @@ class Block:
             ids, scores, firsts, ends = self._ranked(vector, rows, lows, highs)
             lengths = np.clip(ends - firsts, 0, count)
             best = arrays.ranges(firsts, lengths)
-            yield np.stack([np.full(len(best), anchor), names.repeat(lengths), ids[best], scores[best]])
+            anchors = np.full(len(best), anchor)
+            yield np.stack([anchors, names.repeat(lengths), ids[best], scores[best]])
 
     def survivors(
         self, query: np.ndarray, rows: np.ndarray, lows: np.ndarray, highs: np.ndarray, count: int
@@ -202,7 +205,8 @@ def _band(name: Column, low: Column, high: Column) -> Column:
 def _matrix(lists: pa.Array, width: int, dtype: type) -> np.ndarray:
     """Lists as the rows of a matrix, continued with zeros."""
     matrix = np.zeros((len(lists), width), dtype)
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+    is_given = np.arange(width) < lists.value_lengths().to_numpy()[:, None]
+    matrix[is_given] = lists.flatten().to_numpy()
     return matrix
 
 

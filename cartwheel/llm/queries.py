@@ -133,10 +133,10 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed by the site rules or else by the words of its host."""
+    """Whether each page is allowed by the site rules or else by the usual patterns."""
     listed = [F.struct(*map(F.lit, site)) for site in SITES]
     sites = spark.range(1).select(F.inline(F.array(*listed))).toDF("host", "path", "verdict")
-    rules = url_filter.site_rules(sites).union(url_filter.blocked_host_words(spark))
+    rules = url_filter.site_rules(sites).union(url_filter.usual_rules(spark))
     pages = read_table(spark, data_dir, "pages", "page_id", "url")
     return url_filter.filter_urls(pages, rules).drop("url")
 

@@ -22,7 +22,7 @@ _OVERFULL = 2
 _RANGES_PER_SHARD = 128
 _RANGES_PER_TASK = 4
 # Bounds what is collected and broadcast: some tens of bytes for each range.
-_MOST_RANGES = 2**18
+_MOST_SHARDS = 2**13
 
 
 def assign_shards(documents: DataFrame, shards: int, keep_text: bool = True) -> DataFrame:
@@ -32,10 +32,11 @@ def assign_shards(documents: DataFrame, shards: int, keep_text: bool = True) ->
     share by at most one range: about 2% of it, or one long text. Equal texts stay together unless
     they overfill a range, and then they are split by id. Rows that repeat both text and id get
     consecutive slots. With few records, some shards stay empty. The result depends on the rows and
-    the session's shuffle partitions, not on the layout of the input.
+    the session's shuffle partitions, not on the layout of the input. Over 8,192 shards are
+    refused, since each needs 128 ranges for that balance.
     """
-    if not 0 < shards <= _MOST_RANGES:
-        raise ValueError(f"shards must be between 1 and {_MOST_RANGES}")
+    if not 0 < shards <= _MOST_SHARDS:
+        raise ValueError(f"shards must be between 1 and {_MOST_SHARDS}")
     text = F.coalesce(F.col("source.text"), F.lit(""))
     source = F.col("source") if keep_text else F.col("source").dropFields("text")
     records = stored(
@@ -47,7 +48,7 @@ def assign_shards(documents: DataFrame, shards: int, keep_text: bool = True) ->
         )
     )
     tasks = shuffle_partitions(documents.sparkSession)
-    ranges = min(max(shards * _RANGES_PER_SHARD, tasks * _RANGES_PER_TASK), _MOST_RANGES)
+    ranges = max(shards * _RANGES_PER_SHARD, tasks * _RANGES_PER_TASK)
     splitters, sizes, rows = _splitters(records.drop("source"), ranges)
 
     middles = bounds_of(sizes)[:-1] + sizes / 2

@@ -176,7 +176,7 @@ def _cut_finer(pieces: DataFrame) -> DataFrame:
 
 
 def _find_repeats(bucket: pa.Table) -> Iterator[Columns]:
-    """Merge a bucket's pieces, a few keys at a time, and list the repeats of those that have any."""
+    """Merge a bucket's pieces, a few keys at a time, and list the repeats of each that has any."""
     for length in pc.unique(bucket["length"]).to_pylist():
         pieces = bucket.filter(pc.field("length") == length).sort_by("key").combine_chunks()
         (pieces,) = pieces.to_batches()

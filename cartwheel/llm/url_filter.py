@@ -5,7 +5,7 @@ rarest among the URLs. A URL's tokens fetch the rules filed under them, and only
 however long the list is.
 """
 
-from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,20 @@ UNWANTED_HOST_WORDS = (
     *("adult", "porn", "xxx", "escort"),
     *("spam", "pills", "viagra", "warez"),
 )
+# Pages that hold no prose of their own, by what they are.
+UNWANTED_PAGES = {
+    "account": ("/wp-login.php^", "/wp-admin/", "/user/login^", "/oauth/authorize^"),
+    "shopping": ("/checkout/cart^", "^add-to-cart=", "/wishlist/add^", "/product/compare^"),
+    "search": ("/search^*q=", "/tag/*/page/", "/category/*/page/", "/author/*/page/"),
+    "endless": ("/calendar/*^month=", "^replytocom=", "^jsessionid=", "^sort=*&order="),
+    "wiki": ("^action=edit^", "^action=history^", "^diff=*&oldid=", "/wiki/special:"),
+    "redirect": ("/redirect^*url=", "/out.php^", "/aff/click^", "/adclick^"),
+    "advert": ("/ads/banner^", "/ad/frame^", "/pagead/", "/pixel.gif^", "/track/open^"),
+    "machine": ("/xmlrpc.php^", "/wp-json/", "/feed/rss^", "/sitemap.xml^", "/cdn-cgi/"),
+    "spam": ("^buy-*-online^", "^cheap-*-pills^", "^free-download-*-crack^", "^payday-loans^"),
+}
+# Pages that such patterns would take for something else.
+WANTED_PAGES = ("||adult-education^", "||adult-learning^", "/docs/*/wp-json/", "/docs/*/oauth/")
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _TOKEN = "[a-z0-9]+"
@@ -69,12 +83,12 @@ def pattern_rules(patterns: DataFrame) -> DataFrame:
     )
 
 
-def blocked_host_words(
-    spark: SparkSession, words: Iterable[str] = UNWANTED_HOST_WORDS
-) -> DataFrame:
-    """Pattern rules that block every host with one of the words."""
-    patterns = F.explode(F.lit([f"||{word}^" for word in words])).alias("pattern")
-    return pattern_rules(spark.range(1).select(patterns, F.lit(BLOCK).alias("verdict")))
+def usual_rules(spark: SparkSession) -> DataFrame:
+    """Pattern rules against unwanted hosts and against pages without prose."""
+    blocked = chain((f"||{word}^" for word in UNWANTED_HOST_WORDS), *UNWANTED_PAGES.values())
+    verdicts = {**dict.fromkeys(blocked, BLOCK), **dict.fromkeys(WANTED_PAGES, ALLOW)}
+    listed = F.map_from_arrays(F.lit(list(verdicts)), F.lit(list(verdicts.values())))
+    return pattern_rules(spark.range(1).select(F.explode(listed).alias("pattern", "verdict")))
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -83,7 +97,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     ``rules`` is a union of compiled rules. The winner is named in ``rule`` if it is a site rule and
     in ``pattern`` otherwise. A URL that no rule fits is allowed, and between two equal rules block
     wins. A null URL, or one without ``://``, has an empty host and path and fits no rule. Every row
-    gives one row, but equal URLs are judged once.
+    gives one row, but equal URLs are judged once, and no rows give none. A URL of any length is
+    read whole. Other columns pass through unless a result has their name.
+
+    A rule without any literal token, such as ``popup``, cannot be filed and is run on every URL.
     """
     url = F.coalesce(F.col("source.url"), F.lit(""))
     parts = r"(?s)://([^/?#]*)([^?#]*)(.*)"

@@ -78,7 +78,7 @@ def test_phrases_and_ranks_equal_those_of_counting_all(spark, request, min_count
     assert in_any_order(best) == in_any_order(ranking(counts, min_count, 150))
 
 
-@pytest.mark.parametrize("rows", [[], [("en", None, "", ""), (None, "", "", ""), ("en", "?", "", "")]])
+@pytest.mark.parametrize("rows", [[], [(None, text, "", "") for text in (None, "", "?")]])
 def test_without_words_there_are_no_phrases(spark, rows):
     assert frequent_phrases(frame(spark, rows, SCHEMA)).collect() == []
 
@@ -101,7 +101,7 @@ def test_merged_summaries_keep_every_frequent_key(streams, threshold):
         merged = merged.merged(own.keys, own.counters, own.error)
     counters = dict(zip(merged.keys, merged.counters))
     assert len(counters) <= merged.capacity and merged.error < threshold
-    assert all(count - merged.error <= counters.get(key, 0) <= count for key, count in truth.items())
+    assert all(n - merged.error <= counters.get(key, 0) <= n for key, n in truth.items())
     assert {key for key in truth if truth[key] >= threshold} <= set(merged.reaching(threshold))
 
 

@@ -1,13 +1,21 @@
 """Quality rules, URL rules, toxicity and decontamination. All junk and insults are made up."""
 
+import math
 import random
+import re
+import time
+from collections import Counter
+from itertools import product
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartwheel.llm import quality_rules, url_filter
+from cartwheel.llm import decontamination, quality_rules, url_filter
 from cartwheel.llm.decontamination import PhraseIndex, drop_contaminated
-from cartwheel.llm.deobfuscation import Restorer, fit_language_model
+from cartwheel.llm.deobfuscation import Restorer, fit_language_model, lattice
 from cartwheel.llm.quality_rules import BAD, GOOD, assess_quality, fit_label_model
 from cartwheel.llm.toxicity import fit_toxicity
 from tests.llm import brute_force
@@ -20,6 +28,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words,
 )
+from tests.support import plan_text
 
 ROWS = odd_corpus()
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -36,6 +45,17 @@ def test_quality_counts_follow_their_definitions(spark):
         assert row.base_failed == (row.n_words < 20 or 100 * row.n_repeat_words > 30 * row.n_words)
         assert 0 <= row.quality <= 1 and not (row.kept and row.base_failed)
 
+    cast = [tuple(row.votes[rule.name] for rule in quality_rules.RULES) for row in found]
+    model = fit_label_model(Counter(cast), len(quality_rules.RULES))
+
+    def chance(votes: tuple, truth: int, accuracies: tuple) -> float:
+        return math.prod(a if v == truth else 1 - a for v, a in zip(votes, accuracies) if v)
+
+    for row, votes in zip(found, cast):
+        good = model.good_share * chance(votes, GOOD, model.accuracy_on_good)
+        bad = (1 - model.good_share) * chance(votes, BAD, model.accuracy_on_bad)
+        assert row.quality == pytest.approx(good / (good + bad))
+
 
 def test_junk_goes_but_one_dissenting_rule_does_not_reject(spark):
     rng = random.Random(0)
@@ -126,6 +146,45 @@ def test_pages_of_one_very_common_url_keep_their_headers(cluster_like):
     assert {(row.rule, row.verdict) for row in found} == {("example.net/en/", url_filter.ALLOW)}
 
 
+def test_the_index_agrees_with_running_thousands_of_rules(spark):
+    rng = random.Random(9)
+    names = ["".join(letters) for letters in product("ab1", repeat=3)]
+
+    def drawn(*shapes: str) -> str:
+        return re.sub("N", lambda _: rng.choice(names), rng.choice(shapes))
+
+    shapes = ("||N.N^", "||N-N.", "/N/N/", "/N/*^N=", "^N=N^", "N/N/N", ".N/N*N/N")
+    patterns = {drawn(*shapes): rng.choice(["allow", "block", "block"]) for _ in range(4_000)}
+    places = [(drawn("N.N"), drawn("/N", "/a", "/")) for _ in range(300)]
+    sites = {place: rng.choice(["allow", "block"]) for place in places}
+    urls = [drawn("http://N.N/N", "https://N-N.N/N/N?N=N", "x://N.N.N/N/N/N#N") for _ in range(300)]
+    signs = {"*": ".*", "^": "(?:[^a-z0-9]|$)", "||": "^(?:[^/?#]*[._-])?"}
+    compiled = {
+        pattern: re.compile(re.sub(r"\|\||\W", lambda s: signs.get(s[0], f"\\{s[0]}"), pattern))
+        for pattern in patterns
+    }
+
+    def verdict(url: str) -> str:
+        address = url.partition("://")[2]
+        host, path = re.match("([^/]*)([^?#]*)", address).groups()
+        fitting = [
+            (len(own + start), decision)
+            for (own, start), decision in sites.items()
+            if f".{host}".endswith(f".{own}") and path.startswith(start)
+        ]
+        others = [patterns[pattern] for pattern, regex in compiled.items() if regex.search(address)]
+        return max(fitting)[1] if fitting else min(others, default="allow")
+
+    site_rows = [(*site, decision) for site, decision in sites.items()]
+    site_table = frame(spark, site_rows, "host string, path string, verdict string")
+    rules = url_filter.site_rules(site_table)
+    listed = frame(spark, list(patterns.items()), "pattern string, verdict string")
+    pages = frame(spark, [(url,) for url in urls], "url string")
+    found = url_filter.filter_urls(pages, rules.union(url_filter.pattern_rules(listed))).collect()
+    assert len(patterns) > 3_000 and 50 < sum(row.verdict == "block" for row in found) < 250
+    assert {row.url: row.verdict for row in found} == {url: verdict(url) for url in urls}
+
+
 def test_a_rule_is_filed_under_its_rarest_token(spark):
     probes = frame(spark, [("net",)] * 3 + [("en",), ("en",), ("example",)], "token string")
     filed = dict(url_filter.index_rules(url_rules(spark), probes).select("rule", "token").collect())
@@ -145,13 +204,49 @@ def labelled():
     ]
 
 
-def test_disguised_words_are_restored(spark, labelled):
-    restorer = Restorer(fit_language_model(frame(spark, [row[:2] for row in labelled])))
+@pytest.fixture(scope="module")
+def restorer(spark, labelled) -> Restorer:
+    return Restorer(fit_language_model(frame(spark, [row[:2] for row in labelled])))
+
+
+@settings(deadline=None)
+@given(st.text("dimt1$! .", min_size=1, max_size=7), st.booleans())
+def test_viterbi_finds_the_cheapest_of_all_paths(restorer, span, spaced):
+    costs = restorer.costs.reshape([29] * 4)
+
+    def total(path: tuple) -> float:
+        cost = sum(change for _, change in path)
+        for word in re.findall("[a-z0-9]+", "".join(written for written, _ in path)):
+            letters = [0, 0, 0, *(27 if c.isdigit() else ord(c) - 96 for c in word), 0]
+            cost += sum(float(costs[gram]) for gram in brute_force.windows(letters, 4))
+        return cost
+
+    cheapest = min(map(total, product(*lattice(span, spaced))))
+    assert restorer.viterbi(lattice(span, spaced))[0] == pytest.approx(cheapest)
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from([*"dim1!_.,“é  ", "d ", "i ", "w1t"])).map("".join)))
+def test_a_batch_is_restored_like_its_texts_one_by_one(restorer, texts):
+    batch = restorer.restore_all(pa.array([*texts, None], pa.string()))
+    assert batch.to_pylist() == [*map(restorer.restore, texts), ""]
+
+
+@pytest.mark.parametrize("unit", ["! ", "!", "a!", "$ "])
+def test_a_megabyte_of_signs_takes_linear_time(restorer, unit):
+    started = time.monotonic()
+    restorer.restore_all(pa.array([unit * (2**20 // len(unit))]))
+    assert time.monotonic() - started < 60
+
+
+def test_disguised_words_are_restored(restorer, labelled):
     disguises = {
         "a d1mw1t, that": "a dimwit, that",
         "$n07b@g!": "snotbag!",
         "t0ad1ike": "toadlike",
         "the d i m w i t kalomi": "the dimwit kalomi",
+        "a d i m w i t !": "a dimwit!",
+        "d i m w i t  s n o t b a g": "dimwit snotbag",
         "s.n.o.t.b.4.g": "snotbag",
         "Diiiimwiiittt": "Dimwit",
     }
@@ -186,7 +281,9 @@ def test_toxicity_is_learned_and_survives_disguise(spark, labelled):
     toxic = ["you $n07b@g", "D I M W I T", f"{long_text} toooadlike"]
     expected = {text: bool(label) for _, text, label in labelled[300:]}
     expected |= dict.fromkeys(toxic, True) | dict.fromkeys([long_text, "", None], False)
-    found = model.score(with_clashing_columns(spark, [(None, text) for text in expected])).collect()
+    rows = [(None, text) for text in expected] * 2
+    found = model.score(with_clashing_columns(spark, rows)).collect()
+    assert len(found) == 2 * len({(row.text, row.score) for row in found})
     assert_passed_through(found, "score")
     assert {row.text: row.score >= 0.5 for row in found} == expected
     assert all(0 < row.score <= 1 for row in found)
@@ -221,6 +318,20 @@ def test_a_large_benchmark_is_searched_in_blocks(spark):
     assert whole and in_any_order(whole) == in_any_order(in_blocks)
 
 
+def test_twenty_megabytes_of_items_take_one_scan_and_no_shuffle(spark, monkeypatch):
+    index, plans, store = PhraseIndex(frame(spark, ROWS)), [], decontamination.stored
+
+    def noting_the_plan(rows):
+        plans.append(plan_text(rows, "simple"))
+        return store(rows)
+
+    monkeypatch.setattr(decontamination, "stored", noting_the_plan)
+    filler = spark.range(20_000).selectExpr("id", "repeat(concat(md5(string(id)), ' '), 32)")
+    items = frame(spark, [(-1, "two one")], "item_id long, text string").union(filler)
+    assert [row.item_id for row in index.search(items).collect()] == [-1]
+    assert len(plans) == plans[0].count("FileScan") == 1 and "hashpartitioning" not in plans[0]
+
+
 def test_contaminated_rows_go_even_if_a_clean_one_has_their_id(spark):
     phrase = " ".join(words(random.Random(5), 13))
     at_limit, below = (f"{phrase}{' filler' * count}" for count in (247, 248))

@@ -4,12 +4,14 @@ import base64
 import os
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
-from cartwheel.llm import batches, byte_bpe
+from cartwheel.llm import batches, byte_bpe, queries
 from cartwheel.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import (
     assert_passed_through,
@@ -19,6 +21,7 @@ from tests.llm.corpora import (
     prose,
     with_clashing_columns,
 )
+from tests.llm.tables import sha256, write_tables
 
 ROWS = odd_corpus()
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,20 +32,25 @@ def tokenizer():
     return byte_bpe.load_ranks()
 
 
+@pytest.fixture(scope="module")
+def independent() -> tiktoken.Encoding:
+    lines = (Path(os.environ["TOKENIZER_DIR"]) / byte_bpe.DEFAULT_RANKS).read_bytes().splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 def awkward_texts() -> list[tuple[int, str]]:
     rng = random.Random(0)
     parts = [*" \n\t\r\x00\x1c\x85\xa0 　aéß1٣'.😀漢", "  ", "'ll", "'S", "<|endoftext|>", "the"]
     return [(i, "".join(rng.choices(parts, k=rng.randrange(30)))) for i in range(1_500)]
 
 
-def test_ids_equal_those_of_an_independent_encoder_and_decode_again(spark, tokenizer, monkeypatch):
+def test_ids_equal_those_of_an_independent_encoder_and_decode_again(
+    spark, tokenizer, independent, monkeypatch
+):
     batches.limit_arrow_batches(spark)
     monkeypatch.setattr(batches, "BATCH_BYTES", 2**11)
     monkeypatch.setattr(byte_bpe, "_REMEMBERED_BYTES", 2**13)
-    lines = (Path(os.environ["TOKENIZER_DIR"]) / byte_bpe.DEFAULT_RANKS).read_bytes().splitlines()
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    independent = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
     rows = ROWS + awkward_texts()
     tokens = byte_bpe.encode(with_clashing_columns(spark, rows), tokenizer)
     found = byte_bpe.decode(tokens, tokenizer).collect()
@@ -55,6 +63,16 @@ def test_ids_equal_those_of_an_independent_encoder_and_decode_again(spark, token
         assert list(zip(row.starts, row.ends)) == tokenizer.encode(text).offsets
 
 
+def test_the_digests_are_those_of_an_independent_encoder(spark, independent, tmp_path):
+    def digests(text: str) -> tuple:
+        ids = independent.encode_ordinary(text)
+        return len(ids), sha256(",".join(map(str, ids))), sha256(text)
+
+    rows = ROWS + awkward_texts()
+    found = queries.token_round_trip(spark, write_tables(tmp_path, documents=rows)).collect()
+    assert in_any_order(found) == in_any_order((key, *digests(text or "")) for key, text in rows)
+
+
 def test_a_character_that_is_cut_off_decodes_to_a_replacement(spark, tokenizer):
     ids = tokenizer.encode("a🦀").ids
     rows = [(ids[:-1],), ([None, -1, 10**6, ids[0]],), (None,), ([],)]
@@ -94,6 +112,12 @@ def test_shards_are_even_although_one_text_is_a_third_of_the_corpus(spark, tmp_p
     assert len(sizes) == 5 and max(sizes.values()) < 1.04 * min(sizes.values())
     assert in_any_order(assign_shards(documents.repartition(7), 5).collect()) == in_any_order(found)
 
+    # Sorting all records and cutting at exact quantiles of their bytes gives nearly these shards.
+    in_order = assigned.orderBy(F.xxhash64("text"), "doc_id").collect()
+    assert in_order == sorted(found, key=lambda row: (row.shard, row.slot))
+    for row, reached in zip(in_order, accumulate(row.size for row in in_order)):
+        assert row.shard - 0.02 < 5 * reached / sizes.total() < row.shard + 1.02
+
     write_shards(assigned, str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards" / "shard=2").glob("*.parquet"))
     written = [row.slot for file in files for row in spark.read.parquet(str(file)).collect()]

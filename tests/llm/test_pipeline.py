@@ -1,24 +1,24 @@
 """The pipeline, and the ready-made queries on sample and empty tables."""
 
-import hashlib
 import inspect
 import random
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from cartwheel.crosscheck import statement
 from cartwheel.llm import queries
+from cartwheel.llm.deobfuscation import Restorer, fit_language_model
 from tests.llm import brute_force
 from tests.llm.corpora import (
     assert_passed_through,
     edited,
+    frame,
     in_any_order,
     prose,
     with_clashing_columns,
 )
+from tests.llm.tables import sample_rows, sha256, write_tables
 from tests.support import assert_same_rows, duck
 
 QUERIES = [
@@ -26,33 +26,6 @@ QUERIES = [
     for name, function in inspect.getmembers(queries, inspect.isfunction)
     if function.__module__ == queries.__name__ and not name.startswith("_")
 ]
-SCHEMAS = {
-    "documents": {
-        "doc_id": pa.int64(),
-        "text": pa.string(),
-        "n_chars": pa.int64(),
-        "lang": pa.string(),
-    },
-    "benchmark": {"item_id": pa.int64(), "text": pa.string()},
-    "labels": {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()},
-    "pages": {"page_id": pa.int64(), "url": pa.string()},
-}
-
-
-def write_tables(folder, **tables) -> str:
-    for name, types in SCHEMAS.items():
-        records = [dict(zip(types, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(types)), folder / f"{name}.parquet")
-    return str(folder)
-
-
-def sample_rows(folder: str, table: str, *columns: str) -> list[tuple]:
-    records = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
-    return [tuple(record.values()) for record in records]
-
-
-def sha256(content: str | bytes) -> str:
-    return hashlib.sha256(content.encode() if isinstance(content, str) else content).hexdigest()
 
 
 def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path):
@@ -89,6 +62,31 @@ def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path):
     assert all(row.round_trip and row.n_tokens == len(row.ids) > 0 for row in tokens)
 
 
+def test_cutting_lines_keeps_the_length_column_true(spark):
+    line = "one two three four five"
+    rows = [(1, line, 0), (2, f"{line}\né", 0), (3, None, 0)]
+    docs = frame(spark, rows, "doc_id long, text string, n_chars int")
+    kept = corpus_pipeline.cut_repeated_lines(spark, docs, "").collect()
+    assert sorted(kept) == [(1, line, 23), (2, "é", 1), (3, None, None)]
+
+
+def test_site_rules_come_before_the_usual_patterns(spark, tmp_path):
+    # The addresses are made up.
+    expected = {
+        "http://a.net/en/": ("net/", "block"),
+        "http://casino.example.net/en/wp-admin/": ("example.net/en/", "allow"),
+        "http://www.example.com/de/x": ("example.com/de/", "block"),
+        "http://a.org/fr/search?q=x": ("org/fr/", "allow"),
+        "http://a.org/en/search?lang=en&q=x": (None, "block"),
+        "http://a.org/en/research?q=x": (None, "allow"),
+        "http://a.org/tag/spades/page/9": (None, "block"),
+        "http://adult.a.org/": (None, "block"),
+        "http://adult-education.a.org/": (None, "allow"),
+    }
+    found = queries.url_verdicts(spark, write_tables(tmp_path, pages=enumerate(expected))).collect()
+    assert [(row.rule, row.verdict) for row in sorted(found)] == list(expected.values())
+
+
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).collect() == []
@@ -141,3 +139,9 @@ def test_toxicity_of_held_out_documents(spark, large_shop):
     caught = outcomes.count((1, 1))
     assert caught > 0.9 * (caught + outcomes.count((0, 1)))
     assert caught > 0.9 * (caught + outcomes.count((1, 0)))
+
+
+def test_spaced_words_come_back_whole_under_the_sample_corpus_model(spark, large_shop):
+    restorer = Restorer(fit_language_model(spark.read.parquet(f"{large_shop}/documents.parquet")))
+    for word in ("pathetic", "worthless"):
+        assert restorer.restore(f"so {' '.join(word)} now") == f"so {word} now"

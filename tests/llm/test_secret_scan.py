@@ -24,7 +24,7 @@ from tests.llm.corpora import (
     prose,
     with_clashing_columns,
 )
-from tests.llm.test_pipeline import sample_rows, sha256
+from tests.llm.tables import sample_rows, sha256
 
 SCANNER = Scanner(RULES)
 
@@ -134,7 +134,9 @@ def test_a_web_token_needs_a_signing_header():
     assert kinds_in(web_token(b'{"note":"none"}')) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "A", "AKIA", "token ", "token=", "eyJ", "-----BEGIN ", "://"])
+@pytest.mark.parametrize(
+    "unit", ["a", "A", "AKIA", "token ", "token=", "eyJ", "-----BEGIN ", "://"]
+)
 def test_a_megabyte_of_keywords_takes_linear_time(unit):
     started = time.monotonic()
     kinds_in(unit * (2**20 // len(unit)))
