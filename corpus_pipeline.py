@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before kept. All but the last return the same columns,
 so a stage can be run, inspected or left out on its own. Null and empty texts go in the first stage;
-later stages treat them, like missing and repeated ids, as their operators do.
+later stages treat them, like missing and repeated ids, as their operators do. In every stage a text
+of any length is read whole, no rows give none, and no column clashes with a working one.
 """
 
 from collections.abc import Callable
@@ -31,12 +32,19 @@ def _unboxed(rows: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, among them null and empty ones.
+
+    Long texts are judged whole, repeated rows alike, and all columns stay as they are.
+    """
     return _unboxed(assess_quality(_boxed(docs)).where("kept"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later runs of repeated lines, and the documents that this leaves without a word."""
+    """Delete later runs of repeated lines, and the documents that this leaves without a word.
+
+    Null and empty texts stay, and long ones are read whole. A column ``n_chars`` is set to the
+    length of the new text; all others stay as they are.
+    """
     cut = remove_repeated_lines(_boxed(docs))
     kept = _unboxed(cut.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD)))
     if "n_chars" not in kept.columns:
@@ -45,17 +53,26 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 75% of their five-word shingles, keep the one with the smallest id."""
+    """Of documents linked by 75% of their five-word shingles, keep the one with the smallest id.
+
+    Of repeated rows one stays, and texts without words all do. No column changes.
+    """
     return JaccardJoin().first_of_each_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth of their words in phrases of the benchmark."""
+    """Drop the documents that have a twentieth of their words in phrases of the benchmark.
+
+    Each row is judged on its whole text, and one without words stays. No column changes.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark", "item_id", "text"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ``ids``, their number, and whether they decode to its text again."""
+    """Each document's token ``ids``, their number, and whether they decode to its text again.
+
+    Every row gives one, with no ids for a null or empty text. Other columns are left behind.
+    """
     texts = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
     return byte_bpe.round_trip(texts, byte_bpe.load_ranks()).select(
         "doc_id",
