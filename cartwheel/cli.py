@@ -120,8 +120,8 @@ def undo(spark: SparkSession, args: Arguments) -> None:
 
 
 def erase(spark: SparkSession, args: Arguments) -> None:
-    """Erase the users of a Parquet star who have no event since a date."""
-    print(retention.erase_inactive(_stored_star(spark, args), args.since, archive_in(args.archive)))
+    """Erase the users who have no event since a date."""
+    print(retention.erase_inactive(_star(spark, args), args.since, archive_in(args.archive)))
 
 
 def mend(spark: SparkSession, args: Arguments) -> None:
@@ -165,8 +165,10 @@ def watch(spark: SparkSession, args: Arguments) -> int:
 def consume(spark: SparkSession, args: Arguments) -> None:
     """Load a topic's messages into the star continuously."""
     topic, star = _topic(spark, args), _star(spark, args)
-    if args.partitions:
-        merge = OrderedLoad(topic, range(args.partitions), star, args.batch_limit, args.checkpoint)
+    # Spark's file source would take a folder's whole backlog as one batch.
+    if args.partitions or not (args.kafka or args.by_arrival):
+        partitions = range(args.partitions or 1)
+        merge = OrderedLoad(topic, partitions, star, args.batch_limit, args.checkpoint)
         if args.once or args.ended:
             merge.work_off(args.ended)
         else:
@@ -274,8 +276,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("folder", help="the star")
     sub.add_argument("load_id", help="as shown by history")
 
-    sub = command("erase", erase)
-    sub.add_argument("folder", help="the star")
+    sub = command("erase", erase, star)
     sub.add_argument("--since", required=True, type=date.fromisoformat, help="the cutoff")
     sub.add_argument("--archive", required=True, help="the folder that replaced files move to")
 

@@ -188,6 +188,8 @@ def load_csv(
     lacks some of its files, and passes every other failure on to the caller as well. ``multi_line``
     and ``split_bytes`` are those of ``scan_csv``.
     """
+    if load_id and star.has_load(load_id):
+        return LoadReport(load_id, already_loaded=True)
     spark, skips = star.spark, trust_stamps and not load_id
     paths = paths_without(spark, path, contents.loaded_stamps(star)) if skips else path
     scan = scan_csv(spark, paths, multi_line, split_bytes, digests=True)

@@ -51,6 +51,15 @@ class Location:
         """What lies directly in this folder, sorted; nothing if the folder is absent."""
         return sorted(status.getPath().getName() for status in self._statuses())
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest of the ``names`` that match a pattern, without fetching the others."""
+        system, path = self._hadoop
+        if not system.exists(path):
+            return None
+        matches = system.listStatus(path, self._java("org.apache.hadoop.fs.GlobFilter", pattern))
+        self.spark._jvm.java.util.Arrays.sort(matches)
+        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
+
     def file_times(self) -> dict[str, float]:
         """When each file directly in this folder last changed, in seconds since 1970."""
         return {

@@ -79,7 +79,7 @@ class LoadTable:
         return self.location / f"{self.PART}={quote(load_id, safe='')}"
 
     def exists(self) -> bool:
-        return any(not name.startswith("_") for name in self.location.names())
+        return self.location.last_name(f"{self.PART}=*") is not None
 
     def create(self) -> None:
         """Record the schema in an empty load, which no id can name since its "@" is not escaped."""

@@ -86,6 +86,8 @@ class OrderedLoad:
             raise ValueError("a load needs partitions and a batch limit of at least 1")
         self._limit = batch_limit
         self._plans = LoadTable(Location(star.spark, checkpoint), _SHARE)
+        if (self._plans.location / "offsets").exists():
+            raise ValueError(f"{checkpoint} holds the position of another kind of stream")
 
     def work_off(self, ended: bool = False) -> list[LoadReport]:
         """Load what no undelivered message can precede; all there is, if the log has ``ended``."""
@@ -112,12 +114,11 @@ class OrderedLoad:
         return self._plans.read().groupBy("batch").agg(F.sum("messages").alias("messages"))
 
     def _saved_plan(self) -> _Plan:
-        folders = [name for name in self._plans.location.names() if not name.startswith("_")]
-        if not folders:
+        folder = self._plans.location.last_name("load_id=*")
+        if not folder:
             return _Plan("", [])
-        path = (self._plans.location / folders[-1]).path
-        latest = self._star.spark.read.schema(_SHARE).parquet(path)
-        return _Plan(folders[-1].partition("=")[2], sorted(map(Share._make, latest.collect())))
+        latest = self._star.spark.read.schema(_SHARE).parquet((self._plans.location / folder).path)
+        return _Plan(folder.partition("=")[2], sorted(map(Share._make, latest.collect())))
 
     def _saved(self, before: _Plan, shares: list[Share]) -> _Plan:
         carried = sorted(share._replace(messages=0) for share in before.positions().values())

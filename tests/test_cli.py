@@ -24,9 +24,9 @@ def test_a_day_at_the_shop(spark, tmp_path, capsys):
         f"repair {star} --harmonize --orphans --fill-from {export} --compact",
         f"load {export} --star {star} --load-id again --multi-line --split-bytes 99",
         f"undo {star} again",
-        f"consume --star {star} --topic {topic} --checkpoint {tmp_path}/p --partitions 1 --ended",
+        f"consume --star {star} --topic {topic} --checkpoint {tmp_path}/p --by-arrival --once",
         f"mend {star} --topic {topic}",
-        f"erase {star} --since 2025-01-01 --archive {tmp_path}/old",
+        f"erase --star {star} --since 2025-01-01 --archive {tmp_path}/old",
         f"expose {star} a_day",
         f"convert {export} {tmp_path}/records",
         f"export {star} {tmp_path}/wide --wide",

@@ -4,13 +4,14 @@ import gzip
 import os
 import shutil
 import uuid
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.crosscheck import with_shared_views
+from cartwheel.maintenance.retention import ErasureReport, erase_inactive
 from cartwheel.plans import batch
 from cartwheel.plans.batch import load_csv, load_exports, reload_minute_times
 from cartwheel.plans.contents import UnfinishedLoadError
@@ -29,6 +30,7 @@ from cartwheel.session import concurrently, settings
 from cartwheel.sources import blocks, dataset
 from cartwheel.sources.csv import UnusableHeaderError, scan_csv
 from cartwheel.sources.database import GENERATED, DatabaseStar, table_definitions
+from cartwheel.sources.files import archive_in
 from cartwheel.sources.star import ParquetStar
 from tests.support import (
     Stop,
@@ -373,6 +375,17 @@ def test_the_fact_table_generates_its_own_ids(spark, open_star, monkeypatch):
     assert column(open_star().read(FACTS), "price", order="evento_id") == [1, 2, 1, 2, 3]
 
 
+@pytest.mark.parametrize("open_star", ["database"], indirect=True)
+def test_a_database_erases_users_within_its_foreign_keys(open_star, tmp_path):
+    rows = [export_row(), export_row(user_id="8", event_time="2024-01-01")]
+    star, retire = open_star(), archive_in(str(tmp_path / "retired"))
+    load_csv(write_csv(tmp_path / "in.csv", [*rows, export_row(user_id="8", event_type="")]), star)
+    assert erase_inactive(star, date(2025, 1, 1), retire) == ErasureReport(1, 1, 1)
+    facts = records(star.read(FACTS), "evento_id")
+    assert [(fact["user_id"], fact["user_session"]) for fact in facts] == [(7, "s"), (None, None)]
+    assert column(star.read(USERS), "user_id") == [7]
+
+
 def test_a_bad_header_fails_the_load_before_any_write(spark, tmp_path):
     write_csv(tmp_path / "in" / "good.csv", [export_row()])
     write_csv(tmp_path / "in" / "bad.csv", [export_row()], EVENT_FIELDS[:-1])

@@ -76,6 +76,13 @@ def test_a_message_waits_exactly_as_long_as_another_could_precede_it(spark, topi
     assert after(message(0, 2, 5), message(0, 3, 6, is_valid=False)) == [0, 1, 2, 1_000]
 
 
+def test_a_backlog_with_wide_gaps_is_worked_off_in_full_batches(spark, topic, star, restart):
+    sent = [{**message(0, n, -n), "msg_offset": n // 2 * 2**33 + n} for n in range(5)]
+    topic.append(frame(spark, sent, MESSAGE_SCHEMA))
+    assert [report.facts_added for report in restart([0], 3).work_off()] == [3, 2]
+    assert column(star.read(FACTS), "price", order="evento_id") == list(range(5))
+
+
 def test_a_partition_that_was_not_named_is_not_passed_over(spark, topic, restart):
     topic.append(frame(spark, [message(0, 0, 0), message(4, 0, 0)], MESSAGE_SCHEMA))
     with pytest.raises(ValueError, match="also has the partitions"):
