@@ -2,7 +2,6 @@
 
 import csv
 import logging
-import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,6 +17,7 @@ from pyspark.sql.types import BooleanType
 from cartwheel.functions.parsing import empty_as_null
 from cartwheel.schemas import BIGINT, EVENT_FIELDS, TEXT, columns
 from cartwheel.sources.blocks import SPLIT, WHOLE_FILE, file_digests, in_fixed_splits
+from cartwheel.sources.files import literal_path
 from cartwheel.sources.quoted import quoted_records
 from cartwheel.sources.tables import no_rows
 
@@ -136,11 +136,6 @@ def header_names(header_line: str | None) -> list[str]:
     return names
 
 
-def literal_path(path: str) -> str:
-    """Escape a path so that Spark does not take it for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def scan_csv(
     spark: SparkSession,
     path: str | Sequence[str],

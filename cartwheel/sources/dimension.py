@@ -1,7 +1,5 @@
 """A dimension as plain Parquet, in which any reader finds each key once."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,24 +7,26 @@ from pyspark.sql.types import StructType
 from cartwheel.operators.keys import absent_from
 from cartwheel.schemas import TEXT
 from cartwheel.sources.files import Location
-from cartwheel.sources.rewrite import Rewriter
-from cartwheel.sources.tables import SMALL_PAGES, LoadTable
+from cartwheel.sources.rewrite import KEY_INDEX, Rewriter
+from cartwheel.sources.tables import SMALL_PAGES, LoadTable, VersionedTable, no_rows
 
 
 class Dimension(LoadTable):
-    """Each write adds a ``part=...`` folder, and each row names the load that added it.
+    """Each write adds a numbered ``part=...`` folder, and each row names the load that added it.
 
     Files are sorted by key and have small pages, so Parquet's page index finds a batch's ids
-    without a scan of the others.
+    without a scan of the others. Merging a stream's many parts would pull files from under readers.
+    So only their keys are merged, into a hidden table that spares a load all but the latest parts.
     """
 
     PART = "part"
     FILE_OPTIONS = SMALL_PAGES
+    LOOSE_PARTS = 16
 
     def __init__(self, location: Location, schema: StructType):
         """The schema's first column is the key."""
         super().__init__(location, StructType(list(schema)).add("load_id", TEXT))
-        self.key = schema.names[0]
+        self.key, self._key_schema = schema.names[0], schema[:1]
 
     def read(self) -> DataFrame:
         return super().read().drop("load_id")
@@ -38,12 +38,13 @@ class Dimension(LoadTable):
         """Add and count the rows, one per key, whose key is new. Safe beside other writers."""
         self.create()
         with Rewriter(self) as turn:
-            new = absent_from(rows, self.read(), self.key).withColumn("load_id", F.lit(load_id))
-            staged = self.stage(new.sortWithinPartitions(self.key))
+            last = self._last_part()
+            new = absent_from(rows, self._keys_up_to(last), self.key).sortWithinPartitions(self.key)
+            staged = self.stage(new.withColumn("load_id", F.lit(load_id)))
             count = rows.sparkSession.read.schema(self.schema).parquet(staged.location.path).count()
             if count:
                 turn.confirm()
-                staged.publish(self.folder(uuid.uuid4().hex))
+                staged.publish(self.folder(_name(last + 1)))
             else:
                 staged.remove()
         return count
@@ -51,11 +52,34 @@ class Dimension(LoadTable):
     def compact(self) -> int:
         """Rewrite the folders that many small loads left as one in key order, and count them.
 
-        Queries that are reading the dimension at that moment must be run again.
+        Loads may go on, but queries that are reading the dimension must be run again.
         """
         with Rewriter(self) as rewriter:
             parts = [row.part for row in self.read_with_loads().select("part").distinct().collect()]
             if len(parts) > 1:
-                merged = self.read_with_loads().withColumn("part", F.lit(name := uuid.uuid4().hex))
+                name = _name(self._last_part() + 1)
+                merged = self.read_with_loads().withColumn("part", F.lit(name))
                 rewriter.replace([name], merged.repartitionByRange(self.key), dropped=parts)
         return len(parts)
+
+    def _last_part(self) -> int:
+        return int((self.location.last_name("part=[0-9]*") or "0").removeprefix("part="))
+
+    def _keys_up_to(self, last: int) -> DataFrame:
+        """All keys. Version v of the index covers the first v times ``LOOSE_PARTS`` parts."""
+        index = VersionedTable(self.location / KEY_INDEX, self._key_schema, self.key)
+        indexed, due = index.version() * self.LOOSE_PARTS, last - last % self.LOOSE_PARTS
+        if indexed < due:
+            index.append(self._keys_of(indexed, due).orderBy(self.key), due // self.LOOSE_PARTS)
+        loose = self._keys_of(due, last)
+        return index.read().union(loose) if due else loose
+
+    def _keys_of(self, after: int, last: int) -> DataFrame:
+        spark, schema = self.location.spark, self._key_schema
+        folders = (self.folder(_name(part)) for part in range(after + 1, last + 1))
+        paths = [folder.path for folder in folders if folder.exists()]
+        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+
+def _name(part: int) -> str:
+    return f"{part:010d}"

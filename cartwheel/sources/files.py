@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 from functools import cached_property
@@ -9,6 +10,11 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Escape a path so that Spark does not take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, addressed through Hadoop so that it means the same to every executor."""
 
@@ -53,12 +59,10 @@ class Location:
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest of the ``names`` that match a pattern, without fetching the others."""
-        system, path = self._hadoop
-        if not system.exists(path):
-            return None
-        matches = system.listStatus(path, self._java("org.apache.hadoop.fs.GlobFilter", pattern))
-        self.spark._jvm.java.util.Arrays.sort(matches)
-        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
+        system, _ = self._hadoop
+        wanted = self._java("org.apache.hadoop.fs.Path", f"{literal_path(self.path)}/{pattern}")
+        in_order = system.globStatus(wanted)
+        return in_order[len(in_order) - 1].getPath().getName() if in_order else None
 
     def file_times(self) -> dict[str, float]:
         """When each file directly in this folder last changed, in seconds since 1970."""

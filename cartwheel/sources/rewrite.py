@@ -15,6 +15,8 @@ from cartwheel.sources.locks import WriterLock
 from cartwheel.sources.tables import STAGING, LoadTable
 
 PENDING, REPLACED = "_pending", "_replaced"
+# A table may keep an index of its keys here. A rewrite outdates it, and so takes it away.
+KEY_INDEX = "_keys"
 
 
 class Rewriter(WriterLock):
@@ -108,7 +110,7 @@ class Rewriter(WriterLock):
         if not pending.exists():
             return
         arriving = set((pending / "new").names())
-        for name in [*(pending / "dropped").names(), *sorted(arriving)]:
+        for name in [KEY_INDEX, *(pending / "dropped").names(), *sorted(arriving)]:
             if (table / name).exists():
                 (table / name).move_to(pending / "old" / name)
             if name in arriving:

@@ -9,8 +9,7 @@ from fnmatch import fnmatchcase
 
 from cartwheel.plans.batch import load_csv
 from cartwheel.plans.loader import LoadReport
-from cartwheel.sources.csv import literal_path
-from cartwheel.sources.files import Location, Retire
+from cartwheel.sources.files import Location, Retire, literal_path
 from cartwheel.sources.star import Star
 
 log = logging.getLogger(__name__)

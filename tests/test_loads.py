@@ -295,7 +295,8 @@ def test_a_digest_follows_every_byte_across_blocks(spark, tmp_path, monkeypatch)
     assert digests[:8] == digests[8:] and len(set(digests)) == 8
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3"}):
         assert column(blocks.file_digests(spark, [str(tmp_path / "00")]), "digest") == digests[:1]
-    assert digests[0] == "PINNED", "stars that exist know their files by these"
+    # Stars that exist know their files by these, so the way to compute them must not change.
+    assert digests[0] == "26-77771F60781AD7EF-3C3CC24BBEABDD9F"
 
 
 def test_trusted_stamps_spare_loaded_files_a_read(spark, tmp_path, monkeypatch):

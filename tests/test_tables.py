@@ -14,7 +14,7 @@ from cartwheel.session import CHECKPOINT_DIR, settings, shared_folder
 from cartwheel.sources.dimension import Dimension
 from cartwheel.sources.files import Location
 from cartwheel.sources.locks import LEASE_SECONDS, WriterLock
-from cartwheel.sources.rewrite import Rewriter, finish_rewrite
+from cartwheel.sources.rewrite import KEY_INDEX, Rewriter, finish_rewrite
 from cartwheel.sources.tables import READER_SECONDS, LoadTable, UpsertTable, VersionedTable
 from tests.support import column, frame, rows_scanned, stopping_after, tuples
 
@@ -88,6 +88,21 @@ def test_insert_absent_never_changes_a_stored_row(spark, location):
     assert dict(early.collect()) == {1: None, 2: 2}
 
 
+def test_many_loads_are_looked_up_in_few_files_also_after_a_removal(spark, location, monkeypatch):
+    monkeypatch.setattr(Dimension, "LOOSE_PARTS", 2)
+    monkeypatch.setattr(VersionedTable, "FAN_IN", 2)
+    table = Dimension(location, SCHEMA)
+    for keys in range(1, 10):
+        assert table.insert_absent(pairs(spark, dict.fromkeys(range(keys)))) == 1
+    assert len({os.path.dirname(file) for file in table._keys_up_to(9).inputFiles()}) == 2
+
+    with Rewriter(table) as rewriter:
+        rewriter.delete(F.col("key"), spark.range(2))
+    assert KEY_INDEX not in location.names()
+    assert table.insert_absent(pairs(spark, dict.fromkeys(range(9)))) == 2
+    assert column(table.read(), "key") == list(range(9))
+
+
 def test_updates_and_compaction_keep_each_rows_load(spark, location):
     table = Dimension(location, SCHEMA)
     for key in range(3):
@@ -167,3 +182,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_last_name_is_found_in_a_folder_that_looks_like_a_pattern(spark, tmp_path):
+    folder = Location(spark, str(tmp_path / "a [1] {x}*"))
+    assert folder.last_name("n*") is None
+    for name in ("n3", "n9", "n1", "z", "n5"):
+        (folder / name).write_bytes()
+    assert (folder.last_name("n*"), folder.last_name("m*")) == ("n9", None)
