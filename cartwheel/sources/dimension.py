@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwheel.operators.keys import absent_from
+from cartwheel.operators.shaping import fewest_task_rows
 from cartwheel.schemas import TEXT
-from cartwheel.sources.files import Location
+from cartwheel.sources.files import Location, OwnPath
 from cartwheel.sources.rewrite import KEY_INDEX, Rewriter
 from cartwheel.sources.tables import SMALL_PAGES, LoadTable, VersionedTable, no_rows
 
@@ -39,9 +40,8 @@ class Dimension(LoadTable):
         self.create()
         with Rewriter(self) as turn:
             last = self._last_part()
-            new = absent_from(rows, self._keys_up_to(last), self.key).sortWithinPartitions(self.key)
-            staged = self.stage(new.withColumn("load_id", F.lit(load_id)))
-            count = rows.sparkSession.read.schema(self.schema).parquet(staged.location.path).count()
+            new = absent_from(rows, self._keys_up_to(last), self.key)
+            staged, count = self._stage_in_order(new.withColumn("load_id", F.lit(load_id)))
             if count:
                 turn.confirm()
                 staged.publish(self.folder(_name(last + 1)))
@@ -62,6 +62,18 @@ class Dimension(LoadTable):
                 rewriter.replace([name], merged.repartitionByRange(self.key), dropped=parts)
         return len(parts)
 
+    def _stage_in_order(self, rows: DataFrame) -> tuple[OwnPath, int]:
+        """Many rows are dealt to their files by range, or an id would cost a page of each."""
+        spark, staged = self.location.spark, self.stage(rows.sortWithinPartitions(self.key))
+        written = spark.read.schema(self.schema).parquet(staged.location.path)
+        count = written.count()
+        if count <= fewest_task_rows(spark) or len(written.inputFiles()) == 1:
+            return staged, count
+        try:
+            return self.stage(written.orderBy(self.key)), count
+        finally:
+            staged.remove()
+
     def _last_part(self) -> int:
         return int((self.location.last_name("part=[0-9]*") or "0").removeprefix("part="))
 

@@ -134,7 +134,7 @@ class VersionedTable:
     FAN_IN = 16
 
     def __init__(self, location: Location, schema: StructType, sorted_by: str | None = None):
-        """``sorted_by`` orders merged folders, so that filters on that column skip most files."""
+        """``sorted_by`` orders the files, so that filters on that column skip most pages."""
         self.location = location
         self.schema = schema
         self._stored_schema = schema
@@ -169,6 +169,7 @@ class VersionedTable:
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows as the given version, unless it was written before. For a sole writer."""
         if version > self.version():
+            rows = rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows
             self._publish(*self._with_recent(self._stage(rows), version))
 
     def _stage(self, rows: DataFrame) -> OwnPath:

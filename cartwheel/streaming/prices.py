@@ -28,7 +28,7 @@ class LatestPrices(LiveAggregate):
         """A new table starts from the prices of ``products``."""
         super().__init__(spark, folder)
         start = products().withColumns({"priced_at": F.lit(None), "action": F.lit("kept")})
-        self.table.upsert(start, version=1)
+        self.table.upsert(start.orderBy("product_id"), version=1)
 
     def plan(self, messages: DataFrame) -> DataFrame:
         priced = having(valid_messages(messages), "event_time", "price")

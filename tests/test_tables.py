@@ -4,7 +4,9 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +129,14 @@ def test_a_rewrite_that_stops_anywhere_is_whole_or_absent(spark, location, monke
     assert table.has("b") and table.folder("c").file_times() == untouched
 
 
+def test_the_files_of_a_large_insert_do_not_overlap(cluster_like, location):
+    table = Dimension(location, columns(key=BIGINT))
+    table.insert_absent(cluster_like.range(400).toDF("key").repartition(4, "key"))
+    files = [pq.read_table(urlparse(uri).path) for uri in sorted(table.read().inputFiles())]
+    assert len(files) > 3
+    assert [key for file in files for key in file["key"].to_pylist()] == [*range(400)]
+
+
 def test_scattered_ids_read_a_small_share_of_a_large_dimension(spark, location):
     table, keys = Dimension(location, columns(key=BIGINT)), 10_000_000
     table.insert_absent(spark.range(keys, numPartitions=1).select((F.col("id") * 7).alias("key")))
