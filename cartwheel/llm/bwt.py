@@ -28,7 +28,7 @@ class Transform(NamedTuple):
 
 
 def equal_windows(
-    data: np.ndarray, bounds: np.ndarray, length: int, shard_bytes: int = 2**15
+    data: np.ndarray, bounds: np.ndarray, length: int, shard_bytes: int = 2**14
 ) -> tuple[np.ndarray, np.ndarray]:
     """The starts of all windows in suffix order, and the bounds between unequal ones.
 
@@ -46,7 +46,7 @@ def equal_windows(
     is_window[ranges(bounds[:-1], np.diff(bounds) - length + 1)] = True
     # The empty suffix at the end of one piece has the position at which the next one starts.
     whole = is_window[positions] & (np.arange(len(positions)) >= sum(s.strings for s in shards))
-    return positions[whole], run_bounds(np.cumsum(common < depth)[whole])
+    return positions[whole], run_bounds(_counted(common < depth)[whole])
 
 
 def block_ranks(data: np.ndarray, width: int) -> np.ndarray:
@@ -72,7 +72,7 @@ def transform(symbols: np.ndarray, bounds: np.ndarray, block: int, length: int)
     positions = np.repeat(np.repeat(bounds[:-1], phases) + phase, suffixes) + step * block
 
     strings, is_empty = len(suffixes), step == np.repeat(suffixes - 1, suffixes)
-    ranks = _dense_ranks(np.where(is_empty, np.cumsum(is_empty) - 1, symbols[positions] + strings))
+    ranks = _dense_ranks(np.where(is_empty, _counted(is_empty) - 1, symbols[positions] + strings))
     following = np.arange(len(ranks)) + ~is_empty
     while ranks.max() + 1 < len(ranks):
         ranks = _dense_ranks(ranks * len(ranks) + ranks[following])
@@ -109,7 +109,7 @@ def merge(shards: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.ndarr
         separated = np.ones(len(rows), bool)
         separated[strings + 1 :] = (symbols[1:] != symbols[:-1]) | (before[1:] != before[:-1])
         common[separated & (common == depth)] = shared
-        blocks = np.cumsum(separated)
+        blocks = _counted(separated)
     return _interleaved(np.concatenate([shard.positions for shard in shards]), interleave), common
 
 
@@ -120,6 +120,11 @@ def _interleaved(values: np.ndarray, interleave: np.ndarray) -> np.ndarray:
     return dealt
 
 
+def _counted(marks: np.ndarray) -> np.ndarray:
+    """How many marks there are up to each place."""
+    return np.cumsum(marks, dtype=np.int32)
+
+
 def _dense_ranks(keys: np.ndarray) -> np.ndarray:
     """Keys that leave room for their index carry it through a plain sort, which is much faster."""
     index_bits = len(keys).bit_length()
@@ -127,5 +132,5 @@ def _dense_ranks(keys: np.ndarray) -> np.ndarray:
         return np.unique(keys, return_inverse=True)[1]
     packed = np.sort(keys << index_bits | np.arange(len(keys)))
     ordered, ranks = packed >> index_bits, np.zeros_like(keys)
-    ranks[packed[1:] & (2**index_bits - 1)] = np.cumsum(ordered[1:] != ordered[:-1])
+    ranks[packed[1:] & (2**index_bits - 1)] = _counted(ordered[1:] != ordered[:-1])
     return ranks

@@ -42,7 +42,7 @@ _SPANS = "array<struct<start: long, end: long>>"
 _RESULTS = f"kept_bytes binary, n_bytes long, n_removed long, n_spans long, removed_spans {_SPANS}"
 _PASSAGES = "copied_spans array<struct<start: long, end: long, words: long>>"
 # A merge of this size works within a processor's cache.
-_MERGE_BYTES = 2**17
+_MERGE_BYTES = 2**16
 # The corpus bytes that are allowed one record's share of a bucket.
 _BYTES_PER_RECORD = 4
 
@@ -71,17 +71,19 @@ def remove_repeated_bytes(
     screen = Screen.sized(segments, length, max(lengths[0] // 4, 1), symbol_bytes=1)
     anchors = screen.shared_anchors(segments, lambda batch: arrays.flattened(batch["text"])[0])
     cut = stored(segments.deliver(anchors, partial(_cut, screen, lengths, crowded), _PIECE))
-    pieces = cut.where("NOT is_crowded").union(_cut_finer(cut.where("is_crowded")))
+    usual, finer = cut.where("NOT is_crowded"), _cut_finer(cut.where("is_crowded"))
 
     buckets = segments.buckets(segments.n_bytes / _BYTES_PER_RECORD)
-    digest = F.concat(F.unhex(F.sha2("text", 224)), F.unhex(F.hex("length")))
-    distinct = pieces.groupBy("length", "key", "text").agg(
-        F.sum(F.size("starts")).alias("copies"), F.min("first_id").alias("first_id")
-    )
-    dealt = distinct.withColumns({"digest": digest, "target": F.pmod(F.xxhash64("key"), buckets)})
-    found = stored(in_buckets(dealt, _find_repeats, _REPEATS))
-
-    places = stored(pieces.select(digest.alias("digest"), "sender", "length", "starts"))
+    target = F.pmod(F.xxhash64("key"), F.lit(buckets)).cast("int")
+    counted = {"target": target, "copies": F.size("starts")}
+    # Only a crowded piece can have so many copies that they must be united before they travel.
+    dealt = _united(finer.withColumns(counted))
+    dealt = dealt.union(usual.withColumns(counted).select(*dealt.columns))
+    distinct = _united(dealt.repartitionById(buckets, "target"))
+    digest = F.concat(F.unhex(F.sha2("text", 224)), F.unhex(F.hex("length"))).alias("digest")
+    found = stored(in_buckets(distinct.select("*", digest), _find_repeats, _REPEATS))
+
+    places = stored(usual.union(finer).select(digest, "sender", "length", "starts"))
     mail = lookup(places, found, ["digest"], "inner").select(
         F.col("sender").alias("target"), "length", "starts", F.inline("repeats")
     )
@@ -90,6 +92,11 @@ def remove_repeated_bytes(
     return segments.deliver(mail, remove, extended(segments.schema, results))
 
 
+def _united(pieces: DataFrame) -> DataFrame:
+    totals = F.sum("copies").alias("copies"), F.min("first_id").alias("first_id")
+    return pieces.groupBy("target", "length", "key", "text").agg(*totals)
+
+
 def _cut(
     screen: Screen,
     lengths: Sequence[int],
