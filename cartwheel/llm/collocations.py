@@ -188,8 +188,6 @@ class _Passes:
         def portions() -> Iterator[tuple[np.ndarray, np.ndarray]]:
             return self.outward.in_portions(mail, _PORTION_RECORDS)
 
-        # A task that is run again must merge in the same order, to give the same answers.
-        mail = mail.sort_by("sender")
         mass = sum(int(counts[keys == _MASS].sum()) for (keys, counts), _ in portions())
         summary = Summary.keeping(self.min_count, mass)
         for (keys, counts), _ in portions():

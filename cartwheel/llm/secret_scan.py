@@ -23,15 +23,16 @@ from cartwheel.llm import arrays, checksums
 from cartwheel.llm.batches import Columns, columns_of, extended, map_batches
 
 _FOLD = bytes(range(256)).lower().translate(bytes.maketrans(b"123456789abcdef", b"0" * 15))
-_SECRETS = "secrets array<struct<kind: string, start: long, end: long>>"
+_PLACES = ("start", "end", "value_start", "value_end")
+_SECRETS = f"secrets array<struct<kind: string, {': long, '.join(_PLACES)}: long>>"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """One kind of secret: the pattern's group ``secret`` if it has one, or else its whole match.
+    """One kind of secret. Its value is the pattern's group ``value``, or else the whole match.
 
     Every match that can pass must start with one of the ``keywords``, in which ``0`` stands for any
-    hexadecimal digit. A secret passes if it has ``shortest`` bytes and any ``check`` accepts it.
+    hexadecimal digit. It passes if its value has ``shortest`` bytes and any ``check`` accepts it.
     """
 
     kind: str
@@ -46,7 +47,7 @@ GENERIC_RULES = (
         "assign",
         ("password", "passwd", "secret", "token", "api_key", "apikey"),
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
-        r"(?P<secret>[A-Za-z0-9+/_.=-]+)",
+        r"(?P<value>[A-Za-z0-9+/_.=-]+)",
         shortest=8,
     ),
     Rule("access", ("AKIA",), r"AKIA[A-Z0-9]+", shortest=16),
@@ -83,7 +84,7 @@ ISSUER_RULES = (
     Rule(
         "iban",
         ("IBAN",),
-        r"(?i:IBAN):? {0,3}(?P<secret>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
+        r"(?i:IBAN):? {0,3}(?P<value>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
         check=checksums.has_mod97,
     ),
     Rule(
@@ -97,7 +98,7 @@ ISSUER_RULES = (
         ("-----BEGIN ",),
         r"-----BEGIN ((?:[A-Z]{2,12} )?PRIVATE KEY)-----[A-Za-z0-9+/=\s]{32,}-----END \1-----",
     ),
-    Rule("url_password", ("://",), r"://[\w.%+-]{1,256}:(?P<secret>[\w.%+!$&*=~-]{3,256})@\w"),
+    Rule("url_password", ("://",), r"://[\w.%+-]{1,256}:(?P<value>[\w.%+!$&*=~-]{3,256})@\w"),
 )
 RULES = GENERIC_RULES + ISSUER_RULES
 
@@ -112,7 +113,8 @@ def find_secrets(
 
     Places count code points from 0, and an end is exclusive. The matches of one rule are leftmost
     and never overlap, and one that fails its check still uses up its text; those of different rules
-    may overlap. With a ``mask``, ``masked_text`` has it in place of each stretch of secrets.
+    may overlap. ``value_start`` and ``value_end`` leave out a label such as ``token=``. With a
+    ``mask``, ``masked_text`` has it in place of each stretch of values.
 
     Each row is scanned whole and alone, in time linear in its length, so ids, repeats and an empty
     table need no care. Null and empty texts have no secrets and an empty ``masked_text``. Other
@@ -125,11 +127,11 @@ def find_secrets(
     def scan(_: int, batch: pa.RecordBatch) -> Iterator[Columns]:
         data, bounds = arrays.flattened(batch["text"])
         found = np.array(sorted(scanner.matches(data.tobytes(), bounds)), np.int64)
-        starts, numbers, ends = found.reshape(-1, 3).T
+        starts, numbers, ends, *values = found.reshape(-1, 5).T
         kinds = pa.array([rule.kind for rule in rules]).take(numbers)
-        results = {"secrets": _spans(data, bounds, kinds, starts, ends)}
+        results = {"secrets": _spans(data, bounds, kinds, np.stack([starts, ends, *values]))}
         if mask is not None:
-            results["masked_text"] = _masked(data, bounds, starts, ends, mask.encode())
+            results["masked_text"] = _masked(data, bounds, *values, mask.encode())
         yield {**columns_of(batch), **results}
 
     return map_batches(documents, "text", scan, schema)
@@ -152,21 +154,20 @@ class Scanner:
             self._automaton.add_word(keyword, (len(keyword), sorted(numbers)))
         self._automaton.make_automaton()
 
-    def matches(self, data: bytes, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The start, rule number and end of each secret in texts that are laid end to end."""
+    def matches(self, data: bytes, bounds: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """Each secret's start, rule number and end, and its value's, in texts laid end to end."""
         hits = defaultdict(list)
         for last, (length, numbers) in self._automaton.iter(_folded(data)):
             for number in numbers:
                 hits[number].append(last + 1 - length)
         for number, places in hits.items():
-            for start, end in self._verified(number, memoryview(data), bounds, np.unique(places)):
-                yield start, number, end
+            yield from self._verified(number, memoryview(data), bounds, np.unique(places))
 
     def _verified(
         self, number: int, data: memoryview, bounds: np.ndarray, hits: np.ndarray
-    ) -> Iterator[tuple[int, int]]:
+    ) -> Iterator[tuple[int, ...]]:
         rule, pattern = self._rules[number], self._patterns[number]
-        group, texts = pattern.groupindex.get("secret", 0), arrays.owners(bounds, hits)
+        group, texts = pattern.groupindex.get("value", 0), arrays.owners(bounds, hits)
         at = 0
         while at < len(hits):
             origin = bounds[texts[at]]
@@ -174,9 +175,10 @@ class Scanner:
             at += 1
             if match:
                 at = max(at, np.searchsorted(hits, origin + match.end()))
-                secret = match[group] or b""
-                if len(secret) >= rule.shortest and (not rule.check or rule.check(secret)):
-                    yield origin + match.start(group), origin + match.end(group)
+                value = match[group] or b""
+                if len(value) >= rule.shortest and (not rule.check or rule.check(value)):
+                    start, *others = (origin + place for place in match.span() + match.span(group))
+                    yield start, number, *others
 
 
 def _folded(raw: bytes) -> str:
@@ -184,18 +186,16 @@ def _folded(raw: bytes) -> str:
     return raw.translate(_FOLD).decode("latin-1")
 
 
-def _spans(
-    data: np.ndarray, bounds: np.ndarray, kinds: pa.Array, starts: np.ndarray, ends: np.ndarray
-) -> pa.Array:
+def _spans(data: np.ndarray, bounds: np.ndarray, kinds: pa.Array, places: np.ndarray) -> pa.Array:
     """Each text's list of secrets, with byte offsets turned into its own code points."""
     continuations = np.flatnonzero(data & 0xC0 == 0x80)
-    origins, first, last = (
-        offsets - np.searchsorted(continuations, offsets)
-        for offsets in (bounds[arrays.owners(bounds, starts)], starts, ends)
-    )
-    fields = {"kind": kinds, "start": first - origins, "end": last - origins}
-    spans = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return arrays.list_array(spans, np.searchsorted(starts, bounds))
+
+    def characters_before(offsets: np.ndarray) -> np.ndarray:
+        return offsets - np.searchsorted(continuations, offsets)
+
+    own = characters_before(places) - characters_before(bounds[arrays.owners(bounds, places[0])])
+    spans = pa.StructArray.from_arrays([kinds, *own], ["kind", *_PLACES])
+    return arrays.list_array(spans, np.searchsorted(places[0], bounds))
 
 
 def _masked(

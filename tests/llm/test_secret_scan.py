@@ -75,16 +75,15 @@ def everywhere(text: str | None, rules=RULES) -> list[tuple]:
     found = []
     for number, rule in enumerate(rules):
         for match in re.finditer(rule.pattern, text or "", re.ASCII):
-            group = match.re.groupindex.get("secret", 0)
-            secret = match[group].encode()
-            if len(secret) >= rule.shortest and (rule.check or bool)(secret):
-                found.append((match.start(group), number, match.end(group)))
+            value = match[match.re.groupindex.get("value", 0)].encode()
+            if len(value) >= rule.shortest and (rule.check or bool)(value):
+                found.append((match.start(), number, match.end()))
     return [(rules[number].kind, start, end) for start, number, end in sorted(found)]
 
 
 def kinds_in(text: str) -> list[str]:
     matches = SCANNER.matches(text.encode(), np.array([0, len(text.encode())]))
-    return [RULES[number].kind for _, number, _ in matches]
+    return [RULES[number].kind for _, number, *_ in matches]
 
 
 @settings(deadline=None, max_examples=300)
@@ -93,7 +92,7 @@ def test_the_keywords_lose_no_match_and_none_crosses_two_texts(texts):
     raw = [text.encode() for text in texts]
     bounds = arrays.bounds_of(np.array([len(text) for text in raw], np.int64))
     found = sorted(SCANNER.matches(b"".join(raw), bounds))
-    assert [(RULES[number].kind, start, end) for start, number, end in found] == [
+    assert [(RULES[number].kind, start, end) for start, number, end, *_ in found] == [
         (kind, origin + start, origin + end)
         for origin, text in zip(bounds, raw)
         for kind, start, end in everywhere(text.decode("latin-1"))
@@ -109,8 +108,8 @@ def test_odd_rows_get_the_secrets_of_their_own_text(spark):
     assert_passed_through(found)
     assert len(found) == len(rows)
     for row in found:
-        assert [tuple(secret) for secret in row.secrets] == everywhere(row.text)
-        hidden = {place for _, start, end in row.secrets for place in range(start, end)}
+        assert [secret[:3] for secret in row.secrets] == everywhere(row.text)
+        hidden = {place for *_, start, end in row.secrets for place in range(start, end)}
         visible = "".join(c for place, c in enumerate(row.text or "") if place not in hidden)
         assert row.masked_text.replace("…", "") == visible
     assert {s.kind for row in found for s in row.secrets} >= {rule.kind for rule in ISSUER_RULES}
@@ -119,7 +118,8 @@ def test_odd_rows_get_the_secrets_of_their_own_text(spark):
 def test_places_count_code_points_and_a_failed_match_uses_up_its_text(spark):
     rows = [(1, f"😀 TOKEN' : '{'ab12' * 8}' é"), (2, "token=secret:abcdefgh")]
     first, second = sorted(find_secrets(frame(spark, rows), mask="*", keep_text=False).collect())
-    assert first == (1, [("assign", 12, 44), ("hex", 12, 44)], "😀 TOKEN' : '*' é")
+    assert first.secrets == [("assign", 2, 44, 12, 44), ("hex", 12, 44, 12, 44)]
+    assert first.masked_text == "😀 TOKEN' : '*' é"
     assert second.secrets == []
 
 
