@@ -4,9 +4,9 @@ import csv
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -16,8 +16,8 @@ from pyspark.sql.types import BooleanType
 
 from cartwheel.functions.parsing import empty_as_null
 from cartwheel.schemas import BIGINT, EVENT_FIELDS, TEXT, columns
-from cartwheel.sources.blocks import SPLIT, WHOLE_FILE, file_digests, in_fixed_splits
-from cartwheel.sources.files import literal_path
+from cartwheel.sources.blocks import SPLIT, file_digests
+from cartwheel.sources.files import Location, literal_path
 from cartwheel.sources.quoted import quoted_records
 from cartwheel.sources.tables import no_rows
 
@@ -36,8 +36,9 @@ _QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 # A separator that no export holds, which makes Spark's CSV reader return whole lines.
 _NO_SEPARATOR = "\x1f\x01\x1e\x02\x1d\x03"
-# Up to this size, reading all of a file for its header costs less than a task of its own.
-_SMALL_FILE_BYTES = 2**20
+# Files up to this size, which may be countless, are read by tasks. No task stops after one line,
+# so the headers of larger ones are fetched directly, many at a time.
+_SMALL_FILE_BYTES, _HEADER_READERS = 2**20, 32
 
 
 class UnusableHeaderError(ValueError):
@@ -147,13 +148,13 @@ def scan_csv(
 
     Values stay as written, except that empty and absent ones are null. Set ``multi_line`` if quoted
     values hold line breaks. One task then reads each file, unless the quotes follow RFC 4180 and
-    you name the ``split_bytes`` to cut it at. Executors read the headers, or for ``digests`` all
-    bytes, and one short row for each file is collected.
+    you name the ``split_bytes`` to cut it at. The scan reads the headers, or for ``digests`` has
+    tasks read all bytes, and collects one short row for each file.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    surveyed = (_digests if digests else _headers)(spark, paths) if paths else {}
+    described = (_digests if digests else _headers)(spark, paths) if paths else {}
     files, unusable = [], {}
-    for name, (stamp, digest, size, header) in sorted(surveyed.items()):
+    for name, (stamp, digest, size, header) in sorted(described.items()):
         try:
             files.append(CsvFile(name, stamp, digest, size, tuple(header_names(header))))
         except UnusableHeaderError as error:
@@ -164,8 +165,7 @@ def scan_csv(
 
 def file_stamps(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The ``file_name`` and ``stamp`` of each file that has any bytes, none of which is read."""
-    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    return _with_state(files).select("file_name", _stamp())
+    return _listing(spark, paths).select("file_name", _stamp())
 
 
 def paths_without(spark: SparkSession, path: str, stamps: DataFrame) -> list[str]:
@@ -174,6 +174,10 @@ def paths_without(spark: SparkSession, path: str, stamps: DataFrame) -> list[str
     return [literal_path(_plain(row.file_name)) for row in others.collect()]
 
 
+def _listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return _with_state(spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True))
+
+
 def _with_state(scanned: DataFrame) -> DataFrame:
     return scanned.selectExpr(
         "*",
@@ -192,22 +196,15 @@ def _first_line(text: Column) -> Column:
 
 
 def _headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple]:
-    is_small = F.col("size") <= _SMALL_FILE_BYTES
-
-    def described(text: DataFrame, chosen: Column) -> DataFrame:
-        files = _with_state(text).where(chosen)
-        return files.select("file_name", _stamp(), F.lit(None), "size", _first_line(F.col("value")))
-
-    def large(session: SparkSession) -> DataFrame:
-        lines = described(session.read.text(paths, recursiveFileLookup=True), ~is_small)
-        return lines.toDF("file_name", "stamp", "digest", "size", "header")
-
     whole = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-    listed, found = whole.inputFiles(), described(whole, is_small).collect()
+    state, is_small = ("file_name", _stamp(), F.lit(None), "size"), f"size <= {_SMALL_FILE_BYTES}"
+    small = _with_state(whole).where(is_small).select(*state, _first_line(F.col("value")))
+    listed, found = whole.inputFiles(), small.collect()
     if len(found) < len(listed):
-        # One task for each large file, which stops after a line.
-        lines = in_fixed_splits(spark, WHOLE_FILE, large)
-        found += lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect()
+        large = _listing(spark, paths).where(f"NOT {is_small}").select(*state).collect()
+        with ThreadPoolExecutor(_HEADER_READERS) as pool:
+            files = (Location(spark, _plain(file.file_name)) for file in large)
+            found += [(*f, line) for f, line in zip(large, pool.map(Location.first_line, files))]
     return _by_name(listed, found)
 
 

@@ -9,6 +9,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+_CODECS = "org.apache.hadoop.io.compress.CompressionCodecFactory"
+
 
 def literal_path(path: str) -> str:
     """Escape a path so that Spark does not take it for a pattern."""
@@ -72,6 +74,19 @@ class Location:
             if status.isFile()
         }
 
+    def first_line(self) -> str:
+        """The first line of a file, which may be compressed. The rest is not read."""
+        system, path = self._hadoop
+        codecs = self._java(_CODECS, system.getConf())
+        codec, stream = codecs.getCodec(path), system.open(path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            line = self._java("org.apache.hadoop.io.Text")
+            self._java("org.apache.hadoop.util.LineReader", stream).readLine(line)
+            return line.toString()
+        finally:
+            stream.close()
+
     def move_to(self, target: Location) -> None:
         """Rename in one step, never replacing anything."""
         system, source = self._hadoop

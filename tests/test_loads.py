@@ -360,9 +360,11 @@ def test_the_header_of_a_large_file_is_read_too(spark, tmp_path):
     row = export_row(user_session="s" * 2_000)
     write_csv(tmp_path / "large.csv", [row] * 1_000, EVENT_FIELDS[::-1])
     write_csv(tmp_path / "small.csv", [row])
+    stored = gzip.compress((tmp_path / "large.csv").read_bytes(), compresslevel=0)
+    (tmp_path / "large 100%.csv.gz").write_bytes(stored)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500k"}):
         counted = scan_csv(spark, str(tmp_path)).all_rows().groupBy(*EVENT_FIELDS).count()
-        assert tuples(counted) == [(*row.values(), 1_001)]
+        assert tuples(counted) == [(*row.values(), 2_001)]
 
 
 @pytest.mark.parametrize("open_star", ["database"], indirect=True)
