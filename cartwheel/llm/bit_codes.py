@@ -5,70 +5,113 @@ vector c (Gao and Long, 2024). With the alignment a = <u, c>, it is u = a c + r
 length sqrt(1 - a^2) at right angles to c. So <u, v> = a <c, v> + <r, v>, and by Cauchy-Schwarz the
 second term is at most sqrt(1 - a^2) sqrt(|v|^2 - <c, v>^2) in size. A query v is rounded to a few
 bit planes, which turns <c, v> into population counts; its rounding error widens the interval.
+
+The residual keeps about 0.6 of the length, which is too wide to tell nearly unrelated vectors
+apart. So it is coded in turn, under another rotation, and each such level narrows the interval by
+that factor again. A search reads a level only for the rows that the earlier ones left open.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 _WORD_BITS = 64
-_QUERY_PLANES = 4
+_QUERY_PLANES = 6
 # Far more than floating point can lose, even under a square root.
 _SAFETY = 1e-6
 
 
-def random_rotation(dimensions: int, seed: int) -> np.ndarray:
-    """A matrix that keeps inner products and maps to a whole number of 64-bit words."""
+def random_rotations(dimensions: int, seed: int, levels: int) -> np.ndarray:
+    """For each level, a matrix that keeps inner products and maps to whole 64-bit words."""
     width = max(-(-dimensions // _WORD_BITS), 1) * _WORD_BITS
-    return np.linalg.qr(np.random.default_rng(seed).standard_normal((width, width)))[0][:dimensions]
+    noise = np.random.default_rng(seed).standard_normal((levels, width, width))
+    return np.linalg.qr(noise)[0][:, :dimensions]
+
+
+class Probe(NamedTuple):
+    """A query under one level's rotation, rounded to bit planes."""
+
+    level: int
+    planes: np.ndarray
+    weights: np.ndarray
+    """What each bit that a plane shares with a code adds to their product."""
+    offset: float
+    square: float
+    """The rounded query's product with itself."""
+    error: float
+
+
+def probes(queries: np.ndarray, rotations: np.ndarray) -> Iterator[tuple[Probe, ...]]:
+    """Each query's probe for every level."""
+    return zip(*(_probes(queries, *numbered) for numbered in enumerate(rotations)))
+
+
+class Intervals(NamedTuple):
+    """For some ``rows``, an estimate of the product with a query and how far off it can be."""
+
+    rows: np.ndarray
+    estimates: np.ndarray
+    slack: np.ndarray
+    rounding: np.ndarray
+    """The part of the slack that no further level takes away."""
+
+    @classmethod
+    def unbounded(cls, rows: np.ndarray) -> "Intervals":
+        return cls(rows, np.zeros(len(rows)), np.full(len(rows), np.inf), np.zeros(len(rows)))
+
+    def reaching(self, low: int, high: int) -> "Intervals":
+        """Those that hold a value from ``low`` to ``high``."""
+        overlaps = (self.estimates + self.slack >= low) & (self.estimates - self.slack <= high)
+        kept = np.flatnonzero(overlaps)
+        return self if len(kept) == len(overlaps) else Intervals(*(v.take(kept) for v in self))
 
 
 class Codes(NamedTuple):
-    """What an index keeps of each vector, besides the vector."""
+    """What an index keeps besides its vectors: first by level, and last by vector."""
 
     signs: np.ndarray
-    """A row of 64-bit words for each vector."""
+    """Its middle axis runs over a code's 64-bit words."""
     alignments: np.ndarray
     norms: np.ndarray
 
     @classmethod
-    def of(cls, vectors: np.ndarray, rotation: np.ndarray) -> "Codes":
-        directions, norms = _directions(vectors, rotation)
-        alignments = np.abs(directions).sum(axis=1) / np.sqrt(directions.shape[1])
-        return cls(_packed(directions > 0), np.minimum(alignments, 1), norms)
-
-    def take(self, rows: np.ndarray) -> "Codes":
-        return Codes(*(values[rows] for values in self))
-
-    def intervals(self, query: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """An estimate of each vector's product with a query, and how far off it can be at most."""
-        (direction,), (norm,) = _directions(query[None], rotation)
-        lowest = direction.min()
-        step = (direction.max() - lowest) / (2**_QUERY_PLANES - 1) or 1.0
-        levels = np.rint((direction - lowest) / step).astype(np.uint8)
-        rounded = lowest + step * levels
-        planes = _packed(levels >> np.arange(_QUERY_PLANES, dtype=np.uint8)[:, None] & 1)
-
-        on_ones = sum(_ones(self.signs & plane) << bit for bit, plane in enumerate(planes))
-        on_ones = lowest * _ones(self.signs) + step * on_ones
-        along = (2 * on_ones - rounded.sum()) / np.sqrt(len(rounded))
-        across = np.maximum(rounded @ rounded - along**2, 0)
-        residual = np.sqrt((1 - self.alignments**2) * across)
-        scale = norm * self.norms
-        slack = residual + (np.linalg.norm(direction - rounded) + _SAFETY)
-        return scale * self.alignments * along, scale * slack
-
-
-def _directions(vectors: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rotated unit vectors and the lengths. A vector of zeros stays one."""
-    rotated = vectors.astype(float) @ rotation
-    norms = np.linalg.norm(rotated, axis=1)
-    return rotated / np.where(norms > 0, norms, 1)[:, None], norms
+    def of(cls, vectors: np.ndarray, rotations: np.ndarray) -> "Codes":
+        residuals, levels = vectors.astype(float), []
+        for rotation in rotations:
+            rotated = residuals @ rotation
+            norms = np.linalg.norm(rotated, axis=1)
+            corners = np.where(rotated > 0, 1, -1) / np.sqrt(rotation.shape[1])
+            along = (rotated * corners).sum(axis=1)
+            alignments = np.minimum(along / np.where(norms > 0, norms, 1), 1)
+            levels.append((_packed(rotated > 0).T, alignments, norms))
+            residuals = residuals - (along[:, None] * corners) @ rotation.T
+        return cls(*map(np.stack, zip(*levels)))
+
+    def narrowed(self, intervals: Intervals, probe: Probe) -> Intervals:
+        """Add one level to the intervals of those before it."""
+        signs, alignments, norms = (part[probe.level].take(intervals.rows, -1) for part in self)
+        shared = np.bitwise_count(probe.planes[:, :, None] & signs).sum(axis=1, dtype=float)
+        along = probe.weights @ shared - probe.offset
+        residual = norms * np.sqrt((1 - alignments**2) * np.maximum(probe.square - along**2, 0))
+        rounding = intervals.rounding + norms * probe.error
+        estimates = intervals.estimates + norms * alignments * along
+        return Intervals(intervals.rows, estimates, rounding + residual, rounding)
+
+
+def _probes(queries: np.ndarray, level: int, rotation: np.ndarray) -> Iterator[Probe]:
+    """A last plane of all ones carries the lowest component, from which the others count steps."""
+    rotated, top = queries.astype(float) @ rotation, 2**_QUERY_PLANES
+    lowest = rotated.min(axis=1, keepdims=True)
+    step = (rotated.max(axis=1, keepdims=True) - lowest) / (top - 1)
+    steps = np.rint((rotated - lowest) / np.where(step > 0, step, 1)).astype(np.uint8)
+    rounded, root = lowest + step * steps, np.sqrt(rotation.shape[1])
+    planes = [_packed((steps | top) >> bit & 1) for bit in range(_QUERY_PLANES + 1)]
+    weights = np.hstack([step * 2 ** np.arange(_QUERY_PLANES), lowest]) * 2 / root
+    errors = np.linalg.norm(rotated - rounded, axis=1) + _SAFETY * np.linalg.norm(rotated, axis=1)
+    sums = rounded.sum(axis=1) / root, np.square(rounded).sum(axis=1)
+    return (Probe(level, *parts) for parts in zip(np.stack(planes, 1), weights, *sums, errors))
 
 
 def _packed(bits: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
-
-
-def _ones(words: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(words).sum(axis=1, dtype=np.int32)

@@ -2,11 +2,12 @@
 
 Every vector is stored with its one-bit code. A search meets blocks of queries with blocks of the
 index, so that nothing is broadcast and a task's memory is bounded, however labels and copies are
-spread. There the codes give each row an interval for its score. Rows whose interval cannot reach
-the answer are dropped, and the others are scored in integers, so the result is exact.
+spread. There the codes give each row an interval for its score, and narrow it level by level. Rows
+whose interval cannot reach the answer are dropped, and those that outlast all levels are scored in
+integers, so the result is exact.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm import arrays
 from cartwheel.llm.batches import Columns, struct_of, with_columns
-from cartwheel.llm.bit_codes import Codes, random_rotation
+from cartwheel.llm.bit_codes import Codes, Intervals, Probe, probes, random_rotations
 from cartwheel.llm.corpus import stored
 from cartwheel.operators.keys import top_per_key
 
 _LARGEST_SCORE = 2**62
 _BLOCK_VALUES = 2**21
+_CODED = "embedding array<int>, signs array<long>, alignments array<double>, norms array<double>"
 _FOUND = "anchor_id long, band long, vec_id long, score long"
 # For each wanted row, this many with the best estimates are scored first, to raise the bar.
 _SEEDS = 8
@@ -34,33 +36,40 @@ class CodeIndex:
     vectors. Rows with a null id, label or vector, or with a null or non-finite component, take no
     part. A short vector is continued with zeros. Of rows with one id, the greatest by label and
     vector counts. Other columns are ignored, and an empty table gives empty results. Raises if a
-    score might not fit 62 bits. ``seed`` and ``block_rows`` change the work and never a result.
+    score might not fit 62 bits. ``seed``, ``block_rows`` and the number of ``levels`` of one-bit
+    codes change the work and never a result.
     """
 
     def __init__(
-        self, embeddings: DataFrame, scale: int = 256, seed: int = 0, block_rows: int | None = None
+        self,
+        embeddings: DataFrame,
+        scale: int = 256,
+        seed: int = 0,
+        block_rows: int | None = None,
+        levels: int = 5,
     ):
+        if levels < 1:
+            raise ValueError("an index needs at least one level of codes")
         rows = _usable(embeddings)
         dimensions = rows.agg(F.max(F.size("embedding"))).first()[0] or 0
         context = embeddings.sparkSession.sparkContext
-        self._rotation = rotation = context.broadcast(random_rotation(dimensions, seed))
+        self._rotations = rotations = context.broadcast(random_rotations(dimensions, seed, levels))
 
         def encode(lists: pa.Array) -> Columns:
             vectors = np.floor(scale * _matrix(lists, dimensions, float))
             if np.any(np.square(vectors).sum(axis=1) >= _LARGEST_SCORE):
                 raise ValueError("a vector is too long for exact scores; use a smaller scale")
-            codes = Codes.of(vectors, rotation.value)
+            codes = Codes.of(vectors, rotations.value)
             return {
                 "embedding": _lists(vectors.astype(np.int32)),
-                "signs": _lists(codes.signs.view(np.int64)),
-                "alignment": codes.alignments,
-                "norm": codes.norms,
+                "signs": _lists(np.vstack(codes.signs).T.view(np.int64)),
+                "alignments": _lists(codes.alignments.T),
+                "norms": _lists(codes.norms.T),
             }
 
         once = rows.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("row"))
-        coded = "embedding array<int>, signs array<long>, alignment double, norm double"
-        self.rows = stored(with_columns(once.select("vec_id", "row.*"), "embedding", encode, coded))
-        self._block_rows = block_rows or _BLOCK_VALUES // rotation.value.shape[1] + 1
+        self.rows = stored(with_columns(once.select("vec_id", "row.*"), "embedding", encode, _CODED))
+        self._block_rows = block_rows or _BLOCK_VALUES // rotations.value.shape[2] + 1
         self._blocks = max(self.rows.count() // self._block_rows + 1, context.defaultParallelism)
 
     def hard_negatives(
@@ -102,12 +111,12 @@ class CodeIndex:
 
     def _search(self, queries: DataFrame, blocks: int, count: int, same_label: bool) -> DataFrame:
         """The first ``count`` rows in each of the score ``bands`` of each query."""
-        rotation = self._rotation
+        rotations = self._rotations
 
         def search_tile(asked: pa.Table, indexed: pa.Table) -> pa.Table:
             found = [np.empty((4, 0), np.int64)]
             if asked.num_rows and indexed.num_rows:
-                found += Block.of(indexed, rotation.value).answers(asked, count, same_label)
+                found += Block.of(indexed, rotations.value).answers(asked, count, same_label)
             return pa.table(list(np.hstack(found)), names)
 
         names = struct_of(_FOUND).names
@@ -134,30 +143,35 @@ class Block:
     labels: pa.DictionaryArray
     vectors: np.ndarray
     codes: Codes
-    rotation: np.ndarray
+    rotations: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table, rotation: np.ndarray) -> "Block":
+    def of(cls, rows: pa.Table, rotations: np.ndarray) -> "Block":
         column = {name: rows[name].combine_chunks() for name in rows.column_names}
-        signs = column["signs"].flatten().to_numpy().view(np.uint64).reshape(rows.num_rows, -1)
+        signs, alignments, norms = (
+            np.ascontiguousarray(column[name].flatten().to_numpy().reshape(rows.num_rows, -1).T)
+            for name in Codes._fields
+        )
+        signs = signs.view(np.uint64).reshape(len(rotations), -1, rows.num_rows)
         return cls(
             column["vec_id"].to_numpy(),
             column["label"].dictionary_encode(),
-            _matrix(column["embedding"], len(rotation), np.int64),
-            Codes(signs, column["alignment"].to_numpy(), column["norm"].to_numpy()),
-            rotation,
+            _matrix(column["embedding"], rotations.shape[1], np.int64),
+            Codes(signs, alignments, norms),
+            rotations,
         )
 
     def answers(self, queries: pa.Table, count: int, same_label: bool) -> Iterator[np.ndarray]:
         """For each query and band, the block's first rows: anchor, band, id and score."""
         numbers = {label: n for n, label in enumerate(self.labels.dictionary.to_pylist())}
         labels = self.labels.indices.to_numpy()
-        vectors = _matrix(queries["embedding"].combine_chunks(), len(self.rotation), np.int64)
+        vectors = _matrix(queries["embedding"].combine_chunks(), self.vectors.shape[1], np.int64)
         asked = (queries[name].to_pylist() for name in ("anchor_id", "label", "bands"))
-        for vector, anchor, label, bands in zip(vectors, *asked):
+        coded = probes(vectors, self.rotations)
+        for vector, levels, anchor, label, bands in zip(vectors, coded, *asked):
             names, lows, highs = np.array([list(band.values()) for band in bands], np.int64).T
             eligible = ((labels == numbers.get(label, -1)) == same_label) & (self.ids != anchor)
-            rows = self.survivors(vector, np.flatnonzero(eligible), lows, highs, count)
+            rows = self.survivors(vector, levels, np.flatnonzero(eligible), lows, highs, count)
             ids, scores, firsts, ends = self._ranked(vector, rows, lows, highs)
             lengths = np.clip(ends - firsts, 0, count)
             best = arrays.ranges(firsts, lengths)
@@ -165,18 +179,35 @@ class Block:
             yield np.stack([anchors, names.repeat(lengths), ids[best], scores[best]])
 
     def survivors(
-        self, query: np.ndarray, rows: np.ndarray, lows: np.ndarray, highs: np.ndarray, count: int
+        self,
+        query: np.ndarray,
+        levels: Sequence[Probe],
+        rows: np.ndarray,
+        lows: np.ndarray,
+        highs: np.ndarray,
+        count: int,
     ) -> np.ndarray:
-        """Those of the rows whose interval leaves them a chance to be among a band's first."""
-        estimates, slack = self.codes.take(rows).intervals(query, self.rotation)
-        if len(rows) > _SEEDS * count:
-            seeds = rows[np.argpartition(-estimates, _SEEDS * count)[: _SEEDS * count]]
-            _, scores, firsts, ends = self._ranked(query, seeds, lows, highs)
-            is_full = ends - firsts >= count
-            lows = lows.copy()
-            lows[is_full] = scores[firsts[is_full] + count - 1]
-        overlaps = (estimates + slack >= lows[:, None]) & (estimates - slack <= highs[:, None])
-        return rows[overlaps[lows <= highs].any(axis=0)]
+        """Those of the rows whose intervals leave them a chance to be among a band's first."""
+        lows, highs = lows[lows <= highs], highs[lows <= highs]
+        if not len(lows):
+            return rows[:0]
+        intervals = self.codes.narrowed(Intervals.unbounded(rows), levels[0])
+        wanted = self._bar(query, intervals, lows, highs, count), highs.max()
+        for probe in levels[1:]:
+            intervals = self.codes.narrowed(intervals.reaching(*wanted), probe)
+        return intervals.reaching(*wanted).rows
+
+    def _bar(
+        self, query: np.ndarray, known: Intervals, lows: np.ndarray, highs: np.ndarray, count: int
+    ) -> int:
+        """A score below which no band needs a row, from a few that seem to lie at their tops."""
+        under = np.flatnonzero(known.estimates <= highs.min())
+        if len(under) > (seeds := _SEEDS * count):
+            under = under[np.argpartition(-known.estimates[under], seeds)[:seeds]]
+        _, scores, firsts, ends = self._ranked(query, known.rows[under], lows, highs)
+        is_full, bars = ends - firsts >= max(count, 1), lows.copy()
+        bars[is_full] = scores[firsts[is_full] + count - 1]
+        return bars.min()
 
     def _ranked(
         self, query: np.ndarray, rows: np.ndarray, lows: np.ndarray, highs: np.ndarray

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartwheel.llm.bit_codes import Codes, random_rotation
+from cartwheel.llm.bit_codes import Codes, Intervals, probes, random_rotations
 from cartwheel.llm.hard_negatives import Block, CodeIndex
 from tests.llm.corpora import frame, in_any_order
 
@@ -59,11 +59,11 @@ def odd_embeddings() -> list[tuple]:
     return [*rows, rows[0], (rows[5][0], centres[3], "c")]
 
 
-@pytest.mark.parametrize("block_rows, seed", [(None, 0), (25, 1)])
-def test_triplets_equal_those_of_scoring_every_pair(cluster_like, block_rows, seed):
+@pytest.mark.parametrize("block_rows, seed, levels", [(None, 0, 5), (25, 1, 5), (None, 2, 1)])
+def test_triplets_equal_those_of_scoring_every_pair(cluster_like, block_rows, seed, levels):
     rows = [(*row, "score", "norm") for row in odd_embeddings()]
-    embeddings = frame(cluster_like, rows, f"{EMBEDDINGS}, score string, norm string")
-    index = CodeIndex(embeddings, seed=seed, block_rows=block_rows)
+    embeddings = frame(cluster_like, rows, f"{EMBEDDINGS}, score string, norms string")
+    index = CodeIndex(embeddings, seed=seed, block_rows=block_rows, levels=levels)
     found = index.hard_negatives(F.col("vec_id") % 5 == 0).collect()
     assert len(found) > 2_000
     assert in_any_order(found) == in_any_order(triplets(rows, 5))
@@ -90,17 +90,48 @@ def test_scores_never_overflow_in_silence(spark):
 @settings(deadline=None)
 @given(st.lists(st.tuples(*[st.integers(-(2**28), 2**28)] * 3), min_size=1), st.integers(0, 3))
 def test_an_interval_always_holds_the_score(rows, seed):
-    vectors, rotation = np.array(rows), random_rotation(3, seed)
-    estimates, slack = Codes.of(vectors, rotation).intervals(vectors[0], rotation)
-    assert np.all(np.abs(vectors @ vectors[0] - estimates) <= slack)
+    vectors, rotations = np.array(rows), random_rotations(3, seed, 8)
+    for intervals in intervals_by_level(vectors, rotations):
+        assert np.all(np.abs(vectors @ vectors[0] - intervals.estimates) <= intervals.slack)
+
+
+def intervals_by_level(vectors: np.ndarray, rotations: np.ndarray) -> list[Intervals]:
+    """Of every vector's product with the first."""
+    found, codes = [Intervals.unbounded(np.arange(len(vectors)))], Codes.of(vectors, rotations)
+    for probe in next(probes(vectors[:1], rotations)):
+        found.append(codes.narrowed(found[-1], probe))
+    return found[1:]
+
+
+@pytest.mark.parametrize("dimensions", [64, 130])
+def test_each_level_narrows_the_intervals_and_keeps_the_score(dimensions):
+    vectors = np.random.default_rng(0).integers(-99, 99, (500, dimensions))
+    vectors[1:4] = 0 * vectors[0], -vectors[0], 1_000 * vectors[0]
+    widths = []
+    for intervals in intervals_by_level(vectors, random_rotations(dimensions, 0, 5)):
+        assert np.all(np.abs(vectors @ vectors[0] - intervals.estimates) <= intervals.slack)
+        widths.append(np.median(intervals.slack))
+    assert widths == sorted(widths, reverse=True) and widths[-1] < widths[0] / 4
+
+
+def share_scored(vectors: np.ndarray, levels: int) -> float:
+    """How many of the rows a search for the first one's five best must score."""
+    rows, rotations = np.arange(len(vectors)), random_rotations(vectors.shape[1], 0, levels)
+    block = Block(rows, pa.array(rows), vectors, Codes.of(vectors, rotations), rotations)
+    coded, band = next(probes(vectors[:1], rotations)), np.array([[-(2**62)], [2**62]])
+    survivors = block.survivors(vectors[0], coded, rows, *band, 5)
+    assert set(np.argsort(-vectors @ vectors[0])[:5]) <= set(survivors)
+    return len(survivors) / len(rows)
 
 
-def test_the_codes_spare_most_rows_of_clustered_vectors_their_scoring():
-    rng, rotation = np.random.default_rng(0), random_rotation(128, 0)
+def test_one_code_spares_most_rows_of_clustered_vectors_their_scoring():
+    rng = np.random.default_rng(0)
     centres = rng.normal(0, 100, (40, 128))
     vectors = (centres.repeat(50, axis=0) + rng.normal(0, 20, (2_000, 128))).astype(np.int64)
-    rows = np.arange(len(vectors))
-    block = Block(rows, pa.array(rows), vectors, Codes.of(vectors, rotation), rotation)
-    survivors = block.survivors(vectors[0], rows, np.array([-(2**62)]), np.array([2**62]), 5)
-    assert set(np.argsort(-vectors @ vectors[0])[:5]) <= set(survivors)
-    assert len(survivors) < len(rows) / 5
+    assert share_scored(vectors, levels=1) < 1 / 5
+
+
+def test_further_levels_spare_most_rows_of_unrelated_vectors_too():
+    vectors = np.random.default_rng(0).normal(0, 32, (20_000, 64)).astype(np.int64)
+    assert share_scored(vectors, levels=1) > 0.9
+    assert share_scored(vectors, levels=5) < 0.05
