@@ -49,11 +49,11 @@ def _credentials(args: Arguments) -> dict[str, str]:
     return json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
 
 
-def _stored_star(spark: SparkSession, args: Arguments) -> ParquetStar:
+def _stored_star(spark: SparkSession, folder: str) -> ParquetStar:
     """A repair of a mistyped folder must not succeed on a new, empty star."""
-    star = ParquetStar(spark, args.folder)
+    star = ParquetStar(spark, folder)
     if not star.facts.exists():
-        raise FileNotFoundError(f"{args.folder} holds no star")
+        raise FileNotFoundError(f"{folder} holds no star")
     return star
 
 
@@ -115,8 +115,9 @@ def convert(spark: SparkSession, args: Arguments) -> None:
 
 
 def undo(spark: SparkSession, args: Arguments) -> None:
-    """Take a load out of a Parquet star again."""
-    print(undo_load(_stored_star(spark, args), args.load_id))
+    """Take a load out of a star again."""
+    star = _star(spark, args) if args.star.startswith("jdbc:") else _stored_star(spark, args.star)
+    print(undo_load(star, args.load_id))
 
 
 def erase(spark: SparkSession, args: Arguments) -> None:
@@ -126,14 +127,15 @@ def erase(spark: SparkSession, args: Arguments) -> None:
 
 def mend(spark: SparkSession, args: Arguments) -> None:
     """Add the facts that a Parquet star lacks of a topic's whole log, and remove the surplus."""
-    events = mending.mend_from_log(_topic(spark, args).read(), _stored_star(spark, args))
+    events = mending.mend_from_log(_topic(spark, args).read(), _stored_star(spark, args.folder))
     _deliver(events.where("facts_before <> facts_after"), args)
 
 
 def mirror(spark: SparkSession, args: Arguments) -> None:
     """Copy a database's star to a folder, or add what that copy lacks."""
     database = Database(spark, args.database, _credentials(args), args.connections)
-    print(Mirror(database, ParquetStar(spark, args.folder)).refresh())
+    copying = Mirror(database, ParquetStar(spark, args.folder))
+    print(copying.sync(archive_in(args.archive)) if args.archive else copying.refresh())
 
 
 def expose(spark: SparkSession, args: Arguments) -> None:
@@ -272,9 +274,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("csv", help="the file")
     sub.add_argument("folder", help="the new table")
 
-    sub = command("undo", undo)
-    sub.add_argument("folder", help="the star")
-    sub.add_argument("load_id", help="as shown by history")
+    command("undo", undo, star).add_argument("load_id", help="as shown by load or history")
 
     sub = command("erase", erase, star)
     sub.add_argument("--since", required=True, type=date.fromisoformat, help="the cutoff")
@@ -285,6 +285,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("mirror", mirror)
     sub.add_argument("database", help="a jdbc: address")
     sub.add_argument("folder", help="the copy")
+    sub.add_argument("--archive", help="also follow undos and erasures; replaced files move here")
     sub.add_argument("--jdbc-properties", type=Path, help="JSON file of connection properties")
     sub.add_argument("--connections", type=int, default=4)
 

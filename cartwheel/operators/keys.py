@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from cartwheel.session import checkpoint
 
 _ID_BYTES = 8
 _MOST_ID_RANGES = 64
+_GRID_BITS = 4
 # Parquet gets a longer list of values than this setting only as its least and greatest.
 _PUSHED_VALUES, _IDS_PER_LIST = "spark.sql.parquet.pushdown.inFilterThreshold", 256
 
@@ -52,8 +54,33 @@ def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     if spark.conf.get(_PUSHED_VALUES, None) is None:
         spark.conf.set(_PUSHED_VALUES, _IDS_PER_LIST)
     ids = np.unique(batch.select(key).dropna().toArrow()[key].to_numpy())
-    condition = _listing if 0 < len(ids) <= _MOST_ID_RANGES * _IDS_PER_LIST else _covering
-    return table.where(condition(key, ids)).join(F.broadcast(batch.select(key)), key, "left_semi")
+    is_short = 0 < len(ids) <= _MOST_ID_RANGES * _IDS_PER_LIST
+    condition = _listing(key, ids) if is_short else _covering(key, ids, ids)
+    return table.where(condition).join(F.broadcast(batch.select(key)), key, "left_semi")
+
+
+def within_ranges(rows: DataFrame, key: str, ranges: Sequence[tuple[int, int]]) -> DataFrame:
+    """The rows whose id lies in one of any number of sorted, disjoint ranges, ends included.
+
+    Spark would try every range on every row. Here a range goes to the finest of a few grids whose
+    cells are at least as wide as it. It touches two of them at most, and shares each with few other
+    ranges, so an equi-join on the cell does the work.
+    """
+    if not ranges:
+        return rows.where("false")
+    cells = []
+    for low, high in ranges:
+        shift = min(-(-(high - low).bit_length() // _GRID_BITS) * _GRID_BITS, 63)
+        cells += [(shift, cell, low, high) for cell in {low >> shift, high >> shift}]
+    listed = pa.table(list(np.array(cells, np.int64).T), ["_shift", "_cell", "_low", "_high"])
+    return (
+        rows.where(_covering(key, *np.array(ranges, np.int64).T))
+        .withColumn("_shift", F.explode(F.lit(sorted({cell[0] for cell in cells}))))
+        .withColumn("_cell", F.expr(f"shiftright({key}, _shift)"))
+        .join(rows.sparkSession.createDataFrame(listed), ["_shift", "_cell"])
+        .where(F.col(key).between(F.col("_low"), F.col("_high")))
+        .select(*rows.columns)
+    )
 
 
 def _listing(key: str, ids: np.ndarray) -> str:
@@ -65,12 +92,12 @@ def _listing(key: str, ids: np.ndarray) -> str:
     )
 
 
-def _covering(key: str, ids: np.ndarray) -> str:
-    """A condition of a few ranges that hold all the sorted ids and leave out the widest gaps."""
-    if not len(ids):
+def _covering(key: str, lows: np.ndarray, highs: np.ndarray) -> str:
+    """A condition of a few ranges that hold all the sorted ones and leave out the widest gaps."""
+    if not len(lows):
         return "false"
-    cuts = np.sort(np.argsort(np.diff(ids.astype(float)))[1 - _MOST_ID_RANGES :])
-    ranges = zip(ids[np.append(0, cuts + 1)], ids[np.append(cuts, -1)])
+    cuts = np.sort(np.argsort(lows[1:].astype(float) - highs[:-1])[1 - _MOST_ID_RANGES :])
+    ranges = zip(lows[np.append(0, cuts + 1)], highs[np.append(cuts, -1)])
     return " OR ".join(f"{key} BETWEEN {first}L AND {last}L" for first, last in ranges)
 
 

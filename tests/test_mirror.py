@@ -81,6 +81,20 @@ def test_a_stopped_run_publishes_no_fact_before_its_user(source, mirror, monkeyp
     assert mirror().refresh().added == {FACTS: 1, PRODUCTS: 0, USERS: 1}
 
 
+def test_a_fact_that_commits_during_a_run_comes_with_its_user(source, mirror, monkeypatch):
+    source.database.execute(f"INSERT INTO {FACTS} (evento_id) VALUES (1), (3), (1000)")
+    running = mirror()
+    stage = running.copy.facts.stage
+
+    def after_a_commit(rows):
+        source.database.execute(f"INSERT INTO {USERS} VALUES (7)")
+        source.database.execute(f"INSERT INTO {FACTS} (evento_id, user_id) VALUES (2, 7)")
+        return stage(rows)
+
+    monkeypatch.setattr(running.copy.facts, "stage", after_a_commit)
+    assert running.refresh().added == {FACTS: 4, PRODUCTS: 0, USERS: 1}
+
+
 def test_plain_sql_sees_each_load_and_each_key_once(spark, tmp_path):
     star, name = ParquetStar(spark, str(tmp_path / "the shop's star")), f"db_{uuid.uuid4().hex}"
 
