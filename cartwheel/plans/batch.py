@@ -32,14 +32,25 @@ from cartwheel.schemas import (
     columns,
 )
 from cartwheel.session import cached
-from cartwheel.sources.blocks import SPLIT
-from cartwheel.sources.csv import OPEN_QUOTE, CsvFile, paths_without, scan_csv
+from cartwheel.sources.blocks import DIGEST_BLOCK_BYTES, SPLIT
+from cartwheel.sources.csv import (
+    OPEN_QUOTE,
+    CsvFile,
+    digests_of,
+    hashed_rows,
+    paths_without,
+    records_of,
+    scan_csv,
+    total_bytes,
+)
 from cartwheel.sources.star import Star
 from cartwheel.sources.tables import small_table
 
 ORIGIN = "batch"
 # A load keeps its parsed rows on the executors, so a large folder goes in several.
 LOAD_BYTES_PER_CORE = 2**30
+# Less input has too few blocks to keep the cores busy, and is parsed in a pass of finer splits.
+ONE_PASS_BYTES = 8 * DIGEST_BLOCK_BYTES
 RELOAD_SUFFIX = "-minute-times"
 _TEXT_FIELDS = ("event_type", "category_code", "brand", "user_session")
 _ACCOUNT = columns(
@@ -180,9 +191,12 @@ def load_csv(
     """Load a CSV file, folder or pattern into a star, in the order of file names and lines.
 
     Without a ``load_id``, a star takes each content once, however its files are touched, copied,
-    renamed or replaced: a rerun finishes what was interrupted and adds the bytes that are new. That
-    reads every file for its digest. ``trust_stamps`` skips those whose name, size and time are as
-    they were when loaded. With a ``load_id``, all files are one load, which a star takes once.
+    renamed or replaced: a rerun finishes what was interrupted and adds the bytes that are new.
+    ``trust_stamps`` skips files whose name, size and time are as they were when loaded. With a
+    ``load_id``, all files are one load, which a star takes once.
+
+    Contents are known by their digests. From ``ONE_PASS_BYTES`` of one-line records on, these come
+    from the pass that parses them; only a file as long as another one is digested beforehand.
 
     No input file is changed. Raises before any write if a header is unusable or an interrupted load
     lacks some of its files, and passes every other failure on to the caller as well. ``multi_line``
@@ -191,25 +205,35 @@ def load_csv(
     if load_id and star.has_load(load_id):
         return LoadReport(load_id, already_loaded=True)
     spark, skips = star.spark, trust_stamps and not load_id
-    paths = paths_without(spark, path, contents.loaded_stamps(star)) if skips else path
-    scan = scan_csv(spark, paths, multi_line, split_bytes, digests=True)
-    files = scan.all_files()
+    paths = paths_without(spark, path, contents.loaded_stamps(star)) if skips else [path]
+    one_pass = not multi_line and total_bytes(spark, paths) >= ONE_PASS_BYTES
+    scan = scan_csv(spark, paths, multi_line, split_bytes, digests=not one_pass)
+    files, cores = scan.all_files(), spark.sparkContext.defaultParallelism
     if load_id:
-        loads = {load_id: files}
+        loads = [(load_id, files)]
     else:
         star.create()
-        load_bytes = LOAD_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        loads = contents.pending_loads(star, files, load_bytes)
+        files = contents.with_needed_digests(star, files) if one_pass else files
+        loads = contents.pending_loads(star, files, LOAD_BYTES_PER_CORE * cores)
 
     def claim(name: str, group: Sequence[CsvFile]) -> None:
         scan.assert_unchanged(group)
         contents.claim(star, name, group)
 
-    reports = []
-    for name, group in loads.items():
-        checked = check_rows(scan.rows_of(group), repair_minutes)
-        reports.append(load_events(star, name, ROUTE, checked, SPLIT, partial(claim, name, group)))
-    return LoadReport.total(reports)
+    def store(name: str | None, group: Sequence[CsvFile], checked: DataFrame) -> LoadReport:
+        name = name or contents.load_name(group)
+        return load_events(star, name, ROUTE, checked, SPLIT, partial(claim, name, group), one_pass)
+
+    def load(name: str | None, group: Sequence[CsvFile]) -> LoadReport:
+        if not one_pass:
+            return store(name, group, check_rows(scan.rows_of(group), repair_minutes))
+        # Each file has a task at least; small ones share theirs.
+        tasks = 2 * max(cores, sum(file.size for file in group) // DIGEST_BLOCK_BYTES)
+        hashed = check_rows(hashed_rows(spark, group), repair_minutes).coalesce(tasks)
+        with cached(hashed):
+            return store(name, digests_of(hashed, group), records_of(hashed))
+
+    return LoadReport.total([load(name, group) for name, group in loads])
 
 
 def import_csv(spark: SparkSession, path: str, target: str, split_bytes: int = 2**26) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -90,12 +91,14 @@ def load_events(
     checked: DataFrame,
     run: Sequence[str],
     before_writing: Callable[[], None] = lambda: None,
+    is_cached: bool = False,
 ) -> LoadReport:
     """Store checked events: refused input and new products and users, then the facts.
 
     The input is parsed once. Only the dimensions shuffle, after each task has reduced its own
     rows. ``run`` names the columns that give the order of arrival (see ``number_runs``).
-    ``before_writing`` is called once the input has been read.
+    ``before_writing`` is called once the input has been read. Say ``is_cached`` if the events come
+    from a cache already.
 
     The facts go last and mark the load as finished. So a fact never lacks its product or user, an
     interrupted load is completed by running it again, and a finished one is not repeated.
@@ -105,7 +108,7 @@ def load_events(
         log.info("Load %s has finished before", load_id)
         return LoadReport(load_id, already_loaded=True)
 
-    with cached(checked):
+    with nullcontext() if is_cached else cached(checked):
         events, count = number_runs(accepted(checked), run, "evento_id")
         before_writing()
         writes = (

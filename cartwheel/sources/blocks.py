@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.sources.tables import no_rows
@@ -12,6 +12,7 @@ SPLIT = ("file_name", "split_start")
 # This is part of what a digest means. With another value, every large file would look new.
 DIGEST_BLOCK_BYTES = 64 * 2**20
 WHOLE_FILE = 2**42
+HASHES = ("high", "low")
 
 _ROWS_PER_TASK = 2**33
 
@@ -52,19 +53,35 @@ def lines_in_blocks(spark: SparkSession, paths: Sequence[str], block_bytes: int)
     return in_fixed_splits(spark, block_bytes, scan)
 
 
-def file_digests(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each file's state, its ``header`` line and its ``digest``: the size and 128 bits of hash.
+def hashed_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``lines_in_blocks`` with two ``HASHES`` of each line and whether it ``is_first`` in its file.
 
     Every line is hashed with its place, so order matters although the blocks of a large file are
-    read by many tasks and combined in any order. The hash tells files apart but is no signature.
+    read by many tasks and combined in any order.
     """
     is_first = (F.col("split_start") == 0) & (F.col("line") == 0)
-    hashes = {h: F.xxhash64(F.lit(h), "split_start", "line", "value") for h in ("high", "low")}
+    hashes = {h: F.xxhash64(F.lit(h), "split_start", "line", "value") for h in HASHES}
     lines = lines_in_blocks(spark, paths, DIGEST_BLOCK_BYTES)
-    lines = lines.withColumns({**hashes, "header": F.when(is_first, F.col("value"))})
-    file, folded = ["file_name", "size", "changed"], [F.bit_xor(h).alias(h) for h in hashes]
+    return lines.withColumns({**hashes, "is_first": is_first})
+
+
+def folded_digest() -> Column:
+    """Aggregate a file's ``HASHES`` into its ``digest``: its ``size`` and 128 bits.
+
+    That tells files apart but is no signature.
+    """
+    return F.concat_ws("-", "size", *(F.hex(F.bit_xor(h)) for h in HASHES)).alias("digest")
+
+
+def digested_size(digest: Column) -> Column:
+    return F.substring_index(digest, "-", 1).cast("long")
+
+
+def file_digests(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each file's state, its ``header`` line and its ``digest``."""
+    lines = hashed_lines(spark, paths)
+    file, header = ["file_name", "size", "changed"], F.when(F.col("is_first"), F.col("value"))
     # An aggregate of text would make Spark sort all lines, so the header is a key at first.
-    files = lines.groupBy(*file, "header").agg(*folded)
-    files = files.groupBy(*file).agg(F.max("header").alias("header"), *folded)
-    digest = F.concat_ws("-", "size", *map(F.hex, hashes))
-    return files.select(*file, "header", digest.alias("digest"))
+    files = lines.groupBy(*file, header.alias("header"))
+    files = files.agg(*(F.bit_xor(h).alias(h) for h in HASHES))
+    return files.groupBy(*file).agg(F.max("header").alias("header"), folded_digest())

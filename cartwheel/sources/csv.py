@@ -12,11 +12,12 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, StructType
 
 from cartwheel.functions.parsing import empty_as_null
+from cartwheel.operators.shaping import estimated_bytes
 from cartwheel.schemas import BIGINT, EVENT_FIELDS, TEXT, columns
-from cartwheel.sources.blocks import SPLIT, file_digests
+from cartwheel.sources.blocks import HASHES, SPLIT, file_digests, folded_digest, hashed_lines
 from cartwheel.sources.files import Location, literal_path
 from cartwheel.sources.quoted import quoted_records
 from cartwheel.sources.tables import no_rows
@@ -26,6 +27,7 @@ log = logging.getLogger(__name__)
 # Whether a row's line ends inside quotes, so that its last value is cut short.
 OPEN_QUOTE = "open_quote"
 
+_DIGEST_COLUMNS = (*HASHES, "size", "is_record")
 _SCAN_SCHEMA = columns(
     file_name=TEXT,
     split_start=BIGINT,
@@ -73,10 +75,7 @@ class CsvScan:
 
     def rows_of(self, files: Sequence[CsvFile]) -> DataFrame:
         """Spark binds columns by position, so each layout is one scan of its own files."""
-        layouts = defaultdict(list)
-        for file in files:
-            layouts[file.layout].append(literal_path(file.name))
-        scans = [self._scan_layout(layout, paths) for layout, paths in layouts.items()]
+        scans = [self._scan_layout(layout, paths) for layout, paths in _by_layout(files).items()]
         return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, _SCAN_SCHEMA)
 
     def assert_unchanged(self, files: Sequence[CsvFile]) -> None:
@@ -101,30 +100,87 @@ class CsvScan:
             rows = rows.withColumn(OPEN_QUOTE, F.lit(False))
         else:
             rows = self._parsed_by_spark(layout, paths)
-        fields = (empty_as_null(F.get("values", layout.index(f))).alias(f) for f in EVENT_FIELDS)
-        return rows.select(*SPLIT, *fields, OPEN_QUOTE)
+        return rows.select(*SPLIT, *_fields(layout), OPEN_QUOTE)
 
     def _parsed_by_spark(self, layout: tuple[str, ...], paths: list[str]) -> DataFrame:
-        unique = [name if name in EVENT_FIELDS else f"unused_{n}" for n, name in enumerate(layout)]
-        schema = columns(**dict.fromkeys(unique, TEXT))
         reader = self.spark.read.options(header=True, recursiveFileLookup=True)
         if self.multi_line:
+            schema = _text_schema(layout)
             rows = reader.csv(paths, schema, escape='"', multiLine=True)
-            values, is_open = F.array(*unique), F.lit(False)
+            values = _values(F.array(*schema.names), F.lit(False))
         else:
             rows = reader.csv(paths, "line string", sep=_NO_SEPARATOR, quote="")
-            line, has_quotes = F.col("line"), F.col("line").contains('"')
-            parsed = F.array(F.from_csv(line, schema.simpleString(), {"escape": '"'}))
-            quoted = F.transform(parsed, lambda row: F.array(*(row[name] for name in unique)))[0]
-            values = F.when(has_quotes, quoted).otherwise(F.split(line, ","))
-            is_open = has_quotes & line.rlike(_ENDS_IN_QUOTES)
+            values = _split(F.col("line"), layout)
         return rows.select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            F.inline(F.array(F.struct(values.alias("values"), is_open.alias(OPEN_QUOTE)))),
+            values,
         )
 
 
+def hashed_rows(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """Read some files of one-line records once, for both ``records_of`` and ``digests_of``.
+
+    A digest covers every line, so headers and blank lines have rows here too. Cache the result.
+    """
+
+    def scan(layout: tuple[str, ...], paths: list[str]) -> DataFrame:
+        # A carriage return ends a record as well, but no line of the digest.
+        pieces = F.posexplode(F.split(F.make_valid_utf8("value"), "\r")).alias("piece", "text")
+        leads, text = F.col("piece") == 0, F.col("text")
+        is_record = ~(leads & F.col("is_first")) & text.rlike(r"[^\x00-\x20]")
+        return (
+            hashed_lines(spark, paths)
+            .select("*", pieces)
+            .withColumns({"is_record": is_record, **{h: F.when(leads, F.col(h)) for h in HASHES}})
+            .where(leads | F.col("is_record"))
+            .select(*SPLIT, *_DIGEST_COLUMNS, _split(text, layout))
+            .select(*SPLIT, *_DIGEST_COLUMNS, *_fields(layout), OPEN_QUOTE)
+        )
+
+    return reduce(DataFrame.union, (scan(*layout) for layout in _by_layout(files).items()))
+
+
+def records_of(hashed: DataFrame) -> DataFrame:
+    """What a plain scan would have given in place of ``hashed_rows``."""
+    return hashed.where("is_record").drop(*_DIGEST_COLUMNS)
+
+
+def digests_of(hashed: DataFrame, files: Sequence[CsvFile]) -> list[CsvFile]:
+    """The files, those that the hashed rows or lines came from with their digest."""
+    found = hashed.groupBy("file_name", "size").agg(folded_digest()).collect()
+    digests = {_plain(row.file_name): row.digest for row in found}
+    return [file._replace(digest=digests.get(file.name, file.digest)) for file in files]
+
+
+def _by_layout(files: Sequence[CsvFile]) -> dict[tuple[str, ...], list[str]]:
+    layouts = defaultdict(list)
+    for file in files:
+        layouts[file.layout].append(literal_path(file.name))
+    return layouts
+
+
+def _text_schema(layout: tuple[str, ...]) -> StructType:
+    unique = [name if name in EVENT_FIELDS else f"unused_{n}" for n, name in enumerate(layout)]
+    return columns(**dict.fromkeys(unique, TEXT))
+
+
+def _split(line: Column, layout: tuple[str, ...]) -> Column:
+    schema, has_quotes = _text_schema(layout), line.contains('"')
+    parsed = F.array(F.from_csv(line, schema.simpleString(), {"escape": '"'}))
+    quoted = F.transform(parsed, lambda row: F.array(*(row[name] for name in schema.names)))[0]
+    values = F.when(has_quotes, quoted).otherwise(F.split(line, ","))
+    return _values(values, has_quotes & line.rlike(_ENDS_IN_QUOTES))
+
+
+def _values(values: Column, is_open: Column) -> Column:
+    return F.inline(F.array(F.struct(values.alias("values"), is_open.alias(OPEN_QUOTE))))
+
+
+def _fields(layout: tuple[str, ...]) -> list[Column]:
+    return [empty_as_null(F.get("values", layout.index(f))).alias(f) for f in EVENT_FIELDS]
+
+
 def header_names(header_line: str | None) -> list[str]:
     """The lower-case column names of a usable header."""
     names = next(csv.reader([(header_line or "").removeprefix("\ufeff").lower()]), [])
@@ -168,6 +224,11 @@ def file_stamps(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return _listing(spark, paths).select("file_name", _stamp())
 
 
+def total_bytes(spark: SparkSession, paths: Sequence[str]) -> int:
+    """The size of all files at some paths, from their listing alone."""
+    return estimated_bytes(spark.read.text(list(paths), recursiveFileLookup=True)) if paths else 0
+
+
 def paths_without(spark: SparkSession, path: str, stamps: DataFrame) -> list[str]:
     """The files at a path that have none of the stamps."""
     others = file_stamps(spark, [path]).join(stamps, "stamp", "left_anti")
