@@ -23,6 +23,7 @@ from cartwheel.llm import arrays, checksums
 from cartwheel.llm.batches import Columns, columns_of, extended, map_batches
 
 _FOLD = bytes(range(256)).lower().translate(bytes.maketrans(b"123456789abcdef", b"0" * 15))
+_STRETCH_BYTES = 2**16
 _PLACES = ("start", "end", "value_start", "value_end")
 _SECRETS = f"secrets array<struct<kind: string, {': long, '.join(_PLACES)}: long>>"
 
@@ -153,32 +154,45 @@ class Scanner:
         for keyword, numbers in users.items():
             self._automaton.add_word(keyword, (len(keyword), sorted(numbers)))
         self._automaton.make_automaton()
+        self._longest_keyword = max(map(len, users))
 
     def matches(self, data: bytes, bounds: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """Each secret's start, rule number and end, and its value's, in texts laid end to end."""
-        hits = defaultdict(list)
-        for last, (length, numbers) in self._automaton.iter(_folded(data)):
+        """Each secret's start, rule number and end, and its value's, in texts laid end to end.
+
+        A dump of digits has a hit at every byte, so hits are gathered for one stretch at a time.
+        Patterns still see the whole text, and a match may run through any number of stretches.
+        """
+        used_up = [0] * len(self._rules)
+        for start in range(0, len(data), _STRETCH_BYTES):
+            for number, hits in self._hits(data, start, start + _STRETCH_BYTES):
+                rule, pattern = self._rules[number], self._patterns[number]
+                group, hits = pattern.groupindex.get("value", 0), hits[hits >= used_up[number]]
+                for origin, match in _anchored(pattern, memoryview(data), bounds, hits):
+                    used_up[number], value = origin + match.end(), match[group] or b""
+                    if len(value) >= rule.shortest and (not rule.check or rule.check(value)):
+                        first, *others = (origin + at for at in match.span() + match.span(group))
+                        yield first, number, *others
+
+    def _hits(self, data: bytes, start: int, end: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each rule that has any, the sorted places in a stretch where its keywords start."""
+        hits, folded = defaultdict(list), _folded(data[start : end + self._longest_keyword])
+        for last, (length, numbers) in self._automaton.iter(folded):
             for number in numbers:
                 hits[number].append(last + 1 - length)
-        for number, places in hits.items():
-            yield from self._verified(number, memoryview(data), bounds, np.unique(places))
-
-    def _verified(
-        self, number: int, data: memoryview, bounds: np.ndarray, hits: np.ndarray
-    ) -> Iterator[tuple[int, ...]]:
-        rule, pattern = self._rules[number], self._patterns[number]
-        group, texts = pattern.groupindex.get("value", 0), arrays.owners(bounds, hits)
-        at = 0
-        while at < len(hits):
-            origin = bounds[texts[at]]
-            match = pattern.match(data[origin : bounds[texts[at] + 1]], hits[at] - origin)
-            at += 1
-            if match:
-                at = max(at, np.searchsorted(hits, origin + match.end()))
-                value = match[group] or b""
-                if len(value) >= rule.shortest and (not rule.check or rule.check(value)):
-                    start, *others = (origin + place for place in match.span() + match.span(group))
-                    yield start, number, *others
+        for number, offsets in hits.items():
+            places = start + np.unique(offsets)
+            yield number, places[places < end]
+
+
+def _anchored(
+    pattern: re.Pattern, data: memoryview, bounds: np.ndarray, hits: np.ndarray
+) -> Iterator[tuple[int, re.Match]]:
+    """The leftmost matches that start at a hit and do not overlap, each after its text's start."""
+    texts, free = arrays.owners(bounds, hits), 0
+    for hit, origin, end in zip(hits.tolist(), bounds[texts].tolist(), bounds[texts + 1].tolist()):
+        if hit >= free and (match := pattern.match(data[origin:end], hit - origin)):
+            free = origin + match.end()
+            yield origin, match
 
 
 def _folded(raw: bytes) -> str:
