@@ -68,7 +68,8 @@ class CodeIndex:
             }
 
         once = rows.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("row"))
-        self.rows = stored(with_columns(once.select("vec_id", "row.*"), "embedding", encode, _CODED))
+        coded = with_columns(once.select("vec_id", "row.*"), "embedding", encode, _CODED)
+        self.rows = stored(coded)
         self._block_rows = block_rows or _BLOCK_VALUES // rotations.value.shape[2] + 1
         self._blocks = max(self.rows.count() // self._block_rows + 1, context.defaultParallelism)
 
