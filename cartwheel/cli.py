@@ -49,11 +49,13 @@ def _credentials(args: Arguments) -> dict[str, str]:
     return json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
 
 
-def _stored_star(spark: SparkSession, folder: str) -> ParquetStar:
-    """A repair of a mistyped folder must not succeed on a new, empty star."""
-    star = ParquetStar(spark, folder)
-    if not star.facts.exists():
-        raise FileNotFoundError(f"{folder} holds no star")
+def _stored_star(spark: SparkSession, args: Arguments) -> Star:
+    """A repair of a mistyped address must not succeed on a new, empty star."""
+    star = _star(spark, args)
+    if isinstance(star, ParquetStar) and not star.facts.exists():
+        raise FileNotFoundError(f"{args.star} holds no star")
+    if isinstance(star, DatabaseStar) and not star.database.has_table(FACTS):
+        raise ValueError("the database holds no star")
     return star
 
 
@@ -116,26 +118,34 @@ def convert(spark: SparkSession, args: Arguments) -> None:
 
 def undo(spark: SparkSession, args: Arguments) -> None:
     """Take a load out of a star again."""
-    star = _star(spark, args) if args.star.startswith("jdbc:") else _stored_star(spark, args.star)
-    print(undo_load(star, args.load_id))
+    print(undo_load(_stored_star(spark, args), args.load_id))
 
 
 def erase(spark: SparkSession, args: Arguments) -> None:
-    """Erase the users who have no event since a date."""
-    print(retention.erase_inactive(_star(spark, args), args.since, archive_in(args.archive)))
+    """Erase the users who have no event since a date, or those of a list."""
+    star, retire = _stored_star(spark, args), archive_in(args.archive)
+    if args.users:
+        print(retention.erase_users(star, spark.read.parquet(args.users), retire))
+    else:
+        print(retention.erase_inactive(star, args.since, retire))
 
 
 def mend(spark: SparkSession, args: Arguments) -> None:
-    """Add the facts that a Parquet star lacks of a topic's whole log, and remove the surplus."""
-    events = mending.mend_from_log(_topic(spark, args).read(), _stored_star(spark, args.folder))
+    """Add the facts that a star lacks of a topic's whole log, and remove the surplus."""
+    events = mending.mend_from_log(_topic(spark, args).read(), _stored_star(spark, args))
     _deliver(events.where("facts_before <> facts_after"), args)
 
 
 def mirror(spark: SparkSession, args: Arguments) -> None:
     """Copy a database's star to a folder, or add what that copy lacks."""
+    if args.all_products and not args.archive:
+        raise SystemExit("--all-products needs --archive, a folder for the replaced files")
     database = Database(spark, args.database, _credentials(args), args.connections)
     copying = Mirror(database, ParquetStar(spark, args.folder))
-    print(copying.sync(archive_in(args.archive)) if args.archive else copying.refresh())
+    if args.archive:
+        print(copying.sync(archive_in(args.archive), args.all_products))
+    else:
+        print(copying.refresh())
 
 
 def expose(spark: SparkSession, args: Arguments) -> None:
@@ -149,8 +159,8 @@ def recover(spark: SparkSession, args: Arguments) -> None:
 
 
 def history(spark: SparkSession, args: Arguments) -> None:
-    """List the loads of a Parquet star with their facts and rejects, the latest first."""
-    _deliver(reconcile.per_load(ParquetStar(spark, args.folder)).orderBy(F.desc("last_id")), args)
+    """List the loads of a star with their facts and rejects, the latest first."""
+    _deliver(reconcile.per_load(_stored_star(spark, args)).orderBy(F.desc("last_id")), args)
 
 
 def watch(spark: SparkSession, args: Arguments) -> int:
@@ -201,8 +211,10 @@ def live(spark: SparkSession, args: Arguments) -> None:
 
 
 def repair(spark: SparkSession, args: Arguments) -> None:
-    """Repair the dimensions of a Parquet star in place."""
-    star = ParquetStar(spark, args.folder)
+    """Repair the dimensions of a star in place."""
+    star = _stored_star(spark, args)
+    if args.compact and not isinstance(star, ParquetStar):
+        raise SystemExit("--compact is for a Parquet star")
     if args.harmonize:
         print(dimensions.harmonize_products(star).where("changed").count(), "products harmonized")
     if args.orphans:
@@ -234,13 +246,16 @@ def run(spark: SparkSession, args: Arguments) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    star, topic, paced, result, csv = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    star, stored, topic, paced, result, csv = groups
     csv.add_argument("--repair-minutes", action="store_true", help="accept times such as 10:15Z")
     csv.add_argument("--multi-line", action="store_true", help="quoted values may hold line breaks")
     csv.add_argument("--split-bytes", type=int, help="cut such files up; quotes must be strict")
     star.add_argument("--star", required=True, help="a folder, or a jdbc: address")
-    star.add_argument("--jdbc-properties", type=Path, help="JSON file of connection properties")
-    star.add_argument("--quarantine", help="folder for refused input, if the star is a database")
+    stored.add_argument("star", help="a folder, or a jdbc: address")
+    for target in (star, stored):
+        target.add_argument("--jdbc-properties", type=Path, help="JSON file of such properties")
+        target.add_argument("--quarantine", help="a database star's folder for refused input")
     topic.add_argument("--topic", required=True, help="a folder, or with --kafka a topic name")
     topic.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
     paced.add_argument("--once", action="store_true", help="take what is there, then stop")
@@ -277,16 +292,19 @@ def _parser() -> argparse.ArgumentParser:
     command("undo", undo, star).add_argument("load_id", help="as shown by load or history")
 
     sub = command("erase", erase, star)
-    sub.add_argument("--since", required=True, type=date.fromisoformat, help="the cutoff")
+    whom = sub.add_mutually_exclusive_group(required=True)
+    whom.add_argument("--since", type=date.fromisoformat, help="the cutoff")
+    whom.add_argument("--users", metavar="TABLE", help="Parquet with a column user_id")
     sub.add_argument("--archive", required=True, help="the folder that replaced files move to")
 
-    command("mend", mend, topic, result).add_argument("folder", help="the star")
+    command("mend", mend, stored, topic, result)
 
     sub = command("mirror", mirror)
     sub.add_argument("database", help="a jdbc: address")
     sub.add_argument("folder", help="the copy")
     sub.add_argument("--archive", help="also follow undos and erasures; replaced files move here")
     sub.add_argument("--jdbc-properties", type=Path, help="JSON file of connection properties")
+    sub.add_argument("--all-products", action="store_true", help="also follow repaired products")
     sub.add_argument("--connections", type=int, default=4)
 
     sub = command("expose", expose)
@@ -294,7 +312,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("database", help="its name in the catalog")
 
     command("recover", recover, star).add_argument("load_id", help="as shown by history")
-    command("history", history, result).add_argument("folder", help="the star")
+    command("history", history, stored, result)
 
     sub = command("watch", watch, star, paced, csv)
     sub.add_argument("folder")
@@ -317,8 +335,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--data", help="a star or folder of tables, if the table needs products")
     sub.add_argument("--partitions", type=int, help="state partitions, fixed at the first start")
 
-    sub = command("repair", repair)
-    sub.add_argument("folder", help="the star")
+    sub = command("repair", repair, stored)
     sub.add_argument("--harmonize", action="store_true", help="make unknown values null")
     sub.add_argument("--orphans", action="store_true", help="add the keys that only facts know")
     sub.add_argument("--compact", action="store_true", help="merge the folders of small loads")

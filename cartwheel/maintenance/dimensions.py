@@ -1,6 +1,7 @@
 """Repairs to the dimensions, which loads only ever extend. A second run changes nothing."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from cartwheel.schemas import (
     USERS,
 )
 from cartwheel.session import checkpoint
+from cartwheel.sources.database import DatabaseStar
 from cartwheel.sources.rewrite import Rewriter
 from cartwheel.sources.star import ParquetStar, Star
 from cartwheel.sources.tables import no_rows
@@ -75,22 +77,31 @@ def with_gaps_filled(products: DataFrame, events: DataFrame, order: str) -> Data
     return candidates.withColumns(updates).select(*PRODUCT_SCHEMA.names, *fills)
 
 
-def harmonize_products(star: ParquetStar) -> DataFrame:
-    """Bring the stored products to one convention; return them all, with ``changed``."""
+def _revise_products(
+    star: ParquetStar | DatabaseStar, revise: Callable[[DataFrame], DataFrame], is_changed: str
+) -> DataFrame:
+    """Return all products as revised, and write back only those that meet a condition."""
+    if isinstance(star, DatabaseStar):
+        products = checkpoint(revise(star.read(PRODUCTS)))
+        star.update_products(products.where(is_changed))
+        return products
     table = star.dimensions[PRODUCTS]
     with Rewriter(table) as rewriter:
-        products = checkpoint(harmonized(table.read()))
-        rewriter.update(F.col(table.key), products.where("changed").drop("changed"))
+        products = checkpoint(revise(table.read()))
+        rewriter.update(F.col(table.key), products.where(is_changed).select(*PRODUCT_SCHEMA.names))
     return products
 
 
-def fill_product_gaps(star: ParquetStar, events: DataFrame, order: str) -> DataFrame:
+def harmonize_products(star: ParquetStar | DatabaseStar) -> DataFrame:
+    """Bring the stored products to one convention; return them all, with ``changed``."""
+    return _revise_products(star, harmonized, "changed")
+
+
+def fill_product_gaps(star: ParquetStar | DatabaseStar, events: DataFrame, order: str) -> DataFrame:
     """Fill the stored products' gaps from newer events; return the products that gained a value."""
-    table = star.dimensions[PRODUCTS]
-    with Rewriter(table) as rewriter:
-        products = checkpoint(with_gaps_filled(table.read(), events, order))
-        filled = products.where("brand_filled OR category_filled")
-        rewriter.update(F.col(table.key), filled.select(*PRODUCT_SCHEMA.names))
+    fill = partial(with_gaps_filled, events=events, order=order)
+    has_gained = "brand_filled OR category_filled"
+    filled = _revise_products(star, fill, has_gained).where(has_gained)
     shown = ("brand", "brand_clean", "category_code", *CATEGORY_LEVELS)
     return filled.select("product_id", *shown, "brand_filled", "category_filled")
 

@@ -60,26 +60,32 @@ def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def within_ranges(rows: DataFrame, key: str, ranges: Sequence[tuple[int, int]]) -> DataFrame:
-    """The rows whose id lies in one of any number of sorted, disjoint ranges, ends included.
+    """The rows whose id lies in one of any number of sorted, disjoint ranges, ends included."""
+    if not ranges:
+        return rows.where("false")
+    lows, highs = np.array(ranges, np.int64).T
+    listed = rows.sparkSession.createDataFrame(pa.table({"_low": lows, "_high": highs}))
+    return join_ranges(rows.where(_covering(key, lows, highs)), key, listed, "_low", "_high")
+
 
-    Spark would try every range on every row. Here a range goes to the finest of a few grids whose
+def join_ranges(rows: DataFrame, key: str, ranges: DataFrame, low: str, high: str) -> DataFrame:
+    """The rows whose id lies in one of some disjoint ranges, with that range's other columns.
+
+    Spark would try every range on every row. Here a range goes to the finest of 16 grids whose
     cells are at least as wide as it. It touches two of them at most, and shares each with few other
-    ranges, so an equi-join on the cell does the work.
+    ranges, so an equi-join on the cell does the work. Both ends belong to a range.
     """
-    if not ranges:
-        return rows.where("false")
-    cells = []
-    for low, high in ranges:
-        shift = min(-(-(high - low).bit_length() // _GRID_BITS) * _GRID_BITS, 63)
-        cells += [(shift, cell, low, high) for cell in {low >> shift, high >> shift}]
-    listed = pa.table(list(np.array(cells, np.int64).T), ["_shift", "_cell", "_low", "_high"])
+    bits = F.length(F.bin(F.try_subtract(high, low)))
+    shift = F.least(F.ceil(bits / _GRID_BITS) * _GRID_BITS, F.lit(63)).cast("int")
+    gridded = ranges.withColumn("_shift", shift)
+    shifts = [row[0] for row in gridded.select("_shift").distinct().collect()]
+    ends = F.array(*(F.expr(f"shiftright({end}, _shift)") for end in (low, high)))
     return (
-        rows.where(_covering(key, *np.array(ranges, np.int64).T))
-        .withColumn("_shift", F.explode(F.lit(sorted({cell[0] for cell in cells}))))
+        rows.withColumn("_shift", F.explode(F.lit(shifts).cast("array<int>")))
         .withColumn("_cell", F.expr(f"shiftright({key}, _shift)"))
-        .join(rows.sparkSession.createDataFrame(listed), ["_shift", "_cell"])
-        .where(F.col(key).between(F.col("_low"), F.col("_high")))
-        .select(*rows.columns)
+        .join(gridded.withColumn("_cell", F.explode(F.array_distinct(ends))), ["_shift", "_cell"])
+        .where(F.col(key).between(F.col(low), F.col(high)))
+        .select(*rows.columns, *ranges.drop(low, high).columns)
     )
 
 

@@ -20,12 +20,12 @@ from cartwheel.schemas import (
 from cartwheel.sources.dimension import Dimension
 from cartwheel.sources.files import Location, OwnPath
 from cartwheel.sources.locks import WriterLock
-from cartwheel.sources.rewrite import finish_rewrite
+from cartwheel.sources.rewrite import Rewriter, finish_rewrite
 from cartwheel.sources.tables import LoadTable
 
 
 class Star(Protocol):
-    """What a load needs from its target. Every write may be repeated without harm."""
+    """What loads and repairs need from a target. Every write may be repeated without harm."""
 
     spark: SparkSession
     quarantine: dict[str, LoadTable]
@@ -40,6 +40,9 @@ class Star(Protocol):
     def read(self, table: str) -> DataFrame:
         """The rows of one of the three tables."""
 
+    def loaded_facts(self) -> DataFrame:
+        """The facts that loads have stored, each with its ``load_id``."""
+
     def has_load(self, load_id: str) -> bool:
         """Whether a load has finished."""
 
@@ -49,6 +52,9 @@ class Star(Protocol):
     def append_facts(self, facts: DataFrame, count: int, load_id: str) -> None:
         """Finish a load: store facts numbered 1 to ``count`` under ids above all earlier ones."""
 
+    def delete_facts(self, ids: DataFrame) -> int:
+        """Remove and count the facts whose ``evento_id`` is among some distinct ones."""
+
 
 def quarantine_tables(folder: Location) -> dict[str, LoadTable]:
     return {name: LoadTable(folder / name, schema) for name, schema in QUARANTINE_SCHEMAS.items()}
@@ -91,6 +97,9 @@ class ParquetStar:
     def read(self, table: str) -> DataFrame:
         return self.tables[table].read()
 
+    def loaded_facts(self) -> DataFrame:
+        return self.facts.read_with_loads()
+
     def has_load(self, load_id: str) -> bool:
         return self.facts.has(load_id)
 
@@ -104,6 +113,10 @@ class ParquetStar:
             self._mark_last_id(last_id + count)
         self.facts.append(facts.withColumn("evento_id", F.col("evento_id") + last_id), load_id)
 
+    def delete_facts(self, ids: DataFrame) -> int:
+        with Rewriter(self.facts) as rewriter:
+            return rewriter.delete(F.col("evento_id"), ids)
+
     def import_table(self, table: str, rows: DataFrame) -> None:
         """Take over one table of another star, keys and ids unchanged, before loading into this.
 

@@ -1,5 +1,7 @@
 """The command line, from files and messages to a report."""
 
+import uuid
+
 from cartwheel.catalog import QUERIES
 from cartwheel.cli import main
 from cartwheel.sources.topic import FolderTopic
@@ -23,7 +25,7 @@ def test_a_day_at_the_shop(spark, tmp_path, capsys):
         f"consume --star {star} --topic {topic} --checkpoint {tmp_path}/position --once",
         f"repair {star} --harmonize --orphans --fill-from {export} --compact",
         f"load {export} --star {star} --load-id again --multi-line --split-bytes 99",
-        f"undo {star} again",
+        f"undo --star {star} again",
         f"consume --star {star} --topic {topic} --checkpoint {tmp_path}/p --by-arrival --once",
         f"mend {star} --topic {topic}",
         f"erase --star {star} --since 2025-01-01 --archive {tmp_path}/old",
@@ -42,6 +44,33 @@ def test_a_day_at_the_shop(spark, tmp_path, capsys):
     assert column(spark.read.parquet(f"{tmp_path}/hours"), "events", order="hour_start") == [3, 20]
 
 
+def test_a_database_is_mended_repaired_and_cleared_of_a_user(spark, tmp_path, capsys):
+    url, topic = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", tmp_path / "topic"
+    star = f"{url} --quarantine {tmp_path}/refused"
+    sent = [payload(user_id=1, brand=""), payload(user_id=2)]
+    FolderTopic(spark, str(topic)).append(messages_frame(spark, sent))
+    spark.range(2, 4).toDF("user_id").write.parquet(f"{tmp_path}/requests")
+    assert main(f"mend {star} --topic {topic}".split()) == 1
+
+    for command in (
+        f"create --star {star}",
+        f"mend {star} --topic {topic}",
+        f"repair {star} --harmonize --orphans",
+        f"erase --star {star} --users {tmp_path}/requests --archive {tmp_path}/old",
+        f"history {star} --output {tmp_path}/loads",
+    ):
+        assert main(command.split()) == 0, command
+
+    printed = capsys.readouterr().out
+    assert "1 products harmonized" in printed and "users_removed=1, facts_cleared=1" in printed
+    assert column(spark.read.parquet(f"{tmp_path}/loads"), "facts") == [2]
+
+
+def test_an_erasure_in_a_mistyped_folder_fails(spark, tmp_path, capsys):
+    assert main(f"erase --star {tmp_path}/a --since 2025-01-01 --archive {tmp_path}/b".split()) == 1
+    assert "holds no star" in capsys.readouterr().err
+
+
 def test_a_failed_load_is_reported(spark, tmp_path, capsys):
     export = write_csv(tmp_path / "export.csv", [], ["event_time"])
     assert main(["load", export, "--star", str(tmp_path / "star")]) == 1
