@@ -34,6 +34,9 @@ class Rule:
 
     Every match that can pass must start with one of the ``keywords``, in which ``0`` stands for any
     hexadecimal digit. It passes if its value has ``shortest`` bytes and any ``check`` accepts it.
+
+    With ``overlaps``, a match uses up no text and every start is tried. That suits a short value in
+    groups, where only the check can tell its first group from a number before it.
     """
 
     kind: str
@@ -41,6 +44,10 @@ class Rule:
     pattern: str
     shortest: int = 1
     check: Callable[[bytes], bool] | None = None
+    overlaps: bool = False
+
+    def accepts(self, value: bytes) -> bool:
+        return len(value) >= self.shortest and (not self.check or self.check(value))
 
 
 GENERIC_RULES = (
@@ -55,6 +62,21 @@ GENERIC_RULES = (
     Rule("hex", ("0" * 32,), r"[0-9a-f]+", shortest=32),
 )
 
+# The countries whose account numbers end with a full group of four, by their groups after the
+# first. Without that count, a short word in capitals after such a number would be read as its end.
+_FULL_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_GROUP = "(?: ?[A-Z0-9]{4})"
+_ACCOUNT_FORMS = (
+    *(rf"(?:{countries})\d\d{_GROUP}{{{count}}}" for count, countries in _FULL_GROUPS.items()),
+    r"[A-Z]{2}\d\d" + _GROUP + "{2,7}(?: ?[A-Z0-9]{1,3})?",
+)
+
 # The published formats of some issuers.
 ISSUER_RULES = (
     Rule(
@@ -78,14 +100,21 @@ ISSUER_RULES = (
     ),
     Rule(
         "card",
-        ("0" * 15, "0000 0000 0000 0000", "0000-0000-0000-0000"),
-        r"\b(?<!\d[.,-])(?:3[47]\d{13}|[2-6]\d{3}([ -]?)\d{4}\1\d{4}\1\d{4})\b",
+        (
+            "0" * 15,
+            "0000 0000 0000 0000",
+            "0000-0000-0000-0000",
+            "0000 000000 00000",
+            "0000-000000-00000",
+        ),
+        r"\b(?<!\d[.,-])(?:3[47]\d\d([ -]?)\d{6}\1\d{5}|[2-6]\d{3}([ -]?)\d{4}\2\d{4}\2\d{4})\b",
         check=checksums.has_luhn_digit,
+        overlaps=True,
     ),
     Rule(
         "iban",
         ("IBAN",),
-        r"(?i:IBAN):? {0,3}(?P<value>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
+        r"(?i:IBAN):? {0,3}(?P<value>" + "|".join(_ACCOUNT_FORMS) + r")\b",
         check=checksums.has_mod97,
     ),
     Rule(
@@ -97,9 +126,11 @@ ISSUER_RULES = (
     Rule(
         "private_key",
         ("-----BEGIN ",),
-        r"-----BEGIN ((?:[A-Z]{2,12} )?PRIVATE KEY)-----[A-Za-z0-9+/=\s]{32,}-----END \1-----",
+        r"-----BEGIN ((?:[A-Z]{2,12} )?PRIVATE KEY(?: BLOCK)?)-----"
+        # Header lines have a few hyphens, and a key inside JSON has its line ends escaped.
+        r"(?:[^-]{1,80}-){0,8}[A-Za-z0-9+/=\s\\:,.()]{32,}-----END \1-----",
     ),
-    Rule("url_password", ("://",), r"://[\w.%+-]{1,256}:(?P<value>[\w.%+!$&*=~-]{3,256})@\w"),
+    Rule("url_password", ("://",), r"://[\w.%+-]{0,256}:(?P<value>[\w.%+!$&*=~-]{3,256})@\w"),
 )
 RULES = GENERIC_RULES + ISSUER_RULES
 
@@ -114,8 +145,8 @@ def find_secrets(
 
     Places count code points from 0, and an end is exclusive. The matches of one rule are leftmost
     and never overlap, and one that fails its check still uses up its text; those of different rules
-    may overlap. ``value_start`` and ``value_end`` leave out a label such as ``token=``. With a
-    ``mask``, ``masked_text`` has it in place of each stretch of values.
+    may overlap, as may those of one that ``overlaps``. ``value_start`` and ``value_end`` leave out
+    a label such as ``token=``. With a ``mask``, ``masked_text`` has it for each stretch of values.
 
     Each row is scanned whole and alone, in time linear in its length, so ids, repeats and an empty
     table need no care. Null and empty texts have no secrets and an empty ``masked_text``. Other
@@ -162,16 +193,18 @@ class Scanner:
         A dump of digits has a hit at every byte, so hits are gathered for one stretch at a time.
         Patterns still see the whole text, and a match may run through any number of stretches.
         """
-        used_up = [0] * len(self._rules)
+        used_up, view = [0] * len(self._rules), memoryview(data)
         for start in range(0, len(data), _STRETCH_BYTES):
             for number, hits in self._hits(data, start, start + _STRETCH_BYTES):
                 rule, pattern = self._rules[number], self._patterns[number]
-                group, hits = pattern.groupindex.get("value", 0), hits[hits >= used_up[number]]
-                for origin, match in _anchored(pattern, memoryview(data), bounds, hits):
-                    used_up[number], value = origin + match.end(), match[group] or b""
-                    if len(value) >= rule.shortest and (not rule.check or rule.check(value)):
-                        first, *others = (origin + at for at in match.span() + match.span(group))
-                        yield first, number, *others
+                value, hits = pattern.groupindex.get("value", 0), hits[hits >= used_up[number]]
+                for hit, origin, end in _in_texts(hits, bounds):
+                    match = hit >= used_up[number] and pattern.match(view[origin:end], hit - origin)
+                    if match and not rule.overlaps:
+                        used_up[number] = origin + match.end()
+                    if match and rule.accepts(match[value] or b""):
+                        places = match.end(), *match.span(value)
+                        yield hit, number, *(origin + place for place in places)
 
     def _hits(self, data: bytes, start: int, end: int) -> Iterator[tuple[int, np.ndarray]]:
         """For each rule that has any, the sorted places in a stretch where its keywords start."""
@@ -184,15 +217,10 @@ class Scanner:
             yield number, places[places < end]
 
 
-def _anchored(
-    pattern: re.Pattern, data: memoryview, bounds: np.ndarray, hits: np.ndarray
-) -> Iterator[tuple[int, re.Match]]:
-    """The leftmost matches that start at a hit and do not overlap, each after its text's start."""
-    texts, free = arrays.owners(bounds, hits), 0
-    for hit, origin, end in zip(hits.tolist(), bounds[texts].tolist(), bounds[texts + 1].tolist()):
-        if hit >= free and (match := pattern.match(data[origin:end], hit - origin)):
-            free = origin + match.end()
-            yield origin, match
+def _in_texts(hits: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each hit with the start and the end of its text."""
+    texts = arrays.owners(bounds, hits)
+    return zip(hits.tolist(), bounds[texts].tolist(), bounds[texts + 1].tolist())
 
 
 def _folded(raw: bytes) -> str:

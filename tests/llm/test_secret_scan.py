@@ -44,6 +44,11 @@ def wallet_key() -> str:
     return digits(int.from_bytes(raw, "big"), checksums.BASE58, 111)
 
 
+def account(country: str, groups: int) -> str:
+    letters = "".join(str(int(letter, 36)) for letter in country)
+    return f"{country}{98 - int(f'1{letters}00') % 97:02d}{' 0000' * (groups - 1)} 0001"
+
+
 def web_token(header: bytes) -> str:
     parts = (header, b'{"sub":"nobody"}', b"made up signature")
     return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
@@ -62,10 +67,17 @@ UNCHECKED = {
     "private_key": f"-----BEGIN EC PRIVATE KEY-----\n{'MadeUp' * 9}\n-----END EC PRIVATE KEY-----",
     "url_password": "db://nobody:made-up@host.invalid",
 }
+KEY_BODY = "MadeUp" * 9
+KEY_FORMS = {
+    "in JSON": ("PRIVATE KEY", f"\\n{KEY_BODY}\\n"),
+    "locked": ("RSA PRIVATE KEY", f"\nProc-Type: 4,ENCRYPTED\nDEK-Info: A-1-B,0\n\n{KEY_BODY}\n"),
+    "armoured": ("PGP PRIVATE KEY BLOCK", f"\nVersion: Made up 1.0 (test)\n\n{KEY_BODY}\n=Made\n"),
+}
 FRAGMENTS = [
     *("token", "ToKeN", "secret", "passwd", "password", "api_key", "APIKEY", "toKen", "ſecret"),
     *("=", ":", " ", "'", '"', "\n", "-", "é", "😀", "AKIA", "akia", "Z" * 6, "12345678", "A"),
     *("0123456789abcdef", "deadbeefdeadbeef", "DEADBEEFDEADBEEF"),
+    *("2027 ", " BIC", "IBAN " + account("BE", 3), "3400 000000 00009"),
     *CHECKED.values(),
     *UNCHECKED.values(),
 ]
@@ -74,13 +86,21 @@ FRAGMENTS = [
 def everywhere(text: str | None, rules=RULES) -> list[tuple]:
     found = []
     for number, rule in enumerate(rules):
-        for match in re.finditer(rule.pattern, text or "", re.ASCII):
+        pattern = re.compile(rule.pattern, re.ASCII)
+        searched = f"(?={rule.pattern})" if rule.overlaps else rule.pattern
+        for place in re.finditer(searched, text or "", re.ASCII):
+            match = pattern.match(text, place.start())
             value = match[match.re.groupindex.get("value", 0)].encode()
             if len(value) >= rule.shortest and (rule.check or bool)(value):
                 found.append((match.start(), number, match.end()))
     return [(rules[number].kind, start, end) for start, number, end in sorted(found)]
 
 
+def values_in(text: str) -> list[str]:
+    matches = SCANNER.matches(text.encode("ascii"), np.array([0, len(text)]))
+    return [text[start:end] for *_, start, end in matches]
+
+
 def kinds_in(text: str) -> list[str]:
     matches = SCANNER.matches(text.encode(), np.array([0, len(text.encode())]))
     return [RULES[number].kind for _, number, *_ in matches]
@@ -130,12 +150,40 @@ def test_one_wrong_character_fails_a_checksum(kind):
     assert kinds_in(f"({secret[:-1]}{'3' if secret[-1] != '3' else '4'})") == []
 
 
+@pytest.mark.parametrize("card", [CHECKED["card"], "3400 000000 00009", "3400-000000-00009"])
+def test_no_number_before_a_card_hides_it(card):
+    assert all(card in values_in(f"until {year} {card} 123") for year in range(2020, 2040))
+
+
+@pytest.mark.parametrize("after", ["", " BIC MADEUPXX", " BANK NAME", " 2027 EUR"])
+def test_no_word_after_an_account_hides_it(after):
+    for number in (account("BE", 3), account("AT", 4), account("ES", 5), account("PL", 6)):
+        assert values_in(f"IBAN {number}{after}") == [number]
+        assert values_in(f"IBAN {number[:-1]}2{after}") == []
+
+
+@pytest.mark.parametrize("form", KEY_FORMS)
+def test_a_private_key_is_found_however_it_is_wrapped(form):
+    label, body = KEY_FORMS[form]
+    key = f"-----BEGIN {label}-----{body}-----END {label}-----"
+    assert values_in(f'"{key}", "{key}"') == [key, key]
+    assert values_in(f"-----BEGIN {label}----- ... -----END {label}-----") == []
+
+
+def test_an_address_may_have_a_password_and_no_user():
+    assert values_in("cache://:made-up@host.invalid") == ["made-up"]
+
+
 def test_a_web_token_needs_a_signing_header():
     assert kinds_in(web_token(b'{"note":"none"}')) == []
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "A", "AKIA", "token ", "token=", "eyJ", "-----BEGIN ", "://"]
+    "unit",
+    [
+        *("a", "A", "AKIA", "token ", "token=", "eyJ", "-----BEGIN ", "://"),
+        *("4000 ", "IBAN XX00 ", f"-----BEGIN PRIVATE KEY-----a-b-{KEY_BODY}"),
+    ],
 )
 def test_a_megabyte_of_keywords_takes_linear_time(unit):
     started = time.monotonic()
