@@ -11,22 +11,56 @@ apart. So it is coded in turn, under another rotation, and each such level narro
 that factor again. A search reads a level only for the rows that the earlier ones left open.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 _WORD_BITS = 64
-_QUERY_PLANES = 6
+_QUERY_PLANES = 7
 # Far more than floating point can lose, even under a square root.
 _SAFETY = 1e-6
 
 
-def random_rotations(dimensions: int, seed: int, levels: int) -> np.ndarray:
-    """For each level, a matrix that keeps inner products and maps to whole 64-bit words."""
-    width = max(-(-dimensions // _WORD_BITS), 1) * _WORD_BITS
-    noise = np.random.default_rng(seed).standard_normal((levels, width, width))
-    return np.linalg.qr(noise)[0][:, :dimensions]
+class Rotation(NamedTuple):
+    """A map that keeps inner products and fills whole 64-bit words.
+
+    It flips some signs, mixes the components ``within`` each word, and then ``across`` the words.
+    For 4,096 dimensions that takes 100 KB, where one dense matrix would take 134 MB.
+    """
+
+    flips: np.ndarray
+    across: np.ndarray
+    within: np.ndarray
+
+    @property
+    def dimensions(self) -> int:
+        return len(self.flips)
+
+    @property
+    def width(self) -> int:
+        return len(self.across) * _WORD_BITS
+
+    def forth(self, vectors: np.ndarray) -> np.ndarray:
+        padded = np.zeros((len(vectors), self.width))
+        padded[:, : self.dimensions] = vectors * self.flips
+        return _mixed(padded, self.across, self.within)
+
+    def back(self, rotated: np.ndarray) -> np.ndarray:
+        return _mixed(rotated, self.across.T, self.within.T)[:, : self.dimensions] * self.flips
+
+
+def random_rotations(dimensions: int, seed: int, levels: int) -> list[Rotation]:
+    """A rotation for each level."""
+    rng, words = np.random.default_rng(seed), max(-(-dimensions // _WORD_BITS), 1)
+
+    def orthogonal(size: int) -> np.ndarray:
+        return np.linalg.qr(rng.standard_normal((size, size)))[0]
+
+    return [
+        Rotation(rng.choice([-1.0, 1.0], dimensions), orthogonal(words), orthogonal(_WORD_BITS))
+        for _ in range(levels)
+    ]
 
 
 class Probe(NamedTuple):
@@ -42,7 +76,7 @@ class Probe(NamedTuple):
     error: float
 
 
-def probes(queries: np.ndarray, rotations: np.ndarray) -> Iterator[tuple[Probe, ...]]:
+def probes(queries: np.ndarray, rotations: Sequence[Rotation]) -> Iterator[tuple[Probe, ...]]:
     """Each query's probe for every level."""
     return zip(*(_probes(queries, *numbered) for numbered in enumerate(rotations)))
 
@@ -76,16 +110,16 @@ class Codes(NamedTuple):
     norms: np.ndarray
 
     @classmethod
-    def of(cls, vectors: np.ndarray, rotations: np.ndarray) -> "Codes":
+    def of(cls, vectors: np.ndarray, rotations: Sequence[Rotation]) -> "Codes":
         residuals, levels = vectors.astype(float), []
         for rotation in rotations:
-            rotated = residuals @ rotation
+            rotated = rotation.forth(residuals)
             norms = np.linalg.norm(rotated, axis=1)
-            corners = np.where(rotated > 0, 1, -1) / np.sqrt(rotation.shape[1])
+            corners = np.where(rotated > 0, 1, -1) / np.sqrt(rotation.width)
             along = (rotated * corners).sum(axis=1)
             alignments = np.minimum(along / np.where(norms > 0, norms, 1), 1)
             levels.append((_packed(rotated > 0).T, alignments, norms))
-            residuals = residuals - (along[:, None] * corners) @ rotation.T
+            residuals = residuals - rotation.back(along[:, None] * corners)
         return cls(*map(np.stack, zip(*levels)))
 
     def narrowed(self, intervals: Intervals, probe: Probe) -> Intervals:
@@ -99,13 +133,13 @@ class Codes(NamedTuple):
         return Intervals(intervals.rows, estimates, rounding + residual, rounding)
 
 
-def _probes(queries: np.ndarray, level: int, rotation: np.ndarray) -> Iterator[Probe]:
+def _probes(queries: np.ndarray, level: int, rotation: Rotation) -> Iterator[Probe]:
     """A last plane of all ones carries the lowest component, from which the others count steps."""
-    rotated, top = queries.astype(float) @ rotation, 2**_QUERY_PLANES
+    rotated, top = rotation.forth(queries), 2**_QUERY_PLANES
     lowest = rotated.min(axis=1, keepdims=True)
     step = (rotated.max(axis=1, keepdims=True) - lowest) / (top - 1)
     steps = np.rint((rotated - lowest) / np.where(step > 0, step, 1)).astype(np.uint8)
-    rounded, root = lowest + step * steps, np.sqrt(rotation.shape[1])
+    rounded, root = lowest + step * steps, np.sqrt(rotation.width)
     planes = [_packed((steps | top) >> bit & 1) for bit in range(_QUERY_PLANES + 1)]
     weights = np.hstack([step * 2 ** np.arange(_QUERY_PLANES), lowest]) * 2 / root
     errors = np.linalg.norm(rotated - rounded, axis=1) + _SAFETY * np.linalg.norm(rotated, axis=1)
@@ -113,5 +147,10 @@ def _probes(queries: np.ndarray, level: int, rotation: np.ndarray) -> Iterator[P
     return (Probe(level, *parts) for parts in zip(np.stack(planes, 1), weights, *sums, errors))
 
 
+def _mixed(rows: np.ndarray, across: np.ndarray, within: np.ndarray) -> np.ndarray:
+    words = (rows.reshape(-1, _WORD_BITS) @ within).reshape(len(rows), len(across), _WORD_BITS)
+    return (across @ words).reshape(rows.shape)
+
+
 def _packed(bits: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)

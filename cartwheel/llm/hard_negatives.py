@@ -1,7 +1,7 @@
 """Triplets for contrastive training: an anchor, a positive, and negatives that nearly match it.
 
 Every vector is stored with its one-bit code. A search meets blocks of queries with blocks of the
-index, so that nothing is broadcast and a task's memory is bounded, however labels and copies are
+index, so that no row is broadcast and a task's memory is bounded, however labels and copies are
 spread. There the codes give each row an interval for its score, and narrow it level by level. Rows
 whose interval cannot reach the answer are dropped, and those that outlast all levels are scored in
 integers, so the result is exact.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm import arrays
 from cartwheel.llm.batches import Columns, struct_of, with_columns
-from cartwheel.llm.bit_codes import Codes, Intervals, Probe, probes, random_rotations
+from cartwheel.llm.bit_codes import Codes, Intervals, Probe, Rotation, probes, random_rotations
 from cartwheel.llm.corpus import stored
 from cartwheel.operators.keys import top_per_key
 
@@ -70,7 +70,7 @@ class CodeIndex:
         once = rows.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("row"))
         coded = with_columns(once.select("vec_id", "row.*"), "embedding", encode, _CODED)
         self.rows = stored(coded)
-        self._block_rows = block_rows or _BLOCK_VALUES // rotations.value.shape[2] + 1
+        self._block_rows = block_rows or _BLOCK_VALUES // rotations.value[0].width + 1
         self._blocks = max(self.rows.count() // self._block_rows + 1, context.defaultParallelism)
 
     def hard_negatives(
@@ -144,10 +144,10 @@ class Block:
     labels: pa.DictionaryArray
     vectors: np.ndarray
     codes: Codes
-    rotations: np.ndarray
+    rotations: Sequence[Rotation]
 
     @classmethod
-    def of(cls, rows: pa.Table, rotations: np.ndarray) -> "Block":
+    def of(cls, rows: pa.Table, rotations: Sequence[Rotation]) -> "Block":
         column = {name: rows[name].combine_chunks() for name in rows.column_names}
         signs, alignments, norms = (
             np.ascontiguousarray(column[name].flatten().to_numpy().reshape(rows.num_rows, -1).T)
@@ -157,7 +157,7 @@ class Block:
         return cls(
             column["vec_id"].to_numpy(),
             column["label"].dictionary_encode(),
-            _matrix(column["embedding"], rotations.shape[1], np.int64),
+            _matrix(column["embedding"], rotations[0].dimensions, np.int64),
             Codes(signs, alignments, norms),
             rotations,
         )

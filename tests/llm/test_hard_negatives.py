@@ -1,6 +1,7 @@
 """Hard negatives against scoring every pair. The vectors are made up."""
 
 import math
+import pickle
 import random
 
 import numpy as np
@@ -103,7 +104,7 @@ def intervals_by_level(vectors: np.ndarray, rotations: np.ndarray) -> list[Inter
     return found[1:]
 
 
-@pytest.mark.parametrize("dimensions", [64, 130])
+@pytest.mark.parametrize("dimensions", [64, 130, 4_096])
 def test_each_level_narrows_the_intervals_and_keeps_the_score(dimensions):
     vectors = np.random.default_rng(0).integers(-99, 99, (500, dimensions))
     vectors[1:4] = 0 * vectors[0], -vectors[0], 1_000 * vectors[0]
@@ -114,6 +115,16 @@ def test_each_level_narrows_the_intervals_and_keeps_the_score(dimensions):
     assert widths == sorted(widths, reverse=True) and widths[-1] < widths[0] / 4
 
 
+def test_the_rotations_of_long_vectors_are_small_and_keep_inner_products():
+    vectors = np.random.default_rng(0).normal(size=(9, 4_000))
+    rotations = random_rotations(4_000, 0, 5)
+    assert len(pickle.dumps(rotations)) < 2**19
+    for rotation in rotations:
+        rotated = rotation.forth(vectors)
+        assert np.allclose(rotated @ rotated.T, vectors @ vectors.T)
+        assert np.allclose(rotation.back(rotated), vectors)
+
+
 def share_scored(vectors: np.ndarray, levels: int) -> float:
     """How many of the rows a search for the first one's five best must score."""
     rows, rotations = np.arange(len(vectors)), random_rotations(vectors.shape[1], 0, levels)
