@@ -53,6 +53,10 @@ def similar_products(facts: DataFrame, percent: int = 30, smallest_audience: int
     Detection" (2008). With each audience ordered from its least active user to its most active, two
     similar audiences must meet early in both. A crawler comes last everywhere and so pairs nothing
     up, yet counts in full when the candidates are verified.
+
+    Large audiences often meet once by chance, and are the costly ones to verify. So their prefixes
+    reach some users further, in which similar ones must meet as many times more (Wang et al., "Can
+    We Beat the Prefix Filtering?", 2012).
     """
     views = having(facts.where(is_type(VIEW)), "product_id", "user_id")
     viewers = checkpoint_as_table(views.select("product_id", "user_id").distinct())
@@ -68,16 +72,25 @@ def similar_products(facts: DataFrame, percent: int = 30, smallest_audience: int
     def is_enough(shared: Column, size_a: Column, size_b: Column) -> Column:
         return shared * (100 + percent) >= percent * (size_a + size_b)
 
-    # Side a is the smaller audience. From their first shared user on, both need enough users left.
+    def further(size: Column) -> Column:
+        """Fewer users than an audience shares with any similar one."""
+        return F.floor(size * percent / 300)
+
+    # Side a is the smaller audience. From their first shared user on, both need enough users left,
+    # and one fewer from each of the next.
     size, size_a, size_b = F.col("size"), F.col("size_a"), F.col("size_b")
-    smaller = _side(ranked.where(is_enough(F.col("left"), size, size)), "a", "size", "left")
-    larger = _side(ranked.where(F.col("left") * 100 >= percent * size), "b", "size", "left")
+    reach = F.col("left") + further(size)
+    smaller = _side(ranked.where(is_enough(reach, size, size)), "a", "size", "left")
+    larger = _side(ranked.where(reach * 100 >= percent * size), "b", "size", "left")
     candidates = checkpoint_as_table(
         tiled_join(smaller, larger, ["user_id"])
         .where("(size_a, product_a) < (size_b, product_b)")
-        .where(is_enough(F.least("left_a", "left_b"), size_a, size_b))
-        .select("product_a", "product_b", "size_a", "size_b")
-        .distinct()
+        .where(is_enough(size_a, size_a, size_b))
+        .where(is_enough(F.least("left_a", "left_b") + further(size_a), size_a, size_b))
+        .groupBy("product_a", "product_b", "size_a", "size_b")
+        .count()
+        .where(F.col("count") > further(size_a))
+        .drop("count")
     )
 
     audience = members.drop("size")

@@ -1,7 +1,9 @@
 """Each exact report on a few made-up facts at its limits, with results worked out by hand."""
 
+import random
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 
@@ -179,6 +181,29 @@ def test_audiences_are_similar_from_exactly_three_tenths(spark):
     assert tuples(affinity.similar_products(facts_frame(spark, *facts))) == [(1, 2, 3, 0.3)]
 
 
+def test_audiences_that_meet_by_chance_are_not_verified(spark, monkeypatch):
+    rng, joined, join = random.Random(3), [], affinity.tiled_join
+    audiences = [set(rng.sample(range(900), rng.randrange(30, 90))) for _ in range(40)]
+    for users in audiences[:25]:
+        kept = rng.sample(sorted(users), len(users) // 2)
+        audiences.append({*kept, *rng.sample(range(900), rng.randrange(len(users)))})
+    facts = [fact("view", product_id=p, user_id=u) for p, own in enumerate(audiences) for u in own]
+
+    def recorded(left, *others):
+        joined.append(left)
+        return join(left, *others)
+
+    monkeypatch.setattr(affinity, "tiled_join", recorded)
+    similar = [
+        (a, b, len(one & other))
+        for (a, one), (b, other) in combinations(enumerate(audiences), 2)
+        if 10 * len(one & other) >= 3 * len(one | other)
+    ]
+    found = affinity.similar_products(facts_frame(spark, *facts))
+    assert sorted(row[:3] for row in tuples(found)) == similar
+    assert 10 < len(similar) <= joined[-1].count() < 100
+
+
 def test_a_set_of_categories_needs_two_baskets(spark):
     codes = {1: "b", 2: "a", 3: "c", 4: "sin_categoria"}
     products = products_frame(spark, *({"product_id": p, "category_code": codes[p]} for p in codes))
