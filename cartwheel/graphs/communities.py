@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.clickstream import product_links
+from cartwheel.operators.shaping import broadcast_limit
 from cartwheel.operators.skew import lookup
-from cartwheel.session import checkpoint_as_table
+from cartwheel.session import checkpoint_as_table, settings
 
 # The share of nodes that may move in one iteration. If all did, neighbours would swap for ever.
 _ACTIVE_SHARE = 0.7
 _SETTLED_GAIN = 0.002
+# Every pass joins three new tables of nodes, and each broadcast goes through Spark's driver.
+_MOST_BROADCAST_BYTES = 2**20
 
 
 def louvain(links: DataFrame) -> DataFrame:
@@ -22,7 +25,13 @@ def louvain(links: DataFrame) -> DataFrame:
     with many nodes moving at once. Nodes join the neighbouring community that raises modularity
     most; communities then become the nodes of a smaller graph, until none gains by joining another.
     """
-    links = checkpoint_as_table(links)
+    spark, links = links.sparkSession, checkpoint_as_table(links)
+    limit = min(broadcast_limit(spark), _MOST_BROADCAST_BYTES)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
+        return _unfold(links)
+
+
+def _unfold(links: DataFrame) -> DataFrame:
     all_weight = links.agg(F.sum("weight")).first()[0]
     nodes = members = _singletons(links)
     for level in count() if all_weight else ():

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from cartwheel.catalog import QUERIES
 from cartwheel.functions.times import at
+from cartwheel.graphs import communities
 from cartwheel.graphs.communities import louvain, product_communities
 from cartwheel.models import carts, catalogue, recommendations, traffic, users
 from cartwheel.models.queries import CUTOFF
+from cartwheel.operators.shaping import broadcast_limit
 from cartwheel.sources import dataset
 from tests.support import (
     NOON,
@@ -238,6 +240,19 @@ def test_a_long_chain_is_merged_until_no_gain_is_left(spark):
     assert modularity > 0.95 * (1 - 2 / size**0.5)
 
 
+def test_passes_broadcast_only_small_tables_of_nodes(spark, monkeypatch):
+    limits, usual, lookup = set(), broadcast_limit(spark), communities.lookup
+
+    def recorded(rows, *others, **options):
+        limits.add(broadcast_limit(rows.sparkSession))
+        return lookup(rows, *others, **options)
+
+    monkeypatch.setattr(communities, "lookup", recorded)
+    links = spark.createDataFrame([(1, 2, 1), (2, 1, 1)], "node long, other long, weight long")
+    assert len(set(column(louvain(links), "community"))) == 1
+    assert max(limits) <= 2**20 < usual == broadcast_limit(spark)
+
+
 def test_unconnected_cliques_are_separate_communities(spark):
     walks = {"a": [1, 2, 3, 1, 3, 2, 1], "b": [7, 8, 9, 7, 9, 8, 7], "c": [20, 21]}
     walks |= {"d": [30, 30], "": [1, 7]}
