@@ -15,10 +15,12 @@ from cartwheel.graphs import communities
 from cartwheel.graphs.communities import louvain, product_communities
 from cartwheel.models import carts, catalogue, recommendations, traffic, users
 from cartwheel.models.queries import CUTOFF
-from cartwheel.operators.shaping import broadcast_limit
+from cartwheel.operators.shaping import FEWEST_TASK_ROWS, SHUFFLE_PARTITIONS, broadcast_limit
+from cartwheel.session import settings
 from cartwheel.sources import dataset
 from tests.support import (
     NOON,
+    Stop,
     column,
     duck,
     exact,
@@ -211,6 +213,21 @@ def test_the_nearest_embedding_is_mostly_of_the_same_category(spark, shop):
     assert (categories[nearest] == categories).mean() >= 0.7
 
 
+def test_vectors_are_sent_to_no_more_blocks_than_cores(spark, monkeypatch):
+    cores, blocks = spark.sparkContext.defaultParallelism, []
+
+    def stop(als, *_):
+        blocks.extend([als.getNumUserBlocks(), als.getNumItemBlocks()])
+        raise Stop
+
+    monkeypatch.setattr(catalogue, "_converged", stop)
+    facts = facts_frame(spark, *({"product_id": n} for n in range(4 * cores)))
+    many_tasks = {FEWEST_TASK_ROWS: "2", SHUFFLE_PARTITIONS: str(2 * cores)}
+    with settings(spark, many_tasks), pytest.raises(Stop):
+        catalogue.embed_products(facts)
+    assert blocks == [cores, cores]
+
+
 def test_communities_are_more_modular_than_the_categories(spark, shop):
     steps = "SELECT previous_product AS a, product_id AS b FROM session_steps WHERE a <> b"
     moves = exact(shop, steps)
