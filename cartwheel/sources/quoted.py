@@ -3,7 +3,8 @@
 A task that starts in the middle of such a file cannot tell whether it is inside quotes, which is
 why Spark gives the whole file to one. But where quotes follow RFC 4180, each one flips that state.
 A first pass counts the quotes of every block, and a running sum over the blocks gives the state in
-which each begins. The second pass brings the lines of a record to the block where it starts.
+which each begins. The second pass brings the lines of a record to the block where it starts;
+if no line ends inside quotes, every record is there already and nothing is shuffled.
 """
 
 from collections.abc import Sequence
@@ -34,8 +35,25 @@ def quoted_records(spark: SparkSession, paths: Sequence[str], block_bytes: int)
     value = F.col("value")
     quotes = F.octet_length(value) - F.octet_length(F.replace(value, F.lit('"')))
     lines = lines_in_blocks(spark, paths, block_bytes).withColumn("flips", quotes % 2)
-    blocks, tasks = _checked(checkpoint_as_table(_block_states(lines)), block_bytes)
+    blocks = checkpoint_as_table(_block_states(lines))
+    tasks, has_breaks = _checked(blocks, block_bytes)
+    if has_breaks:
+        records = _gathered(lines, blocks, tasks)
+    else:
+        start, record = F.col("split_start").alias("start"), (F.col("line") + 1).alias("record")
+        records = lines.select("file_name", start, record, _text(value))
+    return records.where("text <> '' AND (start > 0 OR record > 1)").select(
+        "file_name", F.col("start").alias("split_start"), _values(F.col("text")).alias("values")
+    )
+
+
+def _text(record: Column) -> Column:
+    return F.regexp_replace(record, r"\r\z", "").alias("text")
+
 
+def _gathered(lines: DataFrame, blocks: DataFrame, tasks: int) -> DataFrame:
+    """Each record's ``text``, the ``start`` of its block and its number there, in that order."""
+    value = F.col("value")
     is_rest = F.col("starts_inside") & F.coalesce(F.col("line") <= F.col("first_flip"), F.lit(True))
     home = F.when(is_rest, F.col("opened_in")).otherwise(F.col("own")).alias("home")
     placed = lines.join(blocks, list(SPLIT)).select(*SPLIT, "line", value, "flips", home)
@@ -48,12 +66,8 @@ def quoted_records(spark: SparkSession, paths: Sequence[str], block_bytes: int)
     numbered = placed.withColumn("begins", begins)
     numbered = numbered.withColumn("record", F.count_if("begins").over(so_far))
     parts = F.sort_array(F.collect_list(F.struct("split_start", "line", value)))["value"]
-    text = F.regexp_replace(F.array_join(parts, "\n"), r"\r\z", "").alias("text")
-    records = numbered.groupBy(*block, "record").agg(text)
-    records = records.where("text <> '' AND (start > 0 OR record > 1)")
-    return records.sortWithinPartitions("record").select(
-        "file_name", F.col("start").alias("split_start"), _values(F.col("text")).alias("values")
-    )
+    records = numbered.groupBy(*block, "record").agg(_text(F.array_join(parts, "\n")))
+    return records.sortWithinPartitions("record")
 
 
 def _block_states(lines: DataFrame) -> DataFrame:
@@ -79,15 +93,18 @@ def _block_states(lines: DataFrame) -> DataFrame:
     )
 
 
-def _checked(blocks: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """The blocks and the number of their tasks, unless one task would get the rest of a file."""
+def _checked(blocks: DataFrame, block_bytes: int) -> tuple[int, bool]:
+    """The number of the blocks' tasks, and whether any value holds a line break.
+
+    Raises if one task would get the rest of a file.
+    """
     open_bytes = F.col("split_start") - F.col("opened_in.start") - block_bytes
     is_broken = F.col("never_closed") | F.col("starts_inside") & (open_bytes > LONGEST_VALUE_BYTES)
     broken_file = F.min(F.when(is_broken, F.col("file_name")))
-    broken, last = blocks.agg(broken_file, F.max("own.task")).first()
+    broken, last, flips = blocks.agg(broken_file, F.max("own.task"), F.sum("all_flips")).first()
     if broken:
         raise StrayQuoteError(f"{broken} has a quote that is not closed")
-    return blocks, (last or 0) + 1
+    return (last or 0) + 1, bool(flips)
 
 
 def _values(record: Column) -> Column:

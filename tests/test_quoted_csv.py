@@ -11,7 +11,7 @@ from cartwheel.sources import quoted
 from cartwheel.sources.csv import scan_csv
 from cartwheel.sources.quoted import StrayQuoteError
 from cartwheel.sources.star import ParquetStar
-from tests.support import column, export_row, tuples, write_csv
+from tests.support import column, export_row, plan_text, tuples, write_csv
 
 HEADER = ",".join(EVENT_FIELDS)
 SIGNS = ["a", "é", "😀", " ", ",", '"', '""', "\n", "\n", "\r\n", "\\", "#", "\0", f"\n{HEADER}\n"]
@@ -54,3 +54,16 @@ def test_a_stray_quote_merges_no_records(spark, tmp_path, monkeypatch, lines, er
     (tmp_path / "in.csv").write_text("\n".join([HEADER, *lines]))
     with pytest.raises(error, match=message):
         import_csv(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"), 100)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_of_one_line_are_not_shuffled(spark, tmp_path, line_end):
+    rows = [[str(n), 'a "b", c', "", *"defghi"] for n in range(40)]
+    path = str(tmp_path / "in.csv")
+    with open(path, "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([EVENT_FIELDS, *rows, [], rows[0]])
+    assert "Exchange" not in plan_text(scan_csv(spark, path, True, 200).rows, "simple")
+    assert tuples(import_csv(spark, path, str(tmp_path / "out"), 200), "record_no") == [
+        (number, *(value or None for value in row))
+        for number, row in enumerate([*rows, rows[0]], start=1)
+    ]
