@@ -14,7 +14,6 @@ from cartwheel.llm.arrays import batches_of, ranges, run_bounds
 
 _NONE = -1
 _WIDEST_BLOCK = 50
-_FIRST_BYTES = 5
 
 
 class Transform(NamedTuple):
@@ -52,18 +51,18 @@ def equal_windows(
 def block_ranks(data: np.ndarray, width: int) -> np.ndarray:
     """The alphabetical rank of the ``width`` bytes at each position and at the end of the data."""
     padded = np.concatenate([data, np.zeros(width + 8, np.uint8)])
-    covered = min(width, _FIRST_BYTES)
+    covered = min(width, (64 - len(padded).bit_length()) // 8)
     octets = np.ndarray(len(data) + width + 1, ">u8", padded, strides=1).astype(np.uint64)
-    ranks = _dense_ranks((octets >> np.uint64(64 - 8 * covered)).view(np.int64))
+    ranks = _dense_ranks(octets >> np.uint64(64 - 8 * covered))
     while covered < width:
-        step = min(covered, width - covered)
-        ranks = _dense_ranks(ranks[:-step] * len(padded) + ranks[step:])
-        covered += step
+        last = min(covered * _ranks_per_key(len(ranks)), width) - covered
+        parts = [ranks[at : len(ranks) - last + at] for at in [*range(0, last, covered), last]]
+        ranks, covered = _joint_ranks(parts, len(ranks).bit_length()), covered + last
     return ranks[: len(data) + 1]
 
 
 def transform(symbols: np.ndarray, bounds: np.ndarray, block: int, length: int) -> Transform:
-    """Sort a shard's suffixes by prefix doubling, in the phases in which a window starts."""
+    """Sort a shard's suffixes by ever longer prefixes, in the phases in which a window starts."""
     sizes = np.diff(bounds)
     phases = np.minimum(sizes - length + 1, block)
     phase = ranges(np.zeros_like(phases), phases)
@@ -75,8 +74,11 @@ def transform(symbols: np.ndarray, bounds: np.ndarray, block: int, length: int)
     ranks = _dense_ranks(np.where(is_empty, _counted(is_empty) - 1, symbols[positions] + strings))
     following = np.arange(len(ranks)) + ~is_empty
     while ranks.max() + 1 < len(ranks):
-        ranks = _dense_ranks(ranks * len(ranks) + ranks[following])
-        following = following[following]
+        parts, ahead = [ranks], following
+        for _ in range(1, _ranks_per_key(len(ranks))):
+            parts.append(ranks.take(ahead))
+            ahead = following.take(ahead)
+        ranks, following = _joint_ranks(parts, len(ranks).bit_length()), ahead
 
     order = np.empty_like(ranks)
     order[ranks] = np.arange(len(ranks))
@@ -97,18 +99,23 @@ def merge(shards: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.ndarr
     interleave = np.repeat(labels, [len(shard.preceding) for shard in shards])
     empties = np.repeat(labels, [shard.strings for shard in shards])
     rows, strings = np.arange(len(preceding)), len(empties)
-    common = np.full(len(rows), depth)
-    blocks = np.zeros(len(rows), np.int64)
-
-    for shared in range(depth):
+    common = np.zeros(len(rows), np.min_scalar_type(depth))
+    blocks = np.zeros(len(rows), np.int32)
+    row_bits, shifted = len(rows).bit_length(), preceding - _NONE
+    key_type = np.uint32 if row_bits + int(shifted.max()).bit_length() <= 32 else np.uint64
+    shifted, rows = shifted.astype(key_type) << row_bits, rows.astype(key_type)
+
+    for _ in range(depth):
+        keys = _interleaved(shifted, interleave) | rows
+        keys.sort()
         # The rows that nothing precedes sort first, and make room for the empty suffixes.
-        keys = np.sort((_interleaved(preceding, interleave) << 32) | rows)[strings:]
-        symbols, origins = keys >> 32, keys & 0xFFFFFFFF
-        interleave = np.concatenate([empties, interleave[origins]])
-        before = blocks[origins]
+        keys = keys[strings:]
+        symbols, origins = keys >> row_bits, (keys & (2**row_bits - 1)).astype(np.intp)
+        interleave = np.concatenate([empties, interleave.take(origins)])
+        before = blocks.take(origins)
         separated = np.ones(len(rows), bool)
         separated[strings + 1 :] = (symbols[1:] != symbols[:-1]) | (before[1:] != before[:-1])
-        common[separated & (common == depth)] = shared
+        common += ~separated
         blocks = _counted(separated)
     return _interleaved(np.concatenate([shard.positions for shard in shards]), interleave), common
 
@@ -125,12 +132,29 @@ def _counted(marks: np.ndarray) -> np.ndarray:
     return np.cumsum(marks, dtype=np.int32)
 
 
+def _ranks_per_key(count: int) -> int:
+    """How many of so many ranks fit into a sort key beside its index; two at least."""
+    return max(64 // count.bit_length() - 1, 2)
+
+
+def _joint_ranks(parts: Sequence[np.ndarray], bits: int) -> np.ndarray:
+    """The ranks of rows whose columns are ranks of so many bits."""
+    keys = parts[0].astype(np.uint64)
+    for part in parts[1:]:
+        keys <<= bits
+        keys |= part.view(np.uint64)
+    return _dense_ranks(keys)
+
+
 def _dense_ranks(keys: np.ndarray) -> np.ndarray:
     """Keys that leave room for their index carry it through a plain sort, which is much faster."""
     index_bits = len(keys).bit_length()
-    if int(keys.max()).bit_length() + index_bits > 63:
+    if int(keys.max()).bit_length() + index_bits > 64:
         return np.unique(keys, return_inverse=True)[1]
-    packed = np.sort(keys << index_bits | np.arange(len(keys)))
-    ordered, ranks = packed >> index_bits, np.zeros_like(keys)
-    ranks[packed[1:] & (2**index_bits - 1)] = _counted(ordered[1:] != ordered[:-1])
+    packed = keys.view(np.uint64) << index_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    ordered, ranks = packed >> index_bits, np.zeros(len(keys), np.int64)
+    packed &= 2**index_bits - 1
+    ranks[packed[1:].view(np.int64)] = np.cumsum(ordered[1:] != ordered[:-1])
     return ranks

@@ -41,8 +41,9 @@ _REPEATS = "digest binary, repeats array<struct<start: long, end: long, first_id
 _SPANS = "array<struct<start: long, end: long>>"
 _RESULTS = f"kept_bytes binary, n_bytes long, n_removed long, n_spans long, removed_spans {_SPANS}"
 _PASSAGES = "copied_spans array<struct<start: long, end: long, words: long>>"
-# A merge of this size works within a processor's cache.
-_MERGE_BYTES = 2**16
+# A merge of this size works within a processor's cache, and its last key seldom takes its ranks
+# beyond 16 bits, up to which they sort fastest.
+_MERGE_BYTES = 3 * 2**14
 # The corpus bytes that are allowed one record's share of a bucket.
 _BYTES_PER_RECORD = 4
 

@@ -168,6 +168,18 @@ def test_merged_transforms_sort_all_suffixes(texts):
         assert shared == max(n for n in range(len(before) + 1) if suffix.startswith(before[:n]))
 
 
+@pytest.mark.parametrize("size, most_sorts", [(3 * 2**14, 3), (2**17, 5)])
+def test_blocks_are_ranked_in_few_sorts(monkeypatch, size, most_sorts):
+    rng, sorts, rank = random.Random(size), [], bwt._dense_ranks
+    text = b"".join(rng.choices([b"a" * 23, b"ab", b"\0", b"\xff" * 9], k=size))[:size]
+    monkeypatch.setattr(bwt, "_dense_ranks", lambda keys: sorts.append(keys) or rank(keys))
+    ranks = bwt.block_ranks(np.frombuffer(text, np.uint8), 50)
+    blocks = [text[at : at + 50].ljust(50, b"\0") for at in range(size + 1)]
+    places = {block: place for place, block in enumerate(sorted(set(blocks)))}
+    assert np.unique(ranks, return_inverse=True)[1].tolist() == [places[b] for b in blocks]
+    assert len(sorts) <= most_sorts
+
+
 @pytest.mark.parametrize("length", [1, 7, 53, 60, 120])
 def test_equal_windows_in_blocks_of_any_width(length):
     rng = random.Random(length)
