@@ -192,7 +192,10 @@ class JaccardJoin:
             members = members.limit(0)
         else:
             crowded = lookup(members, crowds, ["crowd"], "left_semi")
-            crowded = stored(crowded.join(candidates.select("row", "shingles"), "row"))
+            # Shingles are bulky, so those of other crowds are left out before the join shuffles.
+            own = candidates.select("row", "crowd", "shingles")
+            own = lookup(own, crowds, ["crowd"], "left_semi").drop("crowd")
+            crowded = stored(crowded.join(own, "row"))
             members = circles(crowded, self.percent, all_linked=counted)
         sizes = members.groupBy("crowd").agg(F.sum("copies").alias("size"))
         sized = lookup(members, sizes, ["crowd"], "inner")

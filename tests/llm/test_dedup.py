@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartwheel.llm import arrays, bwt
+from cartwheel.llm import arrays, bwt, jaccard_join
 from cartwheel.llm.divide_skip import InvertedLists
 from cartwheel.llm.jaccard_join import JaccardJoin
 from cartwheel.llm.line_dedup import remove_repeated_lines
@@ -24,6 +24,7 @@ from tests.llm.corpora import (
     prose,
     with_clashing_columns,
 )
+from tests.support import plan_text
 
 ROWS = odd_corpus()
 
@@ -81,6 +82,23 @@ def test_a_crowd_of_near_copies_is_counted_without_its_pairs(spark, monkeypatch)
     assert sum(shipped) < 2 * len(rows)
 
 
+def test_only_the_shingles_of_large_crowds_travel_to_their_circles(spark, monkeypatch):
+    rng, plans, store = random.Random(9), [], jaccard_join.stored
+
+    def explained(rows):
+        if {"shingles", "copies"} <= set(rows.columns):
+            plans.append(plan_text(rows, "simple"))
+        return store(rows)
+
+    monkeypatch.setattr(jaccard_join, "stored", explained)
+    crowd, pair = prose(rng, 200), prose(rng, 200)
+    rows = [(i, edited(rng, crowd if i < 30 else pair, 1)) for i in range(32)]
+    kept = JaccardJoin(tile_sets=8).first_of_each_group(frame(spark, rows)).collect()
+    assert sorted(row.doc_id for row in kept) == [0, 30]
+    # Both sides of the join are narrowed to the crowds first.
+    assert plans[0].count("LeftSemi") == 2
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     rows = [(1, "a b c d e f g h"), (2, "a b c d e f g"), (3, "p q r s t u v"), (4, "p q r s t u")]
     found = JaccardJoin().components(frame(spark, rows)).collect()
