@@ -3,12 +3,15 @@
 A task that starts in the middle of such a file cannot tell whether it is inside quotes, which is
 why Spark gives the whole file to one. But where quotes follow RFC 4180, each one flips that state.
 A first pass counts the quotes of every block, and a running sum over the blocks gives the state in
-which each begins. The second pass brings the lines of a record to the block where it starts;
-if no line ends inside quotes, every record is there already and nothing is shuffled.
+which each begins. A task then joins the lines of its block's records as they stream by. Only the
+records that cross the end of a block are shuffled, so no task sorts or holds a block.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,57 +31,93 @@ class StrayQuoteError(ValueError):
 def quoted_records(spark: SparkSession, paths: Sequence[str], block_bytes: int) -> DataFrame:
     """The ``values`` of each record after a file's first, with the ``SPLIT`` in which it starts.
 
-    A split's records come together and in their order. A record ends with a line feed, or a
-    carriage return and a line feed, and a blank line is none. Nothing inside quotes is changed but
-    that doubled quotes become single. A stray quote fails the job instead of merging records.
+    A split's records come together and in their order. One that crosses the end of its block is a
+    split of its own, right after that block's. A record ends with a line feed, or a carriage return
+    and a line feed, and a blank line is none. Nothing inside quotes is changed but that doubled
+    quotes become single. A stray quote fails the job instead of merging records.
     """
     value = F.col("value")
     quotes = F.octet_length(value) - F.octet_length(F.replace(value, F.lit('"')))
     lines = lines_in_blocks(spark, paths, block_bytes).withColumn("flips", quotes % 2)
     blocks = checkpoint_as_table(_block_states(lines))
-    tasks, has_breaks = _checked(blocks, block_bytes)
+    has_breaks, crossing_tasks = _checked(blocks, block_bytes)
     if has_breaks:
-        records = _gathered(lines, blocks, tasks)
+        records = _gathered(lines, blocks, crossing_tasks)
     else:
-        start, record = F.col("split_start").alias("start"), (F.col("line") + 1).alias("record")
-        records = lines.select("file_name", start, record, _text(value))
-    return records.where("text <> '' AND (start > 0 OR record > 1)").select(
+        records = lines.withColumn("start", F.col("split_start"))
+    text = F.regexp_replace(value, r"\r\z", "").alias("text")
+    records = records.where("split_start > 0 OR line > 0").select("file_name", "start", text)
+    return records.where("text <> ''").select(
         "file_name", F.col("start").alias("split_start"), _values(F.col("text")).alias("values")
     )
 
 
-def _text(record: Column) -> Column:
-    return F.regexp_replace(record, r"\r\z", "").alias("text")
+def _gathered(lines: DataFrame, blocks: DataFrame, crossing_tasks: int) -> DataFrame:
+    """Each record's ``value``, the ``SPLIT`` and ``line`` where it begins, and its run's ``start``.
 
+    The blocks are broadcast, so that the lines stay in their tasks and in their order.
+    """
+    line, own = F.col("line"), F.col("own.task")
+    is_rest = F.col("starts_inside") & F.coalesce(line <= F.col("first_flip"), F.lit(True))
+    runs_on = F.col("ends_inside") & (line >= F.col("last_flip"))
+    home = F.when(is_rest, F.col("opened_in.task")).when(runs_on, own)
+    placed = lines.drop("task").join(F.broadcast(blocks), list(SPLIT)).withColumn("home", home)
+    places = F.broadcast(blocks.select(own.alias("block"), *SPLIT, "last_flip"))
+
+    within = placed.where("home IS NULL")
+    within = within.select(own.alias("block"), line, F.col("value").cast("binary"), "flips")
+    records = _joined(within).join(places, "block").withColumn("start", F.col("split_start"))
+    columns = (*SPLIT, "start", "line", F.col("value").cast("string"))
+    if not crossing_tasks:
+        return records.select(*columns)
+
+    crossing = placed.where("home IS NOT NULL").withColumnRenamed("home", "block")
+    parts = F.sort_array(F.collect_list(F.struct("split_start", line, "value")))["value"]
+    crossing = crossing.repartition(crossing_tasks, "block").groupBy("block")
+    crossing = crossing.agg(F.array_join(parts, "\n").alias("value")).sortWithinPartitions("block")
+    crossing = crossing.join(places, "block").withColumns(
+        {"start": F.col("split_start") + 1, "line": F.col("last_flip")}
+    )
+    return records.select(*columns).union(crossing.select(*columns))
 
-def _gathered(lines: DataFrame, blocks: DataFrame, tasks: int) -> DataFrame:
-    """Each record's ``text``, the ``start`` of its block and its number there, in that order."""
-    value = F.col("value")
-    is_rest = F.col("starts_inside") & F.coalesce(F.col("line") <= F.col("first_flip"), F.lit(True))
-    home = F.when(is_rest, F.col("opened_in")).otherwise(F.col("own")).alias("home")
-    placed = lines.join(blocks, list(SPLIT)).select(*SPLIT, "line", value, "flips", home)
-    placed = placed.select("*", "home.*").drop("home").repartitionById(tasks, "task")
-
-    block = ["task", "file_name", "start"]
-    so_far = Window.partitionBy(*block).orderBy("split_start", "line")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    begins = (F.sum("flips").over(so_far) - F.col("flips")) % 2 == 0
-    numbered = placed.withColumn("begins", begins)
-    numbered = numbered.withColumn("record", F.count_if("begins").over(so_far))
-    parts = F.sort_array(F.collect_list(F.struct("split_start", "line", value)))["value"]
-    records = numbered.groupBy(*block, "record").agg(_text(F.array_join(parts, "\n")))
-    return records.sortWithinPartitions("record")
+
+def _joined(lines: DataFrame) -> DataFrame:
+    """Join the consecutive lines of whole records, holding one Arrow batch of them at a time."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, flips_before = [], 0
+        for batch in batches:
+            flips = batch["flips"].to_numpy()
+            ends = np.flatnonzero((flips_before + np.cumsum(flips)) % 2 == 0) + 1
+            flips_before += int(flips.sum())
+            if len(ends):
+                bounds = np.append(0, ends + sum(map(len, waiting))).astype(np.int32)
+                whole = pa.Table.from_batches([*waiting, batch[: ends[-1]]])
+                values = whole["value"].combine_chunks()
+                parts = pa.ListArray.from_arrays(bounds, values)
+                texts = pc.binary_join(parts, pa.scalar(b"\n", values.type))
+                firsts = whole.select(["block", "line"]).take(bounds[:-1])
+                yield from firsts.append_column("value", texts).to_batches()
+                waiting, batch = [], batch[ends[-1] :]
+            waiting.append(batch)
+
+    return lines.mapInArrow(join, lines.drop("flips").schema)
 
 
 def _block_states(lines: DataFrame) -> DataFrame:
     """One row per block: whether it starts and ends inside quotes, and where those were opened.
 
-    A record that reaches into a block ends with the block's first line that flips the state.
+    A record that reaches into a block ends with the block's first line that flips the state, and
+    one that runs on into the next begins with the last.
     """
+    flipping_line = F.when(F.col("flips") == 1, F.col("line"))
     blocks = lines.groupBy(*SPLIT).agg(
         F.struct(F.max("task").alias("task"), F.col("split_start").alias("start")).alias("own"),
         F.sum("flips").alias("all_flips"),
-        F.min(F.when(F.col("flips") == 1, F.col("line"))).alias("first_flip"),
+        F.min(flipping_line).alias("first_flip"),
+        F.max(flipping_line).alias("last_flip"),
+        F.count("*").alias("lines"),
+        F.max(F.octet_length("value") + 1).alias("longest_line"),
     )
     in_file = Window.partitionBy("file_name").orderBy("split_start")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
@@ -87,24 +126,32 @@ def _block_states(lines: DataFrame) -> DataFrame:
     return blocks.withColumns(
         {
             "starts_inside": (flips - F.col("all_flips")) % 2 == 1,
+            "ends_inside": flips % 2 == 1,
             "opened_in": F.last(flipping, ignorenulls=True).over(earlier),
             "never_closed": (flips % 2 == 1) & F.lead("split_start").over(in_file).isNull(),
         }
     )
 
 
-def _checked(blocks: DataFrame, block_bytes: int) -> tuple[int, bool]:
-    """The number of the blocks' tasks, and whether any value holds a line break.
+def _checked(blocks: DataFrame, block_bytes: int) -> tuple[bool, int]:
+    """Whether any value holds a line break, and the tasks for the records that cross blocks.
 
-    Raises if one task would get the rest of a file.
+    Each of these gets about a block's bytes at most. Raises if one would get the rest of a file.
     """
     open_bytes = F.col("split_start") - F.col("opened_in.start") - block_bytes
     is_broken = F.col("never_closed") | F.col("starts_inside") & (open_bytes > LONGEST_VALUE_BYTES)
-    broken_file = F.min(F.when(is_broken, F.col("file_name")))
-    broken, last, flips = blocks.agg(broken_file, F.max("own.task"), F.sum("all_flips")).first()
+    crossing_lines = F.expr(
+        "if(starts_inside, coalesce(first_flip + 1, lines), 0)"
+        " + if(ends_inside, coalesce(lines - last_flip, 0), 0)"
+    )
+    broken, flips, crossing_bytes = blocks.agg(
+        F.min(F.when(is_broken, F.col("file_name"))),
+        F.sum("all_flips"),
+        F.sum(F.least(crossing_lines * F.col("longest_line"), F.lit(block_bytes))),
+    ).first()
     if broken:
         raise StrayQuoteError(f"{broken} has a quote that is not closed")
-    return (last or 0) + 1, bool(flips)
+    return bool(flips), -(-(crossing_bytes or 0) // block_bytes)
 
 
 def _values(record: Column) -> Column:

@@ -193,6 +193,21 @@ def rows_scanned(collected) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def rows_shuffled(collected) -> int:
+    """The rows that went through any shuffle when a DataFrame was collected."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def star_rows(star) -> dict[str, list[tuple]]:
     return {name: tuples(star.read(name), schema.names[0]) for name, schema in STAR_SCHEMAS.items()}
 

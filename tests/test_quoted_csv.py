@@ -7,11 +7,12 @@ import pytest
 
 from cartwheel.plans.batch import import_csv, load_csv
 from cartwheel.schemas import EVENT_FIELDS, FACTS
+from cartwheel.session import settings
 from cartwheel.sources import quoted
 from cartwheel.sources.csv import scan_csv
 from cartwheel.sources.quoted import StrayQuoteError
 from cartwheel.sources.star import ParquetStar
-from tests.support import column, export_row, plan_text, tuples, write_csv
+from tests.support import column, export_row, plan_text, rows_shuffled, tuples, write_csv
 
 HEADER = ",".join(EVENT_FIELDS)
 SIGNS = ["a", "é", "😀", " ", ",", '"', '""', "\n", "\n", "\r\n", "\\", "#", "\0", f"\n{HEADER}\n"]
@@ -67,3 +68,23 @@ def test_records_of_one_line_are_not_shuffled(spark, tmp_path, line_end):
         (number, *(value or None for value in row))
         for number, row in enumerate([*rows, rows[0]], start=1)
     ]
+
+
+def test_only_records_that_cross_a_block_are_shuffled(cluster_like, tmp_path):
+    sessions = [f"one\ntwo\n{n}" for n in range(600)]
+    path = write_csv(tmp_path / "in.csv", [export_row(user_session=text) for text in sessions])
+    rows = scan_csv(cluster_like, path, multi_line=True, split_bytes=10_000).rows
+    in_order = sorted(rows.collect(), key=lambda row: row.split_start)
+    assert [row.user_session for row in in_order] == sessions
+    assert 0 < rows_shuffled(rows) <= 3 * ((tmp_path / "in.csv").stat().st_size // 10_000)
+
+
+@pytest.mark.parametrize("batch_lines", [1, 4])
+def test_records_longer_than_a_batch_stay_whole_in_several_files(spark, tmp_path, batch_lines):
+    sessions = [f"{n}" + "\n." * (n % 12) for n in range(60)]
+    (tmp_path / "in").mkdir()
+    for name, part in {"a.csv": sessions[:25], "b.csv": sessions[25:]}.items():
+        write_csv(tmp_path / "in" / name, [export_row(user_session=text) for text in part])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_lines)}):
+        table = import_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"), 900)
+    assert column(table, "user_session", order="record_no") == sessions
