@@ -2,18 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Facts are counted before they are joined, so a hot product or user shuffles few rows.
+# A day's products, users and prices paid are counted side by side, so each task reduces its facts
+# to a few narrow rows for each. Keys that have matched are never null, which tells the three apart.
 DAILY_COVERAGE = """
-WITH pairs AS (
-    SELECT to_date(event_time) AS event_date, product_id, user_id, count(*) AS facts,
-        sum(price) FILTER (WHERE event_type = 'purchase') AS revenue
-    FROM fact_eventos
-    GROUP BY 1, 2, 3
+WITH joined_facts AS (
+    SELECT to_date(event_time) AS event_date, product_id, user_id,
+        CASE WHEN event_type = 'purchase' THEN fact_eventos.price END AS paid
+    FROM fact_eventos JOIN dim_productos USING (product_id) JOIN dim_usuarios USING (user_id)
+),
+counted AS (
+    SELECT event_date, product_id, user_id, paid, count(*) AS facts
+    FROM joined_facts
+    GROUP BY GROUPING SETS ((event_date, product_id), (event_date, user_id), (event_date, paid))
 ),
 matched AS (
-    SELECT event_date, sum(facts) AS joined, count(DISTINCT product_id) AS products,
-        count(DISTINCT user_id) AS users, sum(revenue) AS revenue
-    FROM pairs JOIN dim_productos USING (product_id) JOIN dim_usuarios USING (user_id)
+    SELECT event_date, sum(facts) FILTER (WHERE user_id IS NOT NULL) AS joined,
+        count(product_id) AS products, count(user_id) AS users,
+        sum(paid * facts) FILTER (WHERE paid IS NOT NULL) AS revenue
+    FROM counted
     GROUP BY event_date
 ),
 days AS (SELECT to_date(event_time) AS event_date, count(*) AS facts FROM fact_eventos GROUP BY 1)

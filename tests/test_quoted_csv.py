@@ -88,3 +88,12 @@ def test_records_longer_than_a_batch_stay_whole_in_several_files(spark, tmp_path
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_lines)}):
         table = import_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"), 900)
     assert column(table, "user_session", order="record_no") == sessions
+
+
+def test_files_that_cannot_be_split_get_a_task_each(spark, tmp_path):
+    sessions = [f"line\n{n}" for n in range(2 * spark.sparkContext.defaultParallelism + 1)]
+    for number, session in enumerate(sessions):
+        write_csv(tmp_path / f"{number:04d}.csv", [export_row(user_session=session)])
+    rows = scan_csv(spark, str(tmp_path), multi_line=True).rows
+    assert max(rows.rdd.glom().map(len).collect()) == 1
+    assert column(rows, "user_session", order="file_name") == sessions
