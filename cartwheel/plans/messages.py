@@ -151,14 +151,15 @@ def load_messages(
 
     A topic of several partitions is refused unless it is loaded ``by_arrival``, in the order of the
     broker's times. Messages that are ``in_order`` already, within and across their Spark
-    partitions, are read once and never shuffled. Others are sorted before they are decoded, into as
-    many slices as the input has splits, so that a task's bytes do not grow with the batch.
+    partitions, are read once and never shuffled. Others are sorted before they are decoded, into at
+    least as many slices as the input has splits, so that a task's bytes do not grow with the batch.
+    Each core gets equally many, or most would wait while a few decode the slices left over.
     """
     if in_order and not by_arrival:
         sliced = single_log(messages).withColumn(SLICE, F.spark_partition_id())
     else:
         cores = messages.sparkSession.sparkContext.defaultParallelism
-        slices = max(cores, messages.rdd.getNumPartitions())
+        slices = cores * max(1, -(-messages.rdd.getNumPartitions() // cores))
         ordered, order = (messages, ARRIVAL) if by_arrival else (single_log(messages), POSITION)
         sliced = sorted_slices(ordered, order, slices)
     return load_slices(sliced, star, load_id)
